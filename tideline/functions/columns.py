@@ -22,6 +22,11 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def text_literal(value: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(column: Column | str) -> Column:
     return F.expr(quoted(column)) if isinstance(column, str) else column
 

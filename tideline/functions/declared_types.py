@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tideline.functions.times import DATE_PATTERN, EPOCH_SQL, MICROSECOND_SQL, TIME_PATTERN, instant_sql
+from tideline.functions.times import DATE_PATTERN, TIME_PATTERN, in_utc_sql, instant_sql
 
 # SQL type names and their PostgreSQL aliases.
 _BOUNDED_TEXT = {"VARCHAR", "CHARACTER VARYING", "CHAR", "CHARACTER", "BPCHAR"}
@@ -77,7 +77,7 @@ class DeclaredType:
         if isinstance(stored, T.StringType):
             return self._parse_sql(f"trim({value})")
         if isinstance(stored, T.TimestampType):
-            value = f"{EPOCH_SQL} + {MICROSECOND_SQL} * unix_micros({value})"
+            value = in_utc_sql(value)
         if isinstance(stored, T.FractionalType) and isinstance(self.spark_type, T.IntegralType):
             return f"IF({value} % 1 = 0, {self._cast_sql(value)}, NULL)"
         return self._cast_sql(value)

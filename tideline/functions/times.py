@@ -65,6 +65,11 @@ def period_start(time: Column | str, width: timedelta) -> Column:
     return from_micros(count - F.pmod(count, F.lit(micros(width))))
 
 
+def in_utc_sql(zoned: str) -> str:
+    """SQL for a zoned timestamp as the zone-less time that it is in UTC."""
+    return f"({EPOCH_SQL} + {MICROSECOND_SQL} * unix_micros({zoned}))"
+
+
 def instant_sql(text: str) -> str:
     """SQL for :func:`instant` of the SQL expression ``text``."""
     # Colons are dropped so that both spellings of an offset end in a sign and four digits.

@@ -13,7 +13,8 @@ from tideline.functions.times import EPOCH
 from tideline.jobs.dataset import CUSTOMERS, ORDERS, POSTINGS, STATUS_EVENTS, Dataset
 from tideline.operators.sketches import estimate_pending, marker_statistics
 from tideline.operators.skew import frequent_values
-from tideline.plans.backlog import BULK_THRESHOLD, classify, count_pending, count_rows, plan_catch_up, summarize_modes
+from tideline.plans.backlog import BULK_THRESHOLD, classify, count_pending, count_rows, summarize_modes
+from tideline.plans.catch_up import plan_catch_up
 from tideline.plans.slices import balanced_slices
 
 TRIAL_CURSORS = (EPOCH, *(datetime(2025, month, 1) for month in range(1, 6)))

@@ -63,8 +63,9 @@ def match_accounts_to_customers(spark: SparkSession, data_dir: str, learn_before
     )
     pairs = candidate_pairs(accounts, store_profiles(latest_rows(versions, ["customer_id"], ["updated_at"])))
 
-    is_older = F.col("account.created_at") < timestamp(learn_before)
-    matches = best_matches(train_linker(pairs.where(is_older)), pairs.where(~is_older))
+    folder, is_older = new_folder(spark, "model"), F.col("account.created_at") < timestamp(learn_before)
+    train_linker(pairs.where(is_older), folder)
+    matches = best_matches(pairs.where(~is_older), folder)
     return accounts.where(F.col("created_at") >= timestamp(learn_before)).select("id").join(matches, "id", "left")
 
 

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
@@ -13,15 +14,12 @@ _FOLDER = Path(__file__).parent
 
 def equivalent_sql() -> dict[str, str]:
     """A self-contained query for each job that has one, by the job's name."""
-    shared = _read(_FOLDER / "shared")
-    return {name: _with_shared(query, shared) for name, query in _read(_FOLDER).items()}
-
-
-def _read(folder: Path) -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
+    return {name: with_shared(query) for name, query in _read(_FOLDER).items()}
 
 
-def _with_shared(query: str, shared: dict[str, str]) -> str:
+def with_shared(query: str) -> str:
+    """A query preceded by the shared expressions that it needs, directly or through each other."""
+    shared = _read(_FOLDER / "shared")
     needed: dict[str, str] = {}
 
     def require(text: str, user: str | None) -> None:
@@ -33,3 +31,8 @@ def _with_shared(query: str, shared: dict[str, str]) -> str:
     require(query, None)
     definitions = ",\n".join(needed.values())
     return f"WITH RECURSIVE {definitions}\nSELECT * FROM (\n{query})" if needed else query
+
+
+@cache
+def _read(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}

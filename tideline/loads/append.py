@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from tideline.catalog import TableSpec
 from tideline.errors import LoadRefused
 from tideline.functions.columns import as_column, local_frame
-from tideline.operators.constraints import UNFIT_COLUMNS, conform, key_violations
+from tideline.operators.constraints import UNFIT_COLUMNS, cast_unchecked, conform, key_violations
 from tideline.operators.cursors import latest
 from tideline.operators.extract import BATCH_SIZE, project_declared, stamp_run
 from tideline.plans.backlog import BULK_THRESHOLD, LoadMode
@@ -135,7 +135,7 @@ def prepare_load(
     """
     started, spec, source = time.monotonic(), target.spec, as_source(source, target.spec)
     since = target.make_ready(run_at) - options.lookback
-    pending = source.count_after(spec, since).collect()[0].egress_volume
+    pending = source.pending_rows(spec, since)
     mode = LoadMode.for_rows(pending, options.bulk_threshold)
     prepared = PreparedLoad(target, _nothing_loaded(target, run_at))
     if mode != LoadMode.SKIP:
@@ -183,7 +183,7 @@ def _stage_checked(
         typed = conform(declared, spec)
         metrics |= {"unfit_rows": F.expr(f"count_if({UNFIT_COLUMNS} != '')"), "example": F.max(UNFIT_COLUMNS)}
     else:
-        typed = declared.to(spec.source_schema)
+        typed = cast_unchecked(declared, spec)
     batch, measured = write_part(stamp_run(typed, run_at), target.new_folder(), spec.marker(typed), [UNFIT_COLUMNS], **metrics)
 
     unfit, offending, refusal = measured.get("unfit_rows", 0), 0, None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.errors import TidelineError, VerificationFailed
 from tideline.functions.times import timestamp
 from tideline.loads.append import Outcome, Progress, log_progress
+from tideline.operators.constraints import cast_unchecked
 from tideline.operators.extract import stamp_run
 from tideline.plans.slices import TimeSlices
 from tideline.sinks.slices import cluster_by
@@ -49,7 +50,7 @@ def backfill(
     remaining = sorted(expected.keys() - done)
     for first in range(0, len(remaining), slices_per_scan):
         wave = remaining[first : first + slices_per_scan]
-        rows = source.read_after(spec, slices.end(wave[0] - 1), bulk=True).to(spec.source_schema)
+        rows = cast_unchecked(source.read_after(spec, slices.end(wave[0] - 1), bulk=True), spec)
         marker = spec.marker(rows)
         rows = rows.where(marker <= timestamp(min(slices.end(wave[-1]), limit or datetime.max)))
         labelled = stamp_run(rows, run_at).withColumn(LABEL, F.concat(F.lit("slice"), slices.number(marker)))

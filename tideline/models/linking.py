@@ -66,19 +66,20 @@ def candidate_pairs(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(described.join(pairs).selectExpr("account", "customer", *differences))
 
 
-def train_linker(pairs: DataFrame) -> PipelineModel:
-    """Learn from candidate pairs how much each kind of difference speaks against a match."""
+def train_linker(pairs: DataFrame, folder: str) -> None:
+    """Learn from candidate pairs how much each kind of difference speaks against a match, and save the model."""
     examples = pairs.selectExpr(*_DIFFERENCES, "double(account.account_key <=> customer.account_key) AS label")
     stages = [
         VectorAssembler(inputCols=list(_DIFFERENCES), outputCol="features"),
         LogisticRegression(regParam=REGULARIZATION, maxIter=25, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.union(local_frame(pairs.sparkSession, _ANCHORS, examples.schema)))
+    anchors = local_frame(pairs.sparkSession, _ANCHORS, examples.schema)
+    Pipeline(stages=stages).fit(examples.union(anchors)).save(folder)
 
 
-def best_matches(model: PipelineModel, pairs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def best_matches(pairs: DataFrame, folder: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Per account ``id`` with a convincing candidate, the ``customer_id`` with the highest ``match_score``."""
-    scored = model.transform(pairs).select(
+    scored = PipelineModel.load(folder).transform(pairs).select(
         "account.id", vector_to_array(F.col("probability"))[1].alias("match_score"), "customer.customer_id"
     )
     best = scored.groupBy("id").agg(F.expr("max(struct(match_score, customer_id)) AS best"))

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from tideline.catalog import TableSpec
-from tideline.functions.columns import all_quoted, evaluate_once, quoted
+from tideline.functions.columns import all_quoted, evaluate_once, quoted, text_literal
+from tideline.functions.times import in_utc_sql
 
 UNFIT_COLUMNS = "unfit_columns"
 
@@ -25,7 +26,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     flags = []
     for column, value in zip(spec.copied_columns, values):
         lost = f"isnull({value})" if column.required else f"isnull({value}) AND isnotnull({quoted(column.name)})"
-        flags.append(f"IF({lost}, {_text(column.name)}, NULL)")
+        flags.append(f"IF({lost}, {text_literal(column.name)}, NULL)")
     return parsed.selectExpr(
         *all_quoted(name for name in rows.columns if name not in spec.column_names),
         *[f"{value} AS {quoted(name)}" for name, value in zip(spec.column_names, values)],
@@ -33,6 +34,17 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def cast_unchecked(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of trusted rows in their Spark types, whatever their lengths and nulls."""
+    casts = []
+    for field in spec.source_schema:
+        value = quoted(field.name)
+        if isinstance(rows.schema[field.name].dataType, TimestampType):
+            value = in_utc_sql(value)
+        casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
+    return rows.selectExpr(*casts)
+
+
 def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per declared column, count in one pass the forbidden nulls, over-long texts and unreadable values."""
     parsed, values = _read_declared(rows, spec)
@@ -43,7 +55,7 @@ def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         lost = f"{present} - count({value})"
         too_long, bad = (lost, "0L") if column.declared_type.is_text else ("0L", lost)
         entries.append(
-            f"struct({_text(column.name)} AS column_name, count(*) AS records_checked, "
+            f"struct({text_literal(column.name)} AS column_name, count(*) AS records_checked, "
             f"{nulls} AS null_violations, {too_long} AS too_long, {bad} AS bad_values)"
         )
     return parsed.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline_outer(entries)")
@@ -89,7 +101,3 @@ def _read_declared(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[st
             value = f"_parsed_{index}"
         values.append(value)
     return evaluate_once(rows, parsed), values
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,12 +9,14 @@ are exact whatever it holds.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from tideline.functions.columns import all_quoted, as_column, row_hash, struct_of
 from tideline.session import shuffle_partitions
@@ -23,7 +25,7 @@ PIECES_PER_TASK = 4
 MAX_SPLIT_POINTS = 16_384
 SAMPLED_ROWS_PER_PIECE = 16
 
-_PIECE = "_piece"
+_KEY, _PIECE, _CELL = "_key_hash", "_piece", "_cell"
 _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,31 +34,36 @@ _EXACT_JSON = {
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be taken piece by piece.
+    """An aggregate of ``value`` that can be taken piece by piece.
 
-    ``over_rows`` folds a window frame, ``over_piece`` folds a whole piece given a way to pick its
-    outermost value, and ``merge`` joins the result within a piece to that of the pieces beyond.
+    ``over_rows`` folds a window frame, and ``merge`` joins the result within a piece to that of the
+    pieces beyond. A ``positional`` fold depends on the order of the rows.
     """
 
     value: Column
-    over_rows: Callable[[Column], Column]
-    over_piece: Callable[[Column, Callable[[Column], Column]], Column]
-    merge: Callable[[Column, Column], Column]
+    over_rows: Callable[[Column | str], Column]
+    merge: Callable[[str, str], Column]
+    positional: bool = False
+
+    def over_piece(self, order: Column, backwards: bool) -> Column:
+        if not self.positional:
+            return self.over_rows(self.value)
+        return (F.min_by if backwards else F.max_by)(self.value, F.when(self.value.isNotNull(), order))
 
 
 def nearest(value: Column | str) -> Fold:
     """The value of the closest row that has one."""
-    return Fold(as_column(value), lambda v: F.last(v, ignorenulls=True), lambda v, outermost: outermost(v), F.coalesce)
+    return Fold(as_column(value), partial(F.last, ignorenulls=True), F.coalesce, positional=True)
 
 
 def highest(value: Column | str) -> Fold:
     """The greatest value; null over no rows."""
-    return Fold(as_column(value), F.max, lambda v, _: F.max(v), F.greatest)
+    return Fold(as_column(value), F.max, F.greatest)
 
 
 def total(value: Column | str) -> Fold:
     """The sum of the values; 0 over no rows."""
-    return Fold(as_column(value), F.sum, lambda v, _: F.sum(v), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return Fold(as_column(value), F.sum, lambda within, beyond: F.zeroifnull(within) + F.zeroifnull(beyond))
 
 
 @dataclass(frozen=True)
@@ -64,81 +71,81 @@ class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, with the points at which large groups are cut.
 
     Rows that tie in all these columns cannot be parted, so ``order`` should end in a unique column.
+    A split point is the hash of a key and a value for each ``order`` column, kept as JSON.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    split_points: Column
-    split_count: int
+    split_points: tuple[str, ...]
+    point_type: DataType
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
         """Choose split points from a sample whose size depends on the cluster, not on the data.
 
         ``rows`` is counted and sampled, so pass the stored table that the scanned rows derive from
-        rather than a costly result. The points become a constant of the plan, and a retried task
+        rather than a costly result. The points become constants of the plan, and a retried task
         therefore puts every row into the same piece again.
         """
         stride = SAMPLED_ROWS_PER_PIECE
         pieces = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SPLIT_POINTS)
-        positions = rows.select(_position(keys, order).alias("position"))
+        positions = rows.select(F.struct(_key_hash(keys).alias(_KEY), *all_quoted(order)).alias("position"))
         sample = positions.sample(min(1.0, pieces * stride / max(rows.count(), 1)), seed=1)
         # A key is cut only where it fills a whole stride of the sorted sample.
-        points = sample.selectExpr("sort_array(collect_list(position)) AS sample").selectExpr(
-            f"filter(sample, (p, i) -> (i + 1) % {stride} = 0 AND p.key = get(sample, i + 1 - {stride}).key) AS points"
+        ends_stride = f"(i + 1) % {stride} = 0 AND point.{_KEY} = get(sample, i + 1 - {stride}).{_KEY}"
+        points = sample.selectExpr("sort_array(collect_list(position)) AS sample").select(
+            F.transform(F.expr(f"filter(sample, (point, i) -> {ends_stride})"), lambda p: F.to_json(p, _EXACT_JSON))
         )
-        text, count = points.select(F.to_json("points", _EXACT_JSON), F.size("points")).first()
-        return cls(tuple(keys), tuple(order), _constant(text, points.schema["points"].dataType), count)
+        return cls(tuple(keys), tuple(order), tuple(points.collect()[0][0]), positions.schema["position"].dataType)
 
     def scan(
         self, rows: DataFrame, before: dict[str, Fold] | None = None, after: dict[str, Fold] | None = None
     ) -> DataFrame:
         """Add, under the given names, folds over the rows of the same key before or after each row."""
-        folds = [(name, fold, False) for name, fold in (before or {}).items()]
-        folds += [(name, fold, True) for name, fold in (after or {}).items()]
-        pieces = rows.withColumn(_PIECE, self._piece())
-        within = {
-            name: fold.over_rows(fold.value).over(_frame([*self.keys, _PIECE], self.order, backwards))
-            for name, fold, backwards in folds
-        }
+        sides = [(folds, backwards) for folds, backwards in ((before, False), (after, True)) if folds]
+        pieces = self._with_piece(rows.withColumn(_KEY, _key_hash(self.keys)))
+        within = {}
+        for folds, backwards in sides:
+            frame = _frame([*self.keys, _PIECE], self.order, backwards)
+            within |= {name: fold.over_rows(fold.value).over(frame) for name, fold in folds.items()}
+        scanned = pieces.withColumns({**within, _CELL: struct_of([*self.keys, _PIECE])})
         # There are at most two pieces per split point, which bounds the broadcast.
-        scanned = pieces.withColumns(within).join(F.broadcast(self._beyond(pieces, folds)), _PIECE, "left")
-        merged = [fold.merge(as_column(name), as_column(f"_beyond_{name}")).alias(name) for name, fold, _ in folds]
-        return scanned.select(*all_quoted(rows.columns), *merged)
+        joined = scanned.join(F.broadcast(self._beyond(pieces.where(self._is_cut_sql()), sides)), _CELL, "left")
+        merged = [fold.merge(name, f"_beyond_{name}").alias(name) for folds, _ in sides for name, fold in folds.items()]
+        return joined.select(*all_quoted(rows.columns), *merged)
 
-    def _beyond(self, pieces: DataFrame, folds: list[tuple[str, Fold, bool]]) -> DataFrame:
+    def _beyond(self, pieces: DataFrame, sides: list[tuple[dict[str, Fold], bool]]) -> DataFrame:
         """For each piece of a cut key, the folds over the key's pieces before or after it."""
-        order = struct_of(self.order)
-
-        def summary(fold: Fold, backwards: bool) -> Column:
-            pick = F.min_by if backwards else F.max_by
-            return fold.over_piece(fold.value, lambda value: pick(value, F.when(value.isNotNull(), order)))
-
-        summaries = (
-            pieces.where(f"{_PIECE} IS NOT NULL")
-            .groupBy(*all_quoted(self.keys), _PIECE)
-            .agg(*[summary(fold, backwards).alias(name) for name, fold, backwards in folds])
-        )
-        beyond = [
-            fold.over_rows(as_column(name)).over(_frame(self.keys, [_PIECE], backwards)).alias(f"_beyond_{name}")
-            for name, fold, backwards in folds
-        ]
-        return summaries.select(_PIECE, *beyond)
-
-    def _piece(self) -> Column:
-        """A number that rises along a cut key and is its own; null for the rows of other keys."""
-        points, position = self.split_points, _position(self.keys, self.order)
-        steps = F.lit([2**power for power in range(self.split_count.bit_length(), -1, -1)])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(points, passed + step - 1) < position, passed + step).otherwise(passed)
+        order, summaries, beyond = struct_of(self.order), [], []
+        for folds, backwards in sides:
+            frame = _frame(self.keys, [_PIECE], backwards)
+            for name, fold in folds.items():
+                summaries.append(fold.over_piece(order, backwards).alias(name))
+                beyond.append(fold.over_rows(name).over(frame).alias(f"_beyond_{name}"))
+        per_piece = pieces.groupBy(*all_quoted(self.keys), _PIECE).agg(*summaries)
+        return per_piece.select(struct_of([*self.keys, _PIECE]).alias(_CELL), *beyond)
+
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add how many split points lie before each row of a cut key; null for the rows of other keys.
+
+        This is a binary search, unrolled into one projection per level so that it stays in generated code.
+        """
+        point, decisions = "_point", []
+        for name in all_quoted([_KEY, *self.order]):
+            is_before = f"coalesce({point}.{name} < {name}, isnotnull({name}))"
+            decisions.append(f"WHEN NOT {point}.{name} <=> {name} THEN int({is_before})")
+        descend = F.expr(f"{_PIECE} * 2 + CASE WHEN {point} IS NULL THEN 0 {' '.join(decisions)} ELSE 0 END")
 
-        def number(passed: Column) -> Column:
-            key = position["key"]
-            ends_at_point = F.when(F.get(points, passed)["key"] == key, passed * 2 + 1)
-            return ends_at_point.when(F.get(points, passed - 1)["key"] == key, passed * 2)
+        searching = rows.withColumn(_PIECE, F.expr(f"IF({self._is_cut_sql()}, 0, NULL)"))
+        for level in reversed(range(len(self.split_points).bit_length())):
+            middles = self.split_points[2**level - 1 :: 2 ** (level + 1)]
+            constants = F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(self.point_type), _EXACT_JSON)
+            searching = searching.withColumn(point, F.get(constants, _PIECE)).withColumn(_PIECE, descend)
+        return searching.drop(point)
 
-        return F.aggregate(steps, F.lit(0), advance, number)
+    def _is_cut_sql(self) -> str:
+        hashes = sorted({json.loads(point)[_KEY] for point in self.split_points})
+        return f"{_KEY} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -180,13 +187,8 @@ def asof_join(
     return scanned.where("_asks").select(*all_quoted(left.columns), "in_force", "upcoming")
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    key = struct_of(keys) if keys else F.lit(0)
-    return F.struct(key.alias("key"), struct_of(order).alias("order"))
-
-
-def _constant(json_text: str, data_type: DataType) -> Column:
-    return F.from_json(F.lit(json_text), data_type, _EXACT_JSON)
+def _key_hash(keys: Sequence[str]) -> Column:
+    return row_hash(keys) if keys else F.expr("0L")
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

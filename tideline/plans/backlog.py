@@ -1,13 +1,10 @@
-"""Counting pending rows, choosing a load mode, and spreading a long backlog over several runs."""
+"""Counting a table's rows, all or pending, and choosing its load mode."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +12,11 @@ from pyspark.sql import functions as F
 from tideline.catalog import TABLE_KEY, TableSpec
 from tideline.functions.columns import local_frame, union_all
 from tideline.functions.times import timestamp
-from tideline.operators.ordered import Ordering, highest, total
 from tideline.sources.base import Source
-from tideline.storage import materialize
 
 # More pending rows than this take the high-volume path.
 BULK_THRESHOLD = 200_000
 
-_RUNS_SCHEMA = (
-    "table_name string, run_number int, cursor_before timestamp_ntz, cursor_after timestamp_ntz, "
-    "row_count bigint, over_budget boolean"
-)
-
 
 class LoadMode(StrEnum):
     SKIP = "SKIP"
@@ -80,52 +70,3 @@ def summarize_modes(classified: DataFrame) -> DataFrame:
         *[F.expr(f"count_if(load_mode = '{mode}') AS {mode.lower()}_tables") for mode in LoadMode],
         F.expr("sum(egress_volume) AS pending_rows"),
     )
-
-
-@dataclass
-class _CatchUp:
-    """How far the planning of one table has come."""
-
-    rows: int
-    budget: int
-    cursor: datetime
-    planned: int = 0
-    runs: int = 0
-
-    @property
-    def reach(self) -> int:
-        """The position in the backlog of the last row that the next run can afford."""
-        return min(self.planned + self.budget, self.rows)
-
-
-def plan_catch_up(markers: DataFrame, cursor: datetime, budget_divisor: int) -> DataFrame:
-    """Cut each table's backlog into successive runs of at most 1 / ``budget_divisor`` of its rows.
-
-    ``markers`` has a ``table_name`` and a ``marker`` per source row. A cursor cannot stop inside a
-    tie, so a marker value that alone exceeds the budget is a run of its own, flagged ``over_budget``.
-
-    Spark stores where in the backlog each marker value begins and ends. Where a run ends depends on
-    the run before, so the ends are then looked up in turn, one row per table each time. Two runs in
-    a row always exceed the budget, which bounds the lookups by twice the divisor.
-    """
-    backlog = markers.where(F.col("marker") > timestamp(cursor))
-    ties = materialize(backlog.groupBy("table_name", "marker").agg(F.expr("count(*) AS tied")))
-    folds = {"earlier": total("tied"), "previous_marker": highest("marker")}
-    scanned = Ordering.sampled(ties, ["table_name"], ["marker"]).scan(ties, before=folds)
-    positions = materialize(scanned.selectExpr("*", "earlier + tied AS through"))
-
-    sizes = ties.groupBy("table_name").sum("tied").collect()
-    tables = {name: _CatchUp(rows, -(-rows // budget_divisor), cursor) for name, rows in sizes}
-    runs = []
-    while unfinished := {name: table for name, table in tables.items() if table.planned < table.rows}:
-        at_reach = [
-            (F.col("table_name") == name) & F.expr(f"earlier < {table.reach} AND through >= {table.reach}")
-            for name, table in unfinished.items()
-        ]
-        for tie in positions.where(reduce(or_, at_reach)).collect():
-            table = tables[tie.table_name]
-            takes_tie = tie.through == table.reach or tie.earlier == table.planned
-            end, through = (tie.marker, tie.through) if takes_tie else (tie.previous_marker, tie.earlier)
-            runs.append((tie.table_name, table.runs + 1, table.cursor, end, through - table.planned, through > table.reach))
-            table.runs, table.cursor, table.planned = table.runs + 1, end, through
-    return local_frame(markers.sparkSession, runs, _RUNS_SCHEMA)

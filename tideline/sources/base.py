@@ -35,6 +35,9 @@ class Source(ABC):
         """One row with ``egress_volume``, the exact number of rows after the cursor."""
         return self.read_after(spec, cursor).selectExpr("count(*) AS egress_volume")
 
+    def pending_rows(self, spec: TableSpec, cursor: datetime) -> int:
+        return self.count_after(spec, cursor).collect()[0].egress_volume
+
 
 class FrameSource(Source):
     """Any DataFrames as a source: catalog tables, views or other formats."""

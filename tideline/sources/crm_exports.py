@@ -56,9 +56,9 @@ def audit_jobs(responses: DataFrame) -> DataFrame:
     return judged.select("job_id", "calls", "throttled_calls", "export_files", "records_count", "end_number", "verdict")
 
 
-def _judge_jobs(calls: DataFrame, **totals: str) -> DataFrame:
+def _judge_jobs(responses: DataFrame, **totals: str) -> DataFrame:
     """One verdict per job. ``totals`` are SQL aggregates over each file's calls, to be added up per job."""
-    files = calls.groupBy(*FILE_KEY).agg(
+    files = responses.groupBy(*FILE_KEY).agg(
         F.expr("bool_or(is_download) AS downloaded"),
         F.expr(f"bool_or(http_status <=> {NO_MORE_FILES}) AS is_end"),
         F.expr(f"bool_or(job_state = '{JOB_COMPLETE}') AS finished"),

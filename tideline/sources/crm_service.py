@@ -51,8 +51,11 @@ class CrmSource(Source):
         return self._records(spec, [*unreachable, *self._conditions(spec, EPOCH)], bulk=False)
 
     def read_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
-        # The service is asked from the start of the cursor's second; Spark applies the exact cursor.
-        return after_cursor(self._records(spec, self._conditions(spec, cursor), bulk), spec, cursor)
+        return after_cursor(self.fetch_after(spec, cursor, bulk), spec, cursor)
+
+    def fetch_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
+        """All that the service sends from the start of the cursor's second on, unreadable markers included."""
+        return self._records(spec, self._conditions(spec, cursor), bulk)
 
     def count_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
         return local_frame(self.spark, [(self._count(spec, cursor, self._until),)], "egress_volume bigint")
@@ -134,7 +137,7 @@ def pull_changes(source: CrmSource, cursors: Mapping[TableSpec, datetime], bulk_
     """
     pulled = []
     for spec, cursor in cursors.items():
-        mode = LoadMode.for_rows(source.count_after(spec, cursor).first().egress_volume, bulk_threshold)
+        mode = LoadMode.for_rows(source.pending_rows(spec, cursor), bulk_threshold)
         records = source.read_after(spec, cursor, bulk=mode == LoadMode.BULK)
         pulled.append(
             records.select(

@@ -42,7 +42,7 @@ class Target(ABC):
         self.create()
         if self.cursor is None:
             self.commit(None, self.raised_state(self.starting_cursor(), run_at))
-        if self.state.marking_column not in (None, self.spec.marking_column):
+        if (self.state.marking_column or self.spec.marking_column).lower() != self.spec.marking_column.lower():
             log.warning("the cursor of %s was kept for the column %s", self.spec.id, self.state.marking_column)
         return self.cursor
 
