@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import MICROSECOND, at, bag, plan_of
+from tests.support import MICROSECOND, at, bag
 from tideline.functions.columns import local_frame
 from tideline.operators.monitoring import exact_percentiles
 from tideline.operators.ordered import Ordering, asof_join, highest, nearest, total, with_row_number
@@ -37,28 +37,28 @@ def test_scan_equals_plain_windows_whatever_the_sample(spark, keys, count, sampl
         after={"next_id": nearest("id"), "next": nearest("value")},
     )
     earlier = Window.partitionBy(*keys).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy("time", "id").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("time"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "*",
         F.last("value", True).over(earlier),
         F.max("value").over(earlier),
         F.zeroifnull(F.sum("value").over(earlier)),
-        F.first("id").over(later),
-        F.first("value", True).over(later),
+        F.last("id").over(later),
+        F.last("value", True).over(later),
     )
     assert bag(scanned) == bag(expected)
 
 
-def test_a_table_that_is_one_key_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("keys", [["key"], []], ids=["one key", "no key"])
+def test_a_single_group_is_spread_over_the_tasks(spark, keys):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        numbered = with_row_number(spark.range(20_000).selectExpr("id", "'same' AS key"), "n", ["id"], ["key"])
+        numbered = with_row_number(spark.range(20_000).selectExpr("id", "'same' AS key"), "n", ["id"], keys)
         loads = numbered.where("n = id + 1").groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(count for _, count in loads) == 20_000
     assert max(count for _, count in loads) < 20_000 / 3
-    assert "SinglePartition" not in plan_of(with_row_number(spark.range(20_000), "n", ["id"]))
 
 
 def test_asof_join_equals_a_search_of_all_versions(spark):

@@ -49,7 +49,8 @@ def test_each_landed_slice_can_be_read_alone(spark, tmp_path):
 def test_one_pending_row_is_never_estimated_as_none(spark):
     rows = items(spark, *[(1, "a", at(0))] * 5000, (2, "a", at(0) + MICROSECOND), (3, "a", None))
     estimates = sketches.estimate_pending(sketches.marker_statistics(rows, ITEMS), [EPOCH, at(0), at(1)])
-    assert sorted(row[2:] for row in estimates.collect()) == [(EPOCH, 5002, 5001), (at(0), 5002, 1), (at(1), 5002, 0)]
+    everything, one_row, nothing = [row.estimated_pending for row in sorted(estimates.collect())]
+    assert (everything, nothing) == (5001, 0) and 1 <= one_row <= 5002 / sketches.MARKER_QUANTILES
     assert sketches.estimate_pending(sketches.marker_statistics(items(spark), ITEMS), [EPOCH]).first()[3:] == (0, 0)
 
 

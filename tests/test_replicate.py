@@ -11,7 +11,8 @@ from tideline.loads.replicate import bootstrap, plan_loads, validate
 from tideline.operators.extract import stamp_run
 from tideline.operators.validation import live_columns_of, missing_columns
 
-FIRST, SECOND, THIRD = CATALOG = [replace(ITEMS, table_name=name) for name in "abc"]
+CATALOG = [replace(ITEMS, table_name=name) for name in "abc"]
+FIRST, SECOND = CATALOG[:2]
 
 
 def source_of(spark, **tables):

@@ -129,6 +129,7 @@ def test_orders_meet_their_postings_or_appear_once_without(spark, warehouse, tmp
     orders.receive(*placed[:2])
     drain_with_crash(lambda: matches.writer(orders.stream, postings.stream, checkpoint))
     orders.receive(*placed[2:])
+    postings.receive((6, 9, much_later, at(0), 1))
     drain(matches.writer(orders.stream, postings.stream, checkpoint))
     streamed = [(1, 0), (2, 2), (2, 3), (3, None)]
     assert bag(matches.read().select("order_id", "posting_id")) == bag(streamed)

@@ -66,7 +66,8 @@ def bootstrap_targets(spark: SparkSession, data_dir: str, run_at: datetime = RUN
     """Create each missing target and derive each missing cursor, and list what was done or refused."""
     data = Dataset(spark, data_dir)
     catalog = specs_from_frame(data.catalog())
-    warehouse = data.warehouse(catalog, with_state=True)
+    existing = data.live_columns().where("side = 'target'").select("table_schema", "table_name").distinct().collect()
+    warehouse = data.warehouse([spec for spec in catalog if spec.id in existing], with_state=True)
     verdicts = validation.validate_catalog(data.catalog(), data.live_columns(), warehouse.state())
     return bootstrap(catalog, warehouse, verdicts, run_at)
 

@@ -103,16 +103,17 @@ class Ordering:
     ) -> DataFrame:
         """Add, under the given names, folds over the rows of the same key before or after each row."""
         sides = [(folds, backwards) for folds, backwards in ((before, False), (after, True)) if folds]
-        pieces = self._with_piece(rows.withColumn(_KEY, _key_hash(self.keys)))
+        keyed, is_cut, piece = rows.withColumn(_KEY, _key_hash(self.keys)), self._is_cut(), self._piece()
         within = {}
         for folds, backwards in sides:
             frame = _frame([*self.keys, _PIECE], self.order, backwards)
             within |= {name: fold.over_rows(fold.value).over(frame) for name, fold in folds.items()}
+        pieces = keyed.withColumn(_PIECE, F.when(is_cut, piece))
         scanned = pieces.withColumns({**within, _CELL: struct_of([*self.keys, _PIECE])})
         # There are at most two pieces per split point, which bounds the broadcast.
-        joined = scanned.join(F.broadcast(self._beyond(pieces.where(self._is_cut_sql()), sides)), _CELL, "left")
+        beyond = F.broadcast(self._beyond(keyed.where(is_cut).withColumn(_PIECE, piece), sides))
         merged = [fold.merge(name, f"_beyond_{name}").alias(name) for folds, _ in sides for name, fold in folds.items()]
-        return joined.select(*all_quoted(rows.columns), *merged)
+        return scanned.join(beyond, _CELL, "left").select(*all_quoted(rows.columns), *merged)
 
     def _beyond(self, pieces: DataFrame, sides: list[tuple[dict[str, Fold], bool]]) -> DataFrame:
         """For each piece of a cut key, the folds over the key's pieces before or after it."""
@@ -125,27 +126,29 @@ class Ordering:
         per_piece = pieces.groupBy(*all_quoted(self.keys), _PIECE).agg(*summaries)
         return per_piece.select(struct_of([*self.keys, _PIECE]).alias(_CELL), *beyond)
 
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add how many split points lie before each row of a cut key; null for the rows of other keys.
+    def _piece(self) -> Column:
+        """How many split points lie before a row: a binary search that takes one level of the tree per step.
 
-        This is a binary search, unrolled into one projection per level so that it stays in generated code.
+        Fields are compared one by one, which is many times faster than comparing them as a struct.
         """
-        point, decisions = "_point", []
-        for name in all_quoted([_KEY, *self.order]):
-            is_before = f"coalesce({point}.{name} < {name}, isnotnull({name}))"
-            decisions.append(f"WHEN NOT {point}.{name} <=> {name} THEN int({is_before})")
-        descend = F.expr(f"{_PIECE} * 2 + CASE WHEN {point} IS NULL THEN 0 {' '.join(decisions)} ELSE 0 END")
-
-        searching = rows.withColumn(_PIECE, F.expr(f"IF({self._is_cut_sql()}, 0, NULL)"))
-        for level in reversed(range(len(self.split_points).bit_length())):
-            middles = self.split_points[2**level - 1 :: 2 ** (level + 1)]
-            constants = F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(self.point_type), _EXACT_JSON)
-            searching = searching.withColumn(point, F.get(constants, _PIECE)).withColumn(_PIECE, descend)
-        return searching.drop(point)
-
-    def _is_cut_sql(self) -> str:
+        points = self.split_points
+        levels = [points[2**height - 1 :: 2 ** (height + 1)] for height in reversed(range(len(points).bit_length()))]
+        tree = "[" + ",".join(f"[{','.join(level)}]" for level in levels) + "]"
+
+        def descend(passed: Column, level: Column) -> Column:
+            point, is_before = F.get(level, passed), F.lit(False)
+            for name in reversed(self.order):
+                ours, theirs = as_column(name), point[name]
+                is_before = F.when(theirs.eqNullSafe(ours), is_before).otherwise(F.nvl(theirs < ours, ours.isNotNull()))
+            is_before = F.when(point[_KEY] == F.col(_KEY), is_before).otherwise(point[_KEY] < F.col(_KEY))
+            return F.shiftleft(passed, 1) + F.when(is_before, 1).otherwise(0)
+
+        constants = F.from_json(F.lit(tree), ArrayType(ArrayType(self.point_type)), _EXACT_JSON)
+        return F.aggregate(constants, F.lit(0), descend)
+
+    def _is_cut(self) -> Column:
         hashes = sorted({json.loads(point)[_KEY] for point in self.split_points})
-        return f"{_KEY} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+        return F.expr(f"{_KEY} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -57,8 +57,13 @@ class OrderPostings:
             .withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts("order_id") - 1)))
         )
         salt = F.pmod(F.hash(*_POSTING), salts("order_ref")).alias("posting_salt")
-        booked = postings.select("order_ref", *_POSTING, salt, _event_time().alias("booked")).withWatermark("booked", self._disorder)
-        in_time = f"booked >= ordered AND booked <= ordered + INTERVAL {self._within.total_seconds():.0f} SECONDS"
+        booked = postings.select("order_ref", "created_at", *_POSTING, salt, _event_time().alias("booked")).withWatermark("booked", self._disorder)
+        # Sums on event times follow the session's zone. They only bound the state, and get a day to spare.
+        within = f"INTERVAL {self._within.total_seconds():.0f} SECONDS"
+        in_time = (
+            f"booked >= ordered AND booked <= ordered + {within} + INTERVAL 1 DAY "
+            f"AND created_at <= order_created_at + {within}"
+        )
         joined = placed.join(booked, F.expr(f"order_id = order_ref AND order_salt = posting_salt AND {in_time}"), "left")
         matches = joined.select(*_ORDER, *_POSTING)
         if not table.exists:
