@@ -40,4 +40,5 @@ def test_walks_stop_at_ends_gaps_and_loops(spark, monkeypatch, gathered):
             node = graph[node]
         expected += [(chain, node, graph[node], step) for step, node in enumerate(path, start=1)]
     links = [(chain, *link) for chain, graph in graphs.items() for link in graph.items()]
-    assert bag(chains.walk_chains(local_frame(spark, links, "chain int, node string, next string"), "p0")) == bag(expected)
+    walked = chains.walk_chains(local_frame(spark, links, "chain int, node string, next string"), "p0")
+    assert bag(walked) == bag(expected)

@@ -35,8 +35,8 @@ def test_a_page_is_the_latest_whole_response(spark):
 
 def test_fields_keep_their_text_and_odd_elements_their_place(spark):
     objects = r"""{"a": 12345678901234567.89, "b": true}, {"a" : 1.50E+2 , "A": "other", "b": null},
-                  {"a": "say \"a\": 1.0, é", "b": ""}, {"a": [1,"x"], "b": -0}"""
-    values = [("12345678901234567.89", "true"), ("1.50E+2", None), ('say "a": 1.0, é', ""), ('[1,"x"]', "-0")]
+                  {"a": "say \"a\": 1.0, é", "b": ""}, {"a": {"z":[1],"y":2}, "b": -0}"""
+    values = [("12345678901234567.89", "true"), ("1.50E+2", None), ('say "a": 1.0, é', ""), ('{"z":[1],"y":2}', "-0")]
     others = r'7, null, "{\"a\": 1}", [{"a": 1}]'
     bodies = ['{"records": [%s]}' % objects, '{"records": [%s, %s]}' % (others, objects)]
     responses = query_responses(spark, *[(query, FIRST, 200, body) for query, body in enumerate(bodies)])
@@ -128,7 +128,9 @@ def test_only_failed_events_have_an_error_object(spark, warehouse, tmp_path):
     bodies = [("good", "Id,LastModifiedDate\na,t"), ("bad", "Id,LastModifiedDate\nb,t\n,t"), ("empty", "Id")]
     files = local_frame(spark, bodies, "job string, body string")
     load_with_event_log(warehouse.table("crm", "contact"), str(tmp_path / "log"), files, "job", CONTACTS, run(1))
-    lines = [json.loads(line) for path in Path(tmp_path, "log").glob("*.json") for line in path.read_text().splitlines()]
+    lines = [
+        json.loads(line) for path in Path(tmp_path, "log").glob("*.json") for line in path.read_text().splitlines()
+    ]
     assert {line["partition_id"]: (*line["metrics"].values(), "error" in line) for line in lines} == {
         "good": (1, 0, 1, False),
         "bad": (2, 1, 1, True),

@@ -21,7 +21,9 @@ class Script:
 
     def __init__(self, *answers, **settings):
         self.answers, self.requests, self.pauses, self.tokens = list(answers), [], [], 0
-        self.service = CrmService("https://crm.invalid", "id", "hush", transport=self, sleep=self.pauses.append, **settings)
+        self.service = CrmService(
+            "https://crm.invalid", "id", "hush", transport=self, sleep=self.pauses.append, **settings
+        )
         self.client = CrmClient(self.service)
 
     def __call__(self, request):

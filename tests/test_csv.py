@@ -73,7 +73,13 @@ def test_downloads_land_once_under_their_job(spark, exports):
 
 def test_a_file_is_imported_whole_or_not_at_all_and_only_once(spark, warehouse):
     header = "LastModifiedDate,Id\n"
-    bodies = {"good": "t,a\nt,b", "same key elsewhere": "t,a", "unfit": "t,c\nt,too long", "twice": "t,d\nt,d", "no": ""}
+    bodies = {
+        "good": "t,a\nt,b",
+        "same key elsewhere": "t,a",
+        "unfit": "t,c\nt,too long",
+        "twice": "t,d\nt,d",
+        "no": "",
+    }
     files = local_frame(spark, [(name, header + body) for name, body in bodies.items()], "name string, body string")
     for number in (1, 2):
         report = import_files(warehouse.table("crm", "contact"), files, ["name"], CONTACTS, run(number))

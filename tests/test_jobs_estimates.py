@@ -80,7 +80,8 @@ def test_key_cardinalities_are_within_five_percent(spark, folder):
 
 
 def test_lag_percentiles_are_lags_at_about_the_right_rank(spark, folder):
-    query = """SELECT split_part(source_event_id, '-', 1), list_sort(list(epoch_us(recorded_at) - epoch_us(occurred_at)))
+    query = """SELECT split_part(source_event_id, '-', 1),
+                      list_sort(list(epoch_us(recorded_at) - epoch_us(occurred_at)))
                FROM ops_order_status_history WHERE recorded_at > '1970-01-01' GROUP BY 1"""
     rows = sorted(monitoring.arrival_lag_percentiles(spark, str(folder)).collect())
     for row, (feed, lags) in zip(rows, sorted(ask(folder, query)), strict=True):

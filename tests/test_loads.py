@@ -114,7 +114,9 @@ def test_a_new_column_needs_widening_and_must_be_nullable(spark, warehouse):
     assert bag(target.read()) == bag([(1, "a", at(1), None, run(1)), (2, "b", at(2), "new", run(2))])
 
 
-@pytest.mark.parametrize("pending, mode", [(0, "SKIP"), (1, "INCREMENTAL"), (200_000, "INCREMENTAL"), (200_001, "BULK")])
+@pytest.mark.parametrize(
+    "pending, mode", [(0, "SKIP"), (1, "INCREMENTAL"), (200_000, "INCREMENTAL"), (200_001, "BULK")]
+)
 def test_load_mode_boundaries(pending, mode):
     assert LoadMode.for_rows(pending) == mode
 
@@ -126,6 +128,8 @@ def test_loading_in_steps_equals_loading_once_in_either_mode(spark, minutes, sto
     rows, cursors = [(1, "same", at(minute)) for minute in minutes], []
     for stop in [*stops, 6]:
         visible = items(spark, *[row for row in rows if row[2] <= at(stop)])
-        cursors.append(load_table(target, visible, run(1), replace(UNCHECKED, bulk_threshold=bulk_threshold)).cursor_after)
+        cursors.append(
+            load_table(target, visible, run(1), replace(UNCHECKED, bulk_threshold=bulk_threshold)).cursor_after
+        )
     assert bag(target.read().drop("dw_run_timestamp")) == bag(rows)
     assert cursors == sorted(cursors)

@@ -40,7 +40,10 @@ def test_a_forecast_follows_the_week_and_ignores_bursts_and_later_days(spark):
 
 def test_typos_are_bridged_and_namesakes_are_not_all_paired(spark, tmp_path):
     customers = [(number, "Common Name Ltd", "Retail", "North", number, f"K{number}") for number in range(1, 301)]
-    customers += [(400, "Common Name Ltd", "Mining", "South", 150, "K400"), (500, "Velbra Tiles & Co.", "Clay", "X", 9, "K")]
+    customers += [
+        (400, "Common Name Ltd", "Mining", "South", 150, "K400"),
+        (500, "Velbra Tiles & Co.", "Clay", "X", 9, "K"),
+    ]
     accounts = [
         ("by size", "COMMON  NAME", "Retail", "North", 120, "K120"),
         ("by profile", "Common Nmae, Inc.", "Mining", "South", None, "K400"),

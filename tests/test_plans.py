@@ -58,7 +58,9 @@ def test_sketches_of_separate_loads_add_up(spark):
     def sketch(*rows):
         return sketches.daily_key_sketches(items(spark, *rows), F.col("changed_at"), {"labels": "label"})
 
-    stored = sketch((1, "", at(0)), (2, "a", at(0))).union(sketch((3, "A", at(1)), (4, "a", at(1440)), (5, None, at(1))))
+    stored = sketch((1, "", at(0)), (2, "a", at(0))).union(
+        sketch((3, "A", at(1)), (4, "a", at(1440)), (5, None, at(1)))
+    )
     expected = [(date(2025, 3, 9), 4, 3, 3), (date(2025, 3, 10), 1, 1, 3)]
     assert bag(sketches.key_cardinality(stored, ["labels"])) == bag(expected)
 

@@ -119,7 +119,14 @@ def test_exports_survive_a_crash_between_their_two_tables(spark, warehouse, tmp_
 def test_orders_meet_their_postings_or_appear_once_without(spark, warehouse, tmp_path, checkpoint, drain_with_crash):
     week, long_ago, much_later = timedelta(days=7), datetime(1969, 1, 1), at(100_000)
     placed = [(1, long_ago), (2, at(0)), (2, at(0)), (3, at(0)), (4, at(0)), (5, much_later)]
-    booked = [(1, long_ago), (2, at(-1)), (2, at(0)), (2, at(0) + week), (3, at(0) + week + MICROSECOND), (9, much_later)]
+    booked = [
+        (1, long_ago),
+        (2, at(-1)),
+        (2, at(0)),
+        (2, at(0) + week),
+        (3, at(0) + week + MICROSECOND),
+        (9, much_later),
+    ]
     orders = Inbox(spark, tmp_path / "orders", "order_id bigint, created_at timestamp_ntz")
     schema = "posting_id bigint, order_ref bigint, created_at timestamp_ntz, posted_at timestamp_ntz, amount_doc int"
     postings = Inbox(spark, tmp_path / "postings", schema)

@@ -35,7 +35,9 @@ def test_arithmetic_is_exact_in_a_clock_gap_and_far_from_today(spark):
     times = [at(30) + MICROSECOND, EPOCH - MICROSECOND, datetime.max, datetime.min]
     rows = local_frame(spark, [(time,) for time in times], "time timestamp_ntz")
     hour = period_start("time", timedelta(hours=1))
-    for time, count, back, start in rows.select("time", to_micros("time"), from_micros(to_micros("time")), hour).collect():
+    for time, count, back, start in rows.select(
+        "time", to_micros("time"), from_micros(to_micros("time")), hour
+    ).collect():
         assert count == (time - EPOCH) // MICROSECOND
         assert back == time
         assert start == time.replace(minute=0, second=0, microsecond=0)

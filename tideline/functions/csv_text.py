@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Quoted text at the start of a cell, plain text, a lone carriage return, or a stray quote.
 _RECORD = r'(?:(?<![^,\n"])"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_CELL = r'\G((?:"[^"]*+")*+[^,]*+),'
+# What is inside a cell's quotes, or else all of it, up to its comma.
+_CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 
 
 def csv_lines(body: Column | str) -> Column:
@@ -21,12 +22,11 @@ def csv_lines(body: Column | str) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """The cells of one line, still in their quotes."""
+    """The cells of one line, out of their quotes. See :func:`cell_text` for the rest."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def cell_text_sql(cell: str) -> str:
-    """SQL for the text of a cell: quotes removed, doubled quotes undone, and null if it is empty."""
-    unquoted = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN {cell} LIKE '"%"' THEN {unquoted} ELSE {cell} END"""
+def cell_text(cell: Column) -> Column:
+    """A cell with its doubled quotes undone; null if it is empty."""
+    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))

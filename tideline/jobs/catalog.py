@@ -85,7 +85,9 @@ def watermark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_upsert(
-    spark: SparkSession, data_dir: str, before: datetime = datetime(2025, 3, 20), run_at: datetime = datetime(2025, 4, 15, 2)
+    spark: SparkSession, data_dir: str, before: datetime = datetime(2025, 3, 20), run_at: datetime = datetime(
+        2025, 4, 15, 2
+    )
 ) -> DataFrame:
     """Offer each source's last marker ``before`` a time as its cursor, and return the state. Nothing moves back."""
     data = Dataset(spark, data_dir)

@@ -28,8 +28,12 @@ def crm_query_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     spec = data.spec(ACCOUNTS)
     records = page_records(complete_query_pages(data.query_responses(), spec.column_names), ["query_id", "page_number"])
-    changed = type_records(records, spec, modified_at=MODIFIED).where(F.col("modified_at") > timestamp(data.stored_cursor(ACCOUNTS)))
-    return changed.select("query_id", "page_number", "record_position", *spec.in_lower_case().column_names, "modified_at")
+    changed = type_records(records, spec, modified_at=MODIFIED).where(
+        F.col("modified_at") > timestamp(data.stored_cursor(ACCOUNTS))
+    )
+    return changed.select(
+        "query_id", "page_number", "record_position", *spec.in_lower_case().column_names, "modified_at"
+    )
 
 
 def crm_account_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -42,7 +46,9 @@ def crm_account_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     return target.read()
 
 
-def crm_bulk_extract(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, export_root: str | None = None) -> DataFrame:
+def crm_bulk_extract(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, export_root: str | None = None
+) -> DataFrame:
     """Land the files of whole export jobs in dated folders, and read them back as one data set of text."""
     data = Dataset(spark, data_dir)
     spec = data.spec(OPPORTUNITIES)
@@ -79,7 +85,9 @@ def load_event_log(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     data = Dataset(spark, data_dir)
     spec, warehouse = data.spec(OPPORTUNITIES), data.warehouse()
     log_folder = f"{warehouse.root}/events"
-    load_with_event_log(warehouse.table(*spec.id), log_folder, export_files(data.export_responses()), "job_id", spec, run_at)
+    load_with_event_log(
+        warehouse.table(*spec.id), log_folder, export_files(data.export_responses()), "job_id", spec, run_at
+    )
     return read_events(spark, log_folder)
 
 

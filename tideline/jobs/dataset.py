@@ -93,7 +93,9 @@ class Dataset:
         """The ``table_name``, ``marker`` and run stamp of every source row, or loaded row, of some tables."""
         rows = self.loaded_rows if loaded else self.source_rows
         return union_all(
-            rows(table).selectExpr(f"'{table.table_name}' AS table_name", f"{_MARKERS_AND_KEYS[table][0]} AS marker", RUN_STAMP)
+            rows(table).selectExpr(
+                f"'{table.table_name}' AS table_name", f"{_MARKERS_AND_KEYS[table][0]} AS marker", RUN_STAMP
+            )
             for table in tables
         )
 
@@ -126,12 +128,16 @@ class Dataset:
         return (row and row.highest_watermark) or EPOCH
 
     def cursors(self, specs: Sequence[TableSpec]) -> dict[TableId, datetime]:
-        """Where each table's next load would start: its stored cursor, else its greatest loaded marker, else the epoch."""
-        cursors = {table: row.highest_watermark for table, row in state_rows(self.state(), [s.id for s in specs]).items()}
+        """Each table's stored cursor, else its greatest loaded marker, else the epoch."""
+        cursors = {
+            table: row.highest_watermark for table, row in state_rows(self.state(), [s.id for s in specs]).items()
+        }
         lost = [spec for spec in specs if not cursors.get(spec.id) and spec.id in _LOADED]
         if lost:
             summaries = union_all(summarize_rows(self.loaded_rows(spec.id), spec) for spec in lost)
-            cursors |= {table: row.highest_watermark for table, row in state_rows(summaries, [s.id for s in lost]).items()}
+            cursors |= {
+                table: row.highest_watermark for table, row in state_rows(summaries, [s.id for s in lost]).items()
+            }
         return {spec.id: cursors.get(spec.id) or EPOCH for spec in specs}
 
     def warehouse(self, loaded: Sequence[TableSpec] = (), with_state: bool = False) -> ParquetWarehouse:

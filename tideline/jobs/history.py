@@ -34,7 +34,9 @@ def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each customer's newest version, with how many versions it has and when the first was loaded."""
     data = Dataset(spark, data_dir)
     totals = {"versions": F.expr("count(*)"), "first_loaded_at": F.min(RUN_STAMP)}
-    return data.publish(latest_rows(data.loaded_rows(CUSTOMERS), CUSTOMER_KEY, ["updated_at"], **totals), "ops", "customers_current")
+    return data.publish(
+        latest_rows(data.loaded_rows(CUSTOMERS), CUSTOMER_KEY, ["updated_at"], **totals), "ops", "customers_current"
+    )
 
 
 def customer_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tideline.catalog import RUN_STAMP, TABLE_KEY, ColumnSpec, TableSpec
 from tideline.functions.times import timestamp
 from tideline.jobs.dataset import CUSTOMERS, ORDERS, POSTINGS, RUN_AT, STATUS_EVENTS, Dataset
-from tideline.loads.append import UNCHECKED, LoadOptions, load_table, prepare_rows, reload_table, results_frame
+from tideline.loads.append import (
+    UNCHECKED,
+    LoadOptions,
+    LoadResult,
+    load_table,
+    prepare_rows,
+    reload_table,
+    results_frame,
+)
 from tideline.loads.merge import merge_snapshot, start_current_state
 from tideline.loads.replicate import load_tables
 from tideline.operators.cursors import StateRow
@@ -35,7 +43,11 @@ def incremental_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
 
 
 def lookback_load(
-    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, lookback: timedelta = timedelta(hours=72), runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_AT,
+    lookback: timedelta = timedelta(hours=72),
+    runs: int = 2,
 ) -> DataFrame:
     """Load orders with an overlap behind the cursor, which catches late and tied rows and doubles none."""
     data = Dataset(spark, data_dir)
@@ -101,7 +113,9 @@ def keyless_load(
     return warehouse.target(spec).read()
 
 
-def scheduled_event_loads(spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = EVENT_SCHEDULE) -> DataFrame:
+def scheduled_event_loads(
+    spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = EVENT_SCHEDULE
+) -> DataFrame:
     """Load the status events that had arrived by each scheduled time, and report every run.
 
     The cursor follows arrival, so ``backdated_rows``, which occurred before it, still load.
@@ -113,18 +127,16 @@ def scheduled_event_loads(spark: SparkSession, data_dir: str, schedule: Sequence
         load_table(warehouse.target(spec), events.where(spec.marker(events) <= timestamp(run_at)), run_at, UNCHECKED)
         for run_at in schedule
     ]
-    stamp, occurred_at = F.col(RUN_STAMP), F.col("occurred_at")
-    read_back = [
-        F.struct(
-            timestamp(run.run_at).alias("run_at"),
-            F.count_if((stamp == timestamp(run.run_at)) & (occurred_at <= timestamp(run.cursor_before))).alias("backdated_rows"),
-            F.count_if(stamp <= timestamp(run.run_at)).alias("target_rows"),
-        )
-        for run in results
-    ]
-    counted = warehouse.target(spec).read().agg(F.array(*read_back).alias("runs")).select(F.inline_outer("runs"))
+    per_run = F.array(*map(_rows_of_run, results)).alias("runs")
+    counted = warehouse.target(spec).read().agg(per_run).select(F.inline_outer("runs"))
     return results_frame(spark, results).join(counted, "run_at").selectExpr(
-        "run_at", "cursor_before", "rows_written AS rows_loaded", "backdated_rows", "load_mode", "cursor_after", "target_rows"
+        "run_at",
+        "cursor_before",
+        "rows_written AS rows_loaded",
+        "backdated_rows",
+        "load_mode",
+        "cursor_after",
+        "target_rows",
     )
 
 
@@ -152,3 +164,14 @@ def merge_orders(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     table = data.warehouse().table("ops", "orders_current")
     table = start_current_state(table, data.loaded_rows(ORDERS), ["order_id"], "updated_at")
     return merge_snapshot(table, data.source_rows(ORDERS), ["order_id"], "updated_at", run_at).read()
+
+
+def _rows_of_run(run: LoadResult) -> Column:
+    """Aggregates over the loaded events: a run's backdated rows, and all rows up to that run."""
+    stamp, run_at = F.col(RUN_STAMP), timestamp(run.run_at)
+    backdated = (stamp == run_at) & (F.col("occurred_at") <= timestamp(run.cursor_before))
+    return F.struct(
+        run_at.alias("run_at"),
+        F.count_if(backdated).alias("backdated_rows"),
+        F.count_if(stamp <= run_at).alias("target_rows"),
+    )

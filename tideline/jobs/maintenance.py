@@ -31,17 +31,23 @@ def undo_runs(spark: SparkSession, data_dir: str, since: datetime = datetime(202
     warehouse = data.warehouse(specs, with_state=True)
     targets = warehouse.targets(specs)
     undone = [(*target.spec.id, *maintenance.undo_runs(warehouse, target, since)) for target in targets]
-    undone = local_frame(spark, undone, "schema_name string, table_name string, runs_undone bigint, rows_removed bigint")
+    undone = local_frame(
+        spark, undone, "schema_name string, table_name string, runs_undone bigint, rows_removed bigint"
+    )
     kept = count_rows(specs, rows_kept=lambda spec: warehouse.table(*spec.id).read())
     report = undone.join(kept, TABLE_KEY).join(warehouse.state(), TABLE_KEY)
     return report.select("table_name", "runs_undone", "rows_removed", "rows_kept", "highest_watermark", RUN_STAMP)
 
 
-def archive_old_versions(spark: SparkSession, data_dir: str, retention_date: datetime = datetime(2025, 3, 1)) -> DataFrame:
+def archive_old_versions(
+    spark: SparkSession, data_dir: str, retention_date: datetime = datetime(2025, 3, 1)
+) -> DataFrame:
     """Archive the customer versions superseded by a date, and return all versions with where they are ``stored_in``."""
     data = Dataset(spark, data_dir)
     spec = data.plain_spec(CUSTOMERS, data.loaded_rows(CUSTOMERS))
     warehouse = data.warehouse([spec])
     live = warehouse.target(spec)
     archive = maintenance.archive_superseded(live, warehouse.table("archive", spec.table_name), retention_date)
-    return live.read().withColumn("stored_in", F.lit("LIVE")).unionByName(archive.read().withColumn("stored_in", F.lit("ARCHIVE")))
+    return live.read().withColumn("stored_in", F.lit("LIVE")).unionByName(
+        archive.read().withColumn("stored_in", F.lit("ARCHIVE"))
+    )

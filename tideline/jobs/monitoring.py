@@ -33,7 +33,9 @@ def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which far fewer or more events arrived than is usual for that hour of the week."""
-    return monitoring.volume_outliers(with_arrival_time(Dataset(spark, data_dir).source_rows(STATUS_EVENTS)), "recorded_at")
+    return monitoring.volume_outliers(
+        with_arrival_time(Dataset(spark, data_dir).source_rows(STATUS_EVENTS)), "recorded_at"
+    )
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0075) -> D
     """Find the key values that hold so many of a table's rows that they would skew work split by key."""
     data = Dataset(spark, data_dir)
     values = union_all(
-        data.source_rows(table).selectExpr(f"'{table.table_name}' AS table_name", f"'{key}' AS column_name", f"{key} AS key_value")
+        data.source_rows(table).selectExpr(
+            f"'{table.table_name}' AS table_name", f"'{key}' AS column_name", f"{key} AS key_value"
+        )
         for table, key in SPLIT_KEYS.items()
     )
     return frequent_values(values, "key_value", min_share, by=["table_name", "column_name"]).drop("total_rows")

@@ -24,7 +24,11 @@ EVENTS_LEARNT_BEFORE = datetime(2025, 4, 1)
 
 
 def forecast_load_volume(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), last_day: date = date(2025, 4, 16), days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 1, 1),
+    last_day: date = date(2025, 4, 16),
+    days: int = 14,
 ) -> DataFrame:
     """Forecast each growing table's new rows per day, and the load mode that they will call for."""
     tables = [STATUS_EVENTS, ORDERS, POSTINGS]
@@ -33,21 +37,29 @@ def forecast_load_volume(
     return forecast.withColumn("predicted_mode", load_mode("predicted_rows"))
 
 
-def predict_late_arrival(spark: SparkSession, data_dir: str, learn_before: datetime = EVENTS_LEARNT_BEFORE) -> DataFrame:
+def predict_late_arrival(
+    spark: SparkSession, data_dir: str, learn_before: datetime = EVENTS_LEARNT_BEFORE
+) -> DataFrame:
     """Score how likely each recent status event was to arrive late, to judge which data may still be incomplete."""
     events = with_arrival_time(Dataset(spark, data_dir).source_rows(STATUS_EVENTS)).withColumn("is_late", is_late())
     scored = _learn_and_score(late_arrival_classifier(), events, F.when(F.col("is_late"), "late"), learn_before)
     return scored.selectExpr(EVENT_ID, "is_late", "probability AS late_probability")
 
 
-def classify_status_anomaly(spark: SparkSession, data_dir: str, learn_before: datetime = EVENTS_LEARNT_BEFORE) -> DataFrame:
+def classify_status_anomaly(
+    spark: SparkSession, data_dir: str, learn_before: datetime = EVENTS_LEARNT_BEFORE
+) -> DataFrame:
     """Learn from staff labels which recent status events are anomalies, and of what type."""
     events = Dataset(spark, data_dir).source_rows(STATUS_EVENTS)
     scored = _learn_and_score(anomaly_classifier(), events, F.col("anomaly_type"), learn_before)
-    return scored.selectExpr(EVENT_ID, "anomaly_type", "probability AS anomaly_probability", "likeliest AS predicted_type")
+    return scored.selectExpr(
+        EVENT_ID, "anomaly_type", "probability AS anomaly_probability", "likeliest AS predicted_type"
+    )
 
 
-def match_accounts_to_customers(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 3, 1)) -> DataFrame:
+def match_accounts_to_customers(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 3, 1)
+) -> DataFrame:
     """Link each newer CRM account to a customer by name and profile, for when its account number is wrong.
 
     The account numbers of the older accounts teach the model; those of the newer ones are not looked at.
@@ -59,7 +71,13 @@ def match_accounts_to_customers(spark: SparkSession, data_dir: str, learn_before
     accounts = accounts.withColumnsRenamed({"billingcountry": "country", "numberofemployees": "employees"})
     accounts = store_profiles(accounts.withColumn("account_key", account_key("accountnumber")))
     versions = data.source_rows(CUSTOMERS).withColumn("account_key", account_key("account_number")).selectExpr(
-        "customer_id", "updated_at", "customer_name AS name", "industry", "country", "employee_count AS employees", "account_key"
+        "customer_id",
+        "updated_at",
+        "customer_name AS name",
+        "industry",
+        "country",
+        "employee_count AS employees",
+        "account_key",
     )
     pairs = candidate_pairs(accounts, store_profiles(latest_rows(versions, ["customer_id"], ["updated_at"])))
 
@@ -69,7 +87,9 @@ def match_accounts_to_customers(spark: SparkSession, data_dir: str, learn_before
     return accounts.where(F.col("created_at") >= timestamp(learn_before)).select("id").join(matches, "id", "left")
 
 
-def _learn_and_score(classifier: CategoryClassifier, events: DataFrame, label: Column, learn_before: datetime) -> DataFrame:
+def _learn_and_score(
+    classifier: CategoryClassifier, events: DataFrame, label: Column, learn_before: datetime
+) -> DataFrame:
     folder, is_earlier = new_folder(events.sparkSession, "model"), F.col("occurred_at") < timestamp(learn_before)
     classifier.train(events.where(is_earlier), label, folder)
     return classifier.score(events.where(~is_earlier), folder)

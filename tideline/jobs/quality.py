@@ -26,7 +26,9 @@ def check_primary_key(spark: SparkSession, data_dir: str, updated_after: datetim
     recent = F.col("updated_at") > timestamp(updated_after)
     checks = {
         "orders": (data.source_rows(ORDERS).where(recent), ["order_id"], data.loaded_rows(ORDERS)),
-        "customers": (data.source_rows(CUSTOMERS).where(recent), ["customer_id", "updated_at"], data.loaded_rows(CUSTOMERS)),
+        "customers": (
+            data.source_rows(CUSTOMERS).where(recent), ["customer_id", "updated_at"], data.loaded_rows(CUSTOMERS)
+        ),
         "postings": (data.source_rows(POSTINGS), ["posting_id"]),
         "accounts": (data.account_records([ID, MODIFIED]), [ID, MODIFIED]),
     }
@@ -39,8 +41,12 @@ def key_presence_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     keys = ["order_id", "updated_at"]
     built = KeyFilter.of(data.loaded_rows(ORDERS), keys)
-    stored = data.warehouse().table("statistics", "order_keys").append(built.blocks, notes={"blocks": built.block_count})
-    return KeyFilter(stored.read(), stored.notes["blocks"]).probe(data.source_rows(ORDERS).select(*keys), keys, "maybe_loaded")
+    stored = data.warehouse().table("statistics", "order_keys").append(
+        built.blocks, notes={"blocks": built.block_count}
+    )
+    return KeyFilter(stored.read(), stored.notes["blocks"]).probe(
+        data.source_rows(ORDERS).select(*keys), keys, "maybe_loaded"
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +58,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare candidate marking columns by their ties, and by how far they run backwards against the serial key."""
     data = Dataset(spark, data_dir)
-    choices = [(STATUS_EVENTS, EVENT_ID, ["occurred_at", "recorded_at"]), (POSTINGS, "posting_id", ["posted_at", "created_at"])]
-    candidates = [profiling.marker_candidates(data.source_rows(table), table.table_name, *choice) for table, *choice in choices]
-    return profiling.marker_suitability(union_all(candidates))
+    events, postings = data.source_rows(STATUS_EVENTS), data.source_rows(POSTINGS)
+    choices = [
+        profiling.MarkerChoice(STATUS_EVENTS.table_name, events, EVENT_ID, ["occurred_at", "recorded_at"]),
+        profiling.MarkerChoice(POSTINGS.table_name, postings, "posting_id", ["posted_at", "created_at"]),
+    ]
+    return profiling.marker_suitability(choices)
 
 
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,13 @@ def missed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # An order counts as copied in any of its states, a customer only version by version.
     identities = {data.plain_spec(ORDERS): ["order_id"], data.plain_spec(CUSTOMERS): ["customer_id", "updated_at"]}
     cursors = data.cursors(list(identities))
-    return union_all(
-        reconcile.missed_rows(data.source_rows(spec.id), data.loaded_rows(spec.id), spec, cursors[spec.id], keys).selectExpr(
-            f"'{spec.table_name}' AS table_name", f"{keys[0]} AS entity_id", "updated_at", "marker", "reason"
-        )
-        for spec, keys in identities.items()
-    )
+    reports = []
+    for spec, keys in identities.items():
+        sides = data.source_rows(spec.id), data.loaded_rows(spec.id)
+        missed = reconcile.missed_rows(*sides, spec, cursors[spec.id], keys).withColumnRenamed(keys[0], "entity_id")
+        table_name = F.lit(spec.table_name).alias("table_name")
+        reports.append(missed.select(table_name, "entity_id", "updated_at", "marker", "reason"))
+    return union_all(reports)
 
 
 def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +53,13 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_order": (data.source_rows(STATUS_EVENTS), "order_id", "recorded_at", orders, "order_id"),
         "posting_order": (postings, "order_ref", "created_at", orders, "order_id"),
         "posting_reversal": (postings, "reverses_posting_id", "created_at", postings, "posting_id"),
-        "warehouse_order_customer": (data.loaded_rows(ORDERS), "customer_id", "created_at", data.loaded_rows(CUSTOMERS), "customer_id"),
+        "warehouse_order_customer": (
+            data.loaded_rows(ORDERS), "customer_id", "created_at", data.loaded_rows(CUSTOMERS), "customer_id"
+        ),
     }
-    return union_all(reconcile.orphans(*ends).select(F.lit(name).alias("relation"), "*") for name, ends in relations.items())
+    return union_all(
+        reconcile.orphans(*ends).select(F.lit(name).alias("relation"), "*") for name, ends in relations.items()
+    )
 
 
 def status_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,9 @@ def opportunity_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each live CRM opportunity through its orders to the ledger, across all three sources."""
     data = Dataset(spark, data_dir)
     spec = data.spec(OPPORTUNITIES)
-    opportunities = live_objects(data.opportunity_records(spec.column_names), spec, ["stagename", "currencyisocode", "amount"])
+    opportunities = live_objects(
+        data.opportunity_records(spec.column_names), spec, ["stagename", "currencyisocode", "amount"]
+    )
     return ledger.trace_opportunities(opportunities, data.source_rows(ORDERS), data.source_rows(POSTINGS))
 
 

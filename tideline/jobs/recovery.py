@@ -47,7 +47,9 @@ def load_crash_recovery(spark: SparkSession, data_dir: str, run_at: datetime = R
     spec, warehouse = data.plain_spec(POSTINGS), data.warehouse(with_state=True)
     for attempt, moment in enumerate([Outcome.STAGED, Outcome.COMMITTED]):
         with suppress(Stopped):
-            load_tables(warehouse.targets([spec]), data.source, run_at + attempt * RESTART_AFTER, UNCHECKED, stop_at(moment))
+            load_tables(
+                warehouse.targets([spec]), data.source, run_at + attempt * RESTART_AFTER, UNCHECKED, stop_at(moment)
+            )
     target = warehouse.target(spec)
     load_table(target, data.source, run_at + 2 * RESTART_AFTER, UNCHECKED)
     return target.read()
@@ -68,7 +70,9 @@ def replicate_catalog_resume(spark: SparkSession, data_dir: str, run_at: datetim
     after_crash = _visible_rows(second_run)
     load_tables(second_run, data.source, run_at + RESTART_AFTER)
 
-    sizes = count_rows(catalog, rows_before=at_start.get, after_crash=after_crash.get, at_end=_visible_rows(second_run).get)
+    sizes = count_rows(
+        catalog, rows_before=at_start.get, after_crash=after_crash.get, at_end=_visible_rows(second_run).get
+    )
     return lookup_cursors(sizes, warehouse.state()).selectExpr(
         *TABLE_KEY,
         "rows_before",
@@ -123,7 +127,15 @@ def sliced_backfill(
     spec, warehouse = data.plain_spec(POSTINGS), data.warehouse(with_state=True)
     manifest = warehouse.table("backfills", POSTINGS.table_name)
     with suppress(Stopped):
-        backfill(warehouse.target(spec), manifest, data.source, slices, run_at, fatal_slice, stop_at(Outcome.STAGED, fatal_slice))
+        backfill(
+            warehouse.target(spec),
+            manifest,
+            data.source,
+            slices,
+            run_at,
+            fatal_slice,
+            stop_at(Outcome.STAGED, fatal_slice),
+        )
     target = warehouse.target(spec)
     manifest = backfill(target, manifest.refreshed(), data.source, slices, run_at + RESTART_AFTER)
     written = target.read().groupBy(slices.number(F.col(spec.marking_column)).alias("partition_id")).agg(

@@ -6,7 +6,6 @@ run it. To keep a load running instead, give its writer a trigger and a live str
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tideline.jobs.dataset import CUSTOMERS, OPPORTUNITIES, ORDERS, POSTINGS, RUN_AT, STATUS_EVENTS, Dataset
 from tideline.operators.cursors import StateRow
 from tideline.operators.skew import hot_values
-from tideline.storage import new_folder
 from tideline.streaming.append import append_stream
 from tideline.streaming.dimension import VersionHistory
 from tideline.streaming.exports import ExportIngest
 from tideline.streaming.order_postings import OrderPostings
-from tideline.streaming.replay import Replay
-from tideline.streaming.sinks import drain
+from tideline.streaming.replay import Replay, play
 from tideline.streaming.status_events import ArrivalWindows, DistinctEvents, OrderStatus
 
 
@@ -35,7 +32,11 @@ def stream_incremental_load(
     target = warehouse.target(spec)
     target.create()
     target.commit(None, StateRow.of(spec, cursor, None))
-    _replay(data.source_rows(STATUS_EVENTS), lambda events, checkpoint: append_stream(events, warehouse.target(spec), checkpoint, run_at))
+
+    def writer(events: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return append_stream(events, warehouse.target(spec), checkpoint, run_at)
+
+    play(writer, Replay(data.source.scan(spec)))
     return warehouse.target(spec).read()
 
 
@@ -43,7 +44,7 @@ def stream_dedupe_status_events(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep one row per sender's event, however late its redeliveries come."""
     data = Dataset(spark, data_dir)
     events = DistinctEvents(data.warehouse().table("ops", "distinct_status_events"))
-    _replay(data.source_rows(STATUS_EVENTS), events.writer)
+    play(events.writer, Replay(data.source_rows(STATUS_EVENTS)))
     return events.read()
 
 
@@ -51,7 +52,7 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each order's current status from late and repeated events."""
     data = Dataset(spark, data_dir)
     statuses = OrderStatus(data.warehouse().table("ops", "order_status"))
-    _replay(data.source_rows(STATUS_EVENTS), statuses.writer)
+    play(statuses.writer, Replay(data.source_rows(STATUS_EVENTS)))
     return statuses.read()
 
 
@@ -59,7 +60,9 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each feed by hour of occurrence: rows delivered, how many came late, and the worst lag."""
     data = Dataset(spark, data_dir)
     windows = ArrivalWindows(data.warehouse().table("audit", "hourly_arrivals"))
-    _replay(data.source_rows(STATUS_EVENTS).select("source_event_id", "occurred_at", "recorded_at"), windows.writer)
+    play(
+        windows.writer, Replay(data.source_rows(STATUS_EVENTS).select("source_event_id", "occurred_at", "recorded_at"))
+    )
     return windows.read()
 
 
@@ -69,7 +72,7 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = data.plain_spec(CUSTOMERS)
     history = VersionHistory(data.warehouse().table("ops", "customer_history"), spec)
     history.merge(data.loaded_rows(CUSTOMERS))
-    _replay(data.source.scan(spec), history.writer)
+    play(history.writer, Replay(data.source.scan(spec)))
     return history.read()
 
 
@@ -77,8 +80,10 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CRM export downloads as they land, keeping a current table of opportunities and a quarantine."""
     data = Dataset(spark, data_dir)
     spec, warehouse = data.spec(OPPORTUNITIES), data.warehouse()
-    ingest = ExportIngest(warehouse.table("crm", "current_opportunities"), warehouse.table("quarantine", spec.table_name), spec)
-    _replay(data.export_responses(), ingest.writer)
+    ingest = ExportIngest(
+        warehouse.table("crm", "current_opportunities"), warehouse.table("quarantine", spec.table_name), spec
+    )
+    play(ingest.writer, Replay(data.export_responses()))
     return ingest.read()
 
 
@@ -87,15 +92,9 @@ def stream_order_posting_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     orders = data.source_rows(ORDERS).select("order_id", "created_at")
     postings = data.source_rows(POSTINGS).select("order_ref", "posting_id", "posted_at", "amount_doc", "created_at")
-    matches = OrderPostings(data.warehouse().table("erp", "order_postings"), hot_orders=hot_values(postings, F.col("order_ref")))
-    checkpoint = new_folder(spark, "checkpoint")
-    for streams in zip(Replay(orders, ascending="created_at"), Replay(postings, ascending="created_at")):
-        drain(matches.writer(*streams, checkpoint))
+    matches = OrderPostings(
+        data.warehouse().table("erp", "order_postings"), hot_orders=hot_values(postings, F.col("order_ref"))
+    )
+    play(matches.writer, Replay(orders, ascending="created_at"), Replay(postings, ascending="created_at"))
     matches.close(orders)
     return matches.read()
-
-
-def _replay(rows: DataFrame, writer: Callable[[DataFrame, str], DataStreamWriter]) -> None:
-    checkpoint = new_folder(rows.sparkSession, "checkpoint")
-    for stream in Replay(rows):
-        drain(writer(stream, checkpoint))

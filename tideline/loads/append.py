@@ -119,7 +119,9 @@ class PreparedLoad:
         return _committed(self.result, target, batch, time.monotonic() - started)
 
 
-def load_table(target: Target, source: Source | DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> LoadResult:
+def load_table(
+    target: Target, source: Source | DataFrame, run_at: datetime, options: LoadOptions = CHECKED
+) -> LoadResult:
     """Append the source rows after the target's cursor and advance the cursor, all or nothing."""
     return prepare_load(target, source, run_at, options).commit()
 
@@ -142,7 +144,9 @@ def prepare_load(
         rows = source.read_after(spec, since, bulk=mode == LoadMode.BULK)
         prepared = prepare_rows(target, rows if mode == LoadMode.BULK else rows.hint("rebalance"), run_at, options)
     elapsed = time.monotonic() - started
-    return replace(prepared, result=replace(prepared.result, load_mode=mode, pending_rows=pending, elapsed_seconds=elapsed))
+    return replace(
+        prepared, result=replace(prepared.result, load_mode=mode, pending_rows=pending, elapsed_seconds=elapsed)
+    )
 
 
 def prepare_rows(target: Target, rows: DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> PreparedLoad:
@@ -152,7 +156,9 @@ def prepare_rows(target: Target, rows: DataFrame, run_at: datetime, options: Loa
     return _stage_checked(target, rows, run_at, options, against_target=True)
 
 
-def reload_table(target: Target, source: Source | DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> LoadResult:
+def reload_table(
+    target: Target, source: Source | DataFrame, run_at: datetime, options: LoadOptions = CHECKED
+) -> LoadResult:
     """Replace the target by a full extract, which heals missed rows, stale values and deletions.
 
     Readers see the old content or the new. The cursor rises to the greatest marker and never falls.
@@ -184,7 +190,9 @@ def _stage_checked(
         metrics |= {"unfit_rows": F.expr(f"count_if({UNFIT_COLUMNS} != '')"), "example": F.max(UNFIT_COLUMNS)}
     else:
         typed = cast_unchecked(declared, spec)
-    batch, measured = write_part(stamp_run(typed, run_at), target.new_folder(), spec.marker(typed), [UNFIT_COLUMNS], **metrics)
+    batch, measured = write_part(
+        stamp_run(typed, run_at), target.new_folder(), spec.marker(typed), [UNFIT_COLUMNS], **metrics
+    )
 
     unfit, offending, refusal = measured.get("unfit_rows", 0), 0, None
     if unfit:
@@ -219,19 +227,17 @@ def _without_known_keys(target: Target, rows: DataFrame) -> DataFrame:
 
 
 def _key_range(spec: TableSpec) -> dict[str, Column]:
-    """The least and greatest value of the leading key column, if it is one that files can be skipped by."""
-    if not spec.primary_keys or not isinstance(spec.source_schema[spec.primary_keys[0]].dataType, (IntegralType, StringType)):
+    """Aggregates for the range of the leading key column, if it is one that files can be skipped by."""
+    kind = spec.source_schema[spec.primary_keys[0]].dataType if spec.primary_keys else None
+    if not isinstance(kind, (IntegralType, StringType)):
         return {}
-    leading = as_column(spec.primary_keys[0]).try_cast(spec.source_schema[spec.primary_keys[0]].dataType)
+    leading = as_column(spec.primary_keys[0]).try_cast(kind)
     return {"lowest_key": F.min(leading), "highest_key": F.max(leading)}
 
 
 def _rivals(target: Target, batch: Part, measured: dict) -> DataFrame | None:
-    """Target rows within the batch's key range. With a serial key that is a sliver of the table."""
-    rivals = target.rivals(batch)
-    if rivals is None or measured.get("lowest_key") is None:
-        return rivals
-    return rivals.where(as_column(target.spec.primary_keys[0]).between(measured["lowest_key"], measured["highest_key"]))
+    has_range = measured.get("lowest_key") is not None
+    return target.rivals(batch, (measured["lowest_key"], measured["highest_key"]) if has_range else None)
 
 
 def _nothing_loaded(target: Target, run_at: datetime) -> LoadResult:

@@ -33,11 +33,8 @@ class Undone(NamedTuple):
 
 def delete_keys(target: ParquetTarget, doomed: Lookup, notes: dict | None = None) -> None:
     """Remove, in one commit, the rows that have a doomed key. The cursor does not move."""
-    table = target.table
-    located = table.read().withColumn("_part", part_of_row()) if table.parts and doomed.rows else None
-    hit = {row[0] for row in doomed.join(located, "left_semi").select("_part").distinct().collect()} if located else set()
-    touched = [part for part in table.parts if table.relative(part) in hit]
-    kept = [_restage(target, doomed.join(table.read(touched), "left_anti"))] if touched else []
+    touched = _parts_holding(target.table, doomed)
+    kept = [_restage(target, doomed.join(target.table.read(touched), "left_anti"))] if touched else []
     if touched or notes:
         target.change(add=kept, remove=touched, notes=notes)
 
@@ -83,7 +80,9 @@ def archive_superseded(
     old = versions.where(marker <= timestamp(retention_date))
     spans = old.groupBy(*all_quoted(entity)).agg(F.max(marker).alias("_in_force"), F.expr("count(*) AS _versions"))
     in_force = Lookup.stored(spans.where("_versions > 1"), entity)
-    archive = archive.append(in_force.join(old).where(marker < F.col("_in_force")).select(*all_quoted(versions.columns)))
+    archive = archive.append(
+        in_force.join(old).where(marker < F.col("_in_force")).select(*all_quoted(versions.columns))
+    )
     progress(Outcome.COMMITTED, "archive")
     _drop_archived(live, archive)
     return archive
@@ -155,6 +154,15 @@ def monthly_layout(target: ParquetTarget) -> DataFrame:
     )
 
 
+def _parts_holding(table: Table, wanted: Lookup) -> list[Part]:
+    if not (table.parts and wanted.rows):
+        return []
+    # The row index is what the rows of a hot key are spread by.
+    located = table.read().select(*all_quoted(wanted.keys), part_of_row().alias("_part"), "_metadata.row_index")
+    found = {row[0] for row in wanted.join(located, "left_semi").select("_part").distinct().collect()}
+    return [part for part in table.parts if table.relative(part) in found]
+
+
 def _restage(target: ParquetTarget, rows: DataFrame) -> Part:
     return target.table.stage(rows.select(*all_quoted(target.table.schema.names)), target.spec.marker(rows))
 

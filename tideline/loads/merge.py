@@ -34,7 +34,8 @@ def merge_snapshot(table: Table, snapshot: DataFrame, keys: Sequence[str], versi
     columns = [name for name in table.schema.names if name not in (IS_DELETED, RUN_STAMP)]
     values = struct_of(name for name in columns if name not in keys)
     stored = table.read().select(*all_quoted(keys), values.alias("_old"), IS_DELETED, RUN_STAMP)
-    offered = latest_rows(snapshot.select(*all_quoted(columns)), keys, [version]).select(*all_quoted(keys), values.alias("_new"))
+    newest = latest_rows(snapshot.select(*all_quoted(columns)), keys, [version])
+    offered = newest.select(*all_quoted(keys), values.alias("_new"))
 
     old, new = F.col("_old"), F.col("_new")
     takes_new = old.isNull() | F.coalesce(new[version] > old[version], F.lit(False))

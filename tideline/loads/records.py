@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.catalog import TableSpec
+from tideline.catalog import RUN_STAMP, TableSpec
 from tideline.functions.columns import all_quoted
 from tideline.functions.times import timestamp
 from tideline.loads.append import LoadOptions, LoadResult, prepare_rows
@@ -19,55 +19,58 @@ from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
 from tideline.sinks.event_log import append_events, load_events
 from tideline.sources.csv_files import csv_records
-from tideline.storage import cached, materialize
+from tideline.storage import materialize
 from tideline.warehouse.base import Target
 from tideline.warehouse.table import Table
 
 
-def load_records(target: Target, quarantine: Table, records: DataFrame, spec: TableSpec, run_at: datetime) -> LoadResult:
+def load_records(
+    target: Target, quarantine: Table, records: DataFrame, spec: TableSpec, run_at: datetime
+) -> LoadResult:
     """Load the text records of the object ``spec`` into its target, which has the same columns in lower case.
 
     Records that are unfit or whose marker names no moment go to the quarantine, each once. Of the rest,
     those after the cursor are appended, one per key: the last delivered.
     """
     cursor = target.make_ready(run_at)
-    with cached(screen_records(records, spec, marked_at=spec.marking_column)) as screened:
-        bad = rejected(screened)
-        quarantine.append(bad.join(quarantine.read(), bad.columns, "left_anti") if quarantine.parts else bad)
-        pending = accepted(screened).where(F.col("marked_at") > timestamp(cursor))
-        keys = target.spec.primary_keys
-        versions = latest_rows(pending, keys, DELIVERY) if keys else pending
-        # Screening has checked the values, and a key can come again only if the marker is not part of it.
-        may_repeat = bool(keys) and target.spec.marking_column not in keys and target.highest_marker() is not None
-        options = LoadOptions(check_values=False, check_key=False, skip_known_keys=may_repeat)
-        return prepare_rows(target, versions, run_at, options).commit()
+    screened = materialize(screen_records(records, spec, marked_at=spec.marking_column))
+    bad = rejected(screened)
+    quarantine.append(bad.join(quarantine.read(), bad.columns, "left_anti") if quarantine.parts else bad)
+    pending = accepted(screened).where(F.col("marked_at") > timestamp(cursor))
+    keys = target.spec.primary_keys
+    versions = latest_rows(pending, keys, DELIVERY) if keys else pending
+    # Screening has checked the values, and a key can come again only if the marker is not part of it.
+    may_repeat = bool(keys) and target.spec.marking_column not in keys and target.highest_marker() is not None
+    options = LoadOptions(check_values=False, check_key=False, skip_known_keys=may_repeat)
+    return prepare_rows(target, versions, run_at, options).commit()
 
 
-def import_files(table: Table, files: DataFrame, file_key: Sequence[str], spec: TableSpec, run_at: datetime) -> DataFrame:
+def import_files(
+    table: Table, files: DataFrame, file_key: Sequence[str], spec: TableSpec, run_at: datetime
+) -> DataFrame:
     """Import CSV ``body`` files by header name, each whole or not at all, and report on every file.
 
     A file is FAILED if one of its records is unfit or two share a key. Rows keep their ``file_key``
     after the run stamp, and a file that the table already has rows from is not imported again.
     """
     columns, keys = spec.in_lower_case().column_names, spec.in_lower_case().primary_keys or ["record_position"]
-    records = type_records(csv_records(files.select(*file_key, "body"), spec.column_names), spec)
-    with cached(records):
-        per_key = records.groupBy(*file_key, *all_quoted(keys)).agg(
-            F.expr("count(*) AS records_received"), F.expr(f"count(*) > 1 OR bool_or({UNFIT_COLUMNS} != '') AS failed")
+    records = materialize(type_records(csv_records(files.select(*file_key, "body"), spec.column_names), spec))
+    per_key = records.groupBy(*file_key, *all_quoted(keys)).agg(
+        F.expr("count(*) AS records_received"), F.expr(f"count(*) > 1 OR bool_or({UNFIT_COLUMNS} != '') AS failed")
+    )
+    without_records = files.selectExpr(*file_key, "0L AS records_received", "false AS failed")
+    per_file = without_records.unionByName(per_key.drop(*keys)).groupBy(*file_key)
+    report = materialize(
+        per_file.agg(
+            F.expr("sum(records_received) AS records_received"),
+            F.expr("IF(bool_or(failed), 'FAILED', 'SUCCESS') AS status"),
         )
-        without_records = files.selectExpr(*file_key, "0L AS records_received", "false AS failed")
-        per_file = without_records.unionByName(per_key.drop(*keys)).groupBy(*file_key)
-        report = materialize(
-            per_file.agg(
-                F.expr("sum(records_received) AS records_received"),
-                F.expr("IF(bool_or(failed), 'FAILED', 'SUCCESS') AS status"),
-            )
-        )
-        barred = report.where("status = 'FAILED'").select(*file_key)
-        if table.parts:
-            barred = barred.union(table.read().select(*file_key)).distinct()
-        rows = stamp_run(Lookup.stored(barred, file_key).join(records, "left_anti"), run_at)
-        table.append(rows.select(*all_quoted([*columns, rows.columns[-1], *file_key])))
+    )
+    barred = report.where("status = 'FAILED'").select(*file_key)
+    if table.parts:
+        barred = barred.union(table.read().select(*file_key)).distinct()
+    rows = stamp_run(Lookup.stored(barred, file_key).join(records, "left_anti"), run_at)
+    table.append(rows.select(*all_quoted([*columns, RUN_STAMP, *file_key])))
     return report
 
 
@@ -75,8 +78,7 @@ def load_with_event_log(
     table: Table, log_folder: str, files: DataFrame, unit: str, spec: TableSpec, run_at: datetime
 ) -> None:
     """Append the fitting records of CSV ``body`` files, and log one event per value of the column ``unit``."""
-    records = type_records(csv_records(files.select(unit, "body"), spec.column_names), spec)
-    with cached(records):
-        fitting = records.where(f"{UNFIT_COLUMNS} = ''").select(*all_quoted(spec.in_lower_case().column_names))
-        table.append(stamp_run(fitting, run_at))
-        append_events(load_events(records, files.select(unit), unit, run_at), log_folder)
+    records = materialize(type_records(csv_records(files.select(unit, "body"), spec.column_names), spec))
+    fitting = records.where(f"{UNFIT_COLUMNS} = ''").select(*all_quoted(spec.in_lower_case().column_names))
+    table.append(stamp_run(fitting, run_at))
+    append_events(load_events(records, files.select(unit), unit, run_at), log_folder)

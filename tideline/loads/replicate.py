@@ -15,7 +15,17 @@ from tideline.catalog import TABLE_KEY, TableId, TableSpec, catalog_frame
 from tideline.errors import CatalogMismatch, ConfigurationError
 from tideline.functions.columns import local_frame, union_all
 from tideline.functions.times import EPOCH
-from tideline.loads.append import CHECKED, LoadOptions, LoadResult, Outcome, Progress, log_progress, prepare_load, results_frame
+from tideline.loads.append import (
+    CHECKED,
+    LoadOptions,
+    LoadResult,
+    Outcome,
+    PreparedLoad,
+    Progress,
+    log_progress,
+    prepare_load,
+    results_frame,
+)
 from tideline.operators.cursors import StateRow, state_frame
 from tideline.operators.validation import validate_catalog
 from tideline.plans.backlog import BULK_THRESHOLD, classify, count_pending
@@ -26,7 +36,9 @@ from tideline.warehouse.base import Target, Warehouse
 # One source for all schemas, or one per schema name.
 Sources = Source | Mapping[str, Source]
 
-ACTION_SCHEMA = "schema_name string, table_name string, action string, column_count int, highest_watermark timestamp_ntz"
+ACTION_SCHEMA = (
+    "schema_name string, table_name string, action string, column_count int, highest_watermark timestamp_ntz"
+)
 
 
 class ActionKind(StrEnum):
@@ -80,7 +92,7 @@ def load_tables(
 ) -> list[LoadResult]:
     """Stage the tables side by side, and commit them one by one in the given order."""
 
-    def prepare(target: Target):
+    def prepare(target: Target) -> PreparedLoad:
         return prepare_load(target, _source_of(sources, target.spec), run_at, options)
 
     for target in targets:

@@ -61,7 +61,9 @@ def candidate_pairs(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         "id", "explode(array_compact(array(in_force.size.customer_id, upcoming.size.customer_id))) AS customer_id"
     )
     pairs = neighbours.distinct().join(accounts.select("id", struct_of(accounts.columns).alias("account")), "id")
-    described = Lookup.stored(customers.select("customer_id", struct_of(customers.columns).alias("customer")), ["customer_id"])
+    described = Lookup.stored(
+        customers.select("customer_id", struct_of(customers.columns).alias("customer")), ["customer_id"]
+    )
     differences = [f"double({difference}) AS {name}" for name, difference in _DIFFERENCES.items()]
     return materialize(described.join(pairs).selectExpr("account", "customer", *differences))
 

@@ -34,10 +34,15 @@ def forecast_daily_rows(
         .groupBy("table_name", "day")
         .agg(F.expr("sum(rows) AS rows"))
     )
-    whole_table = Window.partitionBy("table_name").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_table = Window.partitionBy("table_name").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     usual = days.withColumn("usual", F.median("rows").over(Window.partitionBy("table_name", F.col("day") % 7)))
-    ratio = F.expr(f"IF(usual > 0 AND rows >= 0, least(greatest(rows / usual, 1 - {OUTLIER_LIMIT}), 1 + {OUTLIER_LIMIT}), NULL)")
-    trend = F.regr_intercept(ratio, "day").over(whole_table) + F.regr_slope(ratio, "day").over(whole_table) * F.col("day")
+    ratio = F.expr(
+        f"IF(usual > 0 AND rows >= 0, least(greatest(rows / usual, 1 - {OUTLIER_LIMIT}), 1 + {OUTLIER_LIMIT}), NULL)"
+    )
+    intercept, slope = [fit(ratio, "day").over(whole_table) for fit in (F.regr_intercept, F.regr_slope)]
+    trend = intercept + slope * F.col("day")
     return usual.withColumn("trend", trend).where(f"day >= {learnt_days}").selectExpr(
         "table_name",
         f"DATE'{first_day}' + day AS marker_date",

@@ -25,7 +25,9 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     every pass. So once a pass finishes none, the rest are going in circles.
     """
     known = Lookup.stored(nodes.selectExpr("node AS reached", "parent AS onward", "true AS found"), ["reached"])
-    originals = known.table.where("onward IS NULL").selectExpr("reached AS node", "reached", "0L AS depth", "'ROOTED' AS outcome")
+    originals = known.table.where("onward IS NULL").selectExpr(
+        "reached AS node", "reached", "0L AS depth", "'ROOTED' AS outcome"
+    )
     children = known.table.where("onward IS NOT NULL").selectExpr("reached AS node", "onward AS reached")
     walks = known.join(children, "left").selectExpr(
         "node",
@@ -59,7 +61,9 @@ def walk_chains(links: DataFrame, start: str) -> DataFrame:
     ``links`` should be stored, with one light row per chain and node. Short chains, which nearly all
     are, take a single shuffle. Long ones are never gathered: they are walked by doubling joins.
     """
-    long = Lookup.stored(links.groupBy("chain").count().where(f"count > {MAX_GATHERED_LINKS}").select("chain"), ["chain"])
+    long = Lookup.stored(
+        links.groupBy("chain").count().where(f"count > {MAX_GATHERED_LINKS}").select("chain"), ["chain"]
+    )
     if not long.rows:
         return _walk_gathered(links, start)
     short = _walk_gathered(long.join(links, "left_anti"), start)

@@ -91,7 +91,9 @@ def merge_state(state: DataFrame, candidates: DataFrame) -> DataFrame:
     A stored row keeps its labels, even null ones. Each time becomes the greatest on offer, so
     merging twice or in another order gives the same state.
     """
-    offers = state.selectExpr(*STATE_COLUMNS, "0 AS rank").unionByName(candidates.selectExpr(*STATE_COLUMNS, "1 AS rank"))
+    offers = state.selectExpr(*STATE_COLUMNS, "0 AS rank").unionByName(
+        candidates.selectExpr(*STATE_COLUMNS, "1 AS rank")
+    )
     merged = offers.groupBy(*TABLE_KEY).agg(
         F.expr("min(struct(rank, source_system, marking_column)) AS labels"),
         F.expr("max(highest_watermark) AS highest_watermark"),

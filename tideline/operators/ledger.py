@@ -17,7 +17,8 @@ AMOUNT_TOLERANCE = "0.01"
 
 def current_postings(postings: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each posting as it was last posted."""
-    return latest_rows(postings.select("posting_id", "posted_at", *columns), ["posting_id"], ["posted_at"]).drop("posted_at")
+    needed = postings.select("posting_id", "posted_at", *columns)
+    return latest_rows(needed, ["posting_id"], ["posted_at"]).drop("posted_at")
 
 
 def misconverted_postings(postings: DataFrame, rates: DataFrame, rate_type: str = "SPOT") -> DataFrame:
@@ -31,7 +32,9 @@ def misconverted_postings(postings: DataFrame, rates: DataFrame, rate_type: str
         "from_currency AS document_currency", "to_currency AS company_currency", "rate_date", "rate", "updated_at"
     )
     corrected = latest_rows(quotes, [*pair, "rate_date"], ["updated_at"])
-    needed = materialize(postings.where("document_currency != company_currency").select(*pair, "posting_date").distinct())
+    needed = materialize(
+        postings.where("document_currency != company_currency").select(*pair, "posting_date").distinct()
+    )
     resolved = asof_join(needed, corrected, pair, "posting_date", "rate_date")
     in_force = Lookup.stored(resolved.select(*needed.columns, "in_force.rate_date", "in_force.rate"), needed.columns)
 
@@ -54,7 +57,9 @@ def misconverted_postings(postings: DataFrame, rates: DataFrame, rate_type: str
 def reversal_chains(postings: DataFrame) -> DataFrame:
     """For each posting, the original that its reversals of reversals lead back to, and in how many steps."""
     nodes = current_postings(postings, "reverses_posting_id").toDF("node", "parent")
-    return follow_to_roots(nodes).selectExpr("node AS posting_id", "outcome", "root AS root_posting_id", "int(depth) AS depth")
+    return follow_to_roots(nodes).selectExpr(
+        "node AS posting_id", "outcome", "root AS root_posting_id", "int(depth) AS depth"
+    )
 
 
 def trace_opportunities(opportunities: DataFrame, orders: DataFrame, postings: DataFrame) -> DataFrame:
@@ -83,6 +88,6 @@ def trace_opportunities(opportunities: DataFrame, orders: DataFrame, postings: D
         F.expr("coalesce(sum(orders), 0) AS order_count"),
         F.expr("coalesce(sum(postings), 0) AS posting_count"),
         F.expr("coalesce(sum(posted) FILTER (WHERE document_currency = currencyisocode), 0) AS posted_amount"),
-        F.expr("coalesce(sum(postings) FILTER (WHERE NOT document_currency <=> currencyisocode), 0) AS other_currency_postings"),
+        F.expr("sum(IF(document_currency <=> currencyisocode, 0, nvl(postings, 0))) AS other_currency_postings"),
     )
     return traced.selectExpr("*", "amount - posted_amount AS unposted_amount")

@@ -30,7 +30,9 @@ def exact_percentiles(
     and ranked in pieces. ``aggregates`` see those counts, as ``value`` and ``rows``.
     """
     counted = rows.groupBy(*keys, value).agg(F.expr("count(*) AS rows"))
-    ranked = Ordering.sampled(rows, keys, [value]).scan(counted, before={"below": total("rows")}, after={"above": total("rows")})
+    ranked = Ordering.sampled(rows, keys, [value]).scan(
+        counted, before={"below": total("rows")}, after={"above": total("rows")}
+    )
     picks = [
         F.expr(f"min({value}) FILTER (WHERE (below + rows) * 100 >= (below + rows + above) * {percent}) AS {name}")
         for name, percent in percents.items()
@@ -44,7 +46,11 @@ def run_history(loaded: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) ->
     runs = loaded.groupBy("table_name", RUN_STAMP).agg(
         F.expr("count(*) AS rows_loaded"), F.expr("min(marker) AS first_marker"), F.expr("max(marker) AS last_marker")
     )
-    earlier = {"rows_before": total("rows_loaded"), "cursor_before": highest("last_marker"), "previous_run": nearest(RUN_STAMP)}
+    earlier = {
+        "rows_before": total("rows_loaded"),
+        "cursor_before": highest("last_marker"),
+        "previous_run": nearest(RUN_STAMP),
+    }
     return Ordering.sampled(loaded, ["table_name"], [RUN_STAMP]).scan(runs, before=earlier).select(
         *runs.columns,
         F.expr("rows_before + rows_loaded AS total_rows"),
@@ -56,7 +62,9 @@ def run_history(loaded: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) ->
 
 def freshness(loaded: DataFrame, longest_delay: timedelta = LONGEST_DELAY) -> DataFrame:
     """Per table and day of the ``marker``, how long rows waited until a run copied them."""
-    delays = loaded.select("table_name", F.expr("date(marker) AS marker_date"), micros_between("marker", RUN_STAMP).alias("delay"))
+    delays = loaded.select(
+        "table_name", F.expr("date(marker) AS marker_date"), micros_between("marker", RUN_STAMP).alias("delay")
+    )
     return exact_percentiles(
         delays,
         ["table_name", "marker_date"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ def profile_columns(tables: Sequence[tuple[TableSpec, DataFrame]]) -> DataFrame:
     for spec, rows in tables:
         entries = []
         for column in spec.copied_columns:
-            entries.append(f"struct({len(columns)} AS place, {_cell_sql(column.name, rows.schema[column.name].dataType)})")
+            entries.append(
+                f"struct({len(columns)} AS place, {_cell_sql(column.name, rows.schema[column.name].dataType)})"
+            )
             columns.append((len(columns), *spec.id, column.name, column.declared_type.is_text))
         cells.append(rows.selectExpr(f"inline(array({', '.join(entries)}))"))
     values = union_all(cells).groupBy("place", "number", "text").agg(F.expr("count(*) AS rows"))
@@ -41,24 +44,32 @@ def profile_columns(tables: Sequence[tuple[TableSpec, DataFrame]]) -> DataFrame:
     return declared.selectExpr(*TABLE_KEY, "column_name", *counts, "IF(is_text, max_length, NULL) AS max_length")
 
 
-def marker_candidates(rows: DataFrame, table_name: str, serial: str, columns: Sequence[str]) -> DataFrame:
-    """One row per source row and candidate column, as :func:`marker_suitability` takes them."""
-    candidates = [F.struct(F.lit(name).alias("column_name"), to_micros(name).alias("at")) for name in columns]
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        F.inline(F.array(*candidates)),
-        F.col(serial).alias("serial"),
-        row_hash(columns).alias("tie"),
-    )
+class MarkerChoice(NamedTuple):
+    """A table, its serial key, and the time columns that could serve as its marker."""
+
+    table_name: str
+    rows: DataFrame
+    serial: str
+    columns: Sequence[str]
 
+    def candidates(self) -> DataFrame:
+        """One row per source row and column."""
+        times = [F.struct(F.lit(name).alias("column_name"), to_micros(name).alias("at")) for name in self.columns]
+        return self.rows.select(
+            F.lit(self.table_name).alias("table_name"),
+            F.inline(F.array(*times)),
+            F.col(self.serial).alias("serial"),
+            row_hash(self.columns).alias("tie"),
+        )
 
-def marker_suitability(candidates: DataFrame) -> DataFrame:
+
+def marker_suitability(choices: Sequence[MarkerChoice]) -> DataFrame:
     """Per candidate marking column, the rows that a strict cursor on it would lose or put at risk.
 
     ``never_loaded_rows`` lie at or before the epoch. ``backward_rows`` carry a time below that of some
     row with a smaller serial: had a load run in between, its cursor would have passed them.
     """
-    column = ["table_name", "column_name"]
+    column, candidates = ["table_name", "column_name"], union_all(choice.candidates() for choice in choices)
     ties = candidates.groupBy(*column, "at").agg(F.expr("count(*) AS rows")).groupBy(*column).agg(
         F.expr("sum(IF(at > 0, 0, rows)) AS never_loaded_rows"),
         F.expr("sum(IF(at > 0 AND rows > 1, rows, 0)) AS tied_rows"),
@@ -70,15 +81,23 @@ def marker_suitability(candidates: DataFrame) -> DataFrame:
     backward = scanned.where("at < peak").groupBy(*column).agg(
         F.expr("count(*) AS backward_rows"), F.expr("max(peak - at) AS max_backward_micros")
     )
-    return ties.join(backward, column, "left").fillna(0)
+    names = [(choice.table_name, name) for choice in choices for name in choice.columns]
+    listed = local_frame(candidates.sparkSession, names, "table_name string, column_name string")
+    return listed.join(ties, column, "left").join(backward, column, "left").fillna(0)
 
 
 def serial_gaps(rows: DataFrame, serial: str, time: str) -> DataFrame:
     """One row per hole in a unique serial, with the ``time_before`` and ``time_after`` of its neighbours."""
     ids = rows.select(F.col(serial).alias("id"), F.col(time).alias("time_after"))
-    scanned = Ordering.sampled(ids, [], ["id"]).scan(ids, before={"below": nearest("id"), "time_before": nearest("time_after")})
+    scanned = Ordering.sampled(ids, [], ["id"]).scan(
+        ids, before={"below": nearest("id"), "time_before": nearest("time_after")}
+    )
     return scanned.where("below + 1 < id").selectExpr(
-        "below + 1 AS first_missing_id", "id - 1 AS last_missing_id", "id - 1 - below AS missing_ids", "time_before", "time_after"
+        "below + 1 AS first_missing_id",
+        "id - 1 AS last_missing_id",
+        "id - 1 - below AS missing_ids",
+        "time_before",
+        "time_after",
     )
 
 
@@ -87,13 +106,19 @@ def value_drift(delta: DataFrame, baseline: DataFrame, columns: Sequence[str]) -
 
     ``distance`` is the total variation distance, from 0 for equal shares to 1 for no common value.
     """
-    entries = [F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns]
-    sides = [rows.select(F.inline(F.array(*entries)), F.lit(is_new).alias("is_new")) for rows, is_new in ((delta, True), (baseline, False))]
+    entries = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns
+    ]
+    sides = [
+        rows.select(F.inline(F.array(*entries)), F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((delta, True), (baseline, False))
+    ]
     values = union_all(sides).groupBy("column_name", "value").agg(
         F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS old")
     )
     new_rows, old_rows = delta.count(), baseline.count()
-    distance = f"least(sum(abs(new / {new_rows} - old / {old_rows})) / 2, 1D)" if new_rows and old_rows else "double(NULL)"
+    shift = f"abs(new / {new_rows} - old / {old_rows})"
+    distance = f"least(sum({shift}) / 2, 1D)" if new_rows and old_rows else "double(NULL)"
     drift = values.groupBy("column_name").agg(
         F.expr("count_if(old = 0) AS new_values"),
         F.expr("count_if(new = 0) AS vanished_values"),

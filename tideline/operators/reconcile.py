@@ -16,7 +16,9 @@ from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
 
 
-def missed_rows(source: DataFrame, target: DataFrame, spec: TableSpec, cursor: datetime, keys: Sequence[str]) -> DataFrame:
+def missed_rows(
+    source: DataFrame, target: DataFrame, spec: TableSpec, cursor: datetime, keys: Sequence[str]
+) -> DataFrame:
     """The source rows that the cursor has passed although the target lacks their ``keys``.
 
     Adds their ``marker`` and a ``reason``: AT_CURSOR for a tie with the cursor, else BELOW_CURSOR. The
@@ -40,7 +42,8 @@ def reconcile_current_rows(
         return newest.select(key, struct_of(spec.column_names).alias(side), spec.marker(newest).alias(f"{side}_marker"))
 
     differing = [
-        F.when(F.expr(f"NOT source.{quoted(name)} <=> target.{quoted(name)}"), name) for name in sorted(spec.column_names)
+        F.when(F.expr(f"NOT source.{quoted(name)} <=> target.{quoted(name)}"), name)
+        for name in sorted(spec.column_names)
     ]
     verdict = (
         F.when(F.isnull("source"), "DELETED")
@@ -67,7 +70,9 @@ def reconcile_days(source: DataFrame, target: DataFrame, spec: TableSpec, amount
     columns = all_quoted(spec.column_names)
     due = source.where(spec.marker(source) <= timestamp(loaded_until))
     sides = due.selectExpr(*columns, "true AS _is_source").union(target.selectExpr(*columns, "false"))
-    rows = sides.groupBy(*columns).agg(F.expr("count_if(_is_source) AS _source"), F.expr("count_if(NOT _is_source) AS _target"))
+    rows = sides.groupBy(*columns).agg(
+        F.expr("count_if(_is_source) AS _source"), F.expr("count_if(NOT _is_source) AS _target")
+    )
     return rows.groupBy(spec.marker(rows).cast("date").alias("marker_date")).agg(
         F.expr("sum(_source) AS source_rows"),
         F.expr("sum(_target) AS target_rows"),
@@ -87,7 +92,9 @@ def orphans(children: DataFrame, column: str, seen_at: str, parents: DataFrame,
     )
     present = parents.selectExpr(quoted(parent_key), "true", "NULL")
     per_value = used.union(present).groupBy("missing_id").agg(
-        F.expr("count(*) AS child_rows"), F.expr("min(seen_at) AS first_seen"), F.expr("bool_or(is_parent) AS has_parent")
+        F.expr("count(*) AS child_rows"), F.expr("min(seen_at) AS first_seen"), F.expr(
+            "bool_or(is_parent) AS has_parent"
+        )
     )
     return per_value.where("NOT has_parent").drop("has_parent")
 
@@ -96,9 +103,14 @@ def reconcile_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per account number, the CRM accounts and operational customers that carry it, and whether they agree."""
 
     def side(rows: DataFrame, number: str, country: str, in_crm: bool) -> DataFrame:
-        return rows.select(account_key(number).alias("account_key"), F.col(country).alias("country"), F.lit(in_crm).alias("in_crm"))
+        return rows.select(
+            account_key(number).alias("account_key"), F.col(country).alias("country"), F.lit(in_crm).alias("in_crm")
+        )
 
-    sides = [side(accounts, "accountnumber", "billingcountry", True), side(customers, "account_number", "country", False)]
+    sides = [
+        side(accounts, "accountnumber", "billingcountry", True),
+        side(customers, "account_number", "country", False),
+    ]
     per_number = union_all(sides).groupBy("account_key").agg(
         F.expr("count_if(in_crm) AS crm_accounts"),
         F.expr("count_if(NOT in_crm) AS customers"),

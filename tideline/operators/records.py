@@ -41,7 +41,10 @@ def screen_records(records: DataFrame, spec: TableSpec, **instants: str) -> Data
     reasons = [F.expr(f"'unfit: ' || nullif({UNFIT_COLUMNS}, '')")]
     reasons += [F.when(F.isnull(name), f"no instant: {field}") for name, field in instants.items()]
     rejected = ~_is_usable(instants)
-    explained = {"reason": F.when(rejected, F.concat_ws("; ", *reasons)), "record": F.when(rejected, F.to_json("_text"))}
+    explained = {
+        "reason": F.when(rejected, F.concat_ws("; ", *reasons)),
+        "record": F.when(rejected, F.to_json("_text")),
+    }
     return typed.withColumns(explained).drop("_text", UNFIT_COLUMNS)
 
 
@@ -60,12 +63,17 @@ def current_versions(usable: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def current_objects(
-    records: DataFrame, spec: TableSpec, columns: Sequence[str], instants: Mapping[str, str] | None = None, **aggregates: Column
+    records: DataFrame,
+    spec: TableSpec,
+    columns: Sequence[str],
+    instants: Mapping[str, str] | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """Some typed ``columns`` of each object's current version. Whole records are checked, but only these are shuffled."""
+    """Some typed ``columns`` of each object's current version. All fields are checked; only these are shuffled."""
     instants = {"modified_at": MODIFIED, **(instants or {})}
     kept = dict.fromkeys([ID.lower(), *columns, *instants, *DELIVERY])
-    return current_versions(usable_records(records, spec, **instants).select(*all_quoted(kept)), **aggregates).drop(*DELIVERY)
+    usable = usable_records(records, spec, **instants).select(*all_quoted(kept))
+    return current_versions(usable, **aggregates).drop(*DELIVERY)
 
 
 def live_objects(records: DataFrame, spec: TableSpec, columns: Sequence[str], **aggregates: Column) -> DataFrame:

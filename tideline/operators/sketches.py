@@ -41,11 +41,12 @@ def estimate_pending(statistics: DataFrame, cursors: Sequence[datetime]) -> Data
     """Per table and cursor, about how many rows lie after it. The answer is 0 exactly when none do."""
     trials = statistics.withColumn("highest_watermark", F.explode(F.array(*map(timestamp, cursors))))
     share = "size(filter(quantiles, quantile -> quantile > cursor)) / size(quantiles)"
+    pending = f"greatest(bigint(round(marked_rows * {share})), 1)"
     return trials.withColumn("cursor", to_micros("highest_watermark")).selectExpr(
         *TABLE_KEY,
         "highest_watermark",
         "rows AS estimated_rows",
-        f"IF(last_marker > highest_watermark, greatest(bigint(round(marked_rows * {share})), 1), 0) AS estimated_pending",
+        f"IF(last_marker > highest_watermark, {pending}, 0) AS estimated_pending",
     )
 
 

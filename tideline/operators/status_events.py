@@ -40,7 +40,9 @@ def with_arrival_time(events: DataFrame) -> DataFrame:
 
 def with_prior_event(events: DataFrame, columns: list[str], **prior: str) -> DataFrame:
     """The first delivery of each event, with ``prior`` columns from the event before it in its order."""
-    needed = events.select(*dict.fromkeys(["source_event_id", "order_id", *ARRIVAL_ORDER, "occurred_at", *columns, *prior.values()]))
+    needed = events.select(
+        *dict.fromkeys(["source_event_id", "order_id", *ARRIVAL_ORDER, "occurred_at", *columns, *prior.values()])
+    )
     first = earliest_rows(needed, ["source_event_id"], ARRIVAL_ORDER).drop("source_event_id", "recorded_at")
     ordering = Ordering.sampled(events, ["order_id"], OCCURRENCE_ORDER)
     return ordering.scan(first, before={name: nearest(column) for name, column in prior.items()})

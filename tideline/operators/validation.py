@@ -129,7 +129,8 @@ def declaration_problems(catalog: DataFrame, state: DataFrame) -> DataFrame:
         STAMP_DECLARED=f"array_contains(names, '{RUN_STAMP}')",
         MARKER_CHANGED="stored_marker != marking_column",
     )
-    return tables.selectExpr("*", "array_compact(column_specs.name) AS names").select(*TABLE_KEY, problems.alias("problem"))
+    named = tables.selectExpr("*", "array_compact(column_specs.name) AS names")
+    return named.select(*TABLE_KEY, problems.alias("problem"))
 
 
 def _compare_names(catalog: DataFrame, live: DataFrame) -> DataFrame:

@@ -58,7 +58,10 @@ def change_feed(versions: DataFrame, keys: Sequence[str], time: str, attributes:
     return (
         compared.where("old_value != new_value")
         .withColumn("column_name", F.lit(list(attributes)))
-        .select(*all_quoted([*keys, time, f"previous_{time}"]), F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
+        .select(
+            *all_quoted([*keys, time, f"previous_{time}"]),
+            F.inline(F.arrays_zip("column_name", "old_value", "new_value")),
+        )
         .where("NOT old_value <=> new_value")
         .select(*all_quoted([*keys, time, "column_name", f"previous_{time}", "old_value", "new_value"]))
     )
@@ -80,7 +83,9 @@ def known_as_of(versions: DataFrame, keys: Sequence[str], time: str, moments: Se
             F.max(F.when(existed, as_column(time))).alias("_newest"),
         )
         .where("_known IS NOT NULL")
-        .select("as_of", "_known.*", F.coalesce(F.col("_newest") > F.col("_known")[time], F.lit(False)).alias("was_stale"))
+        .select(
+            "as_of", "_known.*", F.coalesce(F.col("_newest") > F.col("_known")[time], F.lit(False)).alias("was_stale")
+        )
     )
 
 

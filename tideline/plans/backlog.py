@@ -38,7 +38,9 @@ def load_mode(pending: str, bulk_threshold: int = BULK_THRESHOLD) -> Column:
 
 def count_rows(catalog: Sequence[TableSpec], **sides: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """One row per table, with the exact size of the rows that each of ``sides`` gives for it. No column is read."""
-    tagged = [rows(spec).select(*spec.labels(), F.lit(name).alias("side")) for spec in catalog for name, rows in sides.items()]
+    tagged = [
+        rows(spec).select(*spec.labels(), F.lit(name).alias("side")) for spec in catalog for name, rows in sides.items()
+    ]
     # A row of no side keeps an empty table in the result.
     tables = local_frame(tagged[0].sparkSession, [(*spec.id, "") for spec in catalog], tagged[0].schema)
     counts = [F.expr(f"count_if(side = '{name}') AS {name}") for name in sides]

@@ -105,14 +105,20 @@ class CrmClient:
     ) -> tuple[int, str]:
         def request() -> urllib.request.Request:
             headers = {"Authorization": f"Bearer {self._current_token()}", "Content-Type": "application/json"}
-            return urllib.request.Request(self._service.base_url + path, payload and json.dumps(payload).encode(), headers)
+            return urllib.request.Request(
+                self._service.base_url + path, payload and json.dumps(payload).encode(), headers
+            )
 
         return self._with_retries(path, request, is_json, accept)
 
     def _current_token(self) -> str:
         if self._token is None:
             service = self._service
-            form = {"grant_type": service.grant_type, "client_id": service.client_id, "client_secret": service.client_secret}
+            form = {
+                "grant_type": service.grant_type,
+                "client_id": service.client_id,
+                "client_secret": service.client_secret,
+            }
             request = urllib.request.Request(service.base_url + TOKEN_PATH, urlencode(form).encode())
             self._token = json.loads(self._with_retries(TOKEN_PATH, lambda: request, True, (200,))[1])["access_token"]
         return self._token

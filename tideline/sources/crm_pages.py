@@ -82,7 +82,9 @@ def _latest(decoded: DataFrame) -> DataFrame:
 
 
 def _links(pages: DataFrame, *carry: str) -> DataFrame:
-    return pages.selectExpr("query_id AS chain", "request_url AS node", "IF(done, NULL, next_url) AS next", "done", *carry)
+    return pages.selectExpr(
+        "query_id AS chain", "request_url AS node", "IF(done, NULL, next_url) AS next", "done", *carry
+    )
 
 
 def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -98,14 +100,19 @@ def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
         page = f"struct<done: variant, totalSize: variant, nextRecordsUrl: string, records: array<{element}>>"
         return F.from_json(wrapped, f"page {page}, closed boolean, corrupt string", _STRICT_JSON)
 
-    def if_whole(parsed: str) -> str:
-        return f"IF({parsed}.closed AND {parsed}.corrupt IS NULL, {parsed}.page, NULL)"
+    def if_whole(parsed: str, page: Column) -> Column:
+        return F.when(F.expr(f"{parsed}.closed AND {parsed}.corrupt IS NULL"), page)
+
+    def as_record(text: Column, index: Column) -> Column:
+        was_string = F.schema_of_variant(F.get("_values.page.records", index)).eqNullSafe("STRING")
+        return F.when(~was_string, F.from_json(text, record))
 
+    # An element that is no object spoils the typed parse. Only then is the body read element by element.
     rows = evaluate_once(responses.where("http_status = 200"), {"_typed": parse(record)})
-    # An element that is no object spoils the typed parse, so such a body is read again, loosely.
-    rows = evaluate_once(rows, {"_loose": F.when(F.expr("_typed.corrupt IS NOT NULL"), parse("variant"))})
-    page_type = rows.schema["_typed"].dataType["page"].dataType
-    page = F.coalesce(F.expr(if_whole("_typed")), F.expr(if_whole("_loose")).try_cast(page_type))
+    spoilt = F.expr("_typed.corrupt IS NOT NULL")
+    rows = evaluate_once(rows, {"_texts": F.when(spoilt, parse("string")), "_values": F.when(spoilt, parse("variant"))})
+    reread = F.col("_texts.page").withField("records", F.transform("_texts.page.records", as_record))
+    page = F.coalesce(if_whole("_typed", F.col("_typed.page")), if_whole("_texts", reread))
     return evaluate_once(rows, {"_page": page}).where("_page.records IS NOT NULL").selectExpr(
         "response_id",
         "query_id",

@@ -38,7 +38,9 @@ class CrmSource(Source):
     before anything reads them. A task that is lost repeats its own queries and nobody else's.
     """
 
-    def __init__(self, spark: SparkSession, service: CrmService, until: datetime, records_per_query: int = RECORDS_PER_QUERY):
+    def __init__(
+        self, spark: SparkSession, service: CrmService, until: datetime, records_per_query: int = RECORDS_PER_QUERY
+    ):
         super().__init__(spark)
         self._service = service
         self._client = CrmClient(service)
@@ -92,7 +94,9 @@ class CrmSource(Source):
         fields = spec.column_names
         queries = [f"SELECT {', '.join(fields)} FROM {spec.table_name} WHERE {condition}" for condition in conditions]
         if bulk:
-            return csv_records(crm_exports.downloads(self.export_responses(queries)).select("response_id", "body"), fields)
+            return csv_records(
+                crm_exports.downloads(self.export_responses(queries)).select("response_id", "body"), fields
+            )
         return crm_pages.page_records(crm_pages.read_pages(self.query_responses(queries), fields))
 
     def _fetch(self, queries: Sequence[str], responses: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
@@ -103,7 +107,10 @@ class CrmSource(Source):
             client = CrmClient(service, sharers=tasks)
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 for call, response in enumerate(responses(client, number, queries[number])):
-                    stamps = {"response_id": (number << 32) + call, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+                    stamps = {
+                        "response_id": (number << 32) + call,
+                        "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                    }
                     yield pa.RecordBatch.from_pylist([{**response, **stamps}], arrow_schema)
 
         ship_with_tasks()
@@ -130,7 +137,9 @@ class CrmSource(Source):
         return self._client.get_json(f"{crm_pages.FIRST_PAGE}?{urlencode({'q': soql})}")["totalSize"]
 
 
-def pull_changes(source: CrmSource, cursors: Mapping[TableSpec, datetime], bulk_threshold: int = BULK_THRESHOLD) -> DataFrame:
+def pull_changes(
+    source: CrmSource, cursors: Mapping[TableSpec, datetime], bulk_threshold: int = BULK_THRESHOLD
+) -> DataFrame:
     """Fetch what each object has after its cursor: by paging if that is little, else by bulk export.
 
     One row per record, with its ``load_mode``, id, marker in UTC and all its declared fields as JSON.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.catalog import TableSpec
-from tideline.functions.columns import all_quoted, evaluate_once, quoted
-from tideline.functions.csv_text import cell_text_sql, csv_cells, csv_lines
+from tideline.functions.columns import all_quoted, evaluate_once, quoted, text_literal
+from tideline.functions.csv_text import cell_text, csv_cells, csv_lines
 from tideline.operators.extract import project_declared
 from tideline.operators.validation import live_columns_of
 from tideline.sources.base import Source
@@ -35,19 +35,16 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     carried = all_quoted(name for name in files.columns if name != "body")
     split = evaluate_once(files, {"_lines": csv_lines("body")})
-    header = evaluate_once(split, {"_header": csv_cells(F.get("_lines", 0))})
-    names = F.expr(f"transform(_header, cell -> {cell_text_sql('cell')})")
-    named = evaluate_once(header, {"_names": names})
-    places = F.transform(F.lit(list(fields)), lambda field: (F.array_position("_names", field) - 1).cast("int"))
+    named = evaluate_once(split, {"_header": csv_cells(F.get("_lines", 0))})
+    spellings = [text_literal(field.replace('"', '""')) for field in fields]
+    places = F.expr(f"transform(array({', '.join(spellings)}), name -> int(array_position(_header, name)) - 1)")
     lines = evaluate_once(named, {"_places": places}).selectExpr(
         *carried, "_places", "posexplode(_lines) AS (record_position, _line)"
     )
     cells = evaluate_once(lines.where("record_position > 0"), {"_cells": csv_cells(F.col("_line"))})
-    picked = cells.selectExpr(
-        *carried, "record_position", *[f"get(_cells, _places[{index}]) AS _cell_{index}" for index in range(len(fields))]
-    )
-    texts = {field: F.expr(cell_text_sql(f"_cell_{index}")) for index, field in enumerate(fields)}
-    return evaluate_once(picked, texts).selectExpr(*carried, "record_position", *map(quoted, fields))
+    picked = evaluate_once(cells, {"_texts": F.transform("_places", lambda place: cell_text(F.get("_cells", place)))})
+    texts = [f"_texts[{index}] AS {quoted(field)}" for index, field in enumerate(fields)]
+    return picked.selectExpr(*carried, "record_position", *texts)
 
 
 def read_csv_bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +53,9 @@ def read_csv_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder, wholetext=True).selectExpr("_metadata.file_path AS path", "value AS body")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read CSV files of any size that share one header: as ``schema``, or else as text.
 
     A file whose header disagrees fails the read instead of being bound by position. Give ``line_end``

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ class FileSystem:
     """The few file operations that commits and exports need."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path, configuration = _hadoop(spark)
+        self._fs = self._path(root).getFileSystem(configuration)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -128,3 +129,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession) -> tuple:
+    """Hadoop's path class and settings. Finding a JVM class takes longer than most file operations."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()

@@ -48,7 +48,11 @@ class VersionHistory:
             self._versions.upsert(changed.drop("_was_valid_to").withColumn(_REVISION, revision), batch)
 
     def writer(self, versions: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return for_each_batch(project_declared(versions, self._spec), checkpoint, lambda batch: self.merge(batch.rows, batch))
+        return for_each_batch(
+            project_declared(versions, self._spec), checkpoint, lambda batch: self.merge(batch.rows, batch)
+        )
 
     def read(self) -> DataFrame:
-        return self._versions.read().selectExpr(*all_quoted(self._spec.column_names), "valid_to", "isnull(valid_to) AS is_current")
+        return self._versions.read().selectExpr(
+            *all_quoted(self._spec.column_names), "valid_to", "isnull(valid_to) AS is_current"
+        )

@@ -39,13 +39,13 @@ class OrderPostings:
         self._table = table
         self._within = within
         self._disorder = f"{disorder.total_seconds():.0f} seconds"
-        self._spread = {"hot_orders": list(hot_orders), "salts": shuffle_partitions(table.spark)}
+        self._hot_orders = list(hot_orders)
 
     def writer(self, orders: DataFrame, postings: DataFrame, checkpoint: str) -> DataStreamWriter:
         table = self._table.refreshed()
         if table.notes.get("closed"):
             raise TidelineError(f"the streams into {table.path} have been closed")
-        spread = table.notes.get("spread", self._spread)
+        spread = table.notes.get("spread", {"hot_orders": self._hot_orders, "salts": shuffle_partitions(table.spark)})
 
         def salts(order_id: str) -> Column:
             return F.when(F.col(order_id).isin(spread["hot_orders"]), spread["salts"]).otherwise(1)
@@ -57,19 +57,24 @@ class OrderPostings:
             .withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts("order_id") - 1)))
         )
         salt = F.pmod(F.hash(*_POSTING), salts("order_ref")).alias("posting_salt")
-        booked = postings.select("order_ref", "created_at", *_POSTING, salt, _event_time().alias("booked")).withWatermark("booked", self._disorder)
+        booked = postings.select("order_ref", "created_at", *_POSTING, salt, _event_time().alias("booked"))
+        booked = booked.withWatermark("booked", self._disorder)
         # Sums on event times follow the session's zone. They only bound the state, and get a day to spare.
         within = f"INTERVAL {self._within.total_seconds():.0f} SECONDS"
         in_time = (
             f"booked >= ordered AND booked <= ordered + {within} + INTERVAL 1 DAY "
             f"AND created_at <= order_created_at + {within}"
         )
-        joined = placed.join(booked, F.expr(f"order_id = order_ref AND order_salt = posting_salt AND {in_time}"), "left")
+        joined = placed.join(
+            booked, F.expr(f"order_id = order_ref AND order_salt = posting_salt AND {in_time}"), "left"
+        )
         matches = joined.select(*_ORDER, *_POSTING)
         if not table.exists:
             table.commit(schema=matches.schema, notes={"spread": spread})
         # One copy of a spread order finding nothing says nothing about the others; closing settles those.
-        return for_each_batch(matches.where(F.isnotnull("posting_id") | (salts("order_id") == 1)), checkpoint, self._append)
+        return for_each_batch(
+            matches.where(F.isnotnull("posting_id") | (salts("order_id") == 1)), checkpoint, self._append
+        )
 
     def close(self, orders: DataFrame) -> None:
         """When both streams have ended, add those of all their ``orders`` that are still waiting, as unmatched."""

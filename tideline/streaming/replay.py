@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.functions.columns import row_hash
 from tideline.functions.times import to_micros
+from tideline.session import shuffle_partitions, temporary_settings
 from tideline.storage import FileSystem, new_folder
+from tideline.streaming.sinks import drain
 
 DELIVERIES = 3
+BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 class Replay:
@@ -27,6 +31,7 @@ class Replay:
         self._waiting = list(range(deliveries))
         shared_out = rows.withColumn("delivery", _delivery(rows, deliveries, ascending))
         shared_out.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        self.size = self._files.size(self._folder)
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder}/arrived/*")
 
     def deliver(self) -> None:
@@ -43,9 +48,29 @@ class Replay:
             yield self.stream
 
 
+def play(writer: Callable[..., DataStreamWriter], *replays: Replay) -> None:
+    """Feed replays to ``writer(*streams, checkpoint)``, stopping after each delivery and restarting for the next.
+
+    Spark does not coalesce the partitions of a stateful stream, so a small replay is given fewer. Batches
+    without data are left out, because the next restart moves the watermark on anyway.
+    """
+    spark = replays[0].stream.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, sum(replay.size for replay in replays) // BYTES_PER_PARTITION)
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    checkpoint = new_folder(spark, "checkpoint")
+    with temporary_settings(spark, settings):
+        for streams in zip(*replays):
+            drain(writer(*streams, checkpoint))
+
+
 def _delivery(rows: DataFrame, deliveries: int, ascending: str | None) -> Column:
     if ascending is None:
         return F.pmod(row_hash(rows.columns), F.lit(deliveries))
     time = to_micros(ascending)
-    cuts = rows.select(time.alias("time")).approxQuantile("time", [step / deliveries for step in range(1, deliveries)], 0.01)
+    cuts = rows.select(time.alias("time")).approxQuantile(
+        "time", [step / deliveries for step in range(1, deliveries)], 0.01
+    )
     return sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

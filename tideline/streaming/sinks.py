@@ -76,11 +76,9 @@ class KeyedTable:
         combined = self.combine(changes.unionByName(table.read(newest)) if newest else changes)
         table.commit(add=[table.stage(combined)], remove=newest, schema=combined.schema, notes=batch and batch.note)
 
-    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``keep`` may narrow them to some keys before they are combined."""
+    def read(self) -> DataFrame:
         table = self.table.refreshed()
-        rows = keep(table.read()).select(*table.schema.names)
-        return self.combine(rows) if len(table.parts) > 1 else rows
+        return self.combine(table.read()) if len(table.parts) > 1 else table.read()
 
     def create(self, like: DataFrame) -> None:
         """Make the table readable before its first batch, with the columns of ``like``."""

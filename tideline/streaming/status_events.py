@@ -84,7 +84,8 @@ class ArrivalWindows:
         self._windows = KeyedTable(table, lambda rows: latest_rows(rows, ["feed", "window_start"], ["row_count"]))
 
     def writer(self, events: DataFrame, checkpoint: str) -> DataStreamWriter:
-        windows = events.groupBy(feed().alias("feed"), period_start("occurred_at", self._width).alias("window_start")).agg(
+        start = period_start("occurred_at", self._width)
+        windows = events.groupBy(feed().alias("feed"), start.alias("window_start")).agg(
             F.expr("count(*) AS row_count"),
             F.count_if(is_late()).alias("late_rows"),
             F.count_if(lag() < 0).alias("negative_lag_rows"),

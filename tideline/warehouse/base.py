@@ -16,6 +16,9 @@ from tideline.warehouse.table import Part
 
 log = logging.getLogger(__name__)
 
+# The least and greatest value of the leading key column.
+KeyRange = tuple[int, int] | tuple[str, str]
+
 
 class Target(ABC):
     """The warehouse table of one declared table, and its state row."""
@@ -63,8 +66,11 @@ class Target(ABC):
         """Where a batch can wait, unseen by readers, while it is checked."""
 
     @abstractmethod
-    def rivals(self, batch: Part) -> DataFrame | None:
-        """The committed rows that might share a key with a batch; None if there cannot be any."""
+    def rivals(self, batch: Part, key_range: KeyRange | None = None) -> DataFrame | None:
+        """The committed rows that might share a key with a batch; None if there cannot be any.
+
+        With a serial key, the rows within the batch's ``key_range`` are a sliver of the table.
+        """
 
     @abstractmethod
     def commit(self, batch: Part | None, state: StateRow, replace: bool = False) -> None:

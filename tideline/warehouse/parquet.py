@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tideline.catalog import TableId, TableSpec
 from tideline.errors import CatalogMismatch, TidelineError
-from tideline.functions.columns import local_frame
+from tideline.functions.columns import as_column, local_frame
 from tideline.operators.cursors import STATE_COLUMNS, StateRow, latest, merge_state, state_frame, state_rows
 from tideline.operators.validation import live_columns_of
 from tideline.storage import FileSystem, path_segment
-from tideline.warehouse.base import Target, Warehouse
+from tideline.warehouse.base import KeyRange, Target, Warehouse
 from tideline.warehouse.table import Part, Table
 
 
@@ -63,18 +63,23 @@ class ParquetTarget(Target):
     def new_folder(self) -> str:
         return self.table.new_folder()
 
-    def rivals(self, batch: Part) -> DataFrame | None:
+    def rivals(self, batch: Part, key_range: KeyRange | None = None) -> DataFrame | None:
         parts = self.table.parts
         if self.spec.marking_column in self.spec.primary_keys and batch.first_marker:
             parts = [part for part in parts if part.last_marker and part.last_marker >= batch.first_marker]
-        return self.table.read(parts) if parts else None
+        if not parts:
+            return None
+        rows = self.table.read(parts)
+        return rows.where(as_column(self.spec.primary_keys[0]).between(*key_range)) if key_range else rows
 
     def commit(self, batch: Part | None, state: StateRow, replace: bool = False) -> None:
         schema = self.spec.target_schema if replace else self.table.schema
         unknown = [field.name for field in self.spec.target_schema if field not in schema.fields]
         if batch and unknown:
             raise CatalogMismatch(f"the target of {self.spec.id} lacks, or has another type for, {', '.join(unknown)}")
-        self.change(add=[batch] if batch else [], remove=self.table.parts if replace else [], state=state, schema=schema)
+        self.change(
+            add=[batch] if batch else [], remove=self.table.parts if replace else [], state=state, schema=schema
+        )
 
     def change(self, add: Iterable[Part] = (), remove: Iterable[Part] = (), **changes) -> None:
         """Commit any change to the table; see :meth:`Table.commit`."""
@@ -89,10 +94,10 @@ class ParquetWarehouse(Warehouse):
 
     def table(self, schema_name: str, table_name: str) -> Table:
         """Any table of the warehouse, such as a quarantine, an archive or a derived table."""
-        return Table.open(self.spark, f"{self.root}/tables/{path_segment(schema_name)}/{path_segment(table_name)}")
+        return Table.open(self.spark, self._path(schema_name, table_name))
 
     def tables(self) -> list[Table]:
-        files, top = FileSystem(self.spark, self.root), f"{self.root}/tables"
+        files, top = FileSystem(self.spark, self.root), self._path()
         paths = [f"{top}/{schema}/{name}" for schema in files.names(top) for name in files.names(f"{top}/{schema}")]
         return [Table.open(self.spark, path) for path in paths]
 
@@ -102,11 +107,11 @@ class ParquetWarehouse(Warehouse):
     def targets(self, specs: Sequence[TableSpec]) -> list[ParquetTarget]:
         stored = self._state_table()
         listed = state_rows(stored.read(), [spec.id for spec in specs]) if stored.exists else {}
-        return [ParquetTarget(self.table(*spec.id), spec, listed.get(spec.id)) for spec in specs]
+        return [ParquetTarget(table, spec, listed.get(spec.id)) for spec, table in zip(specs, self._open(specs))]
 
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
-        tables = {spec.id: self.table(*spec.id) for spec in specs}
-        return live_columns_of(self.spark, "target", {name: t.schema for name, t in tables.items() if t.exists})
+        schemas = {spec.id: table.schema for spec, table in zip(specs, self._open(specs)) if table.exists}
+        return live_columns_of(self.spark, "target", schemas)
 
     def state(self) -> DataFrame:
         listed = self._listed_state(self._state_table())
@@ -139,6 +144,15 @@ class ParquetWarehouse(Warehouse):
             stored.replace_with(others.unionByName(state_frame(self.spark, [lowered])))
         target.change(add, remove, state=state)
 
+    def _path(self, *names: str) -> str:
+        return "/".join([self.root, "tables", *map(path_segment, names)])
+
+    def _open(self, specs: Sequence[TableSpec]) -> list[Table]:
+        """Open many tables, without asking for each one of a schema that has no folder yet."""
+        files = FileSystem(self.spark, self.root)
+        begun = {name for name in {spec.schema_name for spec in specs} if files.exists(self._path(name))}
+        return [self.table(*s.id) if s.schema_name in begun else Table(self.spark, self._path(*s.id)) for s in specs]
+
     def _state_table(self) -> Table:
         return Table.open(self.spark, f"{self.root}/state")
 

@@ -109,7 +109,9 @@ class Table:
         parts = [Part(f"{folder}/{LABEL}={row.label}", **row.asDict()) for row in found]
         return sorted(parts, key=lambda part: part.label)
 
-    def commit(self, add: Iterable[Part] = (), remove: Iterable[Part] = (), notes: dict | None = None, **changes) -> Table:
+    def commit(
+        self, add: Iterable[Part] = (), remove: Iterable[Part] = (), notes: dict | None = None, **changes
+    ) -> Table:
         """Publish the next version, with other parts, further notes, and a new ``schema`` or ``state``.
 
         Raises :class:`ConcurrentCommit` if this version is no longer the latest.
