@@ -5,7 +5,7 @@ from pathlib import Path
 
 from tests.support import CONTACTS, at, bag, column, run
 from tideline.functions.columns import local_frame
-from tideline.loads.records import load_records, load_with_event_log
+from tideline.loads.records import load_records, load_with_event_log, replay_quarantine
 from tideline.operators.records import live_objects
 from tideline.sources import crm_exports, crm_pages
 
@@ -113,6 +113,17 @@ def test_bad_records_are_quarantined_once_and_the_last_delivery_loads(spark, war
     assert json.loads(quarantined[0].record)["Score"] == "many"
 
 
+def test_a_relaxed_declaration_recovers_records_behind_the_cursor_once(spark, warehouse):
+    times = {"a": "2025-03-09T02:45:00Z", "too long": "2025-03-09T02:30:00Z", "still bad": "never"}
+    records = contact_records(spark, *[(name, None, time, None) for name, time in times.items()])
+    target, quarantine = warehouse.target(CONTACTS.in_lower_case()), warehouse.table("quarantine", "contact")
+    load_records(target, quarantine, records, CONTACTS, run(1))
+    for number in (2, 3):
+        replay_quarantine(target, quarantine.refreshed(), CONTACTS.with_unbounded_text(["Id"]), run(number))
+    assert bag(target.read().select("id", "dw_run_timestamp")) == bag([("a", run(1)), ("too long", run(2))])
+    assert target.cursor == at(45)
+
+
 def test_the_latest_moment_decides_whether_an_object_is_live(spark):
     records = contact_records(
         spark,

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.support import ITEMS, MICROSECOND, at, bag, column, items, run
 from tideline import ColumnSpec, LoadOptions, ParquetWarehouse, RelationalWarehouse, load_table, reload_table
@@ -101,6 +102,18 @@ def test_a_write_that_fails_halfway_leaves_nothing_visible(spark, warehouse):
     assert load_table(warehouse.target(ITEMS), source, run(2)).rows_written == 1000
 
 
+def test_tasks_that_are_run_again_count_and_write_their_rows_once(spark, either_warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 500, 1, 2).selectExpr("id", "'a' AS label", f"TIMESTAMP_NTZ'{at(1)}' AS changed_at")
+    target, flaky = either_warehouse.target(ITEMS), rows.mapInArrow(die_on_first_attempt, rows.schema)
+    assert load_table(target, flaky, run(1), LoadOptions(bulk_threshold=0)).rows_written == 500
+    assert column(target.read(), "id") == list(range(500))
+
+
 def test_a_new_column_needs_widening_and_must_be_nullable(spark, warehouse):
     load_table(warehouse.target(ITEMS), items(spark, (1, "a", at(1))), run(1))
     source = items(spark, (1, "a", at(1)), (2, "b", at(2))).selectExpr("*", "'new' AS note")

@@ -4,13 +4,14 @@ import pytest
 
 from tests.support import ITEMS, START, VERSIONS, at, bag, column, items, run
 from tideline import load_table
-from tideline.errors import TidelineError, VerificationFailed
+from tideline.errors import LoadRefused, TidelineError, VerificationFailed
 from tideline.functions.times import EPOCH
 from tideline.jobs.recovery import Stopped, stop_at
 from tideline.loads import maintenance
 from tideline.loads.append import UNCHECKED, Outcome
 from tideline.loads.backfill import backfill
 from tideline.loads.merge import merge_snapshot, start_current_state
+from tideline.loads.repair import reload_days
 from tideline.operators.cursors import StateRow, state_frame
 from tideline.operators.extract import stamp_run
 from tideline.plans.slices import TimeSlices
@@ -114,6 +115,19 @@ def test_a_backfill_resumes_at_its_first_unfinished_slice(spark, warehouse):
         backfill(target, warehouse.table("backfills", "again"), source, SLICES, run(5))
 
 
+def test_only_the_named_days_are_reloaded(spark, warehouse):
+    first_night = loaded(spark, warehouse, ITEMS, [(1, "stale", at(0))]).table.parts[0]
+    target = loaded(spark, warehouse, ITEMS, [(2, "stale", at(1440)), (3, "gone", at(1450))])
+    with pytest.raises(LoadRefused, match="other days"):
+        reload_days(target, items(spark, (1, "moved", at(1440))), [at(1440).date()], run(2))
+    rows = [(1, "fresh", at(0)), (2, "fresh", at(1440)), (4, "late", at(1445)), (5, "next", at(1451))]
+    reload_days(target, items(spark, *rows), [at(1440).date()], run(2))
+    assert bag(target.read().drop("changed_at")) == bag(
+        [(1, "stale", run(1)), (2, "fresh", run(2)), (4, "late", run(2))]
+    )
+    assert (target.table.parts[0], target.cursor) == (first_night, at(1450))
+
+
 def test_a_merge_follows_inserts_updates_deletions_and_returns(spark, warehouse):
     history = items(spark, (1, "old", at(1)), (1, "same", at(2)), (2, "old", at(1)), (3, "gone", at(1)))
     table = start_current_state(warehouse.table("s", "current"), stamp_run(history, run(1)), ["id"], "changed_at")

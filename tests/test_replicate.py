@@ -10,6 +10,7 @@ from tideline.functions.times import EPOCH
 from tideline.loads.replicate import bootstrap, plan_loads, validate
 from tideline.operators.extract import stamp_run
 from tideline.operators.validation import live_columns_of, missing_columns
+from tideline.sinks.event_log import read_events
 
 CATALOG = [replace(ITEMS, table_name=name) for name in "abc"]
 FIRST, SECOND = CATALOG[:2]
@@ -39,9 +40,12 @@ def test_a_missing_table_or_column_stops_the_run_before_it_writes(spark, warehou
     assert warehouse.tables() == []
 
 
-def test_a_refused_table_keeps_earlier_ones_and_holds_back_later_ones(spark, warehouse):
+def test_a_refused_table_keeps_earlier_ones_and_holds_back_later_ones(spark, warehouse, tmp_path):
+    log = str(tmp_path / "log")
     with pytest.raises(LoadRefused, match="shop.b"):
-        replicate(CATALOG, source_of(spark, b=items(spark, (1, None, at(1)))), warehouse, run(1))
+        replicate(CATALOG, source_of(spark, b=items(spark, (1, None, at(1)))), warehouse, run(1), event_log=log)
+    events = read_events(spark, log).select("partition_id", "status", "records_rejected", "records_written")
+    assert bag(events) == bag([("shop.a", "SUCCESS", 0, 1), ("shop.b", "FAILED", 1, 0)])
     assert [target.read().count() for target in warehouse.targets(CATALOG)] == [1, 0, 0]
     replicate(CATALOG, source_of(spark), warehouse, run(2))
     stamps = [column(target.read(), "dw_run_timestamp") for target in warehouse.targets(CATALOG)]

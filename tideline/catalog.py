@@ -107,6 +107,10 @@ class TableSpec:
     def with_column(self, column: ColumnSpec) -> TableSpec:
         return replace(self, columns=(*self.columns, column))
 
+    def with_unbounded_text(self, names: Sequence[str]) -> TableSpec:
+        """The same table with no limit on the length of some text columns."""
+        return replace(self, columns=tuple(replace(c, type="TEXT") if c.name in names else c for c in self.columns))
+
     def in_lower_case(self) -> TableSpec:
         """The same table with lower-case column names, as the warehouse keeps CRM objects."""
         return replace(

@@ -54,7 +54,9 @@ class Commands:
         """Validate, create what is missing, and load the new rows."""
         lookback = timedelta(hours=self._arguments.lookback_hours)
         options = LoadOptions(lookback=lookback, bulk_threshold=self._config.bulk_threshold)
-        return replicate.replicate(self._catalog, self._sources, self._warehouse, self._run_at, options)
+        return replicate.replicate(
+            self._catalog, self._sources, self._warehouse, self._run_at, options, event_log=self._arguments.event_log
+        )
 
     def reload(self) -> DataFrame:
         """Replace tables by a full extract of their source."""
@@ -160,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("tables", nargs="+" if name in ("reload", "undo") else "*", help="schema or schema.table")
         command.add_argument("--run-at", type=_utc_time, help="the run's time; now by default")
     commands["replicate"].add_argument("--lookback-hours", type=float, default=0, help="reread behind the cursor")
+    commands["replicate"].add_argument("--event-log", help="a folder for one JSON line per table")
     commands["ingest"].add_argument("--quarantine", required=True, help="the folder for bad records")
     commands["export"].add_argument("--to", required=True, help="the root of the dated folders")
     commands["undo"].add_argument("--since", type=_utc_time, required=True, help="the first run time to undo")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tideline.catalog import TableId
 from tideline.functions.columns import evaluate_once, union_all
 from tideline.functions.times import instant, timestamp
 from tideline.jobs.dataset import ACCOUNTS, OPPORTUNITIES, RUN_AT, Dataset
-from tideline.loads.records import import_files, load_records, load_with_event_log
+from tideline.loads.records import import_files, load_records, load_with_event_log, replay_quarantine
 from tideline.operators.constraints import column_violations
 from tideline.operators.records import CREATED, MODIFIED, live_objects, type_records
 from tideline.plans.backlog import load_mode
@@ -68,6 +69,21 @@ def crm_opportunity_load(spark: SparkSession, data_dir: str, run_at: datetime =
     return target.read()
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, widened: Sequence[str] = ("Name",)
+) -> DataFrame:
+    """Load all opportunities, lift a length limit, and a day later recover the records that it had kept out."""
+    data = Dataset(spark, data_dir)
+    spec, warehouse = data.spec(OPPORTUNITIES), data.warehouse()
+    quarantine, records = warehouse.table("quarantine", spec.table_name), data.opportunity_records(spec.column_names)
+    load_records(warehouse.target(spec.in_lower_case()), quarantine, records, spec, run_at)
+
+    relaxed = spec.with_unbounded_text(widened)
+    target = warehouse.target(relaxed.in_lower_case())
+    replay_quarantine(target, quarantine.refreshed(), relaxed, run_at + timedelta(days=1))
+    return target.read()
+
+
 def csv_import(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Import every export file by header name, each whole or not at all, and report what the table got from it."""
     data = Dataset(spark, data_dir)

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.catalog import CATALOG_SCHEMA, RUN_STAMP, TableId, TableSpec, specs_from_frame
 from tideline.errors import CatalogMismatch
@@ -57,10 +60,13 @@ class Dataset:
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
-    def table(self, name: str, schema: str | None = None) -> DataFrame:
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Any table. Without a ``schema``, Spark runs a job to find it out, so such a table is opened only once."""
+        path = f"{self._folder}/{name}.parquet"
+        if schema:
+            return self.spark.read.schema(schema).parquet(path)
         if name not in self._opened:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self.spark.read.parquet(path)
         return self._opened[name]
 
     def catalog(self) -> DataFrame:
@@ -87,7 +93,9 @@ class Dataset:
 
     def target_rows(self, spec: TableSpec) -> DataFrame:
         """What earlier runs have loaded, which for most tables is nothing."""
-        return self.loaded_rows(spec.id) if spec.id in _LOADED else local_frame(self.spark, [], spec.target_schema)
+        if spec.id not in _LOADED:
+            return local_frame(self.spark, [], spec.target_schema)
+        return self.table(_LOADED[spec.id], spec.target_schema)
 
     def markers(self, tables: Sequence[TableId], loaded: bool = False) -> DataFrame:
         """The ``table_name``, ``marker`` and run stamp of every source row, or loaded row, of some tables."""
@@ -134,7 +142,7 @@ class Dataset:
         }
         lost = [spec for spec in specs if not cursors.get(spec.id) and spec.id in _LOADED]
         if lost:
-            summaries = union_all(summarize_rows(self.loaded_rows(spec.id), spec) for spec in lost)
+            summaries = union_all(summarize_rows(self.target_rows(spec), spec) for spec in lost)
             cursors |= {
                 table: row.highest_watermark for table, row in state_rows(summaries, [s.id for s in lost]).items()
             }
@@ -144,10 +152,10 @@ class Dataset:
         """A new warehouse in the shared folder, with copies of the ``loaded`` tables' rows and of the state."""
         warehouse = ParquetWarehouse(self.spark, new_folder(self.spark, "warehouse"))
         targets = warehouse.targets([spec for spec in loaded if spec.id in _LOADED])
-        copies = [lambda target=target: target.adopt(self.loaded_rows(target.spec.id)) for target in targets]
+        copies = [partial(target.adopt, self.target_rows(target.spec)) for target in targets]
         if with_state:
-            copies.append(lambda: warehouse.adopt_state(self.state()))
-        list(map_concurrently(self.spark, lambda copy: copy(), copies))
+            copies.append(partial(warehouse.adopt_state, self.state()))
+        list(map_concurrently(self.spark, call, copies))
         return warehouse
 
     def target(self, spec: TableSpec, with_state: bool = False) -> ParquetTarget:

@@ -1,4 +1,4 @@
-"""Jobs that take rows out of the warehouse again, or move them."""
+"""Jobs that take rows out of the warehouse again, replace them or move them."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tideline.catalog import RUN_STAMP, TABLE_KEY
 from tideline.functions.columns import local_frame
-from tideline.jobs.dataset import CUSTOMERS, ORDERS, Dataset
+from tideline.jobs.dataset import CUSTOMERS, ORDERS, RUN_AT, Dataset
 from tideline.loads import maintenance
+from tideline.loads.repair import reload_days
+from tideline.operators.reconcile import reconcile_days
 from tideline.plans.backlog import count_rows
 
 
@@ -24,6 +26,16 @@ def propagate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.propagate_deletes(data.source_rows(CUSTOMERS), "customer_id", targets, record).read()
 
 
+def repair_days(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Reload just the days on which the loaded customer versions differ from the source, and return the target."""
+    data = Dataset(spark, data_dir)
+    target = data.target(data.spec(CUSTOMERS))
+    compared = reconcile_days(data.source.scan(target.spec), target.read(), target.spec, "credit_limit_usd")
+    days = [row.marker_date for row in compared.where("NOT same_content").select("marker_date").collect()]
+    reload_days(target, data.source, days, run_at)
+    return target.read()
+
+
 def undo_runs(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 3, 15)) -> DataFrame:
     """Roll orders and customers back to before a bad run, and rewind their cursors so that they load again."""
     data = Dataset(spark, data_dir)

@@ -20,6 +20,7 @@ from tideline.operators.constraints import UNFIT_COLUMNS, cast_unchecked, confor
 from tideline.operators.cursors import latest
 from tideline.operators.extract import BATCH_SIZE, project_declared, stamp_run
 from tideline.plans.backlog import BULK_THRESHOLD, LoadMode
+from tideline.sinks.event_log import table_event
 from tideline.sources.base import Source, as_source
 from tideline.storage import FileSystem, new_folder
 from tideline.warehouse.base import Target
@@ -94,6 +95,10 @@ class LoadResult:
     def rows_per_second(self) -> float:
         return self.rows_written / self.elapsed_seconds if self.elapsed_seconds else 0.0
 
+    def as_event(self) -> tuple:
+        table = f"{self.schema_name}.{self.table_name}"
+        return table_event(table, self.run_at, self.pending_rows, self.rows_written, self.refusal)
+
     def raise_if_refused(self) -> LoadResult:
         if self.outcome == Outcome.REFUSED:
             raise LoadRefused(f"{self.schema_name}.{self.table_name}: {self.refusal}")
@@ -152,8 +157,8 @@ def prepare_load(
 def prepare_rows(target: Target, rows: DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> PreparedLoad:
     """Stage and check rows that the caller has chosen, for a target that has been made ready."""
     if options.skip_known_keys or options.lookback:
-        return _stage_checked(target, _without_known_keys(target, rows), run_at, options, against_target=False)
-    return _stage_checked(target, rows, run_at, options, against_target=True)
+        return stage_checked(target, _without_known_keys(target, rows), run_at, options, against_target=False)
+    return stage_checked(target, rows, run_at, options, against_target=True)
 
 
 def reload_table(
@@ -166,7 +171,7 @@ def reload_table(
     started = time.monotonic()
     target.create()
     rows = as_source(source, target.spec).scan(target.spec)
-    prepared = _stage_checked(target, rows, run_at, options, against_target=False)
+    prepared = stage_checked(target, rows, run_at, options, against_target=False)
     if prepared.result.outcome == Outcome.REFUSED:
         return prepared.result
     target.commit(prepared.batch, target.raised_state(prepared.batch.last_marker, run_at), replace=True)
@@ -179,7 +184,7 @@ def results_frame(spark: SparkSession, results: Iterable[LoadResult]) -> DataFra
     return local_frame(spark, [[getattr(result, name) for name in schema.names] for result in results], schema)
 
 
-def _stage_checked(
+def stage_checked(
     target: Target, rows: DataFrame, run_at: datetime, options: LoadOptions, against_target: bool
 ) -> PreparedLoad:
     """Write the batch once. Values are checked on the way, and keys are read back from its files."""

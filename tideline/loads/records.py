@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tideline.catalog import RUN_STAMP, TableSpec
 from tideline.functions.columns import all_quoted
 from tideline.functions.times import timestamp
-from tideline.loads.append import LoadOptions, LoadResult, prepare_rows
+from tideline.loads.append import UNCHECKED, LoadResult, prepare_rows
 from tideline.operators.constraints import UNFIT_COLUMNS
 from tideline.operators.extract import stamp_run
-from tideline.operators.records import DELIVERY, accepted, rejected, screen_records, type_records
+from tideline.operators.records import DELIVERY, accepted, rejected, screen_records, type_records, usable_records
 from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
 from tideline.sinks.event_log import append_events, load_events
@@ -36,13 +37,18 @@ def load_records(
     screened = materialize(screen_records(records, spec, marked_at=spec.marking_column))
     bad = rejected(screened)
     quarantine.append(bad.join(quarantine.read(), bad.columns, "left_anti") if quarantine.parts else bad)
-    pending = accepted(screened).where(F.col("marked_at") > timestamp(cursor))
-    keys = target.spec.primary_keys
-    versions = latest_rows(pending, keys, DELIVERY) if keys else pending
-    # Screening has checked the values, and a key can come again only if the marker is not part of it.
-    may_repeat = bool(keys) and target.spec.marking_column not in keys and target.highest_marker() is not None
-    options = LoadOptions(check_values=False, check_key=False, skip_known_keys=may_repeat)
-    return prepare_rows(target, versions, run_at, options).commit()
+    return _append_versions(target, accepted(screened).where(F.col("marked_at") > timestamp(cursor)), run_at)
+
+
+def replay_quarantine(target: Target, quarantine: Table, spec: TableSpec, run_at: datetime) -> LoadResult:
+    """Load the quarantined records that fit ``spec`` now that it has been relaxed, although the cursor is past them.
+
+    The quarantine keeps them as a record. Versions that the target has are passed over, so a rerun adds nothing.
+    """
+    target.make_ready(run_at)
+    as_text = ", ".join(f"{name} string" for name in all_quoted(spec.column_names))
+    records = quarantine.read().select(*DELIVERY, F.inline_outer(F.array(F.from_json("record", as_text))))
+    return _append_versions(target, usable_records(records, spec, marked_at=spec.marking_column), run_at)
 
 
 def import_files(
@@ -82,3 +88,10 @@ def load_with_event_log(
     fitting = records.where(f"{UNFIT_COLUMNS} = ''").select(*all_quoted(spec.in_lower_case().column_names))
     table.append(stamp_run(fitting, run_at))
     append_events(load_events(records, files.select(unit), unit, run_at), log_folder)
+
+
+def _append_versions(target: Target, usable: DataFrame, run_at: datetime) -> LoadResult:
+    """Append the last delivery of each key that the target lacks. That leaves nothing for the load to check."""
+    keys = target.spec.primary_keys
+    options = replace(UNCHECKED, skip_known_keys=bool(keys) and target.highest_marker() is not None)
+    return prepare_rows(target, latest_rows(usable, keys, DELIVERY) if keys else usable, run_at, options).commit()

@@ -30,6 +30,7 @@ from tideline.operators.cursors import StateRow, state_frame
 from tideline.operators.validation import validate_catalog
 from tideline.plans.backlog import BULK_THRESHOLD, classify, count_pending
 from tideline.session import map_concurrently
+from tideline.sinks.event_log import EVENT_SCHEMA, append_events
 from tideline.sources.base import Source
 from tideline.warehouse.base import Target, Warehouse
 
@@ -63,6 +64,7 @@ def replicate(
     options: LoadOptions = CHECKED,
     live_columns: DataFrame | None = None,
     progress: Progress = log_progress,
+    event_log: str | None = None,
 ) -> DataFrame:
     """Bring every declared table up to date, schema by schema, and return one report row per table.
 
@@ -71,13 +73,15 @@ def replicate(
     next run carries on from what is stored. ``live_columns`` replaces asking both sides for theirs.
     """
     verdicts = _by_table(validate(catalog, sources, warehouse, live_columns))
-    results = []
+    sound, problems = [], []
     for _, group in groupby(sorted(catalog, key=lambda spec: spec.id), key=lambda spec: spec.schema_name):
         specs = list(group)
-        problems = [problem for spec in specs for problem in _problems(spec, verdicts[spec.id])]
-        if problems:
-            raise CatalogMismatch("; ".join(problems))
-        results += load_tables(warehouse.targets(specs), sources, run_at, options, progress)
+        if problems := [problem for spec in specs for problem in _problems(spec, verdicts[spec.id])]:
+            break
+        sound += specs
+    results = load_tables(warehouse.targets(sound), sources, run_at, options, progress, event_log)
+    if problems:
+        raise CatalogMismatch("; ".join(problems))
     created = [(*table, not verdict.target_exists) for table, verdict in verdicts.items()]
     created = local_frame(warehouse.spark, created, "schema_name string, table_name string, target_created boolean")
     return created.join(results_frame(warehouse.spark, results), TABLE_KEY)
@@ -89,22 +93,31 @@ def load_tables(
     run_at: datetime,
     options: LoadOptions = CHECKED,
     progress: Progress = log_progress,
+    event_log: str | None = None,
 ) -> list[LoadResult]:
-    """Stage the tables side by side, and commit them one by one in the given order."""
+    """Stage the tables side by side, and commit them one by one in the given order.
+
+    Each table whose load was decided, a refused one too, gets a JSON line in the folder ``event_log``.
+    """
 
     def prepare(target: Target) -> PreparedLoad:
         return prepare_load(target, _source_of(sources, target.spec), run_at, options)
 
+    if not targets:
+        return []
     for target in targets:
         target.make_ready(run_at)
-    results = []
-    if targets:
-        with closing(map_concurrently(targets[0].spark, prepare, targets)) as prepared_loads:
+    spark, results = targets[0].spark, []
+    try:
+        with closing(map_concurrently(spark, prepare, targets)) as prepared_loads:
             for prepared in prepared_loads:
-                prepared.result.raise_if_refused()
                 progress(Outcome.STAGED, str(prepared.target.spec.id))
                 results.append(prepared.commit())
+                results[-1].raise_if_refused()
                 progress(Outcome.COMMITTED, str(prepared.target.spec.id))
+    finally:
+        if event_log and results:
+            append_events(local_frame(spark, [result.as_event() for result in results], EVENT_SCHEMA), event_log)
     return results
 
 

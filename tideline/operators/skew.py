@@ -51,7 +51,7 @@ def hot_values(rows: DataFrame, value: Column) -> list:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, to which rows with hot keys can be joined."""
+    """A stored table with one or a few rows per key, to which rows with hot keys can be joined."""
 
     table: DataFrame
     keys: tuple[str, ...]

@@ -44,6 +44,13 @@ def load_events(records: DataFrame, units: DataFrame, unit: str, logged_at: date
     )
 
 
+def table_event(table: str, logged_at: datetime, received: int, written: int, refusal: str | None) -> tuple:
+    """The event of one table's load, as a row of ``EVENT_SCHEMA``. A refusal rejects all its rows."""
+    metrics = {"records_received": received, "records_rejected": received if refusal else 0, "records_written": written}
+    error = {"type": VALIDATION_ERROR, "message": refusal} if refusal else None
+    return logged_at, table, "FAILED" if refusal else "SUCCESS", metrics, error
+
+
 def append_events(events: DataFrame, folder: str) -> None:
     """Add events to a log. Only failures have an ``error`` object."""
     events.write.mode("append").options(ignoreNullFields=True, **_TIME_FORMAT).json(folder)
