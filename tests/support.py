@@ -6,7 +6,6 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -69,7 +68,6 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@cache
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in folder.glob("*.parquet"):
@@ -78,11 +76,13 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def ask(folder: Path, query: str) -> list[tuple]:
-    return duck(folder).sql(with_shared(query)).fetchall()
+    with duck(folder) as connection:
+        return connection.sql(with_shared(query)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, folder: Path, query: str) -> None:
-    expected = duck(folder).sql(query)
-    assert result.columns == expected.columns
-    got, wanted = bag(result), bag(expected.fetchall())
+    with duck(folder) as connection:
+        expected = connection.sql(query)
+        assert result.columns == expected.columns
+        got, wanted = bag(result), bag(expected.fetchall())
     assert got == wanted, f"only in Spark: {list(got - wanted)[:3]}; only in SQL: {list(wanted - got)[:3]}"

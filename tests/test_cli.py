@@ -56,6 +56,7 @@ def test_errors_end_with_a_message_and_a_status(config, capsys):
     assert main(["replicate", config, "shop"]) == 1
     assert "the source has no table shop.subscribers" in capsys.readouterr().err
     assert main(["plan", config, "shop.typo"]) == 1
+    assert main(["plan", f"{config}.missing"]) == 1
 
 
 def test_jobs_are_listed_and_run(spark, data_root, tmp_path, capsys):

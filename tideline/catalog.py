@@ -135,7 +135,12 @@ def read_yaml(path: Path) -> dict:
         import yaml
     except ImportError as error:
         raise ConfigurationError("reading YAML files needs the PyYAML package") from error
-    return yaml.load(path.read_text(encoding="utf-8"), Loader=yaml.BaseLoader) or {}
+    try:
+        return yaml.load(path.read_text(encoding="utf-8"), Loader=yaml.BaseLoader) or {}
+    except OSError as error:
+        raise ConfigurationError(f"cannot read {path}: {error.strerror}") from error
+    except yaml.MarkedYAMLError as error:
+        raise ConfigurationError(f"{path}, line {error.problem_mark.line + 1}: {error.problem}") from None
 
 
 def _read_declaration(path: Path) -> TableSpec:

@@ -147,11 +147,11 @@ def prepare_load(
     prepared = PreparedLoad(target, _nothing_loaded(target, run_at))
     if mode != LoadMode.SKIP:
         rows = source.read_after(spec, since, bulk=mode == LoadMode.BULK)
-        prepared = prepare_rows(target, rows if mode == LoadMode.BULK else rows.hint("rebalance"), run_at, options)
-    elapsed = time.monotonic() - started
-    return replace(
-        prepared, result=replace(prepared.result, load_mode=mode, pending_rows=pending, elapsed_seconds=elapsed)
-    )
+        if mode == LoadMode.INCREMENTAL and source.is_repeatable:
+            rows = rows.hint("rebalance")
+        prepared = prepare_rows(target, rows, run_at, options)
+    result = replace(prepared.result, load_mode=mode, pending_rows=pending, elapsed_seconds=time.monotonic() - started)
+    return replace(prepared, result=result)
 
 
 def prepare_rows(target: Target, rows: DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> PreparedLoad:

@@ -11,7 +11,8 @@ from tideline.storage import materialize_measured
 
 # A chain of at most this many links is gathered into one row and walked there.
 MAX_GATHERED_LINKS = 2_048
-HOPS_PER_BROADCAST = 7
+# A broadcast is cheap to use again, so a pass that has one takes several hops.
+HOPS_PER_BROADCAST = 3
 
 
 def follow_to_roots(nodes: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from tideline.operators.validation import live_columns_of
 class Source(ABC):
     """The tables of a source system. A subclass overrides what its system can do better than a scan."""
 
+    # Whether a task that is run again reads the same rows. If not, its rows must be stored before any shuffle.
+    is_repeatable = True
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 

@@ -104,10 +104,10 @@ class CrmClient:
         self, path: str, payload: dict | None = None, is_json: bool = True, accept: tuple[int, ...] = (200,)
     ) -> tuple[int, str]:
         def request() -> urllib.request.Request:
-            headers = {"Authorization": f"Bearer {self._current_token()}", "Content-Type": "application/json"}
-            return urllib.request.Request(
-                self._service.base_url + path, payload and json.dumps(payload).encode(), headers
-            )
+            body = payload and json.dumps(payload).encode()
+            call = urllib.request.Request(self._service.base_url + path, body, {"Content-Type": "application/json"})
+            call.add_unredirected_header("Authorization", f"Bearer {self._current_token()}")
+            return call
 
         return self._with_retries(path, request, is_json, accept)
 
