@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Like a cluster's executors, tasks cannot import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -48,7 +48,7 @@ Progress = Callable[[Outcome, str], None]
 
 
 def log_progress(outcome: Outcome, unit: str) -> None:
-    log.info("%s: %s", unit, outcome.lower())
+    log.debug("%s: %s", unit, outcome.lower())
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from tideline.session import ship_with_tasks
 from tideline.sources import crm_exports, crm_pages
 from tideline.sources.base import Source
 from tideline.sources.crm_client import CrmClient, CrmService
+from tideline.sources.crm_exports import JOB_COMPLETE
 from tideline.sources.csv_files import csv_records
 from tideline.storage import materialize
 
@@ -85,7 +86,7 @@ class CrmSource(Source):
 
         def responses(client: CrmClient, number: int, soql: str) -> Iterator[dict]:
             for job_id, file_number, status, body in client.export(soql):
-                file = {"job_id": job_id, "job_state": crm_exports.JOB_COMPLETE, "file_number": file_number}
+                file = {"job_id": job_id, "job_state": JOB_COMPLETE, "file_number": file_number}
                 yield {**file, "http_status": status, "body": body}
 
         return self._fetch(queries, responses, crm_exports.RESPONSE_SCHEMA)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,7 +52,8 @@ class OrderPostings:
             return F.when(F.col(order_id).isin(spread["hot_orders"]), spread["salts"]).otherwise(1)
 
         placed = (
-            orders.select("order_id", F.col("created_at").alias("order_created_at"), _event_time().alias("ordered"))
+            _with_fewer_repeats(orders.select("order_id", "created_at"))
+            .select("order_id", F.col("created_at").alias("order_created_at"), _event_time().alias("ordered"))
             .withWatermark("ordered", self._disorder)
             .dropDuplicates(["order_id", "ordered"])
             .withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts("order_id") - 1)))
@@ -95,6 +97,16 @@ class OrderPostings:
             table.append(batch.rows, notes=batch.note)
 
 
+def _with_fewer_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each task. A stream's ``dropDuplicates`` would shuffle them all to one."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _event_time() -> Column:
     """``created_at`` on a clock that starts in year 1, because Spark drops events from before 1970 as late."""
     return F.timestamp_micros(to_micros("created_at", datetime.min) + 1_000_000)
