@@ -45,6 +45,13 @@ def test_fields_keep_their_text_and_odd_elements_their_place(spark):
     assert bag(crm_pages.page_records(crm_pages.read_pages(responses, ["a", "b"]))) == bag(expected)
 
 
+def test_nested_values_are_kept_as_written(spark):
+    values = ['{ "a": 1.50, "z": ["]}\\"", {"a": []}] }', "[]", '["\\u00e9",\n1e3]', "[" * 20 + "]" * 20]
+    body = '{"records": [%s]}' % ", ".join('{"a": %s, "b": 2.50}' % value for value in values)
+    records = crm_pages.page_records(crm_pages.read_pages(query_responses(spark, (1, FIRST, 200, body)), ["a", "b"]))
+    assert bag(records.select("a", "b")) == bag((value, "2.50") for value in values)
+
+
 def test_only_chains_that_reach_their_end_count(spark):
     responses = query_responses(
         spark,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.catalog import RUN_STAMP, TABLE_KEY, ColumnSpec, TableSpec
@@ -22,7 +22,6 @@ from tideline.loads.append import (
 )
 from tideline.loads.merge import merge_snapshot, start_current_state
 from tideline.loads.replicate import load_tables
-from tideline.operators.cursors import StateRow
 
 EVENT_SCHEDULE = (
     datetime(2025, 2, 1, 2),
@@ -151,8 +150,7 @@ def load_metrics(
     warehouse = data.warehouse()
     targets = warehouse.targets(data.specs())
     for target in targets:
-        target.create()
-        target.commit(None, StateRow.of(target.spec, cursor, None))
+        target.start_after(cursor)
     results = results_frame(spark, load_tables(targets, data.source, run_at, UNCHECKED))
     recorded = warehouse.table("audit", "loads").append(results).read()
     return recorded.select(*TABLE_KEY, "rows_written", "batch_count", "first_marker", "last_marker", "bytes_written")

@@ -17,7 +17,7 @@ from tideline.jobs.dataset import FX_RATES, ORDERS, POSTINGS, RUN_AT, STATUS_EVE
 from tideline.loads.append import UNCHECKED, LoadOptions, LoadResult, Outcome, Progress, load_table, results_frame
 from tideline.loads.backfill import backfill
 from tideline.loads.replicate import load_tables
-from tideline.operators.cursors import StateRow, lookup_cursors
+from tideline.operators.cursors import lookup_cursors
 from tideline.plans.backlog import count_rows
 from tideline.plans.slices import TimeSlices
 from tideline.session import map_concurrently
@@ -100,7 +100,7 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, run_at: datetime = R
     def attempt(spec: TableSpec) -> LoadResult:
         target = warehouse.target(spec)
         if spec.table_name == "orders_replay":
-            target.adopt(data.loaded_rows(ORDERS)).commit(None, StateRow.of(spec, EPOCH, None))
+            target.adopt(data.loaded_rows(ORDERS)).start_after(EPOCH)
         return load_table(target, sources[spec], run_at, LoadOptions(check_values=False))
 
     results = results_frame(spark, list(map_concurrently(spark, attempt, sources)))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.jobs.dataset import CUSTOMERS, OPPORTUNITIES, ORDERS, POSTINGS, RUN_AT, STATUS_EVENTS, Dataset
-from tideline.operators.cursors import StateRow
 from tideline.operators.skew import hot_values
 from tideline.streaming.append import append_stream
 from tideline.streaming.dimension import VersionHistory
@@ -29,9 +28,7 @@ def stream_incremental_load(
     """Replicate the status events after a cursor continuously, exactly once across stops and restarts."""
     data = Dataset(spark, data_dir)
     spec, warehouse = data.plain_spec(STATUS_EVENTS), data.warehouse()
-    target = warehouse.target(spec)
-    target.create()
-    target.commit(None, StateRow.of(spec, cursor, None))
+    warehouse.target(spec).start_after(cursor)
 
     def writer(events: DataFrame, checkpoint: str) -> DataStreamWriter:
         return append_stream(events, warehouse.target(spec), checkpoint, run_at)
@@ -60,9 +57,8 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each feed by hour of occurrence: rows delivered, how many came late, and the worst lag."""
     data = Dataset(spark, data_dir)
     windows = ArrivalWindows(data.warehouse().table("audit", "hourly_arrivals"))
-    play(
-        windows.writer, Replay(data.source_rows(STATUS_EVENTS).select("source_event_id", "occurred_at", "recorded_at"))
-    )
+    arrivals = data.source_rows(STATUS_EVENTS).select("source_event_id", "occurred_at", "recorded_at")
+    play(windows.writer, Replay(arrivals))
     return windows.read()
 
 

@@ -7,13 +7,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluate_once, quoted
+from tideline.functions.json_text import with_values_quoted
 from tideline.operators.chains import walk_chains
 from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
@@ -25,7 +25,6 @@ RESPONSE_SCHEMA = (
     "response_id bigint, query_id bigint, request_url string, fetched_at timestamp_ntz, http_status int, body string"
 )
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -90,15 +89,13 @@ def _links(pages: DataFrame, *carry: str) -> DataFrame:
 def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The successful responses whose body is a JSON object with an array ``records``."""
     record = f"struct<{', '.join(f'{quoted(field)}: string' for field in fields)}>"
-    # Spark would pass a number through a double on its way to text, and so change long amounts.
-    numbers = rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    exact = F.regexp_replace("body", numbers, '$1"$2"')
     # Spark stops reading after the first value. The field behind the body shows that nothing trails it.
-    wrapped = F.concat(F.lit('{"page":'), exact, F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"page":'), with_values_quoted(F.col("body"), fields), F.lit(',"closed":true}'))
+    rows = evaluate_once(responses.where("http_status = 200"), {"_json": wrapped})
 
     def parse(element: str) -> Column:
         page = f"struct<done: variant, totalSize: variant, nextRecordsUrl: string, records: array<{element}>>"
-        return F.from_json(wrapped, f"page {page}, closed boolean, corrupt string", _STRICT_JSON)
+        return F.from_json("_json", f"page {page}, closed boolean, corrupt string", _STRICT_JSON)
 
     def if_whole(parsed: str, page: Column) -> Column:
         return F.when(F.expr(f"{parsed}.closed AND {parsed}.corrupt IS NULL"), page)
@@ -108,7 +105,7 @@ def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
         return F.when(~was_string, F.from_json(text, record))
 
     # An element that is no object spoils the typed parse. Only then is the body read element by element.
-    rows = evaluate_once(responses.where("http_status = 200"), {"_typed": parse(record)})
+    rows = evaluate_once(rows, {"_typed": parse(record)})
     spoilt = F.expr("_typed.corrupt IS NOT NULL")
     rows = evaluate_once(rows, {"_texts": F.when(spoilt, parse("string")), "_values": F.when(spoilt, parse("variant"))})
     reread = F.col("_texts.page").withField("records", F.transform("_texts.page.records", as_record))

@@ -37,9 +37,14 @@ class Target(ABC):
         """Where the next load starts: the stored cursor, else the greatest loaded marker, else the epoch."""
         return self.cursor or self.highest_marker() or EPOCH
 
-    def raised_state(self, cursor: datetime | None, run_at: datetime) -> StateRow:
+    def raised_state(self, cursor: datetime | None, run_at: datetime | None) -> StateRow:
         return (self.state or StateRow.of(self.spec, None, None)).raised(cursor, run_at)
 
+    def start_after(self, cursor: datetime) -> None:
+        """Make the next load leave out everything up to ``cursor``. A stored cursor beyond it stays."""
+        self.create()
+        self.commit(None, self.raised_state(cursor, None))
+
     def make_ready(self, run_at: datetime) -> datetime:
         """Create the table and store its cursor if either is missing. Returns the cursor."""
         self.create()
