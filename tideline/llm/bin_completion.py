@@ -7,6 +7,7 @@ leaves no room to beat the incumbent. Sets of lengths and of their sums are kept
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,26 +19,28 @@ Bin = tuple[int, ...]
 def pack_lengths(lengths: Sequence[int], capacity: int, search_nodes: int) -> list[Bin]:
     """Put all lengths, each from 1 to ``capacity``, into as few bins as the search finds.
 
-    The result is never worse than best fit decreasing. It is optimal unless ``search_nodes`` further
-    nodes, counted from the end of the first descent, did not suffice to close the search.
+    The result is never worse than best fit decreasing. It is optimal unless ``search_nodes`` did not
+    suffice to close the search. The bins of the first descent are free. Every other node counts, and so
+    does every filling that turns out to be dominated, of which small items have astronomically many.
     """
     best, fewest, total = best_fit_decreasing(lengths, capacity), lower_bound(lengths, capacity), sum(lengths)
-    stock, path, node, waste, searched = Stock(lengths), [], _Node(), 0, 0
-    while len(best) > fewest and searched <= search_nodes:
+    stock, path, node, waste, has_turned_back = Stock(lengths, search_nodes), [], _Node(), 0, False
+    while len(best) > fewest and stock.nodes_left >= 0:
         allowed_waste = (len(best) - 1) * capacity - total - waste
         if node.advance(stock, capacity, allowed_waste, path[-1].chosen if path else None):
             stock.take(node.chosen)
             waste += capacity - sum(node.chosen)
             path.append(node)
-            node, searched = _Node(), searched + bool(searched)
+            node = _Node()
             if not stock.present:
                 best = [step.chosen for step in path]
         elif path:
-            node, searched = path.pop(), searched + 1
+            node, has_turned_back = path.pop(), True
             stock.put(node.chosen)
             waste -= capacity - sum(node.chosen)
         else:
             break
+        stock.nodes_left -= has_turned_back
     return best
 
 
@@ -73,9 +76,10 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
 
 
 class Stock:
-    """The items that are in no bin yet."""
+    """The items that are in no bin yet, and how many more nodes may be spent on them."""
 
-    def __init__(self, lengths: Iterable[int]):
+    def __init__(self, lengths: Iterable[int], nodes_left: float = math.inf):
+        self.nodes_left = nodes_left
         self.counts = Counter(lengths)
         self.present = sum(1 << length for length in self.counts)
 
@@ -111,6 +115,10 @@ class Stock:
             for filling in sums.subsets(room - waste):
                 if not self._is_dominated((largest, *filling), waste):
                     yield largest, *filling
+                    continue
+                self.nodes_left -= 1
+                if self.nodes_left < 0:
+                    return
 
     def _descending(self, at_most: int, but_one: int) -> Iterator[tuple[int, int]]:
         remaining = self.present & ((2 << at_most) - 1)
