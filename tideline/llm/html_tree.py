@@ -73,7 +73,7 @@ class Element:
 def parse(page: str) -> tuple[Element, list[str]]:
     """The body of a page, which also holds the elements of its head, and the text of its style sheets."""
     builder, sheets, position = _TreeBuilder(), [], 0
-    page = page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while found := _MARKUP.search(page, position):
         builder.text(_unescape(page[position : found.start()]))
         position = found.end()
