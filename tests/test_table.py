@@ -1,3 +1,6 @@
+import time
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import column
@@ -54,3 +57,20 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ConfigurationError):
         shared_folder(spark)
+
+
+def test_folders_expire_only_when_no_recent_version_or_job_uses_them(spark, warehouse):
+    def now() -> datetime:
+        time.sleep(0.02)
+        moment = datetime.now(UTC).replace(tzinfo=None)
+        time.sleep(0.02)
+        return moment
+
+    first = warehouse.table("s", "t").append(spark.range(1))
+    dead, second = first.stage(spark.range(2)), first.replace_with(spark.range(3))
+    between = now()
+    current = second.replace_with(spark.range(4))
+    later = now()
+    current.stage(spark.range(5))
+    assert current.expired_folders(between) == sorted([first.parts[0].folder, dead.folder])
+    assert current.expired_folders(later) == sorted([first.parts[0].folder, dead.folder, second.parts[0].folder])

@@ -1,8 +1,9 @@
 """The folder that the jobs read: one ``<name>.parquet`` per table.
 
 ``<schema>_<table>`` holds the source rows of the ``ops`` and ``erp`` systems, and ``dw_<table>`` what earlier
-runs have loaded. ``crm_query_pages`` and ``crm_export_files`` are captured CRM responses. ``catalog_tables``,
-``live_columns`` and ``watermark_logs`` hold the declarations, the databases' real columns and the cursors.
+runs have loaded. ``crm_query_pages``, ``crm_export_files`` and ``crm_control_calls`` are captured CRM responses.
+``catalog_tables``, ``live_columns`` and ``watermark_logs`` hold the declarations, the databases' real columns and
+the cursors.
 """
 
 from __future__ import annotations
@@ -84,6 +85,9 @@ class Dataset:
     def export_responses(self) -> DataFrame:
         return self.table("crm_export_files", crm_exports.RESPONSE_SCHEMA)
 
+    def control_calls(self, table: TableId) -> DataFrame:
+        return self.table("crm_control_calls").where(F.col("table_name") == table.table_name)
+
     def source_rows(self, table: TableId) -> DataFrame:
         """A source table with all its columns, declared or not."""
         return self.table("_".join(table))
@@ -149,13 +153,13 @@ class Dataset:
         return {spec.id: cursors.get(spec.id) or EPOCH for spec in specs}
 
     def warehouse(self, loaded: Sequence[TableSpec] = (), with_state: bool = False) -> ParquetWarehouse:
-        """A new warehouse in the shared folder, with copies of the ``loaded`` tables' rows and of the state."""
+        """A new warehouse in the shared folder. It reads the ``loaded`` tables in place, and copies the state."""
         warehouse = ParquetWarehouse(self.spark, new_folder(self.spark, "warehouse"))
         targets = warehouse.targets([spec for spec in loaded if spec.id in _LOADED])
-        copies = [partial(target.adopt, self.target_rows(target.spec)) for target in targets]
+        steps = [partial(target.attach, f"{self._folder}/{_LOADED[target.spec.id]}.parquet") for target in targets]
         if with_state:
-            copies.append(partial(warehouse.adopt_state, self.state()))
-        list(map_concurrently(self.spark, call, copies))
+            steps.append(partial(warehouse.adopt_state, self.state()))
+        list(map_concurrently(self.spark, call, steps))
         return warehouse
 
     def target(self, spec: TableSpec, with_state: bool = False) -> ParquetTarget:

@@ -160,7 +160,7 @@ def _parts_holding(table: Table, wanted: Lookup) -> list[Part]:
     # The row index is what the rows of a hot key are spread by.
     located = table.read().select(*all_quoted(wanted.keys), part_of_row().alias("_part"), "_metadata.row_index")
     found = {row[0] for row in wanted.join(located, "left_semi").select("_part").distinct().collect()}
-    return [part for part in table.parts if table.relative(part) in found]
+    return [part for part in table.parts if (table.relative(part) if table.owns(part) else "") in found]
 
 
 def _restage(target: ParquetTarget, rows: DataFrame) -> Part:

@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import lru_cache
 
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.errors import ConfigurationError
+from tideline.functions.times import EPOCH
 
 # Characters that would end a path segment, act as a glob or hide a folder from Spark's listing.
 _UNSAFE_IN_PATH = re.compile(r"^[._]|[\x00-\x1f/\\%:=*?\[\]{}]")
@@ -28,6 +31,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path as Spark finds it from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def qualified(self, path: str) -> str:
         """The path as an absolute URI that names its file system."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
@@ -41,6 +48,14 @@ class FileSystem:
     def size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        """When a file or folder was last written, in UTC."""
+        return EPOCH + timedelta(milliseconds=self._fs.getFileStatus(self._path(path)).getModificationTime())
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern names."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -76,6 +91,16 @@ def path_segment(name: str) -> str:
     return _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found.group()):02X}", name)
 
 
+def glob_literal(path: str) -> str:
+    """A path that Spark and Hadoop take as it is, whatever pattern characters it holds."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def arrow_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a task's Python code reaches a Hadoop URI."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

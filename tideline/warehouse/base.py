@@ -63,8 +63,8 @@ class Target(ABC):
         """All committed rows."""
 
     @abstractmethod
-    def highest_marker(self) -> datetime | None:
-        """The greatest marker among the committed rows."""
+    def highest_marker(self, after: datetime | None = None) -> datetime | None:
+        """The greatest marker among the committed rows, or among those ``after`` a time."""
 
     @abstractmethod
     def new_folder(self) -> str:

@@ -20,7 +20,7 @@ from tideline.operators.cursors import STATE_COLUMNS, StateRow, latest, merge_st
 from tideline.operators.validation import live_columns_of
 from tideline.storage import FileSystem, path_segment
 from tideline.warehouse.base import KeyRange, Target, Warehouse
-from tideline.warehouse.table import Part, Table
+from tideline.warehouse.table import Part, Table, part_in_place
 
 
 class ParquetTarget(Target):
@@ -38,11 +38,13 @@ class ParquetTarget(Target):
 
     def adopt(self, rows: DataFrame) -> ParquetTarget:
         """Start the table with rows that were loaded elsewhere, stamps included."""
-        if self.table.parts:
-            raise TidelineError(f"the target of {self.spec.id} already holds rows")
         rows = rows.to(self.spec.target_schema)
-        self.change(add=[self.table.stage(rows, self.spec.marker(rows))], schema=self.spec.target_schema)
-        return self
+        return self._start_with(self.table.stage(rows, self.spec.marker(rows)))
+
+    def attach(self, path: str) -> ParquetTarget:
+        """Like :meth:`adopt` for Parquet files of the target's types, which are neither copied nor ever changed."""
+        rows = self.spark.read.schema(self.spec.target_schema).parquet(path)
+        return self._start_with(part_in_place(rows, path, self.spec.marker(rows)))
 
     def widen(self) -> None:
         """Take on newly declared nullable columns. No file is rewritten: old rows read them as null."""
@@ -57,8 +59,9 @@ class ParquetTarget(Target):
     def read(self) -> DataFrame:
         return self.table.read() if self.table.exists else local_frame(self.spark, [], self.spec.target_schema)
 
-    def highest_marker(self) -> datetime | None:
-        return latest(*(part.last_marker for part in self.table.parts))
+    def highest_marker(self, after: datetime | None = None) -> datetime | None:
+        highest = latest(*(part.last_marker for part in self.table.parts))
+        return None if after and latest(highest, after) == after else highest
 
     def new_folder(self) -> str:
         return self.table.new_folder()
@@ -72,20 +75,25 @@ class ParquetTarget(Target):
         rows = self.table.read(parts)
         return rows.where(as_column(self.spec.primary_keys[0]).between(*key_range)) if key_range else rows
 
-    def commit(self, batch: Part | None, state: StateRow, replace: bool = False) -> None:
+    def commit(self, batch: Part | None, state: StateRow, replace: bool = False, notes: dict | None = None) -> None:
         schema = self.spec.target_schema if replace else self.table.schema
         unknown = [field.name for field in self.spec.target_schema if field not in schema.fields]
         if batch and unknown:
             raise CatalogMismatch(f"the target of {self.spec.id} lacks, or has another type for, {', '.join(unknown)}")
-        self.change(
-            add=[batch] if batch else [], remove=self.table.parts if replace else [], state=state, schema=schema
-        )
+        added, removed = [batch] if batch else [], self.table.parts if replace else []
+        self.change(added, removed, state=state, schema=schema, notes=notes)
 
     def change(self, add: Iterable[Part] = (), remove: Iterable[Part] = (), **changes) -> None:
         """Commit any change to the table; see :meth:`Table.commit`."""
         self.table = self.table.commit(add, remove, **changes)
         self.state = changes.get("state", self.state)
 
+    def _start_with(self, part: Part) -> ParquetTarget:
+        if self.table.parts:
+            raise TidelineError(f"the target of {self.spec.id} already holds rows")
+        self.change(add=[part], schema=self.spec.target_schema)
+        return self
+
 
 class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str):

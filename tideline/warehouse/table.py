@@ -40,6 +40,7 @@ class Part:
     first_run: datetime | None = None
     last_run: datetime | None = None
     label: str | None = None
+    first_key: int | str | None = None
 
 
 def write_part(
@@ -52,6 +53,13 @@ def write_part(
     return part, {name: measured[name] for name in metrics}
 
 
+def part_in_place(rows: DataFrame, folder: str, marker: Column) -> Part:
+    """Describe files that lie outside the table as one of its parts. Only their markers and stamps are read."""
+    ranges = [column.alias(name) for name, column in _ranges(rows, marker).items()]
+    measured = rows.agg(F.expr("count(*) AS rows"), *ranges).collect()[0]
+    return Part(FileSystem(rows.sparkSession, folder).absolute(folder), **measured.asDict())
+
+
 @dataclass(frozen=True)
 class Table:
     """One version of a table. Version 0 is a table that has not been created."""
@@ -72,7 +80,7 @@ class Table:
         if version == 0:
             return cls(spark, path)
         stored = json.loads(files.read_text(_commit_file(path, version)), object_hook=_with_times)
-        parts = tuple(Part(**{**part, "folder": f"{path}/{part['folder']}"}) for part in stored["parts"])
+        parts = tuple(Part(**{**part, "folder": _absolute(path, part["folder"])}) for part in stored["parts"])
         state = StateRow(**stored["state"]) if stored["state"] else None
         return cls(spark, path, version, StructType.fromJson(stored["schema"]), parts, state, stored["notes"])
 
@@ -99,7 +107,7 @@ class Table:
         """Write rows for a later commit."""
         return write_part(rows, self.new_folder(), marker)[0]
 
-    def stage_labelled(self, rows: DataFrame, marker: Column, max_file_rows: int = 0) -> list[Part]:
+    def stage_labelled(self, rows: DataFrame, marker: Column | None = None, max_file_rows: int = 0) -> list[Part]:
         """Write, in one pass, one part for each value of the column ``part_label``."""
         folder = self.new_folder()
         rows.write.partitionBy(LABEL).option("maxRecordsPerFile", max_file_rows).parquet(folder)
@@ -144,15 +152,27 @@ class Table:
     def relative(self, part: Part) -> str:
         return part.folder.removeprefix(f"{self.path}/")
 
+    def owns(self, part: Part) -> bool:
+        return self.relative(part).startswith("data/")
+
     def unlisted_folders(self) -> list[str]:
         """Folders that this version does not use: replaced data, and batches refused or still under way."""
-        used = {self.relative(part).split("/")[1] for part in self.parts}
+        used = {self.relative(part).split("/")[1] for part in self.parts if self.owns(part)}
         names = FileSystem(self.spark, self.path).names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def expired_folders(self, before: datetime) -> list[str]:
+        """The table's own folders that no version has used, and no job has written to, since a time in UTC."""
+        files, version = FileSystem(self.spark, self.path), self.refreshed()
+        expired = {folder for folder in version.unlisted_folders() if files.modified_at(folder) < before}
+        while version.exists and files.modified_at(_commit_file(self.path, version.version)) >= before:
+            version = Table.open(self.spark, self.path, version.version - 1)
+            expired &= set(version.unlisted_folders())
+        return sorted(expired)
+
 
 def part_of_row() -> Column:
-    """For rows straight from :meth:`Table.read`, their part as :meth:`Table.relative` names it."""
+    """For rows straight from :meth:`Table.read`, their part as :meth:`Table.relative` names it, if it owns it."""
     return F.regexp_extract("_metadata.file_path", rf"(data/[0-9a-f]{{32}}(/{LABEL}=[^/]+)?)/[^/]+$", 1)
 
 
@@ -165,6 +185,10 @@ def _ranges(rows: DataFrame, marker: Column | None) -> dict[str, Column]:
     return ranges
 
 
+def _absolute(path: str, folder: str) -> str:
+    return f"{path}/{folder}" if folder.startswith("data/") else folder
+
+
 def _commit_file(path: str, version: int) -> str:
     return f"{path}/commits/{version:010d}.json"
 
