@@ -1,5 +1,7 @@
 """Continuous loads, with rows out of order and a crash right after a batch was committed."""
 
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,12 +12,13 @@ from tests.support import CONTACTS, ITEMS, MICROSECOND, VERSIONS, at, bag, colum
 from tideline import load_table
 from tideline.functions.columns import local_frame
 from tideline.sources.crm_exports import RESPONSE_SCHEMA
-from tideline.streaming import sinks
+from tideline.streaming import keyed
 from tideline.streaming.append import append_stream
 from tideline.streaming.dimension import VersionHistory
 from tideline.streaming.exports import ExportIngest
+from tideline.streaming.keyed import KeyedTable
 from tideline.streaming.order_postings import OrderPostings
-from tideline.streaming.sinks import KeyedTable, drain
+from tideline.streaming.sinks import drain
 from tideline.streaming.status_events import ArrivalWindows, DistinctEvents, OrderStatus
 from tideline.warehouse.table import Table
 
@@ -23,6 +26,8 @@ EVENT_SCHEMA = (
     "order_status_event_id bigint, order_id bigint, new_status string, occurred_at timestamp_ntz, "
     "recorded_at timestamp_ntz, source_event_id string, sla_status string"
 )
+ORDERS = "order_id bigint, created_at timestamp_ntz"
+POSTINGS = "posting_id bigint, order_ref bigint, created_at timestamp_ntz, posted_at timestamp_ntz, amount_doc int"
 READ_FIRST = [(3, 1, "again", at(0), at(90), "shop-a", "MET"), (2, 1, "SHIPPED", at(5), at(4), "shop-b", "MET")]
 READ_LAST = [(1, 1, "PLACED", at(0), at(1), "shop-a", "BREACHED")]
 
@@ -86,18 +91,20 @@ def test_event_tables_count_each_row_once(spark, warehouse, tmp_path, checkpoint
     drain_with_crash(lambda: table.writer(inbox.stream, checkpoint))
     inbox.receive(*READ_LAST)
     drain(table.writer(inbox.stream, checkpoint))
-    assert bag(table.read()) == bag(expected)
+    assert bag(table.read()) == bag(warehouse.table("s", "t").read()) == bag(expected)
 
 
 def test_a_late_version_splits_its_interval(spark, warehouse, tmp_path, checkpoint, drain_with_crash, monkeypatch):
-    monkeypatch.setattr(sinks, "SMALL_PART_ROWS", 0)
+    monkeypatch.setattr(keyed, "RANGE_ROWS", 2)
+    monkeypatch.setattr(keyed, "SAMPLED_KEYS_PER_RANGE", 1)
     history = VersionHistory(warehouse.table("s", "t"), VERSIONS)
     history.merge(items(spark, (1, "a", at(1)), (1, "c", at(9)), (2, "x", at(1)), (3, "y", at(1))))
     inbox = Inbox(spark, tmp_path / "in", ITEMS.source_schema)
     inbox.receive((1, "b", at(5)), (2, "fixed", at(1)))
     drain_with_crash(lambda: history.writer(inbox.stream, checkpoint))
     history.merge(items(spark, (1, "d", at(12))))
-    assert bag(history.read().select("label", "valid_to")) == bag(
+    assert len(warehouse.table("s", "t").parts) == 3
+    assert bag(warehouse.table("s", "t").read().select("label", "valid_to")) == bag(
         [("a", at(5)), ("b", at(9)), ("c", at(12)), ("d", None), ("fixed", None), ("y", None)]
     )
 
@@ -127,9 +134,7 @@ def test_orders_meet_their_postings_or_appear_once_without(spark, warehouse, tmp
         (3, at(0) + week + MICROSECOND),
         (9, much_later),
     ]
-    orders = Inbox(spark, tmp_path / "orders", "order_id bigint, created_at timestamp_ntz")
-    schema = "posting_id bigint, order_ref bigint, created_at timestamp_ntz, posted_at timestamp_ntz, amount_doc int"
-    postings = Inbox(spark, tmp_path / "postings", schema)
+    orders, postings = Inbox(spark, tmp_path / "orders", ORDERS), Inbox(spark, tmp_path / "postings", POSTINGS)
     matches = OrderPostings(warehouse.table("s", "t"), hot_orders=[2, 4])
 
     postings.receive(*[(number, *posting, at(0), 1) for number, posting in enumerate(booked)])
@@ -138,19 +143,55 @@ def test_orders_meet_their_postings_or_appear_once_without(spark, warehouse, tmp
     orders.receive(*placed[2:])
     postings.receive((6, 9, much_later, at(0), 1))
     drain(matches.writer(orders.stream, postings.stream, checkpoint))
-    streamed = [(1, 0), (2, 2), (2, 3), (3, None)]
+    streamed = [(1, 0), (2, 2), (2, 3), (3, None), (4, None)]
     assert bag(matches.read().select("order_id", "posting_id")) == bag(streamed)
     for _ in range(2):
         matches.close(local_frame(spark, placed, orders.stream.schema))
-    assert bag(matches.read().select("order_id", "posting_id")) == bag([*streamed, (4, None), (5, None)])
-
-
-def test_a_large_folder_is_not_rewritten_for_small_batches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "SMALL_PART_ROWS", 0)
-    counts = KeyedTable(warehouse.table("s", "t"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    counts.upsert(spark.range(1000).selectExpr("id", "1L AS n"))
-    [large] = counts.table.refreshed().parts
-    for start in range(0, 70, 10):
-        counts.upsert(spark.range(start, start + 10).selectExpr("id", "1L AS n"))
-        assert counts.table.refreshed().parts[0] == large and len(counts.table.refreshed().parts) <= 4
-    assert bag(counts.read()) == bag((number, 2 if number < 70 else 1) for number in range(1000))
+    assert bag(matches.read().select("order_id", "posting_id")) == bag([*streamed, (5, None)])
+
+
+def test_late_postings_stop_the_stream_until_they_can_be_set_aside(spark, warehouse, tmp_path, checkpoint):
+    orders, postings = Inbox(spark, tmp_path / "orders", ORDERS), Inbox(spark, tmp_path / "postings", POSTINGS)
+    strict = OrderPostings(warehouse.table("s", "t"))
+    orders.receive((1, at(0)), (2, at(600)))
+    postings.receive((1, 2, at(600), at(0), 1))
+    drain(strict.writer(orders.stream, postings.stream, checkpoint))
+    postings.receive((2, 1, at(5), at(0), 1), (3, 2, at(601), at(0), 1))
+    with pytest.raises(StreamingQueryException, match="1 rows came more than 1:00:00 late"):
+        drain(strict.writer(orders.stream, postings.stream, checkpoint))
+    assert column(strict.read(), "posting_id") == [1]
+
+    lenient = OrderPostings(warehouse.table("s", "t"), late=warehouse.table("s", "late"))
+    drain(lenient.writer(orders.stream, postings.stream, checkpoint))
+    lenient.close(local_frame(spark, [(1, at(0)), (2, at(600))], ORDERS))
+    assert bag(lenient.read().select("order_id", "posting_id")) == bag([(2, 1), (2, 3)])
+    assert bag(warehouse.table("s", "late").read().select("stream", "posting_id")) == bag([("postings", 2)])
+
+
+def counts_by(table: Table) -> KeyedTable:
+    return KeyedTable(table, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
+def test_a_large_table_stores_one_row_per_key_and_is_not_rewritten_for_a_small_batch(spark, warehouse):
+    counts = counts_by(warehouse.table("s", "t"))
+    counts.upsert(spark.range(1_100_000).selectExpr("id", "1L AS n"))
+    before = warehouse.table("s", "t").parts
+    counts.upsert(spark.range(-10, 1_000).selectExpr("id", "1L AS n"))
+    stored = warehouse.table("s", "t")
+    assert len(before) >= 3 and len(set(before) - set(stored.parts)) == 1
+    figures = stored.read().selectExpr("count(*)", "count(DISTINCT id)", "count_if(n = 2)", "max(n)")
+    assert figures.first() == (1_100_010, 1_100_010, 1_000, 2)
+
+
+def test_scattered_text_keys_and_nulls_find_their_ranges_as_those_split(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "RANGE_ROWS", 40)
+    counts, expected, chance = counts_by(warehouse.table("s", "t")), Counter(), random.Random(0)
+    for size in (200, 3, 0, 150):
+        keys = [chance.choice(["", "a", "Z", "é", "😀", "\uffff"]) + str(chance.randrange(60)) for _ in range(size)]
+        keys += [None] * bool(size)
+        before = warehouse.table("s", "t").parts
+        counts.upsert(local_frame(spark, [(key, 1) for key in keys], "id string, n long"))
+        expected.update(keys)
+        assert bag(warehouse.table("s", "t").read()) == bag(expected.items())
+        assert len(set(before) - set(warehouse.table("s", "t").parts)) <= len(keys)
+    assert len(warehouse.table("s", "t").parts) > 8

@@ -7,6 +7,7 @@ run it. To keep a load running instead, give its writer a trigger and a live str
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,13 @@ def stream_order_posting_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     orders = data.source_rows(ORDERS).select("order_id", "created_at")
     postings = data.source_rows(POSTINGS).select("order_ref", "posting_id", "posted_at", "amount_doc", "created_at")
-    matches = OrderPostings(
-        data.warehouse().table("erp", "order_postings"), hot_orders=hot_values(postings, F.col("order_ref"))
-    )
-    play(matches.writer, Replay(orders, ascending="created_at"), Replay(postings, ascending="created_at"))
-    matches.close(orders)
-    return matches.read()
+    table = data.warehouse().table("erp", "order_postings")
+    placed, booked = Replay(orders, ascending="created_at"), Replay(postings, ascending="created_at")
+
+    @cache
+    def matches() -> OrderPostings:
+        return OrderPostings(table, hot_orders=hot_values(booked.arrived(), F.col("order_ref")))
+
+    play(lambda *arguments: matches().writer(*arguments), placed, booked)
+    matches().close(orders)
+    return matches().read()

@@ -7,52 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.catalog import TableSpec
-from tideline.functions.columns import all_quoted
 from tideline.operators.extract import project_declared
 from tideline.operators.ordered import Ordering, nearest
-from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
-from tideline.storage import cached
-from tideline.streaming.sinks import Batch, KeyedTable, for_each_batch
+from tideline.streaming.keyed import KeyedTable
 from tideline.warehouse.table import Table
 
-_REVISION = "revision"
-
 
 class VersionHistory:
-    """One row per version of a table whose key is an entity plus the marker, with ``valid_to`` and ``is_current``."""
+    """One row per version of a table whose key is an entity plus the marker, with ``valid_to`` and ``is_current``.
+
+    The table is laid out by entity, so a batch reads and orders anew only the ranges of its own entities.
+    """
 
     def __init__(self, table: Table, spec: TableSpec):
         self._spec = spec
         self._entity = [name for name in spec.primary_keys if name != spec.marking_column]
-        self._versions = KeyedTable(table, lambda rows: latest_rows(rows, spec.primary_keys, [_REVISION]))
-
-    def merge(self, versions: DataFrame, batch: Batch | None = None) -> None:
-        """Insert new versions and overwrite known ones.
-
-        Only the entities concerned are ordered anew, and only the versions that arrived or whose interval
-        was cut short by one of them are upserted.
-        """
-        table = self._versions.table.refreshed()
-        if batch and batch.is_in(table):
-            return
-        revision = F.lit(table.version).cast("long")
-        rows = project_declared(versions, self._spec).withColumns({"valid_to": F.lit(None), _REVISION: revision})
-        if table.parts:
-            touched = Lookup.stored(rows.select(*all_quoted(self._entity)).distinct(), self._entity)
-            rows = rows.unionByName(touched.join(table.read(), "left_semi"))
-        with cached(self._versions.combine(rows).withColumnRenamed("valid_to", "_was_valid_to")) as known:
-            ordering = Ordering.sampled(known, self._entity, [self._spec.marking_column])
-            bounded = ordering.scan(known, after={"valid_to": nearest(self._spec.marking_column)})
-            changed = bounded.where((F.col(_REVISION) == revision) | F.expr("NOT valid_to <=> _was_valid_to"))
-            self._versions.upsert(changed.drop("_was_valid_to").withColumn(_REVISION, revision), batch)
+        self._versions = KeyedTable(table, self._entity[0], self._combine)
+
+    def merge(self, versions: DataFrame) -> None:
+        """Insert new versions and overwrite known ones."""
+        self._versions.upsert(self._unplaced(versions))
 
     def writer(self, versions: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return for_each_batch(
-            project_declared(versions, self._spec), checkpoint, lambda batch: self.merge(batch.rows, batch)
-        )
+        return self._versions.follow(self._unplaced(versions), checkpoint)
 
     def read(self) -> DataFrame:
-        return self._versions.read().selectExpr(
-            *all_quoted(self._spec.column_names), "valid_to", "isnull(valid_to) AS is_current"
-        )
+        return self._versions.read()
+
+    def _unplaced(self, versions: DataFrame) -> DataFrame:
+        """Arriving versions, which a null ``is_current`` tells from the stored ones."""
+        valid_to = F.lit(None).cast(versions.schema[self._spec.marking_column].dataType)
+        unknown = {"valid_to": valid_to, "is_current": F.lit(None).cast("boolean")}
+        return project_declared(versions, self._spec).withColumns(unknown)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        marker, flagged = self._spec.marking_column, rows.withColumn("_arrived", F.isnull("is_current"))
+        versions = project_declared(latest_rows(flagged, self._spec.primary_keys, ["_arrived"]), self._spec)
+        bounded = Ordering.sampled(rows, self._entity, [marker]).scan(versions, after={"valid_to": nearest(marker)})
+        return bounded.withColumn("is_current", F.isnull("valid_to"))

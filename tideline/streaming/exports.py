@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.catalog import TableSpec
 from tideline.functions.columns import all_quoted
-from tideline.operators.records import DELIVERY, MODIFIED, accepted, current_versions, rejected, screen_records
+from tideline.operators.records import DELIVERY, ID, MODIFIED, accepted, current_versions, rejected, screen_records
 from tideline.sources.crm_exports import downloads
 from tideline.sources.csv_files import csv_records
 from tideline.storage import cached
-from tideline.streaming.sinks import Batch, KeyedTable, for_each_batch
+from tideline.streaming.keyed import KeyedTable
+from tideline.streaming.sinks import Batch, for_each_batch
 from tideline.warehouse.table import Table
 
 
@@ -20,8 +21,8 @@ class ExportIngest:
 
     def __init__(self, table: Table, quarantine: Table, spec: TableSpec):
         self._spec = spec
-        self._current = KeyedTable(table, current_versions)
-        self._quarantine = KeyedTable(quarantine, lambda rows: rows.dropDuplicates(DELIVERY))
+        self._current = KeyedTable(table, ID.lower(), current_versions)
+        self._quarantine = KeyedTable(quarantine, DELIVERY[0], lambda rows: rows.dropDuplicates(DELIVERY))
 
     def writer(self, responses: DataFrame, checkpoint: str) -> DataStreamWriter:
         records = csv_records(downloads(responses).select("response_id", "body"), self._spec.column_names)

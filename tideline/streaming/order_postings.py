@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.errors import TidelineError
-from tideline.functions.times import to_micros
+from tideline.functions.times import micros, to_micros
 from tideline.session import shuffle_partitions
+from tideline.storage import cached
 from tideline.streaming.sinks import Batch, for_each_batch
 from tideline.warehouse.table import Table
 
@@ -27,6 +28,9 @@ class OrderPostings:
     ``disorder``, but either may run ahead. Spark keeps only the orders whose time is still open, and
     reports an order as unmatched when the slower stream has passed it.
 
+    A row that comes later than that may have missed its partners. It is recorded in the table ``late``.
+    Without one, it stops the stream before anything of its batch is written.
+
     The postings of ``hot_orders`` are spread over all state partitions. That list is fixed at the first start.
     """
 
@@ -36,31 +40,30 @@ class OrderPostings:
         within: timedelta = timedelta(days=7),
         disorder: timedelta = timedelta(hours=1),
         hot_orders: Sequence[int] = (),
+        late: Table | None = None,
     ):
         self._table = table
         self._within = within
-        self._disorder = f"{disorder.total_seconds():.0f} seconds"
+        self._disorder = disorder
         self._hot_orders = list(hot_orders)
+        self._late = late
 
     def writer(self, orders: DataFrame, postings: DataFrame, checkpoint: str) -> DataStreamWriter:
         table = self._table.refreshed()
         if table.notes.get("closed"):
             raise TidelineError(f"the streams into {table.path} have been closed")
         spread = table.notes.get("spread", {"hot_orders": self._hot_orders, "salts": shuffle_partitions(table.spark)})
-
-        def salts(order_id: str) -> Column:
-            return F.when(F.col(order_id).isin(spread["hot_orders"]), spread["salts"]).otherwise(1)
-
+        disorder = f"{self._disorder.total_seconds():.0f} seconds"
         placed = (
             _with_fewer_repeats(orders.select("order_id", "created_at"))
             .select("order_id", F.col("created_at").alias("order_created_at"), _event_time().alias("ordered"))
-            .withWatermark("ordered", self._disorder)
+            .withWatermark("ordered", disorder)
             .dropDuplicates(["order_id", "ordered"])
-            .withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts("order_id") - 1)))
+            .withColumn("order_salt", F.explode(F.sequence(F.lit(0), _salts("order_id", spread) - 1)))
         )
-        salt = F.pmod(F.hash(*_POSTING), salts("order_ref")).alias("posting_salt")
+        salt = F.pmod(F.hash(*_POSTING), _salts("order_ref", spread)).alias("posting_salt")
         booked = postings.select("order_ref", "created_at", *_POSTING, salt, _event_time().alias("booked"))
-        booked = booked.withWatermark("booked", self._disorder)
+        booked = booked.withWatermark("booked", disorder)
         # Sums on event times follow the session's zone. They only bound the state, and get a day to spare.
         within = f"INTERVAL {self._within.total_seconds():.0f} SECONDS"
         in_time = (
@@ -73,17 +76,20 @@ class OrderPostings:
         matches = joined.select(*_ORDER, *_POSTING)
         if not table.exists:
             table.commit(schema=matches.schema, notes={"spread": spread})
-        # One copy of a spread order finding nothing says nothing about the others; closing settles those.
-        return for_each_batch(
-            matches.where(F.isnotnull("posting_id") | (salts("order_id") == 1)), checkpoint, self._append
+        # The join drops late rows silently, so every row also passes by it to have its time looked at.
+        arrivals = orders.selectExpr("'orders' AS stream", "order_id", "created_at").unionByName(
+            postings.selectExpr("'postings' AS stream", "order_ref AS order_id", "created_at", *_POSTING), True
         )
+        return for_each_batch(matches.unionByName(arrivals, allowMissingColumns=True), checkpoint, self._append)
 
     def close(self, orders: DataFrame) -> None:
-        """When both streams have ended, add those of all their ``orders`` that are still waiting, as unmatched."""
-        table = self._table.refreshed()
+        """When both streams have ended, add their ``orders`` that are still waiting and had no late row."""
+        table, late = self._table.refreshed(), self._late and self._late.refreshed()
         sides = orders.selectExpr("order_id", "created_at AS order_created_at", "false AS written")
         sides = sides.union(table.read().selectExpr(*_ORDER, "true"))
         waiting = sides.groupBy(*_ORDER).agg(F.expr("bool_or(written) AS written")).where("NOT written")
+        if late and late.exists:
+            waiting = waiting.join(late.read().select("order_id").distinct(), "order_id", "left_anti")
         table.append(waiting.to(table.schema), notes={"closed": True})
 
     def read(self) -> DataFrame:
@@ -93,8 +99,30 @@ class OrderPostings:
         table = self._table.refreshed()
         if batch.is_in(table):
             batch.discard()
-        else:
-            table.append(batch.rows, notes=batch.note)
+            return
+        with cached(batch.rows) as rows:
+            reached = self._check_arrivals(batch, table.notes.get("reached", {}))
+            joined = rows.where("stream IS NULL").to(table.schema)
+            # All copies of a spread order expire in the same batch. It is unmatched if every one of them is.
+            lonely = joined.where("posting_id IS NULL").groupBy(*_ORDER).count()
+            unmatched = lonely.where(F.col("count") == _salts("order_id", table.notes["spread"])).to(table.schema)
+            table.append(joined.where("posting_id IS NOT NULL").union(unmatched), {**batch.note, "reached": reached})
+
+    def _check_arrivals(self, batch: Batch, reached: dict[str, int]) -> dict[str, int]:
+        """Deal with the rows too far behind what both streams had ``reached``, and return how far they are now."""
+        arrivals, time = batch.rows.where("stream IS NOT NULL").drop("order_created_at"), to_micros("created_at")
+        is_late = time <= min(reached.values()) - micros(self._disorder) if len(reached) == 2 else F.lit(False)
+        seen = arrivals.where(time.isNotNull()).groupBy("stream").agg(F.max(time), F.count_if(is_late)).collect()
+        if count := sum(late_rows for _, _, late_rows in seen):
+            if self._late is None:
+                raise TidelineError(f"{count} rows came more than {self._disorder} late; name a table to keep them in")
+            if not batch.is_in(late := self._late.refreshed()):
+                late.append(arrivals.where(is_late), notes=batch.note)
+        return reached | {stream: max(newest, reached.get(stream, newest)) for stream, newest, _ in seen}
+
+
+def _salts(order_id: str, spread: dict) -> Column:
+    return F.when(F.col(order_id).isin(spread["hot_orders"]), spread["salts"]).otherwise(1)
 
 
 def _with_fewer_repeats(rows: DataFrame) -> DataFrame:

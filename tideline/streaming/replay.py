@@ -41,6 +41,11 @@ class Replay:
         if self._files.exists(folder):
             self._files.publish(folder, f"{self._folder}/arrived/{number}")
 
+    def arrived(self) -> DataFrame:
+        """The rows that have been delivered so far."""
+        folders = self._files.matching(f"{self._folder}/arrived/*")
+        return self.stream.sparkSession.read.schema(self.stream.schema).parquet(*folders)
+
     def __iter__(self) -> Iterator[DataFrame]:
         """Make each remaining delivery in turn, and yield the stream after each."""
         while self._waiting:

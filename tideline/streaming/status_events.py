@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.catalog import RUN_STAMP
-from tideline.functions.times import period_start
+from tideline.functions.times import period_start, to_micros
 from tideline.operators.status_events import ARRIVAL_ORDER, EVENT_ID, feed, is_late, lag
 from tideline.operators.versions import earliest_rows, latest_rows
-from tideline.streaming.sinks import Batch, KeyedTable, for_each_batch
+from tideline.streaming.keyed import KeyedTable
 from tideline.warehouse.table import Table
 
 
@@ -24,7 +24,7 @@ class DistinctEvents:
     """One row per sender's event: its first delivery, how many there were, and when the last came."""
 
     def __init__(self, table: Table):
-        self._events = KeyedTable(table, self._combine)
+        self._events = KeyedTable(table, "source_event_id", self._combine)
 
     def writer(self, events: DataFrame, checkpoint: str) -> DataStreamWriter:
         deliveries = events.drop(RUN_STAMP).selectExpr("*", "1L AS deliveries", "recorded_at AS last_recorded_at")
@@ -43,7 +43,7 @@ class OrderStatus:
     """One row per order: the status that occurred last, whichever was read last, and the order's history in brief."""
 
     def __init__(self, table: Table):
-        self._orders = KeyedTable(table, self._combine)
+        self._orders = KeyedTable(table, "order_id", self._combine)
 
     def writer(self, events: DataFrame, checkpoint: str) -> DataStreamWriter:
         changes = events.selectExpr(
@@ -73,32 +73,27 @@ class OrderStatus:
 
 
 class ArrivalWindows:
-    """One row per feed and window of occurrence: rows delivered, late ones and the worst lag.
-
-    This is a streaming aggregation. Its state is one row per feed and window, however many events come.
-    """
+    """One row per feed and window of occurrence: rows delivered, late ones and the worst lag."""
 
     def __init__(self, table: Table, width: timedelta = timedelta(hours=1)):
         self._width = width
-        # Every update of a window has counted more rows than the one before.
-        self._windows = KeyedTable(table, lambda rows: latest_rows(rows, ["feed", "window_start"], ["row_count"]))
+        self._windows = KeyedTable(table, to_micros("window_start"), self._combine)
 
     def writer(self, events: DataFrame, checkpoint: str) -> DataStreamWriter:
-        start = period_start("occurred_at", self._width)
-        windows = events.groupBy(feed().alias("feed"), start.alias("window_start")).agg(
-            F.expr("count(*) AS row_count"),
-            F.count_if(is_late()).alias("late_rows"),
-            F.count_if(lag() < 0).alias("negative_lag_rows"),
-            F.max(lag()).alias("max_lag_micros"),
+        arrivals = events.select(
+            feed().alias("feed"),
+            period_start("occurred_at", self._width).alias("window_start"),
+            F.expr("1L AS row_count"),
+            F.zeroifnull(is_late().cast("long")).alias("late_rows"),
+            F.zeroifnull((lag() < 0).cast("long")).alias("negative_lag_rows"),
+            lag().alias("max_lag_micros"),
         )
-        self._windows.create(windows)
-        return for_each_batch(windows, checkpoint, self._upsert).outputMode("update")
+        return self._windows.follow(arrivals, checkpoint)
 
     def read(self) -> DataFrame:
         return self._windows.read()
 
-    def _upsert(self, batch: Batch) -> None:
-        if self._windows.has(batch):
-            batch.discard()
-        else:
-            self._windows.upsert(batch.rows, batch)
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("row_count", "late_rows", "negative_lag_rows")]
+        return rows.groupBy("feed", "window_start").agg(*totals, F.max("max_lag_micros").alias("max_lag_micros"))
