@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from tests.support import ITEMS, MICROSECOND, at, bag, column, items, run
-from tideline import ColumnSpec, LoadOptions, ParquetWarehouse, RelationalWarehouse, load_table, reload_table
+from tideline import (
+    ColumnSpec,
+    LoadOptions,
+    ParquetSource,
+    ParquetWarehouse,
+    RelationalWarehouse,
+    load_table,
+    reload_table,
+)
 from tideline.errors import CatalogMismatch, ConcurrentCommit, LoadRefused
 from tideline.functions.times import EPOCH
 from tideline.loads.append import UNCHECKED, Outcome, prepare_load
@@ -67,6 +75,36 @@ def test_lookback_adds_only_the_missed_rows_within_reach(spark, either_warehouse
     assert target.state == StateRow.of(ITEMS, at(60), run(2))
 
 
+def test_a_lookback_with_nothing_new_raises_a_lagging_cursor(spark, warehouse):
+    rows = items(spark, (1, "a", at(10)), (2, "b", at(60)))
+    warehouse.target(ITEMS).adopt(stamp_run(rows, run(1))).start_after(at(20))
+    for number in (2, 3):
+        result = load_table(warehouse.target(ITEMS), rows, run(number), LoadOptions(lookback=timedelta(minutes=30)))
+        assert (result.rows_written, result.cursor_after) == (0, at(60))
+        assert warehouse.target(ITEMS).state == StateRow.of(ITEMS, at(60), run(2))
+
+
+def test_stored_types_are_converted_and_a_lost_column_stops_every_load(spark, warehouse, tmp_path):
+    spec = replace(ITEMS, columns=(ColumnSpec("id", "INTEGER"), ColumnSpec("label", "TEXT"), ITEMS.columns[2]))
+    source, folder = ParquetSource(spark, str(tmp_path)), str(tmp_path / "shop/items")
+    items(spark, (1, "a", at(1))).write.parquet(folder)
+    load_table(warehouse.target(spec), source, run(1))
+    before = warehouse.target(spec).table
+    for mode in ("append", "overwrite"):
+        items(spark, (2, "b", at(2))).withColumnRenamed("label", "title").write.mode(mode).parquet(folder)
+        for load in (load_table, reload_table):
+            with pytest.raises(CatalogMismatch, match="lacks label"):
+                load(warehouse.target(spec), source, run(2))
+    assert warehouse.target(spec).table == before and bag(before.read()) == bag([(1, "a", at(1), run(1))])
+
+
+def test_a_key_is_found_taken_however_wide_the_batch_is(spark, warehouse, either_join):
+    load_table(warehouse.target(ITEMS), items(spark, *[(number, "a", at(1)) for number in range(0, 100, 2)]), run(1))
+    batch = items(spark, *[(key, "b", at(2)) for key in (-1, 50, 51, 999)])
+    result = load_table(warehouse.target(ITEMS), batch, run(2))
+    assert (result.outcome, result.offending_rows) == (Outcome.REFUSED, 1)
+
+
 def test_a_reload_takes_every_row_and_never_lowers_the_cursor(spark, either_warehouse):
     target = either_warehouse.target(ITEMS)
     load_table(target, items(spark, (1, "gone", at(9)), (2, "stale", at(1))), run(1))

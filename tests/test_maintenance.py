@@ -3,7 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import ITEMS, START, VERSIONS, at, bag, column, items, run
-from tideline import load_table
+from tideline import ParquetSource, load_table
 from tideline.errors import LoadRefused, TidelineError, VerificationFailed
 from tideline.functions.times import EPOCH
 from tideline.jobs.recovery import Stopped, stop_at
@@ -14,6 +14,7 @@ from tideline.loads.merge import merge_snapshot, start_current_state
 from tideline.loads.repair import reload_days
 from tideline.operators.cursors import StateRow, state_frame
 from tideline.operators.extract import stamp_run
+from tideline.operators.skew import Lookup
 from tideline.plans.slices import TimeSlices
 
 SLICES = TimeSlices(START, timedelta(minutes=10))
@@ -139,3 +140,32 @@ def test_a_merge_follows_inserts_updates_deletions_and_returns(spark, warehouse)
     assert merge_snapshot(merged, snapshot, ["id"], "changed_at", run(3)) == merged
     returned = merge_snapshot(merged, snapshot.union(history), ["id"], "changed_at", run(4))
     assert bag(returned.read().where("id = 3")) == bag([(3, "gone", at(1), False, run(4))])
+
+
+def test_backfills_and_repairs_open_only_their_own_days(spark, warehouse, tmp_path):
+    rows = items(spark, *[(day, "a", at(day * 1440)) for day in range(8)])
+    rows.selectExpr("*", "date(changed_at) AS day").write.partitionBy("day").parquet(str(tmp_path / "shop/items"))
+    opened = []
+
+    class Watched(ParquetSource):
+        def read_after(self, *arguments, **options):
+            rows = super().read_after(*arguments, **options)
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            opened.append(scan.selectedPartitions().partitionCount())
+            return rows
+
+    source, target = Watched(spark, str(tmp_path), marker_date_column="day"), warehouse.target(ITEMS)
+    backfill(target, warehouse.table("b", "items"), source, TimeSlices(START, timedelta(days=1)), run(1), 2)
+    assert len(opened) == 4 and max(opened) <= 3
+    reload_days(target, source, [at(day * 1440).date() for day in (1, 6, 7)], run(2))
+    assert opened[4:] == [2, 3] and column(target.read().where(f"dw_run_timestamp > '{run(1)}'"), "id") == [1, 6, 7]
+
+
+def test_attached_files_are_never_copied_or_changed_but_their_rows_can_be_erased(spark, warehouse, tmp_path):
+    stamp_run(items(spark, (1, "a", at(1)), (2, "b", at(2))), run(1)).write.parquet(str(tmp_path / "old"))
+    warehouse.target(ITEMS).attach(str(tmp_path / "old"))
+    target = warehouse.target(ITEMS)
+    assert target.starting_cursor() == at(2) and not list(tmp_path.glob("warehouse/**/*.parquet"))
+    maintenance.delete_keys(target, Lookup.stored(spark.range(2, 3), ["id"]))
+    assert column(target.read(), "id") == [1] and spark.read.parquet(str(tmp_path / "old")).count() == 2
+    assert target.table.expired_folders(datetime.max) == []

@@ -8,11 +8,14 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.catalog import RUN_STAMP, TABLE_KEY, TableSpec
-from tideline.functions.times import EPOCH
+from tideline.catalog import RUN_STAMP, TABLE_KEY, TableId, TableSpec
+from tideline.functions.columns import as_column
+from tideline.functions.times import EPOCH, timestamp
 from tideline.jobs.dataset import FX_RATES, ORDERS, POSTINGS, RUN_AT, STATUS_EVENTS, Dataset
 from tideline.loads.append import UNCHECKED, LoadOptions, LoadResult, Outcome, Progress, load_table, results_frame
 from tideline.loads.backfill import backfill
@@ -21,6 +24,7 @@ from tideline.operators.cursors import lookup_cursors
 from tideline.plans.backlog import count_rows
 from tideline.plans.slices import TimeSlices
 from tideline.session import map_concurrently
+from tideline.sources.base import FrameSource, Source
 from tideline.warehouse.base import Target
 
 RESTART_AFTER = timedelta(hours=1)
@@ -41,6 +45,32 @@ def stop_at(outcome: Outcome, occurrence: int = 1) -> Progress:
     return progress
 
 
+class DyingSource(FrameSource):
+    """Tables of which one makes the task that writes its newest row fail, when others may have written theirs."""
+
+    CAUSE = "the drill stopped this write"
+
+    # No shuffle may come between the reading and the writing, or the write would never begin.
+    is_repeatable = False
+
+    def __init__(self, source: Source, catalog: Sequence[TableSpec], fatal: TableId):
+        super().__init__(source.spark, {spec.id: source.scan(spec) for spec in catalog})
+        self._fatal = fatal
+
+    def read_after(
+        self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
+    ) -> DataFrame:
+        rows = super().read_after(spec, cursor, bulk, until)
+        if spec.id != self._fatal:
+            return rows
+        marker, name = spec.marker(rows), spec.marking_column
+        is_newest = marker == timestamp(rows.agg(F.max(marker)).first()[0])
+        return rows.withColumn(name, F.when(is_newest, F.raise_error(self.CAUSE)).otherwise(as_column(name)))
+
+    def count_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
+        return super().read_after(spec, cursor).selectExpr("count(*) AS egress_volume")
+
+
 def load_crash_recovery(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Load the postings exactly once, although one attempt dies just before its commit and one just after."""
     data = Dataset(spark, data_dir)
@@ -62,9 +92,13 @@ def replicate_catalog_resume(spark: SparkSession, data_dir: str, run_at: datetim
     warehouse = data.warehouse(catalog, with_state=True)
     first_run = warehouse.targets(catalog)
     at_start = _visible_rows(first_run)
-    with suppress(Stopped):
-        fatal_turn = sum(spec.id <= STATUS_EVENTS for spec in catalog)
-        load_tables(first_run, data.source, run_at, progress=stop_at(Outcome.STAGED, fatal_turn))
+    # If the status events have nothing to write, the run stops at their turn all the same.
+    stop = stop_at(Outcome.STAGED, sum(spec.id <= STATUS_EVENTS for spec in catalog))
+    try:
+        load_tables(first_run, DyingSource(data.source, catalog, STATUS_EVENTS), run_at, progress=stop)
+    except (Stopped, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, Stopped) and DyingSource.CAUSE not in str(error):
+            raise
 
     second_run = warehouse.targets(catalog)
     after_crash = _visible_rows(second_run)

@@ -15,10 +15,10 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tideline.catalog import TableSpec
 from tideline.errors import LoadRefused
-from tideline.functions.columns import as_column, local_frame
+from tideline.functions.columns import all_quoted, as_column, local_frame
 from tideline.operators.constraints import UNFIT_COLUMNS, cast_unchecked, conform, key_violations
-from tideline.operators.cursors import latest
 from tideline.operators.extract import BATCH_SIZE, project_declared, stamp_run
+from tideline.operators.skew import is_broadcastable
 from tideline.plans.backlog import BULK_THRESHOLD, LoadMode
 from tideline.sinks.event_log import table_event
 from tideline.sources.base import Source, as_source
@@ -112,15 +112,24 @@ class PreparedLoad:
     target: Target
     result: LoadResult
     batch: Part | None = None
-
-    def commit(self) -> LoadResult:
-        """Make the rows visible and raise the cursor, in one step. A refused or empty load changes nothing."""
+    overlaps: bool = False
+
+    def commit(self, **extras) -> LoadResult:
+        """Make the rows visible and raise the cursor, in one step with any ``extras`` that the target takes.
+
+        A refused or empty load changes nothing, except that an empty one that ``overlaps`` the loaded rows
+        raises a cursor that lags behind them.
+        """
+        if self.result.outcome == Outcome.SKIPPED and self.overlaps:
+            if highest := self.target.highest_marker(after=self.target.cursor):
+                self.target.commit(None, self.target.raised_state(highest, self.result.run_at))
+            return replace(self.result, cursor_after=self.target.cursor)
         if self.result.outcome != Outcome.STAGED:
             return self.result
         started, target, batch = time.monotonic(), self.target, self.batch
         # The cursor comes from written rows. The source may have gained others since it was read.
-        state = target.raised_state(latest(target.highest_marker(), batch.last_marker), self.result.run_at)
-        target.commit(batch, state)
+        state = target.raised_state(target.highest_marker(batch.last_marker) or batch.last_marker, self.result.run_at)
+        target.commit(batch, state, **extras)
         return _committed(self.result, target, batch, time.monotonic() - started)
 
 
@@ -144,14 +153,14 @@ def prepare_load(
     since = target.make_ready(run_at) - options.lookback
     pending = source.pending_rows(spec, since)
     mode = LoadMode.for_rows(pending, options.bulk_threshold)
-    prepared = PreparedLoad(target, _nothing_loaded(target, run_at))
+    prepared = PreparedLoad(target, nothing_loaded(target, run_at))
     if mode != LoadMode.SKIP:
         rows = source.read_after(spec, since, bulk=mode == LoadMode.BULK)
         if mode == LoadMode.INCREMENTAL and source.is_repeatable:
             rows = rows.hint("rebalance")
         prepared = prepare_rows(target, rows, run_at, options)
     result = replace(prepared.result, load_mode=mode, pending_rows=pending, elapsed_seconds=time.monotonic() - started)
-    return replace(prepared, result=result)
+    return replace(prepared, result=result, overlaps=bool(options.lookback))
 
 
 def prepare_rows(target: Target, rows: DataFrame, run_at: datetime, options: LoadOptions = CHECKED) -> PreparedLoad:
@@ -203,12 +212,10 @@ def stage_checked(
     if unfit:
         refusal = f"{unfit} rows do not fit their declaration, for example in {measured['example']}"
     elif batch.rows and options.check_key and spec.primary_keys:
-        staged = target.spark.read.schema(spec.target_schema).parquet(batch.folder)
-        rivals = _rivals(target, batch, measured) if against_target else None
-        offending = key_violations(staged, spec.primary_keys, rivals).select("offending_rows").collect()[0][0]
+        offending = count_key_offences(target, batch, _rivals(target, batch, measured) if against_target else None)
         refusal = f"{offending} rows break the key ({', '.join(spec.primary_keys)})" if offending else None
     result = replace(
-        _nothing_loaded(target, run_at),
+        nothing_loaded(target, run_at),
         load_mode=LoadMode.for_rows(batch.rows, options.bulk_threshold),
         outcome=Outcome.REFUSED if refusal else Outcome.STAGED if batch.rows else Outcome.SKIPPED,
         pending_rows=batch.rows,
@@ -221,6 +228,18 @@ def stage_checked(
     return PreparedLoad(target, result, batch)
 
 
+def count_key_offences(target: Target, batch: Part, rivals: DataFrame | None) -> int:
+    """The staged rows whose key is null, repeated, or among the ``rivals``.
+
+    A batch that is measured to be small is broadcast first, so that only the rivals' keys that it has are shuffled.
+    """
+    keys = list(target.spec.primary_keys)
+    staged = target.spark.read.schema(target.spec.target_schema).parquet(batch.folder).select(*all_quoted(keys))
+    if rivals is not None and is_broadcastable(target.spark, batch.folder, batch.rows):
+        rivals = rivals.join(F.broadcast(staged), keys, "left_semi")
+    return key_violations(staged, keys, rivals).select("offending_rows").collect()[0][0]
+
+
 def _without_known_keys(target: Target, rows: DataFrame) -> DataFrame:
     spec = target.spec
     if not spec.primary_keys:
@@ -245,7 +264,7 @@ def _rivals(target: Target, batch: Part, measured: dict) -> DataFrame | None:
     return target.rivals(batch, (measured["lowest_key"], measured["highest_key"]) if has_range else None)
 
 
-def _nothing_loaded(target: Target, run_at: datetime) -> LoadResult:
+def nothing_loaded(target: Target, run_at: datetime) -> LoadResult:
     cursor = target.starting_cursor()
     return LoadResult(*target.spec.id, run_at, cursor, cursor)
 

@@ -50,9 +50,9 @@ def backfill(
     remaining = sorted(expected.keys() - done)
     for first in range(0, len(remaining), slices_per_scan):
         wave = remaining[first : first + slices_per_scan]
-        rows = cast_unchecked(source.read_after(spec, slices.end(wave[0] - 1), bulk=True), spec)
+        end = min(slices.end(wave[-1]), limit or datetime.max)
+        rows = cast_unchecked(source.read_after(spec, slices.end(wave[0] - 1), bulk=True, until=end), spec)
         marker = spec.marker(rows)
-        rows = rows.where(marker <= timestamp(min(slices.end(wave[-1]), limit or datetime.max)))
         labelled = stamp_run(rows, run_at).withColumn(LABEL, F.concat(F.lit("slice"), slices.number(marker)))
         parts = {part.label: part for part in target.table.stage_labelled(cluster_by(labelled, LABEL), marker)}
         for number in wave:

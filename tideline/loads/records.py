@@ -34,10 +34,11 @@ def load_records(
     those after the cursor are appended, one per key: the last delivered.
     """
     cursor = target.make_ready(run_at)
-    screened = materialize(screen_records(records, spec, marked_at=spec.marking_column))
+    screened = screen_records(records, spec, marked_at=spec.marking_column)
+    screened = materialize(screened.where(F.isnotnull("reason") | (F.col("marked_at") > timestamp(cursor))))
     bad = rejected(screened)
     quarantine.append(bad.join(quarantine.read(), bad.columns, "left_anti") if quarantine.parts else bad)
-    return _append_versions(target, accepted(screened).where(F.col("marked_at") > timestamp(cursor)), run_at)
+    return _append_versions(target, accepted(screened), run_at, after=cursor)
 
 
 def replay_quarantine(target: Target, quarantine: Table, spec: TableSpec, run_at: datetime) -> LoadResult:
@@ -90,8 +91,10 @@ def load_with_event_log(
     append_events(load_events(records, files.select(unit), unit, run_at), log_folder)
 
 
-def _append_versions(target: Target, usable: DataFrame, run_at: datetime) -> LoadResult:
+def _append_versions(target: Target, usable: DataFrame, run_at: datetime, after: datetime | None = None) -> LoadResult:
     """Append the last delivery of each key that the target lacks. That leaves nothing for the load to check."""
     keys = target.spec.primary_keys
-    options = replace(UNCHECKED, skip_known_keys=bool(keys) and target.highest_marker() is not None)
+    # If the key holds the marker, only a row with as late a marker can have the same key.
+    rivals_from = after if target.spec.marking_column in keys else None
+    options = replace(UNCHECKED, skip_known_keys=bool(keys) and target.highest_marker(rivals_from) is not None)
     return prepare_rows(target, latest_rows(usable, keys, DELIVERY) if keys else usable, run_at, options).commit()

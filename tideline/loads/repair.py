@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import LoadRefused
+from tideline.functions.columns import union_all
 from tideline.functions.times import timestamp
-from tideline.loads.append import CHECKED, stage_checked
-from tideline.operators.constraints import key_violations
+from tideline.loads.append import CHECKED, count_key_offences, stage_checked
 from tideline.sources.base import Source, as_source
 from tideline.warehouse.parquet import ParquetTarget
 from tideline.warehouse.table import Part
@@ -20,8 +21,10 @@ from tideline.warehouse.table import Part
 def reload_days(target: ParquetTarget, source: Source | DataFrame, days: Sequence[date], run_at: datetime) -> None:
     """Replace the rows whose marker falls on one of ``days`` by what the source has for them now, in one commit.
 
-    Only folders that span such a day are rewritten. Rows after the cursor are left to the next load, and
-    the cursor does not move. Raises :class:`LoadRefused` if a fresh row is unfit or its key stays elsewhere.
+    Only these days are read from the source, and only folders that span one are rewritten. Rows after the
+    cursor are left to the next load, and the cursor does not move.
+
+    Raises :class:`LoadRefused` if a fresh row is unfit or its key stays elsewhere.
     """
     if not days:
         return
@@ -32,8 +35,8 @@ def reload_days(target: ParquetTarget, source: Source | DataFrame, days: Sequenc
         on_a_day = marker.cast("date").cast("string").isin([day.isoformat() for day in days])
         return F.coalesce(on_a_day & (marker <= timestamp(cursor)), F.lit(False))
 
-    just_before = datetime.combine(min(days), time.min) - timedelta(microseconds=1)
-    rows = as_source(source, spec).read_after(spec, just_before, bulk=True)
+    source = as_source(source, spec)
+    rows = union_all(source.read_after(spec, after, bulk=True, until=until) for after, until in _stretches(days))
     fresh = stage_checked(target, rows.where(is_due(rows)), run_at, CHECKED, against_target=False)
     fresh.result.raise_if_refused()
 
@@ -42,10 +45,19 @@ def reload_days(target: ParquetTarget, source: Source | DataFrame, days: Sequenc
     old = table.read(touched)
     kept = table.stage(old.where(~is_due(old)), spec.marker(old))
     staying = table.read([kept, *(part for part in table.parts if part not in touched)])
-    if spec.primary_keys and not key_violations(table.read([fresh.batch]), spec.primary_keys, staying).first().passed:
+    # A key that holds the marker cannot be on another day.
+    can_collide = spec.primary_keys and spec.marking_column not in spec.primary_keys
+    if can_collide and count_key_offences(target, fresh.batch, staying):
         raise LoadRefused(f"{spec.id} has keys of these days on other days too; reload those days as well")
     target.change(add=[kept, fresh.batch], remove=touched)
 
 
+def _stretches(days: Sequence[date]) -> Iterator[tuple[datetime, datetime]]:
+    """For each run of consecutive days, the last moment before it and the last moment in it."""
+    for _, run in groupby(enumerate(sorted(set(days))), key=lambda entry: entry[1].toordinal() - entry[0]):
+        within = [day for _, day in run]
+        yield datetime.combine(within[0] - timedelta(days=1), time.max), datetime.combine(within[-1], time.max)
+
+
 def _spans_any(part: Part, days: Sequence[date]) -> bool:
     return bool(part.first_marker) and any(part.first_marker.date() <= day <= part.last_marker.date() for day in days)

@@ -17,9 +17,10 @@ from tideline.operators.ordered import with_row_number
 BATCH_SIZE = 10_000
 
 
-def after_cursor(rows: DataFrame, spec: TableSpec, cursor: datetime) -> DataFrame:
-    """The rows whose marker is strictly above the cursor. Null markers never pass."""
-    return rows.where(spec.marker(rows) > timestamp(cursor))
+def after_cursor(rows: DataFrame, spec: TableSpec, cursor: datetime, until: datetime | None = None) -> DataFrame:
+    """The rows whose marker is strictly above the cursor, and at most ``until`` if given. Null markers never pass."""
+    newer = rows.where(spec.marker(rows) > timestamp(cursor))
+    return newer.where(spec.marker(rows) <= timestamp(until)) if until else newer
 
 
 def project_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:

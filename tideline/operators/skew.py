@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_column, row_hash
@@ -49,6 +49,11 @@ def hot_values(rows: DataFrame, value: Column) -> list:
     return sorted(row.value for row in frequent_values(values, "value", share, by=["scope"]).collect())
 
 
+def is_broadcastable(spark: SparkSession, folder: str, rows: int) -> bool:
+    """Whether a written folder with so many rows is small enough to send to every executor."""
+    return rows <= MAX_BROADCAST_ROWS and FileSystem(spark, folder).size(folder) <= MAX_BROADCAST_BYTES
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one or a few rows per key, to which rows with hot keys can be joined."""
@@ -64,7 +69,7 @@ class Lookup:
         spark = rows.sparkSession
         folder = new_folder(spark, "scratch")
         measured = write_measured(rows, folder, **metrics)
-        small = measured["rows"] <= MAX_BROADCAST_ROWS and FileSystem(spark, folder).size(folder) <= MAX_BROADCAST_BYTES
+        small = is_broadcastable(spark, folder, measured["rows"])
         return cls(spark.read.schema(rows.schema).parquet(folder), tuple(keys), measured, small)
 
     @property

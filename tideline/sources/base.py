@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.catalog import TableId, TableSpec
 from tideline.operators.extract import after_cursor, project_declared
@@ -30,14 +31,24 @@ class Source(ABC):
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
         """The columns that the tables really have."""
 
-    def read_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
-        """The rows whose marker is strictly above the cursor. ``bulk`` says that there are many."""
-        return after_cursor(self.scan(spec), spec, cursor)
+    def read_after(
+        self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
+    ) -> DataFrame:
+        """The rows whose marker is strictly above the cursor, up to ``until``. ``bulk`` says that there are many."""
+        return after_cursor(self.scan(spec), spec, cursor, until)
+
+    def count_all(self, spec: TableSpec) -> DataFrame:
+        """One row with ``source_rows``, the exact size of the table."""
+        return self.scan(spec).selectExpr("count(*) AS source_rows")
 
     def count_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
         """One row with ``egress_volume``, the exact number of rows after the cursor."""
         return self.read_after(spec, cursor).selectExpr("count(*) AS egress_volume")
 
+    def highest_marker(self, spec: TableSpec) -> datetime | None:
+        rows = self.scan(spec)
+        return rows.agg(F.max(spec.marker(rows))).collect()[0][0]
+
     def pending_rows(self, spec: TableSpec, cursor: datetime) -> int:
         return self.count_after(spec, cursor).collect()[0].egress_volume
 
@@ -57,5 +68,40 @@ class FrameSource(Source):
         return live_columns_of(self.spark, "source", schemas)
 
 
+class LowerCaseSource(Source):
+    """Another source under lower-case column names. ``declared`` are its tables as it spells them itself."""
+
+    def __init__(self, original: Source, declared: Sequence[TableSpec]):
+        super().__init__(original.spark)
+        self.original = original
+        self.is_repeatable = original.is_repeatable
+        self._declared = {spec.id: spec for spec in declared}
+
+    def spelled(self, spec: TableSpec) -> TableSpec:
+        return self._declared[spec.id]
+
+    def scan(self, spec: TableSpec) -> DataFrame:
+        return _in_lower_case(self.original.scan(self.spelled(spec)))
+
+    def read_after(
+        self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
+    ) -> DataFrame:
+        return _in_lower_case(self.original.read_after(self.spelled(spec), cursor, bulk, until))
+
+    def count_all(self, spec: TableSpec) -> DataFrame:
+        return self.original.count_all(self.spelled(spec))
+
+    def count_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
+        return self.original.count_after(self.spelled(spec), cursor)
+
+    def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
+        live = self.original.live_columns([self.spelled(spec) for spec in specs])
+        return live.withColumn("column_name", F.lower("column_name"))
+
+
 def as_source(source: Source | DataFrame, spec: TableSpec) -> Source:
     return FrameSource(source.sparkSession, {spec.id: source}) if isinstance(source, DataFrame) else source
+
+
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*map(str.lower, rows.columns))

@@ -7,8 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.catalog import TableSpec
+from tideline.errors import CatalogMismatch
 from tideline.operators.extract import after_cursor, project_declared
 from tideline.operators.validation import live_columns_of
 from tideline.sources.base import Source
@@ -16,7 +18,10 @@ from tideline.storage import FileSystem
 
 
 class ParquetSource(Source):
-    """Tables at ``<root>/<layout>``, read with their declared schemas.
+    """Tables at ``<root>/<layout>``, read with the types that they are stored in. A load converts those.
+
+    A declared column that the first file or the newest lacks raises :class:`CatalogMismatch`, since Spark
+    would read it as null.
 
     Spark cannot skip row groups on a zone-less timestamp. If the tables are partitioned by the
     marker's calendar day, name that column as ``marker_date_column`` and old days are never opened.
@@ -29,24 +34,50 @@ class ParquetSource(Source):
         self._root = root
         self._layout = layout
         self._marker_date_column = marker_date_column
+        self._schemas: dict[str, tuple[tuple, StructType]] = {}
 
     def scan(self, spec: TableSpec) -> DataFrame:
         return project_declared(self._files(spec), spec)
 
-    def read_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
+    def read_after(
+        self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
+    ) -> DataFrame:
         rows = self._files(spec)
         if self._marker_date_column in rows.columns:
-            rows = rows.where(F.col(self._marker_date_column) >= F.lit(cursor.date().isoformat()).cast("date"))
-        return after_cursor(project_declared(rows, spec), spec, cursor)
+            days = [F.lit(time.date().isoformat()).cast("date") for time in (cursor, until or datetime.max)]
+            day = F.col(self._marker_date_column)
+            rows = rows.where(day.between(*days) if until else day >= days[0])
+        return after_cursor(project_declared(rows, spec), spec, cursor, until)
 
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
         files = FileSystem(self.spark, self._root)
         paths = {spec.id: self._path(spec) for spec in specs}
-        schemas = {table: self.spark.read.parquet(path).schema for table, path in paths.items() if files.exists(path)}
+        schemas = {table: self._stored_schema(path) for table, path in paths.items() if files.exists(path)}
         return live_columns_of(self.spark, "source", schemas)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self._root}/{self._layout.format(schema=spec.schema_name, table=spec.table_name)}"
 
     def _files(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.source_schema).parquet(self._path(spec))
+        path = self._path(spec)
+        if not FileSystem(self.spark, path).exists(path):
+            raise CatalogMismatch(f"the source has no table {spec.id}")
+        return self.spark.read.schema(self._stored_schema(path)).parquet(path)
+
+    def _stored_schema(self, path: str) -> StructType:
+        """Finding the columns takes Spark jobs, so they are remembered until the table changes."""
+        files = FileSystem(self.spark, path)
+        state = files.modified_at(path), files.size(path)
+        if self._schemas.get(path, (None,))[0] != state:
+            self._schemas[path] = state, _common_schema(self.spark, path)
+        return self._schemas[path][1]
+
+
+def _common_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of a table's first file that its newest has too."""
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < 2:
+        return table.schema
+    newest = spark.read.format("binaryFile").load(path).agg(F.max_by("path", "modificationTime")).first()[0]
+    still_there = spark.read.option("basePath", path).parquet(newest).columns
+    return StructType([field for field in table.schema if field.name in still_there])
