@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 
-from tests.support import CONTACTS, at, bag, column, run
+from tests.support import CONTACTS, at, bag, column, plan_of, run
 from tideline.functions.columns import local_frame
 from tideline.loads.records import load_records, load_with_event_log, replay_quarantine
 from tideline.operators.records import live_objects
@@ -28,6 +28,7 @@ def contact_records(spark, *records):
 
 def test_a_page_is_the_latest_whole_response(spark):
     broken = [page("cut")[:-1], page("trail") + " x", "[" + page("list") + "]", '{"records": {}}', "{}", "", None]
+    broken += ['{"records":[{"Id": {oops]}]}', '{"records":[{"Id":"x"}]},"z":1', '{"records":[{"Id":NaN}]}']
     calls = [(1, FIRST, 200, body) for body in [page("old"), page("new"), *broken, "{'records': []}"]]
     responses = query_responses(spark, *calls, (1, FIRST, 429, page("throttled")), (1, FIRST, None, page("lost")))
     assert bag(crm_pages.page_records(crm_pages.read_pages(responses, ["Id"]))) == bag([(1, 1, "new")])
@@ -47,6 +48,7 @@ def test_fields_keep_their_text_and_odd_elements_their_place(spark):
 
 def test_nested_values_are_kept_as_written(spark):
     values = ['{ "a": 1.50, "z": ["]}\\"", {"a": []}] }', "[]", '["\\u00e9",\n1e3]', "[" * 20 + "]" * 20]
+    values += ['{"a" : [ ' * depth + "1.50" + " ] }" * depth for depth in (10, 200)]
     body = '{"records": [%s]}' % ", ".join('{"a": %s, "b": 2.50}' % value for value in values)
     records = crm_pages.page_records(crm_pages.read_pages(query_responses(spark, (1, FIRST, 200, body)), ["a", "b"]))
     assert bag(records.select("a", "b")) == bag((value, "2.50") for value in values)
@@ -155,3 +157,8 @@ def test_only_failed_events_have_an_error_object(spark, warehouse, tmp_path):
         "empty": (0, 0, 0, False),
     }
     assert column(warehouse.table("crm", "contact").read(), "id") == ["a", "b"]
+
+
+def test_a_file_that_was_downloaded_once_is_not_shuffled(spark):
+    rows = [(n, "job", "JobComplete", n, at(0), 200, "Id") for n in range(3)]
+    assert "Exchange" not in plan_of(crm_exports.export_files(local_frame(spark, rows, crm_exports.RESPONSE_SCHEMA)))

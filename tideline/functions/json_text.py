@@ -1,47 +1,60 @@
-"""Keeping JSON values as they were written.
+"""Reading JSON strictly, and keeping its values as they were written.
 
-Asked for the text of a value that is no string, ``from_json`` prints it anew: a number passes through a
-double, which changes long amounts, and an object loses its spacing. Turning such values into strings
-before parsing keeps them intact.
+Spark's ``from_json`` can do neither. It ignores whatever follows the first value, and it prints a value
+that is no string anew: a long amount passes through a double, and an object loses its spacing.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_PUNCTUATION = re.compile(r"[ \t\n\r,:]*")
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_INTEGER = re.compile(r"-?[0-9]{1,18}")
 
-# Objects and arrays nested deeper than this are left for Spark to print.
-MAX_KEPT_DEPTH = 8
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+class Number(str):
+    """A JSON number, as it was written."""
 
 
-def with_values_quoted(json_text: Column, fields: Sequence[str]) -> Column:
-    """JSON text in which the numbers, objects and arrays under the named fields have become strings.
+def parse_object(text: str | None) -> dict | None:
+    """The object that is the whole of a text, with each number as a :class:`Number`; None for any other text."""
+    try:
+        value = json.loads(text or "", parse_int=Number, parse_float=Number, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
 
-    A quote inside a JSON string is always escaped, so a quoted name and a colon cannot occur in one.
-    """
-    key = rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+)'
-    nested = f"{key}({_container_pattern(MAX_KEPT_DEPTH)})"
-    stretches = F.arrays_zip(
-        F.split(json_text, nested).alias("before"),
-        F.regexp_extract_all(json_text, F.lit(nested), 1).alias("key"),
-        F.regexp_extract_all(json_text, F.lit(nested), 2).alias("value"),
-    )
 
-    def rejoin(stretch: Column) -> Column:
-        as_string = F.btrim(F.to_json(F.array(stretch["value"])), F.lit("[]"))
-        return F.concat_ws("", stretch["before"], F.concat(stretch["key"], as_string))
+def as_integer(value: object) -> int | None:
+    """A parsed value if it is a JSON integer of at most 18 digits."""
+    return int(value) if isinstance(value, Number) and _INTEGER.fullmatch(value) else None
 
-    has_nested = json_text.rlike(rf"{key}[\[{{]")
-    flat = F.when(has_nested, F.concat_ws("", F.transform(stretches, rejoin))).otherwise(json_text)
-    return F.regexp_replace(flat, f"{key}({_NUMBER})", '$1"$2"')
 
+def as_text(value: str | bool | None) -> str | None:
+    """A string's content, or a parsed number or boolean as it was written. Half a surrogate pair becomes ``?``."""
+    if isinstance(value, str):
+        return value if value.isascii() else _LONE_SURROGATE.sub("?", value)
+    return None if value is None else json.dumps(value)
 
-def _container_pattern(depth: int) -> str:
-    inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
+
+def written_elements(array: str) -> Iterator[str]:
+    """The text of each element of a valid JSON array; for an object, of its names and values in turn."""
+    decoder, array = json.JSONDecoder(parse_int=Number), array.strip()
+    start = _PUNCTUATION.match(array, 1).end()
+    while start < len(array) - 1:
+        end = decoder.raw_decode(array, start)[1]
+        yield array[start:end]
+        start = _PUNCTUATION.match(array, end).end()
+
+
+def written_fields(members: str) -> dict[str, str]:
+    """The text of each value of a valid JSON object."""
+    texts = list(written_elements(members))
+    return dict(zip(map(json.loads, texts[::2]), texts[1::2]))
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

@@ -55,10 +55,12 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def walk_chains(links: DataFrame, start: str) -> DataFrame:
+def walk_chains(links: DataFrame, start: str, reaching: str | None = None) -> DataFrame:
     """The links that each ``chain`` visits from its ``node`` named ``start``, with their ``step`` from 1.
 
-    A walk follows ``next`` within its chain until that is null, missing or was visited before.
+    A walk follows ``next`` within its chain until that is null, missing or was visited before. With
+    ``reaching``, only the walks count that visit a link on which that column is true.
+
     ``links`` should be stored, with one light row per chain and node. Short chains, which nearly all
     are, take a single shuffle. Long ones are never gathered: they are walked by doubling joins.
     """
@@ -66,9 +68,11 @@ def walk_chains(links: DataFrame, start: str) -> DataFrame:
         links.groupBy("chain").count().where(f"count > {MAX_GATHERED_LINKS}").select("chain"), ["chain"]
     )
     if not long.rows:
-        return _walk_gathered(links, start)
-    short = _walk_gathered(long.join(links, "left_anti"), start)
-    return short.unionByName(_walk_doubling(long.join(links, "left_semi"), start))
+        return _walk_gathered(links, start, reaching)
+    walked = _walk_doubling(long.join(links, "left_semi"), start)
+    if reaching:
+        walked = Lookup.stored(walked.where(reaching).select("chain").distinct(), ["chain"]).join(walked, "left_semi")
+    return _walk_gathered(long.join(links, "left_anti"), start, reaching).unionByName(walked)
 
 
 def _hop(walks: DataFrame, progress: Lookup) -> DataFrame:
@@ -81,7 +85,7 @@ def _hop(walks: DataFrame, progress: Lookup) -> DataFrame:
     )
 
 
-def _walk_gathered(links: DataFrame, start: str) -> DataFrame:
+def _walk_gathered(links: DataFrame, start: str, reaching: str | None) -> DataFrame:
     chains = links.groupBy("chain").agg(F.collect_list(struct_of(links.columns)).alias("links"))
     chains = evaluate_once(chains, {"nodes": F.col("links.node")})
     # Links become places in the array, from 1. Place 0 stands for a node that is not there.
@@ -91,11 +95,12 @@ def _walk_gathered(links: DataFrame, start: str) -> DataFrame:
     }
     onward = "element_at(following, element_at(path, -1))"
     extend = f"IF({onward} = 0 OR array_contains(path, {onward}), path, concat(path, array({onward})))"
+    counts = f"exists(path, place -> element_at(links, place).{reaching})" if reaching else "true"
+    path = f"aggregate(following, array(first), (path, unused) -> {extend}, path -> IF({counts}, path, NULL))"
     return (
         evaluate_once(chains, places)
         .where("first > 0")
-        .selectExpr("links", f"aggregate(following, array(first), (path, unused) -> {extend}) AS path")
-        .selectExpr("posexplode(transform(path, place -> element_at(links, place))) AS (steps, link)")
+        .selectExpr(f"posexplode(transform({path}, place -> element_at(links, place))) AS (steps, link)")
         .selectExpr("link.*", "steps + 1L AS step")
     )
 

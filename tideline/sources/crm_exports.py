@@ -33,7 +33,15 @@ def downloads(responses: DataFrame) -> DataFrame:
 
 
 def export_files(responses: DataFrame) -> DataFrame:
-    return latest_rows(downloads(responses), FILE_KEY, ["response_id"])
+    """Each file's latest good download. Only the bodies of files that were answered several times are shuffled."""
+    answers = responses.where("http_status = 200").groupBy(*FILE_KEY).count()
+    repeated, files = Lookup.stored(answers.where("count > 1").drop("count"), FILE_KEY), downloads(responses)
+    if not repeated.rows:
+        return files
+    if not repeated.fits_in_memory:
+        return latest_rows(files, FILE_KEY, ["response_id"])
+    newest = latest_rows(repeated.join(files, "left_semi"), FILE_KEY, ["response_id"])
+    return repeated.join(files, "left_anti").unionByName(newest)
 
 
 def whole_job_files(responses: DataFrame) -> DataFrame:

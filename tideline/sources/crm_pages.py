@@ -7,16 +7,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from tideline.functions.columns import evaluate_once, quoted
-from tideline.functions.json_text import with_values_quoted
+from tideline.functions.columns import quoted
+from tideline.functions.json_text import as_integer, as_text, parse_object, written_elements, written_fields
 from tideline.operators.chains import walk_chains
-from tideline.operators.skew import Lookup
 from tideline.operators.versions import latest_rows
+from tideline.session import ship_with_tasks
 from tideline.storage import materialize
 
 FIRST_PAGE = "/queryAll"
@@ -25,7 +28,9 @@ RESPONSE_SCHEMA = (
     "response_id bigint, query_id bigint, request_url string, fetched_at timestamp_ntz, http_status int, body string"
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+DECODED_AT_ONCE = 32
+
+_NESTED = {dict, list}
 
 
 def read_pages(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -45,10 +50,8 @@ def complete_query_pages(responses: DataFrame, fields: Sequence[str]) -> DataFra
     Bodies are decoded once. The chains are walked on the links alone, and records are joined back.
     """
     pages = materialize(read_pages(responses, fields))
-    visited = materialize(walk_chains(_links(pages, "response_id"), FIRST_PAGE))
-    complete = Lookup.stored(visited.where("done").select("chain"), ["chain"])
-    numbers = complete.join(visited, "left_semi").selectExpr("response_id", "int(step) AS page_number")
-    return pages.join(numbers, "response_id")
+    visited = walk_chains(_links(pages, "response_id"), FIRST_PAGE, reaching="done")
+    return pages.join(visited.selectExpr("response_id", "int(step) AS page_number"), "response_id")
 
 
 def audit_chains(responses: DataFrame) -> DataFrame:
@@ -86,36 +89,41 @@ def _links(pages: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The successful responses whose body is a JSON object with an array ``records``."""
+def decode_pages(bodies: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The rows whose ``body`` is a JSON object with an array ``records``, with its content in place of the body."""
     record = f"struct<{', '.join(f'{quoted(field)}: string' for field in fields)}>"
-    # Spark stops reading after the first value. The field behind the body shows that nothing trails it.
-    wrapped = F.concat(F.lit('{"page":'), with_values_quoted(F.col("body"), fields), F.lit(',"closed":true}'))
-    rows = evaluate_once(responses.where("http_status = 200"), {"_json": wrapped})
-
-    def parse(element: str) -> Column:
-        page = f"struct<done: variant, totalSize: variant, nextRecordsUrl: string, records: array<{element}>>"
-        return F.from_json("_json", f"page {page}, closed boolean, corrupt string", _STRICT_JSON)
-
-    def if_whole(parsed: str, page: Column) -> Column:
-        return F.when(F.expr(f"{parsed}.closed AND {parsed}.corrupt IS NULL"), page)
-
-    def as_record(text: Column, index: Column) -> Column:
-        was_string = F.schema_of_variant(F.get("_values.page.records", index)).eqNullSafe("STRING")
-        return F.when(~was_string, F.from_json(text, record))
-
-    # An element that is no object spoils the typed parse. Only then is the body read element by element.
-    rows = evaluate_once(rows, {"_typed": parse(record)})
-    spoilt = F.expr("_typed.corrupt IS NOT NULL")
-    rows = evaluate_once(rows, {"_texts": F.when(spoilt, parse("string")), "_values": F.when(spoilt, parse("variant"))})
-    reread = F.col("_texts.page").withField("records", F.transform("_texts.page.records", as_record))
-    page = F.coalesce(if_whole("_typed", F.col("_typed.page")), if_whole("_texts", reread))
-    return evaluate_once(rows, {"_page": page}).where("_page.records IS NOT NULL").selectExpr(
-        "response_id",
-        "query_id",
-        "request_url",
-        "to_json(_page.done) <=> 'true' AS done",
-        "_page.nextRecordsUrl AS next_url",
-        "IF(schema_of_variant(_page.totalSize) = 'BIGINT', CAST(_page.totalSize AS BIGINT), NULL) AS total_size",
-        "_page.records AS records",
-    )
+    content = StructType.fromDDL(f"done boolean, next_url string, total_size bigint, records array<{record}>")
+    content_type = to_arrow_type(content)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DECODED_AT_ONCE):
+                some = batch.slice(start, DECODED_AT_ONCE)
+                pages = pa.array([_page(body, fields) for body in some["body"].to_pylist()], content_type)
+                others = some.drop_columns("body")
+                columns, names = [*others.columns, *pages.flatten()], [*others.column_names, *content.names]
+                yield pa.record_batch(columns, names).filter(pages.is_valid())
+
+    ship_with_tasks()
+    return bodies.mapInArrow(decode, StructType([*bodies.drop("body").schema, *content]))
+
+
+def _decode(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    answered = responses.where("http_status = 200").select("response_id", "query_id", "request_url", "body")
+    return decode_pages(answered, fields)
+
+
+def _page(body: str | None, fields: Sequence[str]) -> tuple | None:
+    page = parse_object(body) or {}
+    if not isinstance(page.get("records"), list):
+        return None
+    records, written = [], None
+    for place, record in enumerate(page["records"]):
+        values = list(map(record.get, fields)) if isinstance(record, dict) else [None] * len(fields)
+        if not _NESTED.isdisjoint(map(type, values)):
+            written = written or list(written_elements(written_fields(body)["records"]))
+            texts = written_fields(written[place])
+            values = [texts[field] if type(value) in _NESTED else value for field, value in zip(fields, values)]
+        records.append(tuple(map(as_text, values)))
+    next_url = as_text(page["nextRecordsUrl"]) if isinstance(page.get("nextRecordsUrl"), str) else None
+    return page.get("done") is True, next_url, as_integer(page.get("totalSize")), records
