@@ -13,6 +13,8 @@ LEGAL_FORMS = (
     "limited llc llp ltd nv plc sa works"
 ).split()
 
+DOUBLE_TYPO_LETTERS = range(6, 48)
+
 
 def account_key(number: Column | str) -> Column:
     """An account number without surrounding spaces and with its ASCII letters in upper case."""
@@ -40,8 +42,23 @@ def typo_keys(spelling: Column) -> Column:
 
     Two texts share one if they differ by a missing, added, wrong or swapped letter.
     """
+    return F.array_distinct(_hashes_without_one(spelling, F.lit(0)))
+
+
+def double_typo_keys(spelling: Column) -> Column:
+    """Like :func:`typo_keys` for two typos, with none for a text so short that little of it would be left.
+
+    Texts that differ by two typos do so in their beginnings too, so the keys of a long text need only that.
+    """
+    beginning = F.left(spelling, F.lit(DOUBLE_TYPO_LETTERS.stop))
+    places = F.sequence(F.lit(0), F.length(beginning))
+    keys = F.transform(places, lambda place: _hashes_without_one(_without(beginning, place), place))
+    return F.when(F.length(spelling) >= DOUBLE_TYPO_LETTERS.start, F.array_distinct(F.flatten(keys)))
+
+
+def _hashes_without_one(text: Column, first: Column) -> Column:
+    return F.transform(F.sequence(first, F.length(text)), lambda place: F.xxhash64(_without(text, place)))
 
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(spelling, place), F.substr(spelling, place + 2)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(spelling)), without))
+def _without(text: Column, place: Column) -> Column:
+    return F.concat(F.left(text, place), F.substr(text, place + 2))

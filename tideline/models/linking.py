@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import local_frame, struct_of
-from tideline.functions.names import core_name, plain_name, spellings, typo_keys
+from tideline.functions.names import core_name, double_typo_keys, plain_name, spellings, typo_keys
 from tideline.operators.ordered import asof_join
 from tideline.operators.skew import Lookup
 from tideline.storage import materialize
@@ -42,22 +42,26 @@ def store_profiles(profiles: DataFrame) -> DataFrame:
 def candidate_pairs(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each ``account`` with the few ``customer`` profiles that could be the same company, and how they differ.
 
-    First the distinct spellings of both sides are matched up to one typo. The alphabet limits how many
-    spellings can be that close to each other. Then, among the customers of such a spelling, an account
-    meets those next to it in size: overall, in its country, in its industry and in both. So a name that
-    thousands share yields its best candidates without pairing everyone who bears it.
+    First the distinct spellings of both sides are matched: every form of a name up to one typo, and its core
+    up to two. The alphabet limits how many spellings can be that close to each other. An account then meets
+    every kind of customer with such a spelling. Customers are of one kind if they differ in nothing but size,
+    so the two next to the account in size are the best of their kind, and thousands of namesakes are not all paired.
     """
+    kinds = customers.withColumn("kind", F.expr("xxhash64(plain, 1, country, 2, industry, isnull(employees))"))
     account_names = accounts.withColumn("spelling", F.explode(spellings(F.col("plain"))))
-    customer_names = customers.withColumn("similar", F.explode(spellings(F.col("plain"))))
-
-    def keyed(names: DataFrame, column: str) -> DataFrame:
-        return names.select(column).distinct().withColumn("key", F.explode(typo_keys(F.col(column))))
-
-    close = keyed(account_names, "spelling").join(keyed(customer_names, "similar"), "key").drop("key").distinct()
-    seeking = Lookup.stored(close, ["spelling"]).join(account_names)
-    seeking = materialize(seeking.select("id", _circles(), _size(F.lit(0).cast("long"))))
-    offered = customer_names.select(_circles(), _size(F.col("customer_id")))
-    neighbours = asof_join(seeking, offered, ["circle"], "size", "size").selectExpr(
+    kind_names = kinds.select("kind", F.explode(spellings(F.col("plain"))).alias("similar")).distinct()
+
+    def keyed(names: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
+        forms, cores = names.select(column).distinct(), profiles.select(F.col("core").alias(column)).distinct()
+        once = forms.withColumn("key", F.explode(typo_keys(F.col(column))))
+        return once.union(cores.withColumn("key", F.explode(double_typo_keys(F.col(column)))))
+
+    close = keyed(account_names, accounts, "spelling").join(keyed(kind_names, customers, "similar"), "key")
+    close_kinds = close.drop("key").distinct().join(kind_names, "similar").select("spelling", "kind").distinct()
+    seeking = Lookup.stored(close_kinds, ["spelling"]).join(account_names)
+    seeking = materialize(seeking.select("id", "kind", _size(F.lit(0).cast("long"))).distinct())
+    offered = kinds.select("kind", _size(F.col("customer_id")))
+    neighbours = asof_join(seeking, offered, ["kind"], "size", "size").selectExpr(
         "id", "explode(array_compact(array(in_force.size.customer_id, upcoming.size.customer_id))) AS customer_id"
     )
     pairs = neighbours.distinct().join(accounts.select("id", struct_of(accounts.columns).alias("account")), "id")
@@ -88,11 +92,5 @@ def best_matches(pairs: DataFrame, folder: str, min_score: float = MIN_SCORE) ->
     return best.where(F.col("best.match_score") >= min_score).select("id", "best.customer_id", "best.match_score")
 
 
-def _circles() -> Column:
-    """The four groups of namesakes that a profile belongs to."""
-    groups = ["xxhash64(similar, 0)", "xxhash64(similar, 1, country)", "xxhash64(similar, 2, industry)"]
-    return F.expr(f"explode(array({', '.join(groups)}, xxhash64(similar, 3, country, industry))) AS circle")
-
-
 def _size(customer_id: Column) -> Column:
     return F.struct("employees", customer_id.alias("customer_id")).alias("size")
