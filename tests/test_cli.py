@@ -1,9 +1,14 @@
+import json
+import re
+from dataclasses import asdict
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, column
+from tests.scripted_crm import contact_service, scripted_service
+from tests.support import CONTACTS, at, column
 from tideline import read_catalog_folder
 from tideline.cli import main
 from tideline.config import Config
@@ -52,6 +57,51 @@ def test_a_table_goes_through_the_commands(config, warehouse, tmp_path, capsys):
     assert "1970-01-01" in command("undo", "--since", "2026-01-01")
 
 
+def test_sources_are_described_counted_exported_and_imported(config, warehouse, tmp_path, capsys):
+    def command(name, *options):
+        assert main([name, config, "shop.payments", *options]) == 0
+        return capsys.readouterr().out
+
+    assert re.search(r"amount *\|2 *\|NUMERIC\(12,2\)", command("describe"))
+    assert re.search(r"payments *\|1 ", command("counts"))
+    command("export", "--to", str(tmp_path / "out"))
+    assert ["COMMITTED" in command("import", "--from", str(tmp_path / "out")) for _ in range(2)] == [True, False]
+    [imported] = warehouse.table("shop", "payments").parts
+    assert column(warehouse.table("shop", "payments").read(), "amount") == [Decimal("9.90")]
+    command("reload")
+    assert imported.folder not in command("expired", "--retention-days", "7")
+    assert imported.folder in command("expired", "--retention-days", "0")
+
+
+def test_all_commands_agree_on_the_spelling_of_a_crm_table(spark, warehouse, tmp_path, monkeypatch, capsys):
+    def command(name, *options, transport=contact_service):
+        monkeypatch.setattr("tideline.config.CrmService", lambda *credentials: scripted_service(transport))
+        return main([name, str(tmp_path / "config.yaml"), "crm", "--run-at", "2026-01-01", *options])
+
+    def stored():
+        return warehouse.table("crm", "contact").read()
+
+    declared = {"marking_column": CONTACTS.marking_column, "primary_keys": CONTACTS.primary_keys}
+    (tmp_path / "crm").mkdir()
+    (tmp_path / "crm/contact.yaml").write_text(json.dumps({**declared, "columns": list(map(asdict, CONTACTS.columns))}))
+    # The address and credentials are made up.
+    source = {"format": "crm", "base_url": "https://crm.invalid", "client_id": "id", "client_secret": "hush"}
+    settings = {"catalog": ".", "sources": {"crm": source}, "warehouse": {"format": "parquet", "root": warehouse.root}}
+    (tmp_path / "config.yaml").write_text(json.dumps(settings))
+
+    quarantine = "--quarantine", str(tmp_path / "quarantine")
+    assert command("ingest", *quarantine, transport=partial(contact_service, sent=10)) == 1
+    assert not warehouse.table("crm", "contact").exists
+    for arguments in [("ingest", *quarantine), ("replicate",), ("compact",), ("reload",), ("counts",)]:
+        assert command(*arguments) == 0 and stored().count() == 40
+    assert command("undo", "--since", "2026-01-01") == 0 and stored().isEmpty()
+    assert command("export", "--to", str(tmp_path / "out")) == 0
+    [landed] = tmp_path.glob("out/2026/01/01/contact/*/contact_0.csv")
+    assert landed.read_text().startswith("Id,Score,LastModifiedDate,IsDeleted\nc00,")
+    assert command("import", "--from", str(tmp_path / "out")) == 0 and stored().count() == 40
+    assert stored().columns[:3] == ["id", "score", "lastmodifieddate"]
+
+
 def test_errors_end_with_a_message_and_a_status(config, capsys):
     assert main(["replicate", config, "shop"]) == 1
     assert "the source has no table shop.subscribers" in capsys.readouterr().err

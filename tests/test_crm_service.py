@@ -2,14 +2,15 @@
 
 import json
 import re
-from urllib.parse import unquote_plus
+from functools import partial
 
 import pytest
 
+from tests.scripted_crm import contact_service, scripted_service
 from tests.support import CONTACTS, MICROSECOND, at, column, run
-from tideline import CrmService, CrmSource, replicate
+from tideline import CrmService, CrmSource, LoadOptions, load_table, reload_table, replicate
 from tideline.errors import ServiceError
-from tideline.session import ship_with_tasks
+from tideline.functions.columns import local_frame
 from tideline.sources.crm_client import CrmClient
 
 LAST_PAGE = (200, '{"done": true, "records": []}')
@@ -84,39 +85,54 @@ def test_a_failed_or_endless_job_raises(states):
         list(Script(JOB, *map(in_state, states), job_deadline_seconds=60).client.export("q"))
 
 
-def contact_service(request):
-    """Forty contacts, one changed each minute. A job's id is its marker range."""
-    text = unquote_plus(request.full_url) + (request.data or b"").decode()
-    if "/token" in text:
-        return 200, '{"access_token": "token"}'
-    if "/sobjects" in text:
-        fields = [{"name": name} for name in CONTACTS.column_names]
-        return 200, json.dumps({"sobjects": [{"name": "Contact"}], "fields": fields})
-    low, high = re.findall(r"\d{4}-[\d:.T-]+Z", text)
-    times = {minute: f"{at(minute).isoformat()}.000Z" for minute in range(40)}
-    records = [{"Id": f"c{n:02}", "LastModifiedDate": time} for n, time in times.items() if low < time <= high]
-    if "locator" in text:
-        return 400, ""
-    if "/results" in text:
-        return 200, "\n".join(["Id,LastModifiedDate", *(",".join(record.values()) for record in records)])
-    if "/jobs" in text:
-        return 200, json.dumps({"id": f"{low}_{high}", "state": "JobComplete"})
-    return 200, json.dumps({"totalSize": len(records), "done": True, "records": records})
-
-
-@pytest.fixture
-def source(spark) -> CrmSource:
-    ship_with_tasks("tests")
-    service = CrmService("https://crm.invalid", "id", "hush", transport=contact_service, sleep=lambda seconds: None)
-    return CrmSource(spark, service, until=at(37), records_per_query=8)
+@pytest.mark.parametrize(
+    "call, answers",
+    [
+        ("pages", [(200, '{"totalSize": 2, "done": true, "records": [{}]}')]),
+        ("export", [JOB, (200, '{"state": "JobComplete", "numberRecordsProcessed": 2}'), (200, 'a\n"\n"'), (400, "")]),
+    ],
+)
+def test_fewer_records_than_announced_raise(call, answers):
+    with pytest.raises(ServiceError, match="1 announced records did not arrive"):
+        list(getattr(Script(*answers).client, call)("q"))
+
+
+def source_of(spark, transport=contact_service, records_per_query=8) -> CrmSource:
+    return CrmSource(spark, scripted_service(transport), now=at(20), records_per_query=records_per_query)
 
 
 @pytest.mark.parametrize("bulk", [False, True])
-def test_tasks_fetch_each_record_in_range_once(source, bulk):
-    records = source.read_after(CONTACTS, at(4) + MICROSECOND, bulk)
+def test_tasks_fetch_each_record_in_range_once(spark, bulk):
+    records = source_of(spark).read_after(CONTACTS, at(4) + MICROSECOND, bulk, until=at(37))
     assert column(records, "Id") == [f"c{minute:02}" for minute in range(5, 38)]
     assert max(column(records.groupBy("response_id").count(), "count")) <= 8
 
 
-def test_the_service_is_a_source_for_a_catalog_run(source, warehouse):
-    assert [column(replicate([CONTACTS], source, warehouse, run(n)), "rows_written") for n in (1, 2)] == [[38], [0]]
+def test_a_scan_includes_records_marked_after_the_run_time(spark):
+    assert column(source_of(spark).scan(CONTACTS), "Id") == [f"c{minute:02}" for minute in range(40)]
+
+
+def test_the_service_is_a_source_for_a_catalog_run(spark, warehouse):
+    reports = [replicate([CONTACTS], source_of(spark), warehouse, run(number)) for number in (1, 2)]
+    assert [column(report, "rows_written") for report in reports] == [[40], [0]]
+
+
+@pytest.mark.parametrize(
+    "load",
+    [load_table, partial(load_table, options=LoadOptions(bulk_threshold=0)), reload_table],
+    ids=["pages", "export", "reload"],
+)
+def test_a_short_extract_changes_neither_rows_nor_cursor(spark, warehouse, load):
+    first = local_frame(spark, [("c00", None, f"{at(0).isoformat()}Z", None)], CONTACTS.source_schema)
+    load_table(warehouse.target(CONTACTS), first, run(1))
+    before = warehouse.target(CONTACTS).table
+    with pytest.raises(ServiceError, match="incomplete"):
+        load(warehouse.target(CONTACTS), source_of(spark, partial(contact_service, sent=10), 100), run(2))
+    assert warehouse.target(CONTACTS).table == before
+
+
+def test_a_range_that_has_shrunk_since_its_count_is_counted_and_fetched_again(spark, monkeypatch):
+    counts, count = iter([41]), CrmClient.count
+    source = source_of(spark, records_per_query=100)
+    monkeypatch.setattr(source._client, "count", lambda soql: next(counts, None) or count(source._client, soql))
+    assert source.read_after(CONTACTS, at(-1), bulk=True).count() == 40

@@ -8,7 +8,9 @@ import pytest
 
 from tests.support import CONTACTS, ITEMS, MICROSECOND, at, bag, column, items, run
 from tideline import CsvSource, load_table
+from tideline.errors import CatalogMismatch
 from tideline.functions.columns import local_frame
+from tideline.loads.imports import import_new_files
 from tideline.loads.records import import_files
 from tideline.sinks.csv_files import ExportFolder
 from tideline.sources.csv_files import csv_records
@@ -93,6 +95,33 @@ def test_a_csv_folder_is_a_source(spark, warehouse, tmp_path):
     folder = tmp_path / "drop/shop/items"
     folder.mkdir(parents=True)
     (folder / "1.csv").write_bytes(b'changed_at,extra,label,id\r\n2025-03-09 02:30:00,x,"a,b", 7\r\n')
+    (folder / "2.csv").write_bytes(b"id,label,changed_at\n8,c,2025-03-09T02:31:00")
     target = warehouse.target(ITEMS)
     load_table(target, CsvSource(spark, str(tmp_path / "drop")), run(1))
-    assert bag(target.read()) == bag([(7, "a,b", at(30), run(1))])
+    assert bag(target.read()) == bag([(7, "a,b", at(30), run(1)), (8, "c", at(31), run(1))])
+
+
+def test_new_files_are_imported_by_their_own_headers_all_or_none(spark, warehouse, tmp_path):
+    def arrive(name, content):
+        path = tmp_path / "tree [1]" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+
+    def import_all(number):
+        return import_new_files(warehouse.target(ITEMS), str(tmp_path / "tree [1]"), run(number))
+
+    assert import_all(1).rows_written == 0
+    arrive("2025/03/01/items/a b%/1.csv", 'id,label,changed_at\n1,"a\r\nb",\n2,"",2025-03-09T02:30:00.000001\n')
+    arrive("2025/03/02/items/[j]/1.csv", "other,changed_at,label,id\r\nx,,é,3\r\n")
+    arrive("2025/03/02/others/1/1.csv", "unrelated\n1\n")
+    assert [import_all(number).rows_written for number in (1, 2)] == [3, 0]
+    arrive("2025/03/03/items/1/good.csv", "label,id,changed_at\nd,4,\n")
+    arrive("2025/03/03/items/1/bad.csv", "label,id,changed_at\ntaken,1,\n")
+    assert import_all(3).outcome == "REFUSED"
+    arrive("2025/03/03/items/1/bad.csv", "label,id\ne,5\n")
+    with pytest.raises(CatalogMismatch, match="changed_at"):
+        import_all(3)
+    arrive("2025/03/03/items/1/bad.csv", "label,id,changed_at\n")
+    import_all(4)
+    expected = [(1, "a\r\nb", None, run(1)), (2, "", at(30) + MICROSECOND, run(1)), (3, "é", None, run(1))]
+    assert bag(warehouse.target(ITEMS).read()) == bag([*expected, (4, "d", None, run(4))])

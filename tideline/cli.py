@@ -12,18 +12,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.catalog import TABLE_KEY
 from tideline.config import Config
 from tideline.errors import ConfigurationError, TidelineError
+from tideline.functions.columns import local_frame, union_all
 from tideline.jobs.registry import all_jobs
 from tideline.loads import maintenance, replicate
 from tideline.loads.append import LoadOptions, reload_table, results_frame
+from tideline.loads.imports import import_new_files
 from tideline.loads.records import load_records
 from tideline.operators.extract import extract
+from tideline.operators.validation import describe_columns
 from tideline.plans.backlog import LoadMode
 from tideline.session import build_session
 from tideline.sinks.csv_files import ExportFolder
-from tideline.sources.base import Source
-from tideline.sources.crm_service import CrmSource
+from tideline.sources.base import LowerCaseSource, Source
 from tideline.storage import path_segment
 from tideline.warehouse.parquet import ParquetWarehouse
 from tideline.warehouse.table import Table
@@ -32,8 +35,6 @@ from tideline.warehouse.table import Table
 class Commands:
     """One method per command, for the chosen tables of a configuration. Each returns its report, if it has one."""
 
-    NAMES = ("validate", "plan", "replicate", "reload", "ingest", "export", "state", "sync", "compact", "undo")
-
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
         self._spark = spark
         self._arguments = arguments
@@ -46,6 +47,16 @@ class Commands:
         """Check that sources and targets have the declared tables and columns."""
         return replicate.validate(self._catalog, self._sources, self._warehouse)
 
+    def describe(self) -> DataFrame:
+        """List the columns that the sources report, in the catalog's notation."""
+        reported = union_all(self._sources[spec.schema_name].live_columns([spec]) for spec in self._catalog)
+        return describe_columns(reported).drop("side").orderBy(*TABLE_KEY, "ordinal_position")
+
+    def counts(self) -> DataFrame:
+        """Ask the sources for the exact size of each table, largest first."""
+        sizes = (self._sources[spec.schema_name].count_all(spec).select(*spec.labels(), "*") for spec in self._catalog)
+        return union_all(sizes).orderBy("source_rows", ascending=False)
+
     def plan(self) -> DataFrame:
         """Count pending rows and show the load modes, without loading."""
         return replicate.plan_loads(self._catalog, self._sources, self._warehouse, self._config.bulk_threshold)
@@ -67,27 +78,38 @@ class Commands:
         return results_frame(self._spark, results)
 
     def ingest(self) -> DataFrame:
-        """Load CRM objects under lower-case column names, setting bad records aside."""
+        """Load CRM objects, setting bad records aside."""
         results = []
-        for spec in self._catalog:
-            source, target = self._sources[spec.schema_name], self._warehouse.target(spec.in_lower_case())
-            if not isinstance(source, CrmSource):
-                raise ConfigurationError(f"{spec.id} does not come from a crm source")
-            cursor = target.starting_cursor()
+        for target in self._warehouse.targets(self._catalog):
+            source, cursor = self._sources[target.spec.schema_name], target.starting_cursor()
+            if not isinstance(source, LowerCaseSource):
+                raise ConfigurationError(f"{target.spec.id} does not come from a crm source")
+            spec = source.spelled(target.spec)
             mode = LoadMode.for_rows(source.pending_rows(spec, cursor), self._config.bulk_threshold)
-            records = source.fetch_after(spec, cursor, bulk=mode == LoadMode.BULK)
+            records = source.original.fetch_after(spec, cursor, bulk=mode == LoadMode.BULK)
             quarantine = Table.open(self._spark, f"{self._arguments.quarantine}/{path_segment(str(spec.id))}")
             results.append(load_records(target, quarantine, records, spec, self._run_at))
         return results_frame(self._spark, results)
 
     def export(self) -> None:
-        """Write the pending rows as CSV files in dated folders. Cursors do not move."""
+        """Write the pending rows as CSV files in dated folders, a CRM's as it sends them. Cursors do not move."""
         for target in self._warehouse.targets(self._catalog):
-            spec = target.spec
-            rows = self._sources[spec.schema_name].read_after(spec, target.starting_cursor(), bulk=True)
+            spec, source, cursor = target.spec, self._sources[target.spec.schema_name], target.starting_cursor()
             folder = ExportFolder(self._spark, self._arguments.to, self._run_at.date(), spec.table_name)
-            job_id = f"{spec.schema_name}-{self._run_at:%H%M%S}"
-            folder.export(extract(rows, spec, self._run_at), job_id, self._config.batch_size)
+            if isinstance(source, LowerCaseSource):
+                folder.land(source.original.export_after(source.spelled(spec), cursor))
+            else:
+                rows = extract(source.read_after(spec, cursor, bulk=True), spec, self._run_at)
+                folder.export(rows, f"{spec.schema_name}-{self._run_at:%H%M%S}", self._config.batch_size)
+
+    def import_(self) -> DataFrame:
+        """Load the CSV files in dated folders that were not imported before."""
+        results = []
+        for target in self._parquet_warehouse.targets(self._catalog):
+            is_respelled = target.spec not in self._config.catalog
+            result = import_new_files(target, self._arguments.root, self._run_at, lower_case=is_respelled)
+            results.append(result.raise_if_refused())
+        return results_frame(self._spark, results)
 
     def state(self) -> DataFrame:
         """Show all stored cursors."""
@@ -110,6 +132,13 @@ class Commands:
                 maintenance.undo_runs(self._parquet_warehouse, target, self._arguments.since)
         return self.state()
 
+    def expired(self) -> DataFrame:
+        """List the tables' folders that nothing has used within the retention time. They are safe to remove."""
+        before = self._run_at - timedelta(days=self._arguments.retention_days)
+        tables = {spec.id: self._parquet_warehouse.table(*spec.id) for spec in self._catalog}
+        folders = [(*name, folder) for name, table in tables.items() for folder in table.expired_folders(before)]
+        return local_frame(self._spark, folders, "schema_name string, table_name string, folder string")
+
     @cached_property
     def _sources(self) -> dict[str, Source]:
         schemas = {spec.schema_name for spec in self._catalog}
@@ -122,6 +151,9 @@ class Commands:
         return self._warehouse
 
 
+COMMANDS = {name.rstrip("_"): method for name, method in vars(Commands).items() if not name.startswith("_")}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
@@ -136,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "job":
             report = all_jobs()[arguments.name](spark, arguments.data_dir)
         else:
-            report = getattr(Commands(spark, arguments), arguments.command)()
+            report = COMMANDS[arguments.command](Commands(spark, arguments))
     except TidelineError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -156,8 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tideline", description="Incremental replication on Spark.")
     choices = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for name in Commands.NAMES:
-        commands[name] = command = choices.add_parser(name, parents=[shared], help=getattr(Commands, name).__doc__)
+    for name, method in COMMANDS.items():
+        commands[name] = command = choices.add_parser(name, parents=[shared], help=method.__doc__)
         command.add_argument("config", help="the YAML configuration")
         command.add_argument("tables", nargs="+" if name in ("reload", "undo") else "*", help="schema or schema.table")
         command.add_argument("--run-at", type=_utc_time, help="the run's time; now by default")
@@ -165,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     commands["replicate"].add_argument("--event-log", help="a folder for one JSON line per table")
     commands["ingest"].add_argument("--quarantine", required=True, help="the folder for bad records")
     commands["export"].add_argument("--to", required=True, help="the root of the dated folders")
+    commands["import"].add_argument("--from", dest="root", required=True, help="the root of the dated folders")
+    commands["expired"].add_argument("--retention-days", type=float, required=True, help="how long readers may run")
     commands["undo"].add_argument("--since", type=_utc_time, required=True, help="the first run time to undo")
 
     job = choices.add_parser("job", parents=[shared], help="Run a ready-made job on a folder of Parquet tables.")

@@ -15,7 +15,7 @@ from tideline.database import Database
 from tideline.errors import ConfigurationError
 from tideline.operators.extract import BATCH_SIZE
 from tideline.plans.backlog import BULK_THRESHOLD
-from tideline.sources.base import Source
+from tideline.sources.base import LowerCaseSource, Source
 from tideline.sources.crm_client import CrmService
 from tideline.sources.crm_service import CrmSource
 from tideline.sources.csv_files import CsvSource
@@ -48,11 +48,16 @@ class Config:
             raise ConfigurationError(f"{path} has a missing or unknown setting: {error}") from error
 
     def select(self, names: list[str]) -> list[TableSpec]:
-        """The tables named as ``schema.table`` or by their schema; all if there are no names."""
+        """The tables named as ``schema.table`` or by their schema, or all, spelled as the warehouse keeps them.
+
+        The columns of CRM objects are kept in lower case, and :meth:`open_source` serves them so.
+        """
         known = {name for spec in self.catalog for name in (spec.schema_name, str(spec.id))}
         if unknown := sorted(set(names) - known):
             raise ConfigurationError(f"the catalog does not declare {', '.join(unknown)}")
-        return [spec for spec in self.catalog if not names or spec.schema_name in names or str(spec.id) in names]
+        chosen = [spec for spec in self.catalog if not names or spec.schema_name in names or str(spec.id) in names]
+        from_crm = {name for name, settings in self.sources.items() if settings.get("format") == "crm"}
+        return [spec.in_lower_case() if spec.schema_name in from_crm else spec for spec in chosen]
 
     def open_source(self, spark: SparkSession, schema_name: str, run_at: datetime) -> Source:
         match _expanded(self.sources.get(schema_name, {})):
@@ -64,7 +69,8 @@ class Config:
                 return JdbcSource(Database(spark, url, properties, self.batch_size))
             case {"format": "crm", "base_url": url, "client_id": client, "client_secret": secret, **options}:
                 numbers = {name: int(value) for name, value in options.items() if name != "grant_type"}
-                return CrmSource(spark, CrmService(url, client, secret, **{**options, **numbers}), run_at)
+                service = CrmService(url, client, secret, **{**options, **numbers})
+                return LowerCaseSource(CrmSource(spark, service, run_at), self.catalog)
         raise ConfigurationError(f"the schema {schema_name} needs a complete parquet, csv, jdbc or crm source")
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:

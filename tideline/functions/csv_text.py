@@ -7,6 +7,8 @@ patterns are possessive: they never backtrack, and match text of any length.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def csv_lines(body: Column | str) -> Column:
     return F.regexp_extract_all(body, F.lit(_RECORD), 0)
 
 
+def count_records(body: str) -> int:
+    """The number of records that :func:`csv_lines` finds below the header of one downloaded file."""
+    return max(sum(1 for _ in re.finditer(_RECORD, body)) - 1, 0)
+
+
 def csv_cells(line: Column) -> Column:
     """The cells of one line, out of their quotes. See :func:`cell_text` for the rest."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)

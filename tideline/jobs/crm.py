@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,18 @@ from tideline.loads.records import import_files, load_records, load_with_event_l
 from tideline.operators.constraints import column_violations
 from tideline.operators.records import CREATED, MODIFIED, live_objects, type_records
 from tideline.plans.backlog import load_mode
+from tideline.session import map_concurrently
 from tideline.sinks.csv_files import ExportFolder
 from tideline.sinks.event_log import read_events
 from tideline.sources.crm_exports import FILE_KEY, audit_jobs, export_files, whole_job_files
 from tideline.sources.crm_pages import audit_chains, complete_query_pages, page_records
+from tideline.sources.crm_pulls import marked_between, select_declared
+from tideline.sources.crm_replay import replay_exports, replay_queries
 from tideline.sources.csv_files import csv_records
 from tideline.storage import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def crm_query_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the typed accounts changed after the cursor, from the queries that were followed to their end."""
@@ -69,6 +76,39 @@ def crm_opportunity_load(spark: SparkSession, data_dir: str, run_at: datetime =
     return target.read()
 
 
+def crm_live_extract(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, export_root: str | None = None
+) -> DataFrame:
+    """Run every captured pull through the live client, and return the typed records after each object's cursor.
+
+    The files of successful exports are landed in dated folders. Each failed pull is listed with its reason
+    in the Parquet folder ``failed_pulls/<run time>`` beside them.
+    """
+    data, root = Dataset(spark, data_dir), export_root or new_folder(spark, "exports")
+    replays = {
+        ACCOUNTS: partial(replay_queries, responses=data.query_responses()),
+        OPPORTUNITIES: partial(replay_exports, responses=data.export_responses()),
+    }
+
+    def pull(table: TableId) -> tuple[DataFrame, DataFrame]:
+        spec, cursor, name = data.spec(table), data.stored_cursor(table), F.lit(table.table_name).alias("table_name")
+        pulls = replays[table](data.control_calls(table), soql=select_declared(spec, marked_between(spec, cursor)))
+        if pulls.bulk:
+            ExportFolder(spark, root, run_at.date(), spec.table_name).land(pulls.files())
+        typed = type_records(pulls.records(spec.column_names), spec, marker_at=spec.marking_column)
+        place = [name, "pull_id", "part_number", "record_position", "marker_at", "waited_seconds"]
+        pending = typed.where(F.col("marker_at") > timestamp(cursor)).select(*place, *spec.in_lower_case().column_names)
+        return pending, pulls.outcomes().where("failure IS NOT NULL").select(name, "*")
+
+    (accounts, opportunities), failures = zip(*map_concurrently(spark, pull, replays))
+    report = f"{root}/failed_pulls/{run_at:%Y%m%dT%H%M%S}"
+    union_all(failures).write.mode("ignore").parquet(report)
+    log.info("failed pulls are listed in %s", report)
+    shared = [name for name in accounts.columns if name in opportunities.columns]
+    ordered = accounts.select(*dict.fromkeys([*shared, *accounts.columns]))
+    return ordered.unionByName(opportunities, allowMissingColumns=True)
+
+
 def quarantine_replay(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, widened: Sequence[str] = ("Name",)
 ) -> DataFrame:

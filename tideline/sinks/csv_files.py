@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from tideline.functions.columns import local_frame
 from tideline.operators.extract import BATCH_SIZE
 from tideline.session import ship_with_tasks
 from tideline.sources.csv_files import CSV_DIALECT, read_csv, read_csv_bodies
-from tideline.storage import FileSystem, path_segment
+from tideline.storage import FileSystem, arrow_file_system, path_segment
 
 _LINE_END = "\n"
 
@@ -58,11 +57,11 @@ class ExportFolder:
         Spark's writers cannot name files, so tasks write them through Arrow's file systems. A file gets
         its name only when it is whole, which makes repeated tasks and repeated runs harmless.
         """
-        uri = re.sub(r"^s3a:", "s3:", FileSystem(self.spark, self.root).qualified(self.path))
+        uri = FileSystem(self.spark, self.root).qualified(self.path)
         stem = path_segment(self.table_name.lower().replace(" ", "_"))
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+            file_system, folder = arrow_file_system(uri)
             for batch in batches:
                 stored = [
                     _store_once(file_system, f"{folder}/{path_segment(job_id.as_py())}", f"{stem}_{number}.csv", body)

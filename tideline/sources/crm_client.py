@@ -10,22 +10,26 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from itertools import count
+from typing import NamedTuple
 from urllib.parse import urlencode
 
 from tideline.errors import ServiceError
+from tideline.functions.csv_text import count_records
+from tideline.functions.json_text import Number, as_integer, parse_object
 from tideline.sources.crm_exports import JOB_COMPLETE, NO_MORE_FILES, THROTTLED
 from tideline.sources.crm_pages import FIRST_PAGE
 
 # The service's endpoints, and the job states from which no files will come.
 TOKEN_PATH = "/services/oauth2/token"
 API_PATH = "/services/data/v60.0"
+JOBS_PATH = "/jobs/query"
 DEAD_JOB_STATES = ("Failed", "Aborted")
 
 UNAUTHORIZED = 401
 TIMEOUT_SECONDS = 300
 
 # Sends a request and returns the status and text of the answer.
-Transport = Callable[[urllib.request.Request], tuple[int, str]]
+Transport = Callable[[urllib.request.Request], tuple[int | None, str | None]]
 
 
 def http_transport(request: urllib.request.Request) -> tuple[int, str]:
@@ -38,7 +42,10 @@ def http_transport(request: urllib.request.Request) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class CrmService:
-    """How to reach the CRM. By default it allows 120 calls, then wants a pause of 70 seconds."""
+    """How to reach the CRM. By default it allows 120 calls, then wants a pause of 70 seconds.
+
+    An ``insistent`` client repeats a refused request as it is, instead of giving up or renewing its token.
+    """
 
     base_url: str
     client_id: str = field(repr=False)
@@ -50,66 +57,100 @@ class CrmService:
     job_deadline_seconds: float = 6 * 3600
     max_attempts: int = 6
     max_connections: int = 8
+    insistent: bool = False
     transport: Transport = field(default=http_transport, repr=False)
     sleep: Callable[[float], None] = field(default=time.sleep, repr=False)
 
 
+class Answer(NamedTuple):
+    status: int
+    body: str | None
+    fields: dict
+
+
+# The field, and its type, that a JSON answer must have to be of use. None stands for a file.
+Expected = tuple[str, type] | None
+
+
 class CrmClient:
-    """One of ``sharers`` clients that work at the same time and split the call budget evenly."""
+    """One of ``sharers`` clients that work at the same time and split the call budget evenly.
+
+    ``received`` counts the records delivered, and ``waited`` the seconds spent throttled or waiting for jobs.
+    """
 
     def __init__(self, service: CrmService, sharers: int = 1):
+        self.received, self.waited = 0, 0.0
         self._service = service
         self._budget = max(service.calls_per_window // sharers, 1)
         self._calls = 0
         self._token: str | None = None
 
-    def get_json(self, path: str) -> dict:
-        return json.loads(self._call(f"{API_PATH}{path}")[1])
+    def get_list(self, path: str, name: str) -> list:
+        return self._call(f"{API_PATH}{path}", (name, list)).fields[name]
+
+    def count(self, soql: str) -> int:
+        return int(self._call(_first_page(soql), ("totalSize", Number)).fields["totalSize"])
 
     def pages(self, soql: str) -> Iterator[tuple[str, str]]:
-        """The URL and body of each page of a query, deleted records included, up to its last."""
-        name, path, seen = FIRST_PAGE, f"{API_PATH}{FIRST_PAGE}?{urlencode({'q': soql})}", set()
+        """The URL and body of each page of a query, deleted records included. Raises if the last leaves any owing."""
+        name, path, seen, owed = FIRST_PAGE, _first_page(soql), set(), None
         while True:
-            body = self._call(path)[1]
+            _, body, page = self._call(path, ("records", list))
+            owed = self._owed(page.get("totalSize")) if owed is None else owed
+            self.received += len(page["records"])
             yield name, body
-            page = json.loads(body)
             if page.get("done") is True:
-                return
+                return self._settle(owed)
             seen.add(name)
-            name = path = page.get("nextRecordsUrl") or ""
+            name = path = page.get("nextRecordsUrl")
             # Anything but a path could lead the token to another host.
-            if not path.startswith("/") or name in seen:
+            if not isinstance(path, str) or not path.startswith("/") or name in seen:
                 raise ServiceError(f"paging broke off after {len(seen)} pages")
 
     def export(self, soql: str) -> Iterator[tuple[str, int, int, str]]:
-        """Run a bulk export. Yields job id, file number, status and body, up to the answer that ends it."""
-        job_id = json.loads(self._call(f"{API_PATH}/jobs/query", {"operation": "query", "query": soql})[1])["id"]
-        self._await_job(job_id)
+        """Run a bulk export. Yields job id, file number, status and body, up to the answer that ends it.
+
+        The service ends the files with the same status as it refuses a call, so an end before all
+        announced records have come raises.
+        """
+        job_id = self._call(f"{API_PATH}{JOBS_PATH}", ("id", str), {"operation": "query", "query": soql}).fields["id"]
+        owed = self._owed(self._await_job(job_id).get("numberRecordsProcessed"))
         for number in count():
-            path = f"{API_PATH}/jobs/query/{job_id}/results" + (f"/?locator={number}" if number else "")
-            status, body = self._call(path, is_json=False, accept=(200, NO_MORE_FILES))
+            path = f"{API_PATH}{JOBS_PATH}/{job_id}/results" + (f"/?locator={number}" if number else "")
+            status, body, _ = self._call(path, None)
             yield job_id, number, status, body
             if status == NO_MORE_FILES:
-                return
-
-    def _await_job(self, job_id: str) -> None:
-        waited = 0.0
-        while (state := self.get_json(f"/jobs/query/{job_id}")["state"]) != JOB_COMPLETE:
-            if state in DEAD_JOB_STATES or waited >= self._service.job_deadline_seconds:
-                raise ServiceError(f"export job {job_id} is {state} after {waited:.0f} s")
-            self._service.sleep(self._service.poll_seconds)
-            waited += self._service.poll_seconds
-
-    def _call(
-        self, path: str, payload: dict | None = None, is_json: bool = True, accept: tuple[int, ...] = (200,)
-    ) -> tuple[int, str]:
+                return self._settle(owed)
+            self.received += count_records(body)
+
+    def _owed(self, announced: object) -> int:
+        return self.received + (as_integer(announced) or 0)
+
+    def _settle(self, owed: int) -> None:
+        if self.received < owed:
+            raise ServiceError(f"{owed - self.received} announced records did not arrive")
+
+    def _await_job(self, job_id: str) -> dict:
+        for polls in count():
+            job = self._call(f"{API_PATH}{JOBS_PATH}/{job_id}", ("state", str)).fields
+            if job["state"] == JOB_COMPLETE:
+                return job
+            elapsed = polls * self._service.poll_seconds
+            if job["state"] in DEAD_JOB_STATES or elapsed >= self._service.job_deadline_seconds:
+                raise ServiceError(f"export job {job_id} is {job['state']} after {elapsed:.0f} s")
+            self._wait(self._service.poll_seconds)
+
+    def _call(self, path: str, expected: Expected, payload: dict | None = None) -> Answer:
         def request() -> urllib.request.Request:
             body = payload and json.dumps(payload).encode()
             call = urllib.request.Request(self._service.base_url + path, body, {"Content-Type": "application/json"})
             call.add_unredirected_header("Authorization", f"Bearer {self._current_token()}")
+            if self._calls and self._calls % self._budget == 0:
+                self._service.sleep(self._service.window_seconds)
+            self._calls += 1
             return call
 
-        return self._with_retries(path, request, is_json, accept)
+        return self._with_retries(path, request, expected)
 
     def _current_token(self) -> str:
         if self._token is None:
@@ -120,43 +161,43 @@ class CrmClient:
                 "client_secret": service.client_secret,
             }
             request = urllib.request.Request(service.base_url + TOKEN_PATH, urlencode(form).encode())
-            self._token = json.loads(self._with_retries(TOKEN_PATH, lambda: request, True, (200,))[1])["access_token"]
+            self._token = self._with_retries(TOKEN_PATH, lambda: request, ("access_token", str)).fields["access_token"]
         return self._token
 
-    def _with_retries(
-        self, path: str, request: Callable[[], urllib.request.Request], is_json: bool, accept: tuple[int, ...]
-    ) -> tuple[int, str]:
+    def _with_retries(self, path: str, request: Callable[[], urllib.request.Request], expected: Expected) -> Answer:
         """Wait out throttling, renew an expired token, and back off from outages and cut-off answers."""
-        for attempt in range(self._service.max_attempts):
+        service = self._service
+        for attempt in range(service.max_attempts):
             status, body = self._send(request())
-            if status in accept and (not is_json or _is_json(body)):
-                return status, body
+            if answer := _usable(status, body, expected):
+                return answer
             if status == THROTTLED:
-                self._pause()
+                self._wait(service.window_seconds)
+            elif service.insistent or status in (None, 200) or status >= 500:
+                service.sleep(min(2**attempt, service.window_seconds))
             elif status == UNAUTHORIZED and self._token:
                 self._token = None
-            elif status is None or status in accept or status >= 500:
-                self._service.sleep(min(2**attempt, self._service.window_seconds))
             else:
                 break
         raise ServiceError(f"{path.partition('?')[0]} failed with status {status} on attempt {attempt + 1}")
 
-    def _send(self, request: urllib.request.Request) -> tuple[int | None, str]:
-        if self._calls >= self._budget:
-            self._pause()
-        self._calls += 1
+    def _send(self, request: urllib.request.Request) -> tuple[int | None, str | None]:
         try:
             return self._service.transport(request)
         except (OSError, HTTPException):
-            return None, ""
+            return None, None
 
-    def _pause(self) -> None:
-        self._service.sleep(self._service.window_seconds)
-        self._calls = 0
+    def _wait(self, seconds: float) -> None:
+        self._service.sleep(seconds)
+        self.waited += seconds
 
 
-def _is_json(text: str) -> bool:
-    try:
-        return isinstance(json.loads(text), dict)
-    except ValueError:
-        return False
+def _first_page(soql: str) -> str:
+    return f"{API_PATH}{FIRST_PAGE}?{urlencode({'q': soql})}"
+
+
+def _usable(status: int | None, body: str | None, expected: Expected) -> Answer | None:
+    if expected is None:
+        return Answer(status, body, {}) if status == NO_MORE_FILES or (status == 200 and body is not None) else None
+    fields = (status == 200 and parse_object(body)) or {}
+    return Answer(status, body, fields) if type(fields.get(expected[0])) is expected[1] else None

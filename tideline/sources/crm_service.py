@@ -2,168 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
-from urllib.parse import urlencode
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tideline.catalog import TableSpec
-from tideline.functions.columns import local_frame, struct_of, union_all
+from tideline.errors import ServiceError
+from tideline.functions.columns import all_quoted, local_frame, union_all
 from tideline.functions.times import EPOCH
 from tideline.operators.extract import after_cursor
-from tideline.operators.records import ID
 from tideline.operators.validation import live_columns_of
-from tideline.plans.backlog import BULK_THRESHOLD, LoadMode
 from tideline.session import ship_with_tasks
-from tideline.sources import crm_exports, crm_pages
 from tideline.sources.base import Source
 from tideline.sources.crm_client import CrmClient, CrmService
-from tideline.sources.crm_exports import JOB_COMPLETE
-from tideline.sources.csv_files import csv_records
+from tideline.sources.crm_pulls import PULL_SCHEMA, Pulls, in_batches, marked_between, run_pull, select_declared
 from tideline.storage import materialize
 
 RECORDS_PER_QUERY = 100_000
+FETCH_ATTEMPTS = 2
 
 _SECOND = timedelta(seconds=1)
 
+# A SOQL condition, and the number of records that the service counted for it.
+Counted = tuple[str, int]
+
 
 class CrmSource(Source):
-    """CRM objects as they stand at ``until``. Records come as text, with ``response_id`` and ``record_position``.
+    """CRM objects, whose records come as text with ``response_id`` and ``record_position``.
+
+    Reads are cut into marker ranges up to ``now``, the last of which is open. A range that fails, or
+    yields fewer records than were counted or announced, is counted and fetched again. If it is still
+    short the read raises :class:`ServiceError`, so no load can commit part of it.
 
     The service may answer differently when asked twice, so responses are stored in the shared folder
     before anything reads them. A task that is lost repeats its own queries and nobody else's.
     """
 
     def __init__(
-        self, spark: SparkSession, service: CrmService, until: datetime, records_per_query: int = RECORDS_PER_QUERY
+        self, spark: SparkSession, service: CrmService, now: datetime, records_per_query: int = RECORDS_PER_QUERY
     ):
         super().__init__(spark)
         self._service = service
         self._client = CrmClient(service)
-        self._until = until.replace(microsecond=0)
+        self._now = now.replace(microsecond=0)
         self._records_per_query = records_per_query
 
     def scan(self, spec: TableSpec) -> DataFrame:
-        marker = spec.marking_column
-        unreachable = [f"{marker} = null", f"{marker} <= {_soql_time(EPOCH)}"]
-        return self._records(spec, [*unreachable, *self._conditions(spec, EPOCH)], bulk=False)
+        unreachable = [f"{spec.marking_column} = null", marked_between(spec, None, EPOCH)]
+        counted = [(condition, self._count(spec, condition)) for condition in unreachable]
+        return _records(self._pull(spec, [*counted, *self._ranges(spec, EPOCH, None)], bulk=False), spec)
 
-    def read_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
-        return after_cursor(self.fetch_after(spec, cursor, bulk), spec, cursor)
+    def read_after(
+        self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
+    ) -> DataFrame:
+        pulls = self._pull(spec, self._ranges(spec, cursor, until), bulk)
+        return after_cursor(_records(pulls, spec), spec, cursor, until)
 
     def fetch_after(self, spec: TableSpec, cursor: datetime, bulk: bool = False) -> DataFrame:
         """All that the service sends from the start of the cursor's second on, unreadable markers included."""
-        return self._records(spec, self._conditions(spec, cursor), bulk)
+        return _records(self._pull(spec, self._ranges(spec, cursor, None), bulk), spec)
+
+    def export_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
+        """The same records as bulk export files: ``job_id``, ``file_number`` and the ``body`` as downloaded."""
+        return self._pull(spec, self._ranges(spec, cursor, None), bulk=True).files()
 
     def count_after(self, spec: TableSpec, cursor: datetime) -> DataFrame:
-        return local_frame(self.spark, [(self._count(spec, cursor, self._until),)], "egress_volume bigint")
+        return local_frame(self.spark, [(self._count(spec, marked_between(spec, cursor)),)], "egress_volume bigint")
+
+    def count_all(self, spec: TableSpec) -> DataFrame:
+        return local_frame(self.spark, [(self._count(spec, None),)], "source_rows bigint")
 
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
-        objects = {entry["name"].lower() for entry in self._client.get_json("/sobjects")["sobjects"]}
+        objects = {entry["name"].lower() for entry in self._client.get_list("/sobjects", "sobjects")}
         schemas = {}
         for spec in specs:
             if spec.table_name.lower() in objects:
-                fields = self._client.get_json(f"/sobjects/{spec.table_name}/describe")["fields"]
+                fields = self._client.get_list(f"/sobjects/{spec.table_name}/describe", "fields")
                 schemas[spec.id] = StructType([StructField(field["name"], StringType()) for field in fields])
         return live_columns_of(self.spark, "source", schemas)
 
-    def query_responses(self, queries: Sequence[str]) -> DataFrame:
-        """Page through SOQL queries, and return the responses as :mod:`crm_pages` reads them."""
-
-        def responses(client: CrmClient, number: int, soql: str) -> Iterator[dict]:
-            for url, body in client.pages(soql):
-                yield {"query_id": number, "request_url": url, "http_status": 200, "body": body}
-
-        return self._fetch(queries, responses, crm_pages.RESPONSE_SCHEMA)
-
-    def export_responses(self, queries: Sequence[str]) -> DataFrame:
-        """Run SOQL queries as bulk exports, and return the responses as :mod:`crm_exports` reads them."""
-
-        def responses(client: CrmClient, number: int, soql: str) -> Iterator[dict]:
-            for job_id, file_number, status, body in client.export(soql):
-                file = {"job_id": job_id, "job_state": JOB_COMPLETE, "file_number": file_number}
-                yield {**file, "http_status": status, "body": body}
-
-        return self._fetch(queries, responses, crm_exports.RESPONSE_SCHEMA)
-
-    def _records(self, spec: TableSpec, conditions: Sequence[str], bulk: bool) -> DataFrame:
-        fields = spec.column_names
-        queries = [f"SELECT {', '.join(fields)} FROM {spec.table_name} WHERE {condition}" for condition in conditions]
-        if bulk:
-            return csv_records(
-                crm_exports.downloads(self.export_responses(queries)).select("response_id", "body"), fields
-            )
-        return crm_pages.page_records(crm_pages.read_pages(self.query_responses(queries), fields))
-
-    def _fetch(self, queries: Sequence[str], responses: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
-        service, tasks = self._service, max(min(len(queries), self._service.max_connections), 1)
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    def _pull(self, spec: TableSpec, counted: Sequence[Counted], bulk: bool) -> Pulls:
+        wanted, finished = dict(enumerate(counted)), []
+        for _ in range(FETCH_ATTEMPTS):
+            stored = self._fetch(spec, wanted, bulk)
+            failures = dict(Pulls(stored, bulk).outcomes().select("pull_id", "failure").dropna().collect())
+            finished.append(stored.where(~F.col("pull_id").isin(list(failures))))
+            if not failures:
+                return Pulls(union_all(finished), bulk)
+            wanted = {number: (wanted[number][0], self._count(spec, wanted[number][0])) for number in failures}
+        raise ServiceError(f"{len(failures)} ranges of {spec.id} are incomplete: {failures[min(failures)]}")
+
+    def _fetch(self, spec: TableSpec, wanted: dict[int, Counted], bulk: bool) -> DataFrame:
+        pulls = [(number, select_declared(spec, where), bulk, count) for number, (where, count) in wanted.items()]
+        service, tasks = self._service, min(len(pulls), self._service.max_connections)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client = CrmClient(service, sharers=tasks)
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                for call, response in enumerate(responses(client, number, queries[number])):
-                    stamps = {
-                        "response_id": (number << 32) + call,
-                        "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-                    }
-                    yield pa.RecordBatch.from_pylist([{**response, **stamps}], arrow_schema)
+            places = (place for batch in batches for place in batch["id"].to_pylist())
+            return in_batches(row for place in places for row in run_pull(client, *pulls[place]))
 
         ship_with_tasks()
-        return materialize(self.spark.range(len(queries), numPartitions=tasks).mapInArrow(fetch, schema))
+        return materialize(self.spark.range(len(pulls), numPartitions=tasks).mapInArrow(fetch, PULL_SCHEMA))
 
-    def _conditions(self, spec: TableSpec, cursor: datetime) -> list[str]:
-        """Marker ranges of at most ``records_per_query`` records, unless more than that share one second."""
-        start = cursor.replace(microsecond=0)
-        waiting, ranges = [(start, self._until, self._count(spec, start, self._until))], []
+    def _ranges(self, spec: TableSpec, cursor: datetime, until: datetime | None) -> list[Counted]:
+        """Marker ranges of at most ``records_per_query`` records, unless more share one second or lie in the future."""
+        start, end = cursor.replace(microsecond=0), until and until.replace(microsecond=0) + _SECOND
+        waiting, ranges = [(start, end, self._count(spec, marked_between(spec, start, end)))], []
         while waiting:
             low, high, records = waiting.pop()
-            if records > self._records_per_query and high - low > _SECOND:
-                middle = low + (high - low) // _SECOND // 2 * _SECOND
-                earlier = self._count(spec, low, middle)
+            if records > self._records_per_query and (high or self._now) - low > _SECOND:
+                middle = low + ((high or self._now) - low) // _SECOND // 2 * _SECOND
+                earlier = self._count(spec, marked_between(spec, low, middle))
                 waiting += [(middle, high, records - earlier), (low, middle, earlier)]
             elif ranges and (records <= 0 or ranges[-1][2] <= 0 or ranges[-1][2] + records <= self._records_per_query):
                 ranges[-1] = (ranges[-1][0], high, ranges[-1][2] + records)
             else:
                 ranges.append((low, high, records))
-        return [_between(spec, low, high) for low, high, _ in ranges]
-
-    def _count(self, spec: TableSpec, low: datetime, high: datetime) -> int:
-        soql = f"SELECT COUNT() FROM {spec.table_name} WHERE {_between(spec, low, high)}"
-        return self._client.get_json(f"{crm_pages.FIRST_PAGE}?{urlencode({'q': soql})}")["totalSize"]
+        return [(marked_between(spec, low, high), records) for low, high, records in ranges]
 
+    def _count(self, spec: TableSpec, condition: str | None) -> int:
+        where = f" WHERE {condition}" if condition else ""
+        return self._client.count(f"SELECT COUNT() FROM {spec.table_name}{where}")
 
-def pull_changes(
-    source: CrmSource, cursors: Mapping[TableSpec, datetime], bulk_threshold: int = BULK_THRESHOLD
-) -> DataFrame:
-    """Fetch what each object has after its cursor: by paging if that is little, else by bulk export.
 
-    One row per record, with its ``load_mode``, id, marker in UTC and all its declared fields as JSON.
-    """
-    pulled = []
-    for spec, cursor in cursors.items():
-        mode = LoadMode.for_rows(source.pending_rows(spec, cursor), bulk_threshold)
-        records = source.read_after(spec, cursor, bulk=mode == LoadMode.BULK)
-        pulled.append(
-            records.select(
-                *spec.labels(),
-                F.lit(mode.value).alias("load_mode"),
-                F.col(ID).alias("id"),
-                spec.marker(records).alias("marked_at"),
-                F.to_json(struct_of(spec.column_names)).alias("record"),
-            )
-        )
-    return union_all(pulled)
-
-
-def _between(spec: TableSpec, low: datetime, high: datetime) -> str:
-    return f"{spec.marking_column} > {_soql_time(low)} AND {spec.marking_column} <= {_soql_time(high)}"
-
-
-def _soql_time(time: datetime) -> str:
-    return f"{time.isoformat(timespec='milliseconds')}Z"
+def _records(pulls: Pulls, spec: TableSpec) -> DataFrame:
+    response_id = "shiftleft(pull_id, 32) + part_number AS response_id"
+    return pulls.records(spec.column_names).selectExpr(response_id, "record_position", *all_quoted(spec.column_names))

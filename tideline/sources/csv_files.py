@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tideline.catalog import TableSpec
-from tideline.functions.columns import all_quoted, evaluate_once, quoted, text_literal
+from tideline.errors import CatalogMismatch
+from tideline.functions.columns import all_quoted, evaluate_once, local_frame, quoted, text_literal, union_all
 from tideline.functions.csv_text import cell_text, csv_cells, csv_lines
 from tideline.operators.extract import project_declared
 from tideline.operators.validation import live_columns_of
+from tideline.session import ship_with_tasks
 from tideline.sources.base import Source
-from tideline.storage import FileSystem
+from tideline.storage import FileSystem, arrow_file_system, glob_literal
+
+MAX_HEADER_BYTES = 1 << 20
 
 # CSV as PostgreSQL writes it: quotes are doubled, a null is nothing and an empty string is "".
 CSV_DIALECT = {
@@ -54,7 +63,7 @@ def read_csv_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files of any size that share one header: as ``schema``, or else as text.
 
@@ -68,8 +77,41 @@ def read_csv(
     return reader.csv(path, schema=schema, lineSep=line_end)
 
 
+def csv_paths(spark: SparkSession, folders: Sequence[str], names: str = "*.csv") -> DataFrame:
+    """The ``path`` of every file with such a name, and some content, below some folders. No file is opened."""
+    if not folders:
+        return local_frame(spark, [], "path string")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    listed = reader.load([glob_literal(folder) for folder in folders])
+    return listed.where("length > 0").select("path")
+
+
+def read_csv_files(paths: DataFrame) -> list[DataFrame]:
+    """Read CSV files of any size as text, each by its own header: one DataFrame for each header that occurs.
+
+    Tasks fetch the first line of each file. Only the paths are collected, as in any listing by Spark.
+    """
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = pa.array(map(_first_line, batch["path"].to_pylist()), pa.binary())
+            yield batch.append_column("header", headers)
+
+    ship_with_tasks()
+    groups = defaultdict(list)
+    for path, header in sorted(paths.mapInArrow(with_headers, "path string, header binary").collect()):
+        groups[bytes(header)].append(glob_literal(path))
+    return [
+        read_csv(paths.sparkSession, alike, _text_columns(header), line_end=None if b"\r" in header else "\n")
+        for header, alike in groups.items()
+    ]
+
+
 class CsvSource(Source):
-    """Tables that arrive as CSV at ``<root>/<layout>``, a file or a folder. A load types and checks their text."""
+    """Tables that arrive as CSV at ``<root>/<layout>``, a file or a folder. A load types and checks their text.
+
+    Files may differ in the order and number of their columns, but each must have all that are declared.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "{schema}/{table}"):
         super().__init__(spark)
@@ -77,13 +119,29 @@ class CsvSource(Source):
         self._layout = layout
 
     def scan(self, spec: TableSpec) -> DataFrame:
-        return project_declared(read_csv(self.spark, self._path(spec)), spec)
+        if not (layouts := self._layouts(spec)):
+            raise CatalogMismatch(f"the source has no table {spec.id}")
+        return union_all(project_declared(rows, spec) for rows in layouts)
 
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
-        files = FileSystem(self.spark, self._root)
-        paths = {spec.id: self._path(spec) for spec in specs}
-        schemas = {table: read_csv(self.spark, path).schema for table, path in paths.items() if files.exists(path)}
+        schemas = {}
+        for spec in specs:
+            if layouts := self._layouts(spec):
+                shared = [field for field in layouts[0].schema if all(field.name in rows.columns for rows in layouts)]
+                schemas[spec.id] = StructType(shared)
         return live_columns_of(self.spark, "source", schemas)
 
-    def _path(self, spec: TableSpec) -> str:
-        return f"{self._root}/{self._layout.format(schema=spec.schema_name, table=spec.table_name)}"
+    def _layouts(self, spec: TableSpec) -> list[DataFrame]:
+        path = f"{self._root}/{self._layout.format(schema=spec.schema_name, table=spec.table_name)}"
+        return read_csv_files(csv_paths(self.spark, FileSystem(self.spark, path).matching(path), "*"))
+
+
+def _text_columns(header: bytes) -> StructType:
+    names = next(csv.reader(header.decode("utf-8-sig").splitlines()))
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _first_line(path: str) -> bytes:
+    file_system, name = arrow_file_system(quote(path, safe="/:@"))
+    with file_system.open_input_stream(name) as stream:
+        return io.BufferedReader(stream).readline(MAX_HEADER_BYTES)
