@@ -43,7 +43,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or ``within`` value is null, or its vector is null, empty, zero or
     has a null or non-finite component. Vectors of different lengths never link. Repeated rows are copies
-    of each other. Other columns are ignored, and no rows give no rows.
+    of each other, and different vectors under one id pool their links. Other columns are ignored, and no
+    rows give no rows.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("min_cosine and recall must lie between 0 and 1")

@@ -15,10 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_column
-from tideline.llm.batches import map_slices, offsets_of, slices, whole_text
+from tideline.llm.batches import map_slices, slices, whole_text
 from tideline.llm.calibration import best_temperature, softmax
 from tideline.llm.sampling import SampleSize, collect_sample, sample_texts, text_facts
 from tideline.session import ship_with_tasks

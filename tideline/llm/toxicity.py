@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import as_column
 from tideline.llm.batches import map_slices, whole_text
 from tideline.llm.sampling import SampleSize, collect_sample, sample_texts, text_facts
-from tideline.llm.toxicity_model import Schedule, ToxicityModel, fit
+from tideline.llm.toxicity_model import ToxicityModel
+from tideline.llm.toxicity_training import Schedule, fit
 
 SLICE_BYTES = 2 << 20
 TRAINING_SAMPLE = SampleSize(rows=4_000, bytes=6_000_000)

@@ -1,8 +1,7 @@
-"""The toxicity classifier: word and character embeddings under a recurrent network, and how they are fitted.
+"""The toxicity classifier: word and character embeddings under a recurrent network.
 
 Each word enters as its own embedding next to the sum of its character n-grams' embeddings, so unseen forms
-of a known insult are recognised. Labels belong to whole texts, so fitting alternates between finding each
-text's worst window and descending on those windows.
+of a known insult are recognised.
 """
 
 from __future__ import annotations
@@ -18,25 +17,8 @@ from tideline.llm import recurrent
 from tideline.llm.batches import offsets_of, positions_in_runs, slices
 from tideline.llm.word_windows import WordWindows, character_ngrams
 
-WORD_FEATURES, CHARACTER_FEATURES, HIDDEN, ATTENTION = 8, 8, 12, 8
 SPELLED_BYTES, SCORED_WINDOWS = 1 << 17, 256
 
-# The chance that a text is labelled toxic although no window shows why. Without it such texts are learned by heart.
-LABEL_NOISE = 0.15
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """``rounds`` choices of windows, each followed by ``steps`` updates on ``batch`` windows of either class."""
-
-    rounds: int = 4
-    steps: int = 40
-    batch: int = 32
-    network_rate: float = 0.02
-    embedding_rate: float = 0.05
-    word_dropout: float = 0.5
-    seed: int = 0
-
 
 class Spelling(NamedTuple):
     """For some words: an entry for each word, one for each of their n-grams, and the offsets between words in those."""
@@ -67,28 +49,6 @@ class Embedding:
     keys: pd.Index
     features: np.ndarray
 
-    @classmethod
-    def initial(cls, keys: np.ndarray, counts: np.ndarray, size: int, random: np.random.Generator) -> Embedding:
-        """Small random features for the keys seen more than once, given their clean and toxic ``counts``.
-
-        The first feature starts at how surely a key is confined to toxic texts, by a Wilson bound on its
-        share. That lets a few dozen toxic texts teach what random starts need thousands for.
-        """
-        clean, toxic = pd.DataFrame(counts.T).groupby(keys).sum().pipe(lambda sums: (sums[0], sums[1]))
-        seen = (clean + toxic)[clean + toxic > 1]
-        usual, share, doubt = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2), toxic[seen.index] / seen, 9 / seen
-        lowest = (share + doubt / 2 - np.sqrt(doubt * (share * (1 - share) + doubt / 4))) / (1 + doubt)
-        sureness, purity = (((value - usual) / (1 - usual)).clip(0) for value in (lowest, share))
-        features = np.zeros((size, len(seen) + 1), np.float32)
-        features[:, :-1] = random.normal(0, 0.001, (size, len(seen)))
-        features[0, :-1] = 12 * (sureness * purity) ** 2
-        return cls(seen.index, features)
-
-    def descend(self, columns: np.ndarray, steps: np.ndarray) -> None:
-        for feature, step in zip(self.features, steps):
-            np.subtract.at(feature, columns, step)
-        self.features[:, -1] = 0
-
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -97,23 +57,27 @@ class ToxicityModel:
     network: recurrent.Weights
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(recurrent.sigmoid(self.text_logits(WordWindows.of(texts))))
-
-    def text_logits(self, windows: WordWindows) -> np.ndarray:
-        """The logit of each text's worst window; minus infinity if it has none."""
+        """The probability that each text's worst window is toxic; 0 if it has none."""
+        windows, scores = WordWindows.of(texts), np.zeros(len(texts))
         worded = np.diff(windows.offsets) > 0
-        logits = np.full(len(worded), -np.inf)
         if worded.any():
-            logits[worded] = np.maximum.reduceat(self.window_logits(windows), windows.offsets[:-1][worded])
-        return logits
+            worst = np.maximum.reduceat(self.window_logits(windows), windows.offsets[:-1][worded])
+            scores[worded] = recurrent.sigmoid(worst.astype(np.float64))
+        return pa.array(scores)
 
     def window_logits(self, windows: WordWindows) -> np.ndarray:
         spellings = (self.columns(Spelling.of(part)) for part in slices(windows.distinct, SPELLED_BYTES))
-        vectors, logits = np.concatenate([self.vectors(spelling) for spelling in spellings]), []
-        for first in range(0, len(windows.starts), SCORED_WINDOWS):
-            words, present = windows.steps(slice(first, first + SCORED_WINDOWS))
-            logits.append(recurrent.forward(self.network, _inputs(vectors, words, present), present))
-        return np.concatenate(logits)
+        vectors = np.concatenate([self.vectors(spelling) for spelling in spellings])
+        batches = (slice(first, first + SCORED_WINDOWS) for first in range(0, len(windows.starts), SCORED_WINDOWS))
+        return np.concatenate([self.logits(vectors, *windows.steps(batch)) for batch in batches])
+
+    def logits(
+        self, vectors: np.ndarray, words: np.ndarray, present: np.ndarray, tape: dict | None = None
+    ) -> np.ndarray:
+        """The logits of windows whose ``words`` are rows of ``vectors``."""
+        inputs = vectors.take(words, axis=0)
+        inputs[~present] = 0
+        return recurrent.forward(self.network, inputs.transpose(0, 2, 1), present, tape)
 
     def columns(self, keys: Spelling) -> Spelling:
         words, ngrams = self.words.keys.get_indexer(keys.words), self.characters.keys.get_indexer(keys.ngrams)
@@ -123,84 +87,3 @@ class ToxicityModel:
         """The network's input for some words, one row each."""
         spelled = np.add.reduceat(self.characters.features.take(columns.ngrams, axis=1), columns.offsets[:-1], axis=1)
         return np.vstack([self.words.features.take(columns.words, axis=1), spelled * columns.ngram_weight]).T.copy()
-
-
-def fit(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, schedule: Schedule) -> ToxicityModel:
-    """Fit a model to texts in memory, and set its bias for a corpus in which ``toxic_share`` of the texts are toxic."""
-    random, windows = np.random.default_rng(schedule.seed), WordWindows.of(texts)
-    keys, counts = Spelling.of(windows.distinct), _texts_per_word(windows, is_toxic)
-    model = ToxicityModel(
-        Embedding.initial(keys.words, counts, WORD_FEATURES, random),
-        Embedding.initial(keys.ngrams, counts.repeat(np.diff(keys.offsets), axis=1), CHARACTER_FEATURES, random),
-        recurrent.initial_weights(WORD_FEATURES + CHARACTER_FEATURES, HIDDEN, ATTENTION, random),
-    )
-    window_counts = np.diff(windows.offsets)
-    clean, toxic = (np.flatnonzero((window_counts > 0) & (is_toxic == label)) for label in (False, True))
-    if not len(clean) or not len(toxic):
-        model.network["output_bias"][:] = -np.inf
-        return model
-
-    descent = _Descent(model, model.columns(keys), schedule, random, recurrent.Adam())
-    text_of_window = np.repeat(np.arange(len(texts)), window_counts)
-    for number in range(schedule.rounds):
-        badness = model.window_logits(windows) if number else random.random(len(text_of_window))
-        worst = np.lexsort((badness, text_of_window))[windows.offsets[1:] - 1]
-        for _ in range(schedule.steps):
-            chosen = np.concatenate([random.choice(clean, schedule.batch), random.choice(toxic, schedule.batch)])
-            descent.step(*windows.steps(worst[chosen]), is_toxic[chosen])
-
-    logits = model.text_logits(windows)
-    model.network["output_bias"] += _best_shift(logits[clean], logits[toxic], toxic_share)
-    return model
-
-
-@dataclass
-class _Descent:
-    model: ToxicityModel
-    columns: Spelling
-    schedule: Schedule
-    random: np.random.Generator
-    optimizer: recurrent.Adam
-
-    def step(self, words: np.ndarray, present: np.ndarray, is_toxic: np.ndarray) -> None:
-        """Update the network and both embeddings on the cross entropy of some windows, at a falling rate."""
-        model, schedule, tape = self.model, self.schedule, {}
-        used, places = np.unique(words, return_inverse=True)
-        columns = self.columns.take(used)
-        columns.words[self.random.random(len(used)) < schedule.word_dropout] = -1
-
-        inputs = _inputs(model.vectors(columns), places, present)
-        chance = recurrent.sigmoid(recurrent.forward(model.network, inputs, present, tape))
-        explained = is_toxic * chance / (chance + LABEL_NOISE * (1 - chance))
-        gradients, d_inputs = recurrent.backward(model.network, tape, (chance - explained) / len(chance))
-
-        remaining = 1 - self.optimizer.steps / (schedule.rounds * schedule.steps)
-        self.optimizer.update(model.network, gradients, remaining * schedule.network_rate)
-        by_word = [np.bincount(places[present], values[present], len(used)) for values in d_inputs.transpose(1, 0, 2)]
-        steps = remaining * schedule.embedding_rate * np.array(by_word, np.float32)
-        model.words.descend(columns.words, steps[:WORD_FEATURES])
-        by_ngram = (steps[WORD_FEATURES:] * columns.ngram_weight).repeat(np.diff(columns.offsets), axis=1)
-        model.characters.descend(columns.ngrams, by_ngram)
-
-
-def _texts_per_word(windows: WordWindows, is_toxic: np.ndarray) -> np.ndarray:
-    """In how many clean texts, and in how many toxic ones, each distinct word occurs."""
-    size, text_of_word = len(windows.distinct), np.repeat(np.arange(len(is_toxic)), np.diff(windows.word_offsets))
-    texts, words = np.divmod(pd.unique(text_of_word * size + windows.words), max(size, 1))
-    return np.array([np.bincount(words[is_toxic[texts] == label], minlength=size) for label in (False, True)], np.int32)
-
-
-def _best_shift(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> float:
-    """What to add to the logits for the least squared error, were the two classes as frequent as in the corpus."""
-
-    def error(shift: float) -> float:
-        alarms, misses = recurrent.sigmoid(clean + shift), recurrent.sigmoid(-toxic - shift)
-        return (1 - toxic_share) * np.mean(alarms**2) + toxic_share * np.mean(misses**2)
-
-    return min(np.linspace(-4, 4, 81), key=error)
-
-
-def _inputs(vectors: np.ndarray, words: np.ndarray, present: np.ndarray) -> np.ndarray:
-    inputs = vectors.take(words, axis=0)
-    inputs[~present] = 0
-    return inputs.transpose(0, 2, 1)

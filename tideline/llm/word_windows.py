@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -42,6 +43,13 @@ class WordWindows:
         starts = np.maximum(ends - WINDOW_WORDS, first)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), word_offsets, starts, ends, offsets_of(counts))
 
+    def only(self, windows: np.ndarray) -> WordWindows:
+        """Some of the windows, each as a text of its own."""
+        lengths = self.ends[windows] - self.starts[windows]
+        words, used = pd.factorize(self.words[positions_in_runs(self.starts[windows], lengths)])
+        bounds = offsets_of(lengths)
+        return WordWindows(self.distinct.take(used), words, bounds, bounds[:-1], bounds[1:], np.arange(len(bounds)))
+
     def steps(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The word at each step of some windows, one window per column, and whether the window reaches that step."""
         places, ends = self.starts[windows] + np.arange(WINDOW_WORDS)[:, None], self.ends[windows]
