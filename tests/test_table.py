@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import column
 from tideline.errors import ConcurrentCommit, ConfigurationError
-from tideline.storage import materialize, path_segment, shared_folder
+from tideline.storage import FileSystem, materialize, path_segment, shared_folder, temporary_folders
 from tideline.warehouse.table import Table
 
 
@@ -51,6 +51,14 @@ def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_folders(spark):
+        files = materialize(spark.range(2)).inputFiles()
+    assert files and not any(map(FileSystem(spark, files[0]).exists, files))
+    assert earlier.count() + materialize(spark.range(3)).count() == 4
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -27,7 +27,7 @@ from tideline.plans.backlog import LoadMode
 from tideline.session import build_session
 from tideline.sinks.csv_files import ExportFolder
 from tideline.sources.base import LowerCaseSource, Source
-from tideline.storage import path_segment
+from tideline.storage import path_segment, temporary_folders
 from tideline.warehouse.parquet import ParquetWarehouse
 from tideline.warehouse.table import Table
 
@@ -166,17 +166,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
         if arguments.command == "job":
-            report = all_jobs()[arguments.name](spark, arguments.data_dir)
+            _deliver(all_jobs()[arguments.name](spark, arguments.data_dir), arguments)
         else:
-            report = COMMANDS[arguments.command](Commands(spark, arguments))
+            with temporary_folders(spark):
+                _deliver(COMMANDS[arguments.command](Commands(spark, arguments)), arguments)
     except TidelineError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(report: DataFrame | None, arguments: argparse.Namespace) -> None:
     if report is not None and arguments.output:
         report.write.parquet(arguments.output)
     elif report is not None:
         report.show(arguments.rows, truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -19,6 +19,7 @@ from tideline.functions.times import EPOCH
 
 # Characters that would end a path segment, act as a glob or hide a folder from Spark's listing.
 _UNSAFE_IN_PATH = re.compile(r"^[._]|[\x00-\x1f/\\%:=*?\[\]{}]")
+_SCOPE = "spark.tideline.folderScope"
 
 
 class FileSystem:
@@ -75,6 +76,17 @@ class FileSystem:
             return False
         raise OSError(f"could not rename {draft} to {path}")
 
+    @contextmanager
+    def made_for_a_while(self, folder: str) -> Iterator[None]:
+        """Create a folder that must not exist yet, and remove it with its content afterwards."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def publish_text(self, text: str, path: str) -> bool:
         """Create a file that appears with its whole content or not at all; False if it exists."""
         draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
@@ -118,7 +130,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tideline/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/tideline/{spark.conf.get(_SCOPE, '')}{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's new folders in one that is made for this block, and remove that when the block ends.
+
+    Results that still read from them must have been written out by then.
+    """
+    outer, scope = spark.conf.get(_SCOPE, ""), f"run-{uuid.uuid4().hex}/"
+    own_folder = f"{shared_folder(spark)}/tideline/{scope}"
+    with FileSystem(spark, own_folder).made_for_a_while(own_folder):
+        spark.conf.set(_SCOPE, scope)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE, outer)
 
 
 def write_measured(rows: DataFrame, folder: str, omit: Sequence[str] = (), **metrics: Column) -> dict:
