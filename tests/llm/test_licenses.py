@@ -1,3 +1,5 @@
+"""The documents, their notices and their owners are made up."""
+
 import random
 
 import pytest
