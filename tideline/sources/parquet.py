@@ -14,7 +14,7 @@ from tideline.errors import CatalogMismatch
 from tideline.operators.extract import after_cursor, project_declared
 from tideline.operators.validation import live_columns_of
 from tideline.sources.base import Source
-from tideline.storage import FileSystem
+from tideline.storage import FileSystem, glob_literal
 
 
 class ParquetSource(Source):
@@ -79,5 +79,5 @@ def _common_schema(spark: SparkSession, path: str) -> StructType:
     if len(table.inputFiles()) < 2:
         return table.schema
     newest = spark.read.format("binaryFile").load(path).agg(F.max_by("path", "modificationTime")).first()[0]
-    still_there = spark.read.option("basePath", path).parquet(newest).columns
+    still_there = spark.read.option("basePath", path).parquet(glob_literal(newest)).columns
     return StructType([field for field in table.schema if field.name in still_there])

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegralType
 
 from tideline.functions.columns import as_column
-from tideline.sinks.slices import cluster_by
 from tideline.storage import cached
 from tideline.streaming.sinks import Batch, for_each_batch
 from tideline.warehouse.table import LABEL, Table
@@ -56,7 +55,7 @@ class KeyedTable:
             if crowded := [number for number, size in sizes.items() if size > RANGE_ROWS]:
                 bounds = sorted({*bounds, *_split_points(rows, key, bounds, crowded)})
             combined = self.combine(rows)
-            staged = table.stage_labelled(cluster_by(combined.withColumn(LABEL, _range_of(key, bounds)), LABEL))
+            staged = table.stage_labelled(combined.withColumn(LABEL, _range_of(key, bounds)).hint("rebalance", LABEL))
         first_keys = [None, *bounds]
         parts = [replace(part, label=None, first_key=first_keys[int(part.label)]) for part in staged]
         table.commit(add=parts, remove=touched, schema=combined.schema, notes=batch and batch.note)
