@@ -59,3 +59,14 @@ def test_typos_are_bridged_and_namesakes_are_not_all_paired(spark, tmp_path):
     linking.train_linker(pairs, str(tmp_path / "model"))
     matches = linking.best_matches(pairs, str(tmp_path / "model"), min_score=0)
     assert bag(matches.drop("match_score")) == bag([("by size", 120), ("by profile", 400), ("by name", 500)])
+
+
+def test_two_typos_are_scored_and_size_only_chooses_among_customers_of_one_kind(spark):
+    customers = [(number, "Velbra Tiles Ltd", "Clay", "X", 90 + number, "") for number in range(1, 21)]
+    customers += [(30, "Velbra Tiles GmbH", "Clay", "X", 5_000, ""), (40, "Velbra Tiles Ltd", "Clay", "X", None, "")]
+    accounts = [("a", "Welbra Tilez GmbH", "Clay", "X", 100, "")]
+    pairs = linking.candidate_pairs(
+        linking.store_profiles(local_frame(spark, accounts, f"id string, {PROFILE}")),
+        linking.store_profiles(local_frame(spark, customers, f"customer_id bigint, {PROFILE}")),
+    )
+    assert bag(pairs.select("customer.customer_id", "core_edits")) == bag([(9, 2), (10, 2), (30, 2), (40, 2)])
