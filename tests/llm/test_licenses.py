@@ -22,6 +22,9 @@ UNSEEN = {
     "Photos are licensed under CC BY 4.0 unless noted.": "CC-BY",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "© 2020 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
+    "Text is available under a Creative Commons Attribution-ShareAlike License; more terms apply.": "CC-BY-SA",
+    "MIT License\n\nCopyright (c) 2020 Example Ltd": "MIT",
+    "The public library released version 3 of the general catalogue.": "unknown",
     "Licensed under the Zorblax Shared Source License.": "unknown",
     "He lost his license after the general meeting, and all rights to the car.": "unknown",
     "Wir kommen mit der Bahn.": "unknown",

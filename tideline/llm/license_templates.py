@@ -4,22 +4,31 @@ from __future__ import annotations
 
 UNKNOWN = "unknown"
 
+# The terms of the Creative Commons licences, short and long, by family.
+_CREATIVE_COMMONS = {
+    "BY": {"BY": "Attribution"},
+    "BY-NC": {
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    },
+    "BY-ND": {"BY-ND": "Attribution-NoDerivatives"},
+    "BY-SA": {"BY-SA": "Attribution-ShareAlike"},
+}
+
 # The names under which each family of licences is granted.
 NAMES = {
     "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "the AGPLv3"],
     "Apache": ["the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License"],
     "BSD": ["the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License", "a BSD-style license"],
-    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": [
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike License",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives License",
-    ],
-    "CC-BY-ND": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{short}": [
+            *[f"CC {variant} {version}" for variant in terms for version in ("3.0", "4.0")],
+            *[f"the Creative Commons {long} License" for long in terms.values()],
+            *[f"a Creative Commons {long} 4.0 International License" for long in terms.values()],
+        ]
+        for short, terms in _CREATIVE_COMMONS.items()
+    },
     "EPL": ["the Eclipse Public License", "the Eclipse Public License 2.0"],
     "GPL": [
         "the GNU General Public License",
@@ -36,11 +45,12 @@ NAMES = {
     "public-domain": ["CC0 1.0 Universal", "the CC0 license", "the Unlicense"],
 }
 GRANTS = [
-    "Available under",
-    "Distributed under the terms of",
+    "Governed by",
     "Licensed under",
     "Released under",
     "This work is licensed under",
+    "Under",
+    "Under the terms of",
 ]
 
 # SPDX identifiers.
@@ -60,6 +70,7 @@ IDENTIFIERS = {
     "MPL": ["MPL-2.0"],
     "public-domain": ["CC0-1.0", "Unlicense"],
 }
+TAGS = ["SPDX-License-Identifier: {}", "License: {}", "is {} licensed"]
 
 # Opening words of the licences and of their customary headers.
 _FREE_SOFTWARE = (
@@ -70,13 +81,18 @@ WORDINGS = {
     "AGPL": [_FREE_SOFTWARE.format("Affero General")],
     "Apache": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License"
+        "compliance with the License",
+        "Apache License Version 2.0, January 2004",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"
     ],
-    "GPL": [_FREE_SOFTWARE.format("General")],
+    "GPL": [
+        _FREE_SOFTWARE.format("General"),
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, 29 June 2007",
+    ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted"
@@ -121,8 +137,11 @@ LOOKALIKES = [
 
 TEMPLATES = (
     *[(family, f"{grant} {name}") for family, names in NAMES.items() for name in names for grant in GRANTS],
-    *[(family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names],
+    *[(family, tag.format(name)) for family, names in IDENTIFIERS.items() for name in names for tag in TAGS],
     *[(family, wording) for family, wordings in WORDINGS.items() for wording in wordings],
     *[(UNKNOWN, f"{grant} {name}") for name in OTHER_NAMES for grant in GRANTS],
-    *[(UNKNOWN, sentence) for sentence in ["SPDX-License-Identifier: LicenseRef-1.0", *LOOKALIKES]],
+    *[(UNKNOWN, sentence) for sentence in [*(tag.format("Acme-1.0") for tag in TAGS), *LOOKALIKES]],
 )
+
+# A bare name teaches the classifier but confirms nothing, since prose may merely mention it.
+TITLES = tuple((family, name.removeprefix("the ")) for family, names in NAMES.items() for name in names)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -10,17 +9,19 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluate_once
-from tideline.llm.license_templates import TEMPLATES, UNKNOWN
-from tideline.llm.licenses import LicenseModel, bigrams, paragraphs, words
+from tideline.llm.constants import constant
+from tideline.llm.license_templates import TEMPLATES, TITLES, UNKNOWN
+from tideline.llm.licenses import LicenseModel, bigrams, paragraphs, wording, words
 from tideline.llm.sampling import SampleSize, sample_texts, text_facts
 from tideline.storage import materialize
 
 PROSE_SAMPLE = SampleSize(rows=500, bytes=1_000_000)
-EXAMPLES_PER_FAMILY, MIN_EXAMPLES_PER_TEMPLATE = 240, 16
+EXAMPLES_PER_FAMILY, MIN_EXAMPLES_PER_TEMPLATE = 240, 8
+SALADS_PER_WORD, LONGEST_SALAD = 8, 16
 HELD_BACK_EVERY = 4
 DROPPED_WORD_SHARE = 0.04
 PENALTY, L1_SHARE = 0.0005, 0.5
@@ -38,33 +39,25 @@ def train_license_model(
 ) -> LicenseModel:
     """Learn the families of ``templates``, pairs of a family and a notice of two or more words.
 
-    The examples are the templates, now and then with a word dropped, alone or inside a paragraph of
-    ``docs``. Such paragraphs on their own are examples of ``unknown``, unless they quote a template.
-    ``sample`` bounds the documents used, and none is needed. A quarter of the examples is held back to
-    calibrate the probabilities and the share of ``unknown``.
+    The examples are the templates and the known titles of their families, now and then with a word dropped,
+    alone or inside a paragraph of ``docs``. Such paragraphs on their own are examples of ``unknown``, unless
+    they quote a template, and so are the templates' words in random order. ``sample`` bounds the documents
+    used, and none is needed. A quarter of the examples is held back to calibrate the probabilities and the
+    share of ``unknown``.
     """
     families = [UNKNOWN, *sorted({family for family, _ in templates} - {UNKNOWN})]
-    per_family = Counter(family for family, _ in templates)
-    listed = [
-        {
-            "label": families.index(family),
-            "notice": notice,
-            "variants": max(math.ceil(EXAMPLES_PER_FAMILY / per_family[family]), MIN_EXAMPLES_PER_TEMPLATE),
-        }
-        for family, notice in templates
-    ]
-    parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<label: int, notice: string, variants: int>>")
-    notices = docs.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)).withColumn("words", words("notice"))
-    known = notices.select("label", "words", F.array_distinct(bigrams(F.col("words"))).alias("bigrams")).collect()
+    notices = _notices(docs.sparkSession, [*templates, *(title for title in TITLES if title[0] in families)], families)
+    known = notices.select("*", bigrams(F.col("words")).alias("bigrams"), wording("notice").alias("wording")).collect()
     vocabulary = sorted({ngram for row in known for ngram in row.words + row.bigrams})
 
-    examples = _examples(notices, _prose(docs, text_column, sample, [row.words for row in known if row.label]))
+    prose = _prose(docs, text_column, sample, sorted({" ".join(row.words) for row in known if row.label}))
+    examples = _examples(notices, prose, [ngram for ngram in vocabulary if " " not in ngram])
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
     # In one sorted partition the bounded examples are always summed in the same order.
     featured = vectorizer.transform(materialize(examples.repartition(1).sortWithinPartitions("draw")).coalesce(1))
     is_held_back = F.pmod("draw", F.lit(HELD_BACK_EVERY)) == 0
     regression = LogisticRegression(
-        family="multinomial", regParam=PENALTY, elasticNetParam=L1_SHARE, standardization=False, maxIter=60
+        family="multinomial", regParam=PENALTY, elasticNetParam=L1_SHARE, standardization=False, maxIter=40
     )
     fitted = regression.fit(featured.where(~is_held_back))
     temperature, shift = _calibration(fitted.transform(featured.where(is_held_back)))
@@ -72,23 +65,39 @@ def train_license_model(
     biases = [bias / temperature for bias in fitted.interceptVector.toArray().tolist()]
     biases[0] += shift
     by_ngram = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist())
+    confirming = [row for row in known[: len(templates)] if row.wording]
     return LicenseModel(
         families,
         biases,
         {ngram: [round(weight / temperature, 3) for weight in row] for ngram, row in by_ngram if any(row)},
-        [[row.bigrams for row in known if row.label == label and row.bigrams] for label in range(len(families))],
+        [[row.wording for row in confirming if row.label == label] for label in range(len(families))],
     )
 
 
-def _prose(docs: DataFrame, text_column: str, sample: SampleSize, notices: list[list[str]]) -> DataFrame:
+def _notices(spark: SparkSession, notices: list[tuple[str, str]], families: list[str]) -> DataFrame:
+    """Each ``notice`` in order, with its ``label``, its ``words`` and how many ``variants`` of it to learn from."""
+    per_family = Counter(family for family, _ in notices)
+    listed = [
+        {
+            "label": families.index(family),
+            "notice": notice,
+            "variants": max(math.ceil(EXAMPLES_PER_FAMILY / per_family[family]), MIN_EXAMPLES_PER_TEMPLATE),
+        }
+        for family, notice in notices
+    ]
+    parsed = constant(listed, "array<struct<label: int, notice: string, variants: int>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed)).withColumn("words", words("notice"))
+
+
+def _prose(docs: DataFrame, text_column: str, sample: SampleSize, notices: list[str]) -> DataFrame:
     """The ``words`` of the sampled documents' distinct paragraphs that quote none of the notices."""
     sampled = sample_texts(docs, text_column, docs.select(F.lit(0).alias("label"), *text_facts(text_column)), sample)
     split = sampled.select(F.explode(paragraphs("text")).alias("text")).select(words("text").alias("words")).distinct()
-    quotes = F.array_join("words", " ").rlike("|".join(" ".join(notice) for notice in notices))
-    return materialize(split.where(~quotes))
+    quotes = F.exists(constant(notices, "array<string>"), lambda notice: F.contains("line", notice))
+    return materialize(evaluate_once(split, {"line": F.array_join("words", " ")}).where(~quotes).select("words"))
 
 
-def _examples(notices: DataFrame, prose: DataFrame) -> DataFrame:
+def _examples(notices: DataFrame, prose: DataFrame, known_words: list[str]) -> DataFrame:
     """The ``label``, ``ngrams`` and a random ``draw`` of each example."""
     variants = notices.withColumn("variant", F.expr("explode(sequence(1, variants))"))
     variants = variants.withColumn("draw", F.xxhash64("notice", "variant"))
@@ -100,9 +109,12 @@ def _examples(notices: DataFrame, prose: DataFrame) -> DataFrame:
         .join(F.broadcast(surroundings), "slot", "left")
         .selectExpr("label", "draw", f"concat(nvl(around, array()), {kept}) AS words")
     )
-    # Paragraphs without any known n-gram are the commonest case, whatever the sample holds.
-    blank = notices.selectExpr("0 AS label", "xxhash64(notice) AS draw", "slice(words, 1, 0) AS words")
-    examples = embedded.union(blank).union(prose.selectExpr("0 AS label", "xxhash64(words) AS draw", "words"))
+    salad = F.transform(
+        F.expr(f"array_repeat(0, int(id % {LONGEST_SALAD}))"),
+        lambda _, i: F.get(constant(known_words, "array<string>"), F.pmod(F.hash("id", i), F.lit(len(known_words)))),
+    )
+    salads = notices.sparkSession.range(SALADS_PER_WORD * len(known_words)).select(F.lit(0), F.xxhash64("id"), salad)
+    examples = embedded.union(salads).union(prose.selectExpr("0 AS label", "xxhash64(words) AS draw", "words"))
     return evaluate_once(examples, {"ngrams": F.concat("words", bigrams(F.col("words")))}).drop("words")
 
 

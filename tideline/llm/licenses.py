@@ -2,7 +2,7 @@
 
 A sparse multinomial logistic regression over word unigrams and bigrams gives each paragraph a licence
 family or the class ``unknown``, which stands for ordinary prose and for licences of no known family. A
-prediction is confirmed if the paragraph also holds most of the bigrams of one of that family's templates.
+prediction is confirmed if the paragraph holds most of one of that family's templates, or lies mostly inside one.
 
 The weights and templates are constants of the plan, bounded by the size of the templates. Every paragraph
 is scored inside its document's row, so a scan shuffles nothing and calls no Python.
@@ -10,7 +10,6 @@ is scored inside its document's row, so a scan shuffles nothing and calls no Pyt
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_column, evaluate_once
+from tideline.llm.constants import constant
 from tideline.llm.license_templates import UNKNOWN
 
 WEIGHT_BUCKETS = 2048
@@ -26,11 +26,12 @@ WEIGHT_BUCKETS = 2048
 # A paragraph ends at an empty line, or at a line end after a full stop; other line ends only wrap it.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*+|[ \t\r#*/]*+\n\s*+)"
 _NO_WORD = r"[^\p{L}\p{N}]+"
+_ARTICLES = ["a", "an", "the"]
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights, one per family with ``unknown`` first, and the bigrams of each family's templates."""
+    """Calibrated weights, one per family with ``unknown`` first, and the wording of each family's templates."""
 
     families: list[str]
     biases: list[float]
@@ -78,17 +79,22 @@ def bigrams(of_words: Column) -> Column:
     return F.array_compact(F.transform(of_words, lambda word, i: F.concat(word, F.lit(" "), F.get(of_words, i + 1))))
 
 
+def wording(text: Column | str) -> Column:
+    """What a paragraph and a template are compared by: the distinct bigrams of their words, articles aside."""
+    return F.array_distinct(_let(F.filter(words(text), lambda word: ~word.isin(_ARTICLES)), bigrams))
+
+
 def _notice(model: LicenseModel, text: Column, number: Column, min_similarity: float) -> Column:
     """A paragraph as a notice; null if its likeliest class is ``unknown``."""
 
     def described(logits: Column, best: Column) -> Column:
         total = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - F.get(logits, best)))
-        templates = F.get(_constant(model.templates, "array<array<array<string>>>"), best)
+        templates = F.get(constant(model.templates, "array<array<array<string>>>"), best)
         return _let(
             _similarity(text, templates),
             lambda similarity: F.struct(
                 number.alias("paragraph"),
-                F.get(_constant(model.families, "array<string>"), best).alias("family"),
+                F.get(constant(model.families, "array<string>"), best).alias("family"),
                 (1 / total).alias("probability"),
                 similarity.alias("similarity"),
                 (similarity >= min_similarity).alias("confirmed"),
@@ -108,8 +114,8 @@ def _logits(model: LicenseModel, of_words: Column) -> Column:
     buckets = [{} for _ in range(WEIGHT_BUCKETS)]
     for place, ngram in enumerate(model.weights):
         buckets[zlib.crc32(ngram.encode()) % WEIGHT_BUCKETS][ngram] = place
-    places = _constant(buckets, "array<map<string, int>>")
-    weights = _constant(list(model.weights.values()), "array<array<double>>")
+    places = constant(buckets, "array<map<string, int>>")
+    weights = constant(list(model.weights.values()), "array<array<double>>")
 
     def place_of(ngram: Column) -> Column:
         return F.try_element_at(F.get(places, (F.crc32(ngram) % WEIGHT_BUCKETS).cast("int")), ngram)
@@ -118,23 +124,21 @@ def _logits(model: LicenseModel, of_words: Column) -> Column:
         return F.zip_with(logits, F.get(weights, place), lambda logit, weight: logit + weight)
 
     present = F.array_distinct(F.array_compact(F.transform(F.concat(of_words, bigrams(of_words)), place_of)))
-    return F.aggregate(present, _constant(model.biases, "array<double>"), add)
+    return F.aggregate(present, constant(model.biases, "array<double>"), add)
 
 
 def _similarity(text: Column, templates: Column) -> Column:
-    """The greatest share of a template's bigrams that the text holds."""
+    """The greatest overlap of a text's wording with a template's, as a share of the shorter of the two."""
+
+    def best_overlap(held: Column) -> Column:
+        def overlap(wanted: Column) -> Column:
+            return F.try_divide(F.size(F.array_intersect(held, wanted)), F.least(F.size(held), F.size(wanted)))
 
-    def best_share(held: Column) -> Column:
-        shares = F.transform(templates, lambda wanted: F.size(F.array_intersect(held, wanted)) / F.size(wanted))
-        return F.array_max(shares)
+        return F.coalesce(F.array_max(F.transform(templates, overlap)), F.lit(0.0))
 
-    return _let(_let(words(text), bigrams), best_share)
+    return _let(wording(text), best_overlap)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once however often it is used. Inside a lambda Spark does not share subexpressions."""
     return F.get(F.transform(F.array(value), use), 0)
-
-
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -11,7 +11,6 @@ number of shards and not on the data, and nothing else is collected.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_column
 from tideline.llm import shard_quotas
+from tideline.llm.constants import constant
 from tideline.llm.groups import join_summary, summarize, unbundled
 from tideline.operators.ordered import with_row_number
 from tideline.storage import materialize
@@ -99,7 +99,7 @@ def _propagate(
     refused, loads = shard_quotas.admit(sorted(summary), loads, capacity)
     if all(wish.priority <= refused[wish.target] for wish in summary):
         return placed, loads
-    moves = wishes.where(F.col("priority") > F.get(_constants(refused), "target")).select("node", "target")
+    moves = wishes.where(F.col("priority") > F.get(constant(refused, "array<int>"), "target")).select("node", "target")
     moved = placed.join(moves, "node", "left").withColumn("shard", F.nvl("target", "shard")).drop("target")
     return materialize(moved), loads
 
@@ -135,8 +135,4 @@ def _levelled(nodes: DataFrame, loads: Sequence[int]) -> tuple[Column, list[int]
     lots = max(MIN_LOTS, LOTS_PER_SHARD * len(loads))
     lot = F.pmod(F.xxhash64("node"), F.lit(lots)).cast("int")
     shard_of, loads = shard_quotas.level(dict(nodes.groupBy(lot).sum("size").collect()), lots, loads)
-    return F.get(_constants(shard_of), lot), loads
-
-
-def _constants(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<int>")
+    return F.get(constant(shard_of, "array<int>"), lot), loads
