@@ -24,7 +24,7 @@ def plain_top_k(queries: list, candidates: list, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize("spread", [1, 300], ids=["heavy ties", "few ties"])
 def test_many_blocks_and_passes_equal_plain_sorting(spark, monkeypatch, spread):
-    monkeypatch.setattr(top_k, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 25 * 4)
     monkeypatch.setattr(top_k, "BINS", 128)
     monkeypatch.setattr(top_k, "SCORES_AT_ONCE", 1_000)
     chance = random.Random(spread)

@@ -95,11 +95,8 @@ def _link_tile(min_cosine: float, probes: int, rows: pa.Table, left: np.ndarray,
     if left is right:
         is_link = np.triu(is_link, 1)
     if is_link.any():
-        visited, bucket = padded_matrix(rows["buckets"], np.int64), rows["cell"][0]["bucket"].as_py()
-        for table in visited.reshape(len(rows), -1, probes).transpose(1, 2, 0):
-            for ours in table[:, left][(table[:, left] < bucket).any(axis=1)]:
-                for theirs in table[:, right]:
-                    is_link &= np.where(ours < bucket, ours, -1)[:, None] != theirs
+        visited = padded_matrix(rows["buckets"], np.int64).reshape(len(rows), -1, probes)
+        is_link &= ~_met_before(visited[left], visited[right], rows["cell"][0]["bucket"].as_py())
 
     first, second = np.nonzero(is_link)
     first, second, partners = left[first], right[second], np.zeros(len(rows), np.int64)
@@ -109,6 +106,16 @@ def _link_tile(min_cosine: float, probes: int, rows: pa.Table, left: np.ndarray,
     return linked.filter(partners > 0)
 
 
+def _met_before(ours: np.ndarray, theirs: np.ndarray, bucket: int) -> np.ndarray:
+    """Which pairs share a bucket with a lower number, given each row's buckets by table and probe."""
+    met = np.zeros((len(ours), len(theirs)), bool)
+    for table, probe in np.argwhere((ours < bucket).any(axis=0)):
+        earlier = np.where(ours[:, table, probe] < bucket, ours[:, table, probe], -1)
+        for visited in theirs[:, table].T:
+            met |= earlier[:, None] == visited
+    return met
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Each vector times the power of two that brings it near unit size. That is exact, and its squares stay finite."""
     matrix = padded_matrix(vectors, np.float64)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,44 @@ MAX_SCORE = 1 << 61
 _RANGE = ["score_low", "score_high", "id_low", "id_high"]
 
 
+class _Search(NamedTuple):
+    """Some queries as arrays: the range of scores and ids that is still open, and the winners ``needed`` from it.
+
+    Bins run from the best end of a range: down the scores, or up the ids once one score is left.
+    Distances from that end are unsigned, since ids may span all 64 bits.
+    """
+
+    id: np.ndarray
+    needed: np.ndarray
+    score_low: np.ndarray
+    score_high: np.ndarray
+    id_low: np.ndarray
+    id_high: np.ndarray
+
+    def take(self, places) -> _Search:
+        return _Search(*(values[places] for values in self))
+
+    def holds(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return (scores >= self.score_low) & (scores <= self.score_high) & (ids >= self.id_low) & (ids <= self.id_high)
+
+    def bin_of(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return (self._distance(scores, ids) // self._bin_width()).view(np.int64)
+
+    def narrowed_to(self, bins: np.ndarray) -> _Search:
+        near, by_id = bins.view(np.uint64) * self._bin_width(), self.score_low == self.score_high
+        far = near + np.minimum(self._bin_width() - np.uint64(1), self._distance(self.score_low, self.id_high) - near)
+        near, far = near.view(np.int64), far.view(np.int64)
+        of_ids = [self.score_low, self.score_high, self.id_low + near, self.id_low + far]
+        of_scores = [self.score_high - far, self.score_high - near, self.id_low, self.id_high]
+        return _Search(self.id, self.needed, *np.where(by_id, of_ids, of_scores))
+
+    def _distance(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return np.where(self.score_low == self.score_high, ids - self.id_low, self.score_high - scores).view(np.uint64)
+
+    def _bin_width(self) -> np.ndarray:
+        return self._distance(self.score_low, self.id_high) // np.uint64(BINS) + np.uint64(1)
+
+
 def top_k_inner_product(
     queries: DataFrame,
     candidates: DataFrame,
@@ -62,7 +101,7 @@ def top_k_inner_product(
     state = asked.withColumns({**dict(zip(_RANGE, first_range)), "needed": F.lit(k).cast("long"), "open": F.lit(True)})
     unsettled = query_facts["rows"]
     while unsettled:
-        counts = scan(state.where("open"), unsettled, _histograms, ["id", "needed", *_RANGE, "count"])
+        counts = scan(state.where("open"), unsettled, _histograms, [*_Search._fields, "count"])
         state, measured = materialize_measured(_narrowed(state, counts), unsettled=F.count_if("open"))
         unsettled = measured["unsettled"]
 
@@ -115,9 +154,10 @@ def _scan(
 
     def run(asking, asked):
         found = [[np.empty(0, np.int64)] * len(columns)]
-        for state, ids, scores in _scored(asking, asked) if len(asking) and len(asked) else ():
-            eligible = ids != state["id"] if exclude_own_id else True
-            found.append(work(state, ids, scores, eligible))
+        if len(asking) and len(asked):
+            ids = asked["id"].to_numpy()
+            for search, scores in _scored(asking, asked):
+                found.append(work(search, ids, scores, ids != search.id if exclude_own_id else True))
         return pa.table([np.concatenate(parts) for parts in zip(*found)], columns)
 
     ship_with_tasks()
@@ -127,47 +167,31 @@ def _scan(
     return tiles.applyInArrow(run, ", ".join(f"{name} long" for name in columns))
 
 
-def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """A few queries at a time: their state as columns, the candidates' ids, and the matrix of scores."""
+def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[_Search, np.ndarray]]:
+    """A few queries at a time, as columns beside the matrix of their scores."""
     left, right = padded_matrix(queries["vector"], np.int64), padded_matrix(candidates["vector"], np.int64)
     left, right = left[:, : right.shape[1]], right[:, : left.shape[1]].T
     # Doubles are fast, and exact as long as no partial sum can reach 2 ** 53. Python's integers always are.
     bound = math.prod(float(np.abs(side, dtype=np.float64).max(initial=0)) for side in (left, right)) * len(right)
     left, right = (side.astype(np.float64 if bound < 2**53 else object) for side in (left, right))
-    state = {name: queries[name].to_numpy()[:, None] for name in ["id", "needed", *_RANGE]}
-    ids, step = candidates["id"].to_numpy(), max(SCORES_AT_ONCE // max(len(candidates), BINS), 1)
-    for first in range(0, len(queries), step):
-        scores = (left[first : first + step] @ right).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
-        yield {name: values[first : first + step] for name, values in state.items()}, ids, scores
+    search = _Search(*(queries[name].to_numpy()[:, None] for name in _Search._fields))
+    step = max(SCORES_AT_ONCE // max(len(candidates), BINS), 1)
+    for some in (slice(first, first + step) for first in range(0, len(queries), step)):
+        yield search.take(some), (left[some] @ right).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
-def _histograms(state: dict, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray | bool) -> list[np.ndarray]:
-    """The filled bins of each query's range, with their own ranges and counts.
+def _histograms(search: _Search, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray | bool) -> list[np.ndarray]:
+    """The filled bins of each query's range, each as a narrower range and a count.
 
     Bins that come after this block alone has enough winners cannot hold the last one, and are not sent.
-    Distances are unsigned, since ids may span all 64 bits.
     """
-    score_low, score_high, id_low, id_high = (state[name] for name in _RANGE)
-    by_id = score_low == score_high
-    span = np.where(by_id, id_high - id_low, score_high - score_low).view(np.uint64)
-    width = span // np.uint64(BINS) + np.uint64(1)
-    inside = eligible & (scores >= score_low) & (scores <= score_high) & (ids >= id_low) & (ids <= id_high)
-    bins = (np.where(by_id, ids - id_low, score_high - scores).view(np.uint64) // width).view(np.int64)
-    cells = (bins + BINS * np.arange(len(scores))[:, None])[inside]
-    counts = np.bincount(cells, minlength=BINS * len(scores)).reshape(-1, BINS)
-
-    query, filled = np.nonzero((counts > 0) & (counts.cumsum(axis=1) - counts < state["needed"]))
-    own, needed, score_low, score_high, id_low, id_high, by_id, span, width = (
-        values[query, 0] for values in (state["id"], state["needed"], *map(state.get, _RANGE), by_id, span, width)
-    )
-    near = filled.view(np.uint64) * width
-    near, far = near.view(np.int64), (near + np.minimum(width - np.uint64(1), span - near)).view(np.int64)
-    of_ids = [score_low, score_high, id_low + near, id_low + far]
-    of_scores = [score_high - far, score_high - near, id_low, id_high]
-    return [own, needed, *np.where(by_id, of_ids, of_scores), counts[query, filled]]
+    cells = search.bin_of(scores, ids) + BINS * np.arange(len(scores))[:, None]
+    counts = np.bincount(cells[eligible & search.holds(scores, ids)], minlength=BINS * len(scores)).reshape(-1, BINS)
+    query, filled = np.nonzero((counts > 0) & (counts.cumsum(axis=1) - counts < search.needed))
+    return [*search.take((query, 0)).narrowed_to(filled), counts[query, filled]]
 
 
-def _winners(state: dict, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray | bool) -> list[np.ndarray]:
-    wins = (scores > state["score_low"]) | ((scores == state["score_low"]) & (ids <= state["id_high"]))
+def _winners(search: _Search, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray | bool) -> list[np.ndarray]:
+    wins = (scores > search.score_low) | ((scores == search.score_low) & (ids <= search.id_high))
     query, candidate = np.nonzero(wins & eligible)
-    return [state["id"][query, 0], ids[candidate], scores[query, candidate]]
+    return [search.id[query, 0], ids[candidate], scores[query, candidate]]
