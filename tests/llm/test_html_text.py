@@ -20,6 +20,7 @@ LAYOUTS = {
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
     "preformatted": ("a<pre>\n x  <b>y</b>\r\n\n  z</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "entities": ("a&amp;b&nbsp;&lt;p&gt; &#x41;&#00066; &nope; &copy", "a&b <p> AB &nope; ©"),
+    "spacers": ("<p>&nbsp;</p><table><td>&nbsp;<td>a</table><p>&nbsp;", "a"),
     "aligned cells": ("<table><tr><th>name<th>n<tr><td>a<td>100</table>", "name  n\na     100"),
     "right alignment": ("<table><td>a<td align=right>1<tr><td>b<td>100</table>", "a    1\nb  100"),
     "cells of several lines": ("<table><tr><td>a<br>bb<td>c<br>d<br>e</table>", "a   c\nbb  d\n    e"),

@@ -76,7 +76,8 @@ class _Flow:
         self._indents.pop()
 
     def lines(self) -> list[str]:
-        return [line.rstrip(" ") for line in "".join(self._parts).split("\n")] if self._parts else []
+        text = "\n".join(line.rstrip(" ") for line in "".join(self._parts).split("\n")).strip("\n")
+        return text.split("\n") if text else []
 
     def _emit(self, text: str) -> None:
         if not text:
