@@ -64,7 +64,9 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark, either_joi
     kept = [(-5, long), (1, None), (4, other), (None, other), (7, "short")]
     gone = [(2, ""), (3, f"{long.upper()} more"), (4, other), (6, other), (6, other)]
     docs = with_clashing_columns(documents(spark, kept + gone), "fingerprint", "row", "goes")
-    assert bag(simhash.drop_near_duplicates(docs)) == bag((*row, "clash", "clash", "clash") for row in kept)
+    result = simhash.drop_near_duplicates(docs.selectExpr("*", "map('a', 1) AS `a.map`"))
+    assert result.columns[-1] == "a.map"
+    assert bag(result.select(docs.columns)) == bag((*row, "clash", "clash", "clash") for row in kept)
 
 
 def test_no_documents(spark):

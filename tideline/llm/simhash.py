@@ -108,7 +108,7 @@ def drop_near_duplicates(
     per_id = groups.groupBy("doc_id").agg(F.expr("every(component_id < doc_id) AS goes"), F.count("doc_id").alias("n"))
     flagged = Lookup.stored(per_id.where("goes OR n > 1"), ["doc_id"], repeated=F.count_if(~F.col("goes")))
     bundled = docs.select(as_column(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    judged = flagged.join(bundled, "left")
+    judged = bundled.join(F.broadcast(flagged.table) if flagged.fits_in_memory else flagged.table, "doc_id", "left")
     kept = judged.where("goes IS NULL")
     if flagged.measured["repeated"]:
         kept = kept.union(judged.where("NOT goes").dropDuplicates(["doc_id"]))
