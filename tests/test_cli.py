@@ -64,6 +64,7 @@ def test_sources_are_described_counted_exported_and_imported(config, warehouse,
 
     assert re.search(r"amount *\|2 *\|NUMERIC\(12,2\)", command("describe"))
     assert re.search(r"payments *\|1 ", command("counts"))
+    assert re.search(r"payment_id:BIGINT:yes;.*\|1 *\|1 *\|2025-03-09 02:01:00", command("inspect"))
     command("export", "--to", str(tmp_path / "out"))
     assert ["COMMITTED" in command("import", "--from", str(tmp_path / "out")) for _ in range(2)] == [True, False]
     [imported] = warehouse.table("shop", "payments").parts

@@ -24,6 +24,7 @@ from tideline.loads.records import load_records
 from tideline.operators.extract import extract
 from tideline.operators.validation import describe_columns
 from tideline.plans.backlog import LoadMode
+from tideline.plans.inspection import inspect_source
 from tideline.session import build_session
 from tideline.sinks.csv_files import ExportFolder
 from tideline.sources.base import LowerCaseSource, Source
@@ -57,6 +58,13 @@ class Commands:
         sizes = (self._sources[spec.schema_name].count_all(spec).select(*spec.labels(), "*") for spec in self._catalog)
         return union_all(sizes).orderBy("source_rows", ascending=False)
 
+    def inspect(self) -> DataFrame:
+        """Show each source table's columns, size, backlog and greatest marker in one row."""
+        cursors = {name: {} for name in self._sources}
+        for target in self._warehouse.targets(self._catalog):
+            cursors[target.spec.schema_name][target.spec] = target.starting_cursor()
+        return union_all(inspect_source(source, cursors[name]) for name, source in self._sources.items())
+
     def plan(self) -> DataFrame:
         """Count pending rows and show the load modes, without loading."""
         return replicate.plan_loads(self._catalog, self._sources, self._warehouse, self._config.bulk_threshold)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 _PUNCTUATION = re.compile(r"[ \t\n\r,:]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-_INTEGER = re.compile(r"-?[0-9]{1,18}")
+_INTEGER = re.compile(r"-?[0-9]+")
 
 
 class Number(str):
@@ -29,8 +29,8 @@ def parse_object(text: str | None) -> dict | None:
 
 
 def as_integer(value: object) -> int | None:
-    """A parsed value if it is a JSON integer of at most 18 digits."""
-    return int(value) if isinstance(value, Number) and _INTEGER.fullmatch(value) else None
+    """A parsed value if it is a JSON integer. One of over 30 digits is cut short, and still exceeds any count."""
+    return int(value[:30]) if isinstance(value, Number) and _INTEGER.fullmatch(value) else None
 
 
 def as_text(value: str | bool | None) -> str | None:

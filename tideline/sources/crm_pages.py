@@ -126,4 +126,5 @@ def _page(body: str | None, fields: Sequence[str]) -> tuple | None:
             values = [texts[field] if type(value) in _NESTED else value for field, value in zip(fields, values)]
         records.append(tuple(map(as_text, values)))
     next_url = as_text(page["nextRecordsUrl"]) if isinstance(page.get("nextRecordsUrl"), str) else None
-    return page.get("done") is True, next_url, as_integer(page.get("totalSize")), records
+    size = as_integer(page.get("totalSize"))
+    return page.get("done") is True, next_url, size if abs(size or 0) < 2**63 else None, records
