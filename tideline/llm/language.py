@@ -39,7 +39,7 @@ PASSAGE_WORDS = (1, 2, 4, 8, 16, 64, 256)
 class Ftrl:
     """The learning rate schedule and the elastic-net penalties."""
 
-    alpha: float = 2.0
+    alpha: float = 0.5
     beta: float = 0.1
     l1: float = 0.02
     l2: float = 0.01
