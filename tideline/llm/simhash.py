@@ -48,7 +48,7 @@ PIVOTS = np.array(
 # Two random fingerprints have equally many bits set in a field with this probability.
 FIELD_AGREEMENT = 3 / 8
 # So many pivots are compared for a whole tile at once; the others only for the pairs still left.
-SCREENING_PIVOTS = 12
+SCREENING_PIVOTS, PAIRS_AT_ONCE = 12, 1 << 15
 
 CELL_ROWS, TILE_ROWS, MAX_CELLS_PER_ROW = 512, 1024, 128
 
@@ -125,12 +125,12 @@ def surviving_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> t
     largest = np.zeros((left.shape[1], right.shape[1]), np.int8)
     for ours, theirs in zip(left[:SCREENING_PIVOTS], right[:SCREENING_PIVOTS]):
         np.maximum(largest, np.abs(ours[:, None] - theirs), out=largest)
-    first, second = np.unravel_index(np.flatnonzero(largest <= max_distance), largest.shape)
-    for ours, theirs in zip(left[SCREENING_PIVOTS:], right[SCREENING_PIVOTS:]):
-        close = np.abs(ours[first] - theirs[second]) <= max_distance
-        if not close.all():
-            first, second = first[close], second[close]
-    return first, second
+    screened, survivors = np.flatnonzero(largest <= max_distance), []
+    for pairs in np.array_split(screened, len(screened) // PAIRS_AT_ONCE + 1):
+        first, second = np.unravel_index(pairs, largest.shape)
+        differences = left[SCREENING_PIVOTS:].take(first, axis=1) - right[SCREENING_PIVOTS:].take(second, axis=1)
+        survivors.append(pairs[np.abs(differences).max(axis=0) <= max_distance])
+    return np.unravel_index(np.concatenate(survivors), largest.shape)
 
 
 def field_sets(fingerprints: int, max_distance: int) -> list[np.ndarray]:
