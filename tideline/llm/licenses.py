@@ -110,21 +110,32 @@ def _notice(model: LicenseModel, text: Column, number: Column, min_similarity: f
 
 
 def _logits(model: LicenseModel, of_words: Column) -> Column:
-    """The biases plus the weights of the distinct n-grams. Spark searches a map key by key, hence many small maps."""
-    buckets = [{} for _ in range(WEIGHT_BUCKETS)]
-    for place, ngram in enumerate(model.weights):
-        buckets[zlib.crc32(ngram.encode()) % WEIGHT_BUCKETS][ngram] = place
-    places = constant(buckets, "array<map<string, int>>")
+    """The biases plus the weights of the distinct n-grams. Nearly every word begins none, and costs one lookup."""
     weights = constant(list(model.weights.values()), "array<array<double>>")
+    buckets = constant(_places_by_first_word(model), "array<map<string, map<string, int>>>")
 
-    def place_of(ngram: Column) -> Column:
-        return F.try_element_at(F.get(places, (F.crc32(ngram) % WEIGHT_BUCKETS).cast("int")), ngram)
+    def places_from(word: Column, position: Column) -> Column:
+        sequels = F.try_element_at(F.get(buckets, (F.crc32(word) % WEIGHT_BUCKETS).cast("int")), word)
+        places = [F.try_element_at(sequels, second) for second in (F.lit(""), F.get(of_words, position + 1))]
+        return F.when(sequels.isNotNull(), F.array(*places))
 
     def add(logits: Column, place: Column) -> Column:
         return F.zip_with(logits, F.get(weights, place), lambda logit, weight: logit + weight)
 
-    present = F.array_distinct(F.array_compact(F.transform(F.concat(of_words, bigrams(of_words)), place_of)))
-    return F.aggregate(present, constant(model.biases, "array<double>"), add)
+    present = F.array_compact(F.flatten(F.array_compact(F.transform(of_words, places_from))))
+    return F.aggregate(F.array_distinct(present), constant(model.biases, "array<double>"), add)
+
+
+def _places_by_first_word(model: LicenseModel) -> list[dict[str, dict[str, int]]]:
+    """Each n-gram's place in the weights, by its first word and its second or ''.
+
+    Spark searches a map key by key, so the first words are hashed into many small ones.
+    """
+    buckets = [{} for _ in range(WEIGHT_BUCKETS)]
+    for place, ngram in enumerate(model.weights):
+        first, _, second = ngram.partition(" ")
+        buckets[zlib.crc32(first.encode()) % WEIGHT_BUCKETS].setdefault(first, {})[second] = place
+    return buckets
 
 
 def _similarity(text: Column, templates: Column) -> Column:
