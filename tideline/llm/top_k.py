@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_column
 from tideline.llm.batches import padded_matrix
-from tideline.session import ship_with_tasks
+from tideline.session import ship_with_tasks, shuffle_partitions
 from tideline.storage import materialize_measured
 
 BINS = 1024
-BLOCK_ROWS, BLOCK_COMPONENTS = 8192, 1 << 22
+# Large blocks are shuffled less often. They are made smaller, down to a limit, only to give every task one.
+BLOCK_COMPONENTS, MIN_BLOCK_ROWS = 1 << 21, 8192
 SCORES_AT_ONCE = 1 << 19
 MAX_SCORE = 1 << 61
 
@@ -89,10 +90,10 @@ def top_k_inner_product(
     corpus, corpus_facts = _stored(candidates, id_column, vector_column)
     asked, query_facts = _stored(queries, id_column, vector_column)
     widest = max(corpus_facts["widest"], query_facts["widest"], 1)
-    block_rows = max(min(BLOCK_ROWS, BLOCK_COMPONENTS // widest), 1)
+    block_rows, tasks = max(BLOCK_COMPONENTS // widest, 1), shuffle_partitions(corpus.sparkSession)
 
     def scan(rows: DataFrame, count: int, work: Callable, columns: list[str]) -> DataFrame:
-        blocks = [max(math.ceil(total / block_rows), 1) for total in (count, corpus_facts["rows"])]
+        blocks = _block_counts(count, corpus_facts["rows"], block_rows, tasks)
         return _scan(rows, corpus, *blocks, exclude_own_id, work, columns)
 
     # By the Cauchy-Schwarz inequality no score is further from zero than this.
@@ -122,6 +123,12 @@ def _stored(rows: DataFrame, id_column: str, vector_column: str) -> tuple[DataFr
     return materialize_measured(distinct, **{name: F.zeroifnull(fact) for name, fact in facts.items()})
 
 
+def _block_counts(queries: int, candidates: int, block_rows: int, tasks: int) -> tuple[int, int]:
+    query_blocks = max(math.ceil(queries / block_rows), 1)
+    to_fill_tasks = math.ceil(min(tasks / query_blocks, candidates / MIN_BLOCK_ROWS))
+    return query_blocks, max(math.ceil(candidates / block_rows), to_fill_tasks, 1)
+
+
 def _narrowed(state: DataFrame, counts: DataFrame) -> DataFrame:
     """Move each open query to the bin that holds its last winner. It settles when all of that bin are winners."""
     best_first = Window.partitionBy("id").orderBy(F.desc("score_high"), "id_low")
