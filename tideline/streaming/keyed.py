@@ -36,9 +36,6 @@ class KeyedTable:
     layout: Column | str
     combine: Callable[[DataFrame], DataFrame]
 
-    def has(self, batch: Batch) -> bool:
-        return batch.is_in(self.table.refreshed())
-
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         table = Table.open(changes.sparkSession, self.table.path)
         if batch and batch.is_in(table):
