@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from types import ModuleType
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
 from tideline.functions.columns import local_frame
+from tideline.session import ship_with_tasks
 
 SYLLABLES = {
     "north": "ka ko ki ta to ti na no ni ra".split(),
@@ -44,6 +47,19 @@ def applied(spark: SparkSession, result: Column, values: list, kind: str = "stri
     return [row[1] for row in sorted(rows.select("place", result).collect())]
 
 
+def count_compared_pairs(spark: SparkSession, monkeypatch, operator: ModuleType) -> Accumulator:
+    """Have an operator add up the pairs of rows in all the tiles that it searches from now on."""
+    pairs, link_tile = spark.sparkContext.accumulator(0), operator._link_tile
+
+    def counting(*arguments):
+        pairs.add(len(arguments[-2]) * len(arguments[-1]))
+        return link_tile(*arguments)
+
+    ship_with_tasks(__name__)
+    monkeypatch.setattr(operator, "_link_tile", counting)
+    return pairs
+
+
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     root, links = {node: node for node in nodes}, list(links)
     while any(root[first] != root[second] for first, second in links):

@@ -5,7 +5,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import applied, documents, plain_fingerprint, prose, smallest_reachable, with_clashing_columns
+from tests.llm.support import (
+    applied,
+    count_compared_pairs,
+    documents,
+    plain_fingerprint,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support import bag
 from tideline.functions.columns import local_frame
 from tideline.llm import simhash
@@ -43,6 +51,18 @@ def test_pairs_chains_and_a_crowd_equal_all_pairs_compared(spark, monkeypatch, c
     assert bag(found) == bag(smallest_reachable(range(len(prints)), close).items())
 
 
+def test_a_crowd_is_not_compared_in_pairs_and_keeps_the_rows_that_hang_on_one_link(spark, monkeypatch, either_join):
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
+    monkeypatch.setattr(simhash, "TILE_ROWS", 64)
+    compared = count_compared_pairs(spark, monkeypatch, simhash)
+    crowd = list(range(4_096))
+    hanging = [member | 0b1111 << shift for member, shift in [(77, 16), (2_000, 28), (4_095, 40)]]
+    prints = [*crowd, *hanging, 0b11111 << 54]
+    found = simhash.near_duplicate_groups(documents(spark, enumerate(map(str, prints))))
+    assert bag(found.groupBy("component_id").count()) == bag([(0, 4_099), (4_099, 1)])
+    assert 0 < compared.value < len(crowd) ** 2 / 8
+
+
 def test_pivots_discard_nearly_all_far_pairs_and_no_close_one():
     chance = random.Random(1)
     ours = [chance.getrandbits(64) for _ in range(500)]

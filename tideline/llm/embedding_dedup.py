@@ -19,7 +19,7 @@ from tideline.functions.columns import as_column
 from tideline.llm.batches import map_slices, padded_matrix
 from tideline.llm.components import connected_components, smallest_reachable
 from tideline.llm.cross_polytope import HashTables
-from tideline.llm.groups import join_summary, map_tiles, summarize
+from tideline.llm.groups import crowded_cells, join_summary, map_tiles, summarize
 from tideline.llm.vectors import is_finite
 from tideline.storage import materialize
 
@@ -83,9 +83,10 @@ def _verified_links(distinct: DataFrame, min_cosine: float, recall: float) -> Da
         distinct.withColumn("buckets", map_slices(F.col("vector"), buckets, "array<long>", SLICE_COMPONENTS))
         .withColumn("bucket", F.explode("buckets"))
         .selectExpr("node", "copies", "vector", "buckets", "struct(scope, size(vector) AS dimensions, bucket) AS cell")
+        .withColumn("group", F.lit(None).cast("long"))
     )
     work = partial(_link_tile, min_cosine, tables.probes)
-    return map_tiles(visits, "node", TILE_ROWS, work, "node long, other long, partners long")
+    return map_tiles(visits, crowded_cells(visits, TILE_ROWS), "node", work, "node long, other long, partners long")
 
 
 def _link_tile(min_cosine: float, probes: int, rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -32,20 +32,41 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], membe
     return rows.withColumn("salt", _salt(member)).join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
-def map_tiles(rows: DataFrame, member: str, side_rows: int, work: TileWork, schema: str) -> DataFrame:
-    """Bring every two rows with the same ``cell`` before ``work`` exactly once, in tasks of bounded size.
+def crowded_cells(rows: DataFrame, side_rows: int) -> Lookup:
+    """How to cut each ``cell`` that has more than ``side_rows`` rows, for :func:`map_tiles`.
 
-    A cell with more than ``side_rows`` rows is dealt into chunks by its distinct ``member`` values,
-    and each two chunks form a tile of their own. ``work(table, left, right)`` gets a tile's rows and
-    the row numbers of its two sides. For a single chunk ``left is right``.
+    Rows with the same non-null ``group`` are known to be linked. The largest such group is the cell's
+    ``core`` if it fills a chunk. It is cut into ``core_chunks``, and the other rows into ``chunks``.
     """
-    chunks = rows.groupBy("cell").agg(F.ceil(F.count("*") / side_rows).cast("int").alias("chunks"))
+    core = F.max(F.when(F.expr(f"group IS NOT NULL AND count > {side_rows}"), F.struct("count", "group"))).alias("core")
+    sizes = rows.groupBy("cell", "group").count().groupBy("cell").agg(F.sum("count").alias("count"), core)
+    cuts = sizes.where(F.col("count") > side_rows).selectExpr(
+        "cell",
+        "core.group AS core",
+        f"int(ceil(nvl(core.count, 0) / {side_rows})) AS core_chunks",
+        f"int(ceil((count - nvl(core.count, 0)) / {side_rows})) AS chunks",
+    )
+    return Lookup.stored(cuts, ["cell"])
+
+
+def map_tiles(
+    rows: DataFrame, crowded: Lookup, member: str, work: TileWork, schema: str, across_chunks: bool = True
+) -> DataFrame:
+    """Bring every two rows of a ``cell`` before ``work`` exactly once, unless both are in its core.
+
+    A ``crowded`` cell is dealt into chunks by its distinct ``member`` values, and each two chunks form a
+    tile of bounded size. Without ``across_chunks``, a chunk meets only itself. ``work(table, left, right)``
+    gets a tile's rows and the row numbers of its two sides. For a single chunk ``left is right``.
+    """
+    draw = f"xxhash64({member}, cell)"
+    chunk = f"int(if(group = core, chunks + pmod({draw}, core_chunks), pmod({draw}, chunks)))"
+    partners = "explode(sequence(0, chunks - 1 + if(group = core, 0, core_chunks)))"
     tiles = (
-        Lookup.stored(chunks.where("chunks > 1"), ["cell"])
-        .join(rows, "left")
-        .fillna(1, ["chunks"])
-        .withColumn("chunk", F.pmod(F.xxhash64(member), "chunks").cast("int"))
-        .withColumn("partner", F.explode(F.expr("sequence(0, chunks - 1)")))
+        crowded.join(rows, "left")
+        .fillna({"chunks": 1, "core_chunks": 0})
+        .where("chunks > 0")
+        .withColumn("chunk", F.expr(chunk))
+        .withColumn("partner", F.expr(partners if across_chunks else "chunk"))
         .selectExpr(*rows.columns, "chunk", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
     )
 

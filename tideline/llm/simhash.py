@@ -11,7 +11,8 @@ in all but ``max_distance`` of these coordinates, and by the pigeonhole principl
 Rows are grouped by such bands, which loses no link.
 
 Equal fingerprints are searched once, crowded cells are tiled, and a task returns a spanning forest of its
-links, so no group of copies is ever expanded into pairs.
+links, so no group of copies is ever expanded into pairs. Nor is a crowd of near copies compared in pairs:
+its chunks are searched first, and only the rows that this leaves outside the crowd meet all the others.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from xxhash import xxh64_intdigest
 from tideline.functions.columns import as_column
 from tideline.llm.batches import flat_bytes, map_slices
 from tideline.llm.components import connected_components, smallest_reachable
-from tideline.llm.groups import join_summary, map_tiles, summarize, unbundled
+from tideline.llm.groups import crowded_cells, join_summary, map_tiles, summarize, unbundled
 from tideline.operators.skew import Lookup
 from tideline.session import ship_with_tasks
 from tideline.storage import materialize, materialize_measured
@@ -52,6 +53,7 @@ SCREENING_PIVOTS, PAIRS_AT_ONCE = 12, 1 << 15
 
 CELL_ROWS, TILE_ROWS, MAX_CELLS_PER_ROW = 512, 1024, 128
 
+_LINKS = "node long, other long"
 _SPACE = re.compile(rb"\s|\Z")
 
 
@@ -90,9 +92,7 @@ def near_duplicate_groups(
 
     cells = F.explode(_cells("fingerprint", field_sets(measured["rows"], max_distance)))
     dealt = distinct.select("node", "fingerprint", cells.alias("cell"))
-    links = map_tiles(dealt, "fingerprint", TILE_ROWS, partial(_link_tile, max_distance), "node long, other long")
-
-    rooted = distinct.join(connected_components(links), "node", "left")
+    rooted = distinct.join(_components(dealt, max_distance), "node", "left")
     members = join_summary(prints, rooted, ["fingerprint"], "doc_id")
     return members.selectExpr("doc_id", "fingerprint", "nvl(root, node) AS component_id")
 
@@ -163,6 +163,23 @@ def _cells(column: str, sets: list[np.ndarray]) -> Column:
     return F.arrow_udf(work, "array<long>")(column)
 
 
+def _components(dealt: DataFrame, max_distance: int) -> DataFrame:
+    """The ``root`` of each linked ``node``. A link between rows that are connected already would change none."""
+    search = partial(map_tiles, member="fingerprint", work=partial(_link_tile, max_distance), schema=_LINKS)
+    strangers = dealt.withColumn("group", F.lit(None).cast("long"))
+    crowded = crowded_cells(strangers, TILE_ROWS)
+    roots = connected_components(search(strangers, crowded, across_chunks=False))
+    if not crowded.rows:
+        return roots
+    # Each row now stands for its root, so the second search finds only the links between components.
+    rooted = crowded.join(dealt, "left_semi").join(roots, "node", "left")
+    crowds = materialize(rooted.selectExpr("nvl(root, node) AS node", "fingerprint", "cell"))
+    crowds = crowds.withColumn("group", F.col("node"))
+    merged = connected_components(search(crowds, crowded_cells(crowds, TILE_ROWS)))
+    moved = Lookup.stored(merged.toDF("root", "new_root"), ["root"]).join(roots, "left")
+    return moved.selectExpr("node", "nvl(new_root, root) AS root").union(merged)
+
+
 def _link_tile(max_distance: int, rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     nodes, prints = rows["node"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
     roots = nodes
