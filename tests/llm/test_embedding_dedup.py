@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import smallest_reachable, with_clashing_columns
+from tests.llm.support import count_compared_pairs, smallest_reachable, with_clashing_columns
 from tests.support import bag
 from tideline.functions.columns import local_frame
 from tideline.llm import embedding_dedup
@@ -40,6 +40,23 @@ def test_pairs_chains_and_a_crowd_equal_all_pairs_compared(spark, monkeypatch, e
     assert bag(near_duplicate_vectors(rows, within="label", recall=0.9999999)) == bag(expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch, either_join):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    compared, random = count_compared_pairs(spark, monkeypatch, embedding_dedup), np.random.default_rng(2)
+    centre = random.normal(size=(1, 24))
+    fringe = [turned(centre[[0] * 5], cosine, random) for cosine in (0.98, 0.94, 0.9)]
+    crowd = turned(centre[[0] * 1_500], 0.99, random)
+    unit = np.vstack([*fringe, crowd, crowd[[0] * 30]])
+    linked = (unit @ unit.T >= 0.93) & ~np.eye(len(unit), dtype=bool)
+    roots = smallest_reachable(range(len(unit)), np.argwhere(np.triu(linked)).tolist())
+    vectors = unit * 2.0 ** random.choice([-1_000, 0, 1_000], (len(unit), 1))
+
+    rows = local_frame(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    expected = [(number, linked[number].sum(), root, root == number) for number, root in roots.items()]
+    assert bag(near_duplicate_vectors(rows, recall=0.9999999)) == bag(expected)
+    assert 0 < compared.value < len(crowd) ** 2 / 8
+
+
 @pytest.mark.parametrize("rows", [1_000, 10**6, 10**9])
 def test_recall_at_the_threshold_holds_at_every_size(rows):
     random, tables = np.random.default_rng(1), HashTables.planned(rows, 64, 0.93, 0.99)

@@ -4,10 +4,14 @@ Equal vectors are first reduced to one, which remembers its number of copies. Ea
 visits a few buckets in each of several hash tables, and the vectors that meet in a bucket are verified by
 their exact cosine. A pair counts only in the first bucket that both visit. So a task can return link counts
 and a spanning forest instead of pairs, and the output stays linear in a cluster of any size.
+
+In a crowded bucket, vectors are first verified against its centre. Any two that lie within half the allowed
+angle of it are linked, by the triangle inequality, so such a clique is counted without comparing its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -20,11 +24,17 @@ from tideline.llm.batches import map_slices, padded_matrix
 from tideline.llm.components import connected_components, smallest_reachable
 from tideline.llm.cross_polytope import HashTables
 from tideline.llm.groups import crowded_cells, join_summary, map_tiles, summarize
-from tideline.llm.vectors import is_finite
+from tideline.llm.vectors import cosine, direction, is_finite
+from tideline.operators.skew import Lookup
 from tideline.storage import materialize
 
 SLICE_COMPONENTS = 1 << 17
 TILE_ROWS = 1024
+# A clique is drawn this much tighter than it could be, so that rounding cannot make a link false.
+COSINE_MARGIN = 1e-9
+
+_VISITOR = "node", "copies", "vector", "buckets", "group"
+_LINKS = "node long, other long, partners long"
 
 
 def near_duplicate_vectors(
@@ -57,7 +67,8 @@ def near_duplicate_vectors(
     linkable = keyed.where("digest IS NOT NULL")
     distinct = materialize(summarize(linkable, ["digest", "scope", "vector"], "vec_id", *facts))
 
-    found = materialize(_verified_links(distinct, min_cosine, recall))
+    tables = _planned_tables(distinct, min_cosine, recall)
+    found = materialize(_verified_links(_hashed(distinct, tables), min_cosine, tables.probes))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     summary = distinct.join(partners, "node", "left").join(connected_components(found), "node", "left")
     summary = summary.selectExpr("digest", "salts", "copies - 1 + nvl(partners, 0) AS links", "nvl(root, node) AS root")
@@ -66,11 +77,45 @@ def near_duplicate_vectors(
     )
 
 
-def _verified_links(distinct: DataFrame, min_cosine: float, recall: float) -> DataFrame:
-    """Per tile and linked ``node``: how many rows it newly links to, and the smallest ``other`` it reaches."""
+def _verified_links(hashed: DataFrame, min_cosine: float, probes: int) -> DataFrame:
+    """Per tile or clique, and ``node``: how many rows it newly links to, and the smallest ``other`` it reaches."""
+    verify = partial(map_tiles, member="vector", work=partial(_link_tile, min_cosine, probes), schema=_LINKS)
+    visits = _visits(hashed.withColumn("group", F.lit(None).cast("long")), *_VISITOR)
+    crowded = crowded_cells(visits, TILE_ROWS)
+    if not crowded.rows:
+        return verify(visits, crowded)
+    members = _cliques(crowded.join(_visits(hashed, "digest", "node", "copies", "vector"), "left_semi"), min_cosine)
+    visits = _visits(hashed.join(members.select("digest", "group"), "digest", "left"), *_VISITOR)
+    totals = summarize(members, ["group"], "digest", F.min("node").alias("other"), F.sum("copies").alias("total"))
+    counted = join_summary(members, totals, ["group"], "digest").selectExpr("node", "other", "total - copies")
+    return verify(visits, crowded_cells(visits, TILE_ROWS)).union(counted)
+
+
+def _cliques(crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors close enough to a crowded cell's centre. Each joins the ``group`` of the fullest such cell."""
+    crowds = crowds.withColumn("vector", direction("vector"))
+    centres = (
+        crowds.select("cell", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("cell", "axis")
+        .agg(F.avg("value").alias("mean"), F.count("*").alias("count"))
+        .groupBy("cell", "count")
+        .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
+        .withColumn("group", F.monotonically_increasing_id())
+    )
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + COSINE_MARGIN
+    close = Lookup.stored(centres, ["cell"]).join(crowds).where(cosine("vector", "centre") >= half_angle_cosine)
+    fullest = F.max(F.struct("count", "group"))["group"].alias("group")
+    return materialize(close.groupBy("digest", "node", "copies").agg(fullest))
+
+
+def _planned_tables(distinct: DataFrame, min_cosine: float, recall: float) -> HashTables:
     populations = distinct.groupBy("scope", F.size("vector").alias("dimensions")).count()
     largest = populations.selectExpr("nvl(max(count), 1)", "nvl(max(struct(count, dimensions)).dimensions, 1)").first()
-    tables = HashTables.planned(*largest, min_cosine, recall)
+    return HashTables.planned(*largest, min_cosine, recall)
+
+
+def _hashed(distinct: DataFrame, tables: HashTables) -> DataFrame:
+    """The vectors with their ``dimensions`` and the ``buckets`` that they visit, stored."""
 
     def buckets(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
@@ -79,14 +124,13 @@ def _verified_links(distinct: DataFrame, min_cosine: float, recall: float) -> Da
             visited[lengths == length] = tables.buckets(_scaled(vectors.filter(lengths == length)))
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * tables.visits, visited.ravel())
 
-    visits = (
-        distinct.withColumn("buckets", map_slices(F.col("vector"), buckets, "array<long>", SLICE_COMPONENTS))
-        .withColumn("bucket", F.explode("buckets"))
-        .selectExpr("node", "copies", "vector", "buckets", "struct(scope, size(vector) AS dimensions, bucket) AS cell")
-        .withColumn("group", F.lit(None).cast("long"))
-    )
-    work = partial(_link_tile, min_cosine, tables.probes)
-    return map_tiles(visits, crowded_cells(visits, TILE_ROWS), "node", work, "node long, other long, partners long")
+    visited = map_slices(F.col("vector"), buckets, "array<long>", SLICE_COMPONENTS)
+    return materialize(distinct.drop("salts").withColumns({"dimensions": F.size("vector"), "buckets": visited}))
+
+
+def _visits(hashed: DataFrame, *columns: str) -> DataFrame:
+    cell = F.struct("scope", "dimensions", "bucket").alias("cell")
+    return hashed.withColumn("bucket", F.explode("buckets")).select(*columns, cell)
 
 
 def _link_tile(min_cosine: float, probes: int, rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -98,6 +142,8 @@ def _link_tile(min_cosine: float, probes: int, rows: pa.Table, left: np.ndarray,
     if is_link.any():
         visited = padded_matrix(rows["buckets"], np.int64).reshape(len(rows), -1, probes)
         is_link &= ~_met_before(visited[left], visited[right], rows["cell"][0]["bucket"].as_py())
+        cliques = rows["group"].fill_null(-1).to_numpy()
+        is_link &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
 
     first, second = np.nonzero(is_link)
     first, second, partners = left[first], right[second], np.zeros(len(rows), np.int64)

@@ -19,3 +19,18 @@ def is_finite(vector: Column | str) -> Column:
 def quantize(vector: Column | str, scale: float) -> Column:
     """Each component x as the integer floor(scale * x); null unless the vector :func:`is_finite`."""
     return F.when(is_finite(vector), F.transform(as_column(vector), lambda x: F.floor(x.cast("double") * scale)))
+
+
+def direction(vector: Column | str) -> Column:
+    """A vector that is not zero, divided by its length."""
+    return F.zip_with(vector, F.array_repeat(_length(vector), F.size(vector)), lambda x, length: x / length)
+
+
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two equally long vectors in double precision; null if either is zero."""
+    product = F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
+    return F.try_divide(product, _length(left) * _length(right))
+
+
+def _length(vector: Column | str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
