@@ -17,6 +17,10 @@ LAYOUTS = {
     "implied item ends": ("<ul><li hidden>a<li>b<ul><li>c<li>d</ul><li>e</ul>", "* b\n  * c\n  * d\n* e"),
     "numbered items": ("<ol start=9><li>a<br>b<li>c<li value=3>d<li>e</ol>", "9. a\n   b\n10. c\n3. d\n4. e"),
     "reversed items": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "lettered items": ("<ol type=A start=26><li>a<li>b<li value=0>c</ol>", "Z. a\nAA. b\n0. c"),
+    "roman items": ("<ol type=i start=4><li>a<li value=1999>b<li value=4000>c</ol>", "iv. a\nmcmxcix. b\n4000. c"),
+    "styled markers": ("<ul style='list-style-type:none'><li>a<li style='list-style-type:decimal'>b</ul>", "a\n2. b"),
+    "head rows first, foot rows last": ("<table><tfoot><td>c<tbody><td>b<thead><td>a</table>", "a\nb\nc"),
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
     "preformatted": ("a<pre>\n x  <b>y</b>\r\n\n  z</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "entities": ("a&amp;b&nbsp;&lt;p&gt; &#x41;&#00066; &nope; &copy", "a&b <p> AB &nope; ©"),
@@ -43,6 +47,15 @@ LAYOUTS = {
         '<b class="x off">x</b><b id=no>y</b><b class="off on">a</b><i>b</i><u class=off style="display:inline">c</u>',
         "abc",
     ),
+    "compound selectors": ("<style>B.x.y {display:none}</style><b class='y x'>x</b><b class=y>a</b>", "a"),
+    "descendant selectors": ("<style>.m i {display:none}</style><i class=m>a<u><i>x</i></u></i><i>b</i>", "ab"),
+    "child selectors": ("<style>#m>u > i {display:none}</style><b id=m><u><i>x</i><s><i>a</i></s></u></b>", "a"),
+    "the more specific selector wins": (
+        "<style>.open .sub {display:inline} .sub {display:none}</style>"
+        "<b class=open><i class=sub>a</i></b><i class=sub>x",
+        "a",
+    ),
+    "unknown selectors hide nothing": ("<style>b:hover, i + b, > b, b >, b[x] {display:none}</style><b>a</b>", "a"),
     "display changes boxes": ('<b style="display:block">a</b>b<div style="display:inline">c</div>', "a\nbc"),
     "closed widgets": ("<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>", "a\nb"),
     "form controls": ("<input type=hidden value=x><input value=a><button>b</button>c", "a b c"),
@@ -64,6 +77,11 @@ def test_any_depth_keeps_every_word_and_stays_small(opening):
     assert text.count("w") == 5_000 and len(text) < 10 * len(page)
 
 
+def test_a_selector_reaches_through_any_depth():
+    sheet = ".top i {display:none} .absent b {display:none}" * 2_000
+    assert render(f"<style>{sheet}</style><p class=top>" + "<b>w" * 20_000 + "<i>x") == "w" * 20_000
+
+
 def test_one_huge_cell_or_span_does_not_pad_every_row():
     page = f"<table><tr><td>{'x' * 100_000}<td colspan=999999999 rowspan=999999999>y" + "<tr><td>a<td>b" * 2_000
     assert len(render(page + "&#" + "9" * 10_000)) < 3 * len(page)

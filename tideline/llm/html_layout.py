@@ -20,6 +20,11 @@ SET_APART = HEADINGS | LISTS | PREFORMATTED | {"blockquote", "dl", "figure", "hr
 ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"legend", "option"}
 INDENTED = frozenset({"blockquote", "dd"})
 BOXED = frozenset({"button", "input", "text"})
+ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
+
+# The marker styles that a list's ``type`` stands for, and the Roman numerals from the greatest down.
+LIST_TYPES = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+ROMAN = dict(zip("m cm d cd c xc l xl x ix v iv i".split(), [1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1]))
 
 # Limits on white space alone. Text beyond them is still written, only with less padding.
 MAX_INDENTS, MAX_TABLE_DEPTH, MAX_COLUMN_WIDTH, MAX_ALIGNED_COLUMNS = 16, 8, 80, 64
@@ -38,8 +43,11 @@ def render(page: str) -> str:
         element, context = next(unfinished[-1], (None, None))
         if element is None:
             unfinished.pop()
-        elif not visibility.is_removed(element, style := styles.of(element)):
-            unfinished.append(_box(element, style, context))
+            continue
+        style, matches = styles.of(element, context.matches)
+        if not visibility.is_removed(element, style):
+            inner = context if matches == context.matches else context._replace(matches=matches)
+            unfinished.append(_box(element, style, inner))
     return "\n".join(flow.lines())
 
 
@@ -94,23 +102,28 @@ class _Flow:
 
 @dataclass
 class _Numbering:
-    """The next number of a list and its step. A list with the step 0 has bullets."""
+    """The ``kind`` of a list's markers, as CSS names it, with the next number and its step."""
 
+    kind: str = "disc"
     number: int = 1
-    step: int = 0
+    step: int = 1
 
     @classmethod
-    def of(cls, element: Element) -> _Numbering:
-        if element.tag != "ol":
-            return cls()
+    def of(cls, element: Element, style: dict[str, str]) -> _Numbering:
+        usual = LIST_TYPES.get(element.attributes.get("type"), "decimal") if element.tag == "ol" else "disc"
+        kind = style.get("list-style-type", usual)
         if "reversed" not in element.attributes:
-            return cls(_integer(element, "start", 1), 1)
-        return cls(_integer(element, "start", sum(getattr(child, "tag", "") == "li" for child in element.children)), -1)
+            return cls(kind, _integer(element, "start", 1))
+        items = sum(getattr(child, "tag", "") == "li" for child in element.children)
+        return cls(kind, _integer(element, "start", items), -1)
 
-    def marker(self, item: Element) -> str:
-        number = _integer(item, "value", self.number)
+    def marker(self, item: Element, style: dict[str, str]) -> str:
+        kind, number = style.get("list-style-type", self.kind), _integer(item, "value", self.number)
         self.number = number + self.step
-        return f"{number}. " if self.step else "* "
+        if not kind.startswith(("decimal", "lower-", "upper-")):
+            return "" if kind == "none" else "* "
+        numeral = _numeral(number, kind.rpartition("-")[2])
+        return f"{numeral.upper() if kind.startswith('upper-') else numeral}. "
 
 
 class _Cell(NamedTuple):
@@ -166,6 +179,7 @@ class _Context(NamedTuple):
     sizeless: bool = False
     numbering: _Numbering | None = None
     table: _Table | None = None
+    matches: visibility.Matches = visibility.Matches()
 
 
 Steps = Iterator[tuple[Element, _Context]]
@@ -186,9 +200,9 @@ def _box(element: Element, style: dict[str, str], context: _Context) -> Steps:
     if tag == "br":
         flow.new_line()
     elif tag in LISTS:
-        yield from _content(element, context._replace(numbering=_Numbering.of(element)))
+        yield from _content(element, context._replace(numbering=_Numbering.of(element, style)))
     elif tag == "li" or tag in INDENTED:
-        flow.indent((context.numbering or _Numbering()).marker(element) if tag == "li" else "  ")
+        flow.indent((context.numbering or _Numbering()).marker(element, style) if tag == "li" else "  ")
         yield from _content(element, context)
         flow.dedent()
     elif tag == "table":
@@ -214,6 +228,8 @@ def _content(element: Element, context: _Context) -> Steps:
     children = visibility.shown_children(element)
     if element.tag in BOXED:
         children = [" ", *children, " "]
+    elif element.tag == "table":
+        children = sorted(children, key=lambda child: ROW_GROUP_ORDER.get(getattr(child, "tag", ""), 0))
     for number, child in enumerate(children):
         if isinstance(child, Element):
             yield child, context
@@ -231,6 +247,20 @@ def _breaks(tag: str, display: str, in_list: bool) -> int:
     return int(tag in ON_OWN_LINE or display in ("block", "flex", "grid", "list-item", "table", "table-row"))
 
 
+def _numeral(number: int, system: str) -> str:
+    """A number in letters or in Roman numerals, or else in digits, as also where those cannot express it."""
+    text = ""
+    if system in ("alpha", "latin"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif system == "roman" and 0 < number < 4000:
+        for numeral, value in ROMAN.items():
+            times, number = divmod(number, value)
+            text += numeral * times
+    return text or str(number)
+
+
 def _integer(element: Element, name: str, default: int) -> int:
     found = _INTEGER.match(element.attributes.get(name, ""))
     return int(found[1]) if found else default

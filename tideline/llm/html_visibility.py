@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import count
+from typing import NamedTuple
 
 from tideline.llm.html_tree import Element
 
@@ -12,24 +14,49 @@ NEVER_SHOWN = frozenset(
     "annotation audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style symbol "
     "template title video".split()
 )
-_PROPERTIES = frozenset({"display", "font-size", "opacity", "text-align", "visibility", "white-space"})
+_PROPERTIES = frozenset("display font-size list-style-type opacity text-align visibility white-space".split())
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]++)?")
+_NAME = re.compile(r"[.#]?[\w-]++")
+_COMPOUND = re.compile(rf"(>?)\s*+((?:{_NAME.pattern})++)")
+_SELECTOR = re.compile(rf"(?!>)(?:{_COMPOUND.pattern}\s*+)+")
 _ZERO = re.compile(r"(?:0++\.?+0*+|\.0++)(?:[a-z]*|%)")
 
 # Importance, then specificity, then position: of several declarations the greatest wins.
 Declaration = tuple[tuple[bool, int, int], str]
 
 
+class Matches(NamedTuple):
+    """The selector steps that an element's ``parent`` and all its ``ancestors`` have matched, a bit for each."""
+
+    parent: int = 0
+    ancestors: int = 0
+
+
+class _Step(NamedTuple):
+    """A part of a selector, such as ``div.note``. Its steps are numbered in turn, and the last one declares."""
+
+    number: int
+    names: frozenset[str]
+    combinator: str | None
+    declared: dict[str, Declaration]
+
+    def follows(self, above: Matches) -> bool:
+        reached = above.parent if self.combinator == ">" else above.ancestors
+        return self.combinator is None or bool(reached >> (self.number - 1) & 1)
+
+
 class Styles:
-    """A page's rules for ``tag``, ``.class``, ``#id``, ``tag.class`` and ``tag#id``.
+    """A page's rules for tags, classes and ids, also combined and nested, as in ``nav > ul.menu .closed``.
 
-    Other selectors and conditional rules are passed over, and what they would hide stays in the text.
+    Selectors are matched on the way down the tree, so the depth of an element costs nothing. Other
+    selectors and conditional rules are passed over, and what they would hide stays in the text.
     """
 
     def __init__(self, sheets: list[str]):
-        self._rules: dict[str, dict[str, Declaration]] = defaultdict(dict)
+        self._steps: dict[str, list[_Step]] = defaultdict(list)
+        self._declared: dict[str, dict[str, Declaration]] = {}
+        self._numbers = count()
         pieces, depth, selectors = re.split(r"([{}])", "".join(_COMMENT.sub("", sheet) for sheet in sheets)), 0, ""
         for position, (text, brace) in enumerate(zip(pieces[::2], pieces[1::2])):
             if brace == "{":
@@ -38,25 +65,38 @@ class Styles:
                 self._add(selectors, _declarations(text), position)
                 depth, selectors = max(depth - 1, 0), ""
 
-    def of(self, element: Element) -> dict[str, str]:
-        """The winning value of each property that is set on the element itself."""
-        attributes, winners = element.attributes, {}
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()] + [f"#{attributes.get('id', '')}"]
-            for selector in (element.tag, *names, *[element.tag + name for name in names]):
-                _compete(winners, self._rules.get(selector, {}))
+    def of(self, element: Element, above: Matches) -> tuple[dict[str, str], Matches]:
+        """The winning value of each property that is set on the element itself, and the matches for its children."""
+        attributes, winners, matched = element.attributes, {}, 0
+        if self._steps:
+            classes = (f".{name}" for name in attributes.get("class", "").split())
+            names = {element.tag, f"#{attributes.get('id', '')}", *classes}
+            for step in (step for name in names for step in self._steps.get(name, ())):
+                if step.names <= names and step.follows(above):
+                    matched |= 1 << step.number
+                    _compete(winners, step.declared)
+            above = Matches(matched, above.ancestors | matched)
         if "style" in attributes:
             inline = _declarations(_COMMENT.sub("", attributes["style"]))
             _compete(winners, {name: ((important, 1000, 0), value) for name, (important, value) in inline.items()})
-        return {name: value for name, (_, value) in winners.items()}
+        return {name: value for name, (_, value) in winners.items()}, above
 
     def _add(self, selectors: str, declared: dict[str, tuple[bool, str]], position: int) -> None:
         for selector in filter(None, map(str.strip, selectors.split(","))):
-            if declared and (found := _SIMPLE_SELECTOR.fullmatch(selector)):
-                tag, name = found.groups("")
-                rank = bool(tag) + {"": 0, ".": 10, "#": 100}[name[:1]], position
+            if declared and _SELECTOR.fullmatch(selector):
+                rank = sum({".": 10, "#": 100}.get(name[0], 1) for name in _NAME.findall(selector)), position
                 ranked = {key: ((important, *rank), value) for key, (important, value) in declared.items()}
-                _compete(self._rules[tag.lower() + name], ranked)
+                if selector not in self._declared:
+                    self._file_steps(selector)
+                _compete(self._declared[selector], ranked)
+
+    def _file_steps(self, selector: str) -> None:
+        """File each step under its last name, so that an element is held only against steps that may match it."""
+        for place, (combinator, compound) in enumerate(_COMPOUND.findall(selector)):
+            names = [name if name[0] in ".#" else name.lower() for name in _NAME.findall(compound)]
+            step = _Step(next(self._numbers), frozenset(names), combinator if place else None, {})
+            self._steps[names[-1]].append(step)
+            self._declared[selector] = step.declared
 
 
 def is_removed(element: Element, style: dict[str, str]) -> bool:
