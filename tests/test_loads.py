@@ -98,6 +98,20 @@ def test_stored_types_are_converted_and_a_lost_column_stops_every_load(spark, wa
     assert warehouse.target(spec).table == before and bag(before.read()) == bag([(1, "a", at(1), run(1))])
 
 
+def test_a_column_lost_on_one_day_stops_only_the_loads_that_read_that_day(spark, warehouse, tmp_path):
+    spec = replace(ITEMS, columns=(ITEMS.columns[0], ColumnSpec("label", "TEXT"), ITEMS.columns[2]))
+    root, times = tmp_path / "landing zone", [at(0) + timedelta(days=day) for day in range(3)]
+    for number, (time, name) in enumerate(zip(times, ["label", "title", "label"])):
+        rows = items(spark, (number, "a", time + MICROSECOND)).withColumnRenamed("label", name)
+        rows.write.parquet(f"{root}/shop/items/day={time.date()}")
+    source = ParquetSource(spark, str(root), marker_date_column="day")
+    for load in (load_table, reload_table):
+        with pytest.raises(CatalogMismatch, match=f"{times[1].date()}.* lacks label"):
+            load(warehouse.target(spec), source, run(1))
+    assert warehouse.target(spec).read().isEmpty()
+    assert column(source.read_after(spec, times[2]), "id") == [2]
+
+
 def test_a_key_is_found_taken_however_wide_the_batch_is(spark, warehouse, either_join):
     load_table(warehouse.target(ITEMS), items(spark, *[(number, "a", at(1)) for number in range(0, 100, 2)]), run(1))
     batch = items(spark, *[(key, "b", at(2)) for key in (-1, 50, 51, 999)])

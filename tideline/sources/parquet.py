@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,15 +16,22 @@ from tideline.catalog import TableSpec
 from tideline.errors import CatalogMismatch
 from tideline.operators.extract import after_cursor, project_declared
 from tideline.operators.validation import live_columns_of
+from tideline.session import ship_with_tasks
 from tideline.sources.base import Source
-from tideline.storage import FileSystem, glob_literal
+from tideline.storage import FileSystem, arrow_file_system, glob_literal
+
+log = logging.getLogger(__name__)
+
+# What Spark lists about a file, besides the partition columns.
+_FILE_FACTS = "path", "modificationTime", "length", "content"
 
 
 class ParquetSource(Source):
     """Tables at ``<root>/<layout>``, read with the types that they are stored in. A load converts those.
 
-    A declared column that the first file or the newest lacks raises :class:`CatalogMismatch`, since Spark
-    would read it as null.
+    A declared column that any of the files to be read lacks raises :class:`CatalogMismatch`, since Spark
+    would read it as null. On a file system that PyArrow cannot open, only the first and the newest file
+    are checked, and a warning says so.
 
     Spark cannot skip row groups on a zone-less timestamp. If the tables are partitioned by the
     marker's calendar day, name that column as ``marker_date_column`` and old days are never opened.
@@ -37,17 +47,12 @@ class ParquetSource(Source):
         self._schemas: dict[str, tuple[tuple, StructType]] = {}
 
     def scan(self, spec: TableSpec) -> DataFrame:
-        return project_declared(self._files(spec), spec)
+        return self._declared(spec)
 
     def read_after(
         self, spec: TableSpec, cursor: datetime, bulk: bool = False, until: datetime | None = None
     ) -> DataFrame:
-        rows = self._files(spec)
-        if self._marker_date_column in rows.columns:
-            days = [F.lit(time.date().isoformat()).cast("date") for time in (cursor, until or datetime.max)]
-            day = F.col(self._marker_date_column)
-            rows = rows.where(day.between(*days) if until else day >= days[0])
-        return after_cursor(project_declared(rows, spec), spec, cursor, until)
+        return after_cursor(self._declared(spec, cursor, until), spec, cursor, until)
 
     def live_columns(self, specs: Sequence[TableSpec]) -> DataFrame:
         files = FileSystem(self.spark, self._root)
@@ -55,6 +60,21 @@ class ParquetSource(Source):
         schemas = {table: self._stored_schema(path) for table, path in paths.items() if files.exists(path)}
         return live_columns_of(self.spark, "source", schemas)
 
+    def _declared(self, spec: TableSpec, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        table, path = self._files(spec), self._path(spec)
+        rows = project_declared(self._of_days(table, since, until), spec)
+        if len(table.inputFiles()) > 1 and _has_readable_footers(self.spark, path):
+            files = self.spark.read.format("binaryFile").load(path).drop(*_FILE_FACTS)
+            _require_columns(self._of_days(files, since, until), rows.columns)
+        return rows
+
+    def _of_days(self, rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+        if since is None or self._marker_date_column not in rows.columns:
+            return rows
+        days = [F.lit(time.date().isoformat()).cast("date") for time in (since, until or datetime.max)]
+        day = F.col(self._marker_date_column)
+        return rows.where(day.between(*days) if until else day >= days[0])
+
     def _path(self, spec: TableSpec) -> str:
         return f"{self._root}/{self._layout.format(schema=spec.schema_name, table=spec.table_name)}"
 
@@ -81,3 +101,27 @@ def _common_schema(spark: SparkSession, path: str) -> StructType:
     newest = spark.read.format("binaryFile").load(path).agg(F.max_by("path", "modificationTime")).first()[0]
     still_there = spark.read.option("basePath", path).parquet(glob_literal(newest)).columns
     return StructType([field for field in table.schema if field.name in still_there])
+
+
+def _has_readable_footers(spark: SparkSession, path: str) -> bool:
+    try:
+        arrow_file_system(FileSystem(spark, path).qualified(path))
+    except (pa.ArrowException, OSError) as error:
+        log.warning("only the first and the newest file of %s are checked for their columns: %s", path, error)
+        return False
+    return True
+
+
+def _require_columns(files: DataFrame, names: Sequence[str]) -> None:
+    """Have tasks read the footers of ``files``, whose columns are those that the folders' names supply."""
+    wanted = {name.lower() for name in names} - {name.lower() for name in files.columns}
+
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
+            file_system, path = arrow_file_system(uri)
+            if missing := wanted - {name.lower() for name in pq.read_schema(path, filesystem=file_system).names}:
+                yield pa.record_batch({"fault": [f"{uri} lacks {', '.join(sorted(missing))}"]})
+
+    ship_with_tasks()
+    if fault := files.select("_metadata.file_path").mapInArrow(faults, "fault string").agg(F.min("fault")).first()[0]:
+        raise CatalogMismatch(fault)
