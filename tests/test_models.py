@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import bag
@@ -70,3 +71,28 @@ def test_two_typos_are_scored_and_size_only_chooses_among_customers_of_one_kind(
         linking.store_profiles(local_frame(spark, customers, f"customer_id bigint, {PROFILE}")),
     )
     assert bag(pairs.select("customer.customer_id", "core_edits")) == bag([(9, 2), (10, 2), (30, 2), (40, 2)])
+
+
+def broadcast_sides(plan):
+    """The text of each part of a physical plan that a join broadcasts."""
+    if plan.nodeName() == "BroadcastHashJoin":
+        yield (plan.left() if plan.buildSide().toString() == "BuildLeft" else plan.right()).toString()
+    for place in range(plan.children().size()):
+        yield from broadcast_sides(plan.children().apply(place))
+
+
+def test_the_many_keys_of_a_few_names_are_not_broadcast(spark, monkeypatch):
+    broadcast, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, folder):
+        broadcast.extend(broadcast_sides(writer._df._jdf.queryExecution().sparkPlan()))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    accounts, customers = [("a", "Welbra Tilez", "Clay", "X", 9, "")], [(1, "Velbra Tiles Ltd", "Clay", "X", 9, "")]
+    pairs = linking.candidate_pairs(
+        linking.store_profiles(local_frame(spark, accounts, f"id string, {PROFILE}")),
+        linking.store_profiles(local_frame(spark, customers, f"customer_id bigint, {PROFILE}")),
+    )
+    assert bag(pairs.select("account.id", "customer.customer_id")) == bag([("a", 1)])
+    assert broadcast and not any("Generate" in side for side in broadcast)

@@ -14,6 +14,7 @@ LEGAL_FORMS = (
 ).split()
 
 DOUBLE_TYPO_LETTERS = range(6, 48)
+START_LETTERS = 12
 
 
 def account_key(number: Column | str) -> Column:
@@ -42,7 +43,7 @@ def typo_keys(spelling: Column) -> Column:
 
     Two texts share one if they differ by a missing, added, wrong or swapped letter.
     """
-    return F.array_distinct(_hashes_without_one(spelling, F.lit(0)))
+    return F.array_distinct(F.transform(_without_up_to_one(spelling, F.lit(0)), lambda text: F.xxhash64(text)))
 
 
 def double_typo_keys(spelling: Column) -> Column:
@@ -50,14 +51,53 @@ def double_typo_keys(spelling: Column) -> Column:
 
     Texts that differ by two typos do so in their beginnings too, so the keys of a long text need only that.
     """
-    beginning = F.left(spelling, F.lit(DOUBLE_TYPO_LETTERS.stop))
-    places = F.sequence(F.lit(0), F.length(beginning))
-    keys = F.transform(places, lambda place: _hashes_without_one(_without(beginning, place), place))
-    return F.when(F.length(spelling) >= DOUBLE_TYPO_LETTERS.start, F.array_distinct(F.flatten(keys)))
+    keys = F.transform(_without_up_to_two(_beginning(spelling)), lambda text: F.xxhash64(text))
+    return F.when(F.length(spelling) >= DOUBLE_TYPO_LETTERS.start, F.array_distinct(keys))
 
 
-def _hashes_without_one(text: Column, first: Column) -> Column:
-    return F.transform(F.sequence(first, F.length(text)), lambda place: F.xxhash64(_without(text, place)))
+def closeness_keys(spelling: Column, is_core: Column) -> Column:
+    """The keys for one typo, and for the core of a name those for two as well."""
+    return F.array_union(typo_keys(spelling), F.coalesce(F.when(is_core, double_typo_keys(spelling)), F.array()))
+
+
+def are_close(one: Column, one_is_core: Column, other: Column, other_is_core: Column) -> Column:
+    """Whether two spellings share one of their :func:`closeness_keys`, which are made only in case of doubt.
+
+    Each side drops at most two letters, so close beginnings are within two letters of length and four edits.
+    """
+    first, second = _beginning(one), _beginning(other)
+    return (
+        F.when((F.abs(F.length(first) - F.length(second)) > 2) | (F.levenshtein(first, second, 4) < 0), False)
+        .when(F.levenshtein(one, other, 1) >= 0, True)
+        .otherwise(F.arrays_overlap(closeness_keys(one, one_is_core), closeness_keys(other, other_is_core)))
+    )
+
+
+def start_of(spelling: Column) -> Column:
+    """The first few letters of a spelling, which the forms of a name mostly have in common."""
+    return F.left(spelling, F.lit(START_LETTERS))
+
+
+def start_keys(start: Column) -> Column:
+    """Hashes of how a text with this start can begin once up to two of its letters are dropped.
+
+    If two spellings share one of their :func:`closeness_keys`, their starts share one of these.
+    """
+    kept = F.lit(START_LETTERS - 2)
+    return F.array_distinct(F.transform(_without_up_to_two(start), lambda text: F.xxhash64(F.left(text, kept))))
+
+
+def _beginning(spelling: Column) -> Column:
+    return F.left(spelling, F.lit(DOUBLE_TYPO_LETTERS.stop))
+
+
+def _without_up_to_two(text: Column) -> Column:
+    once = _without_up_to_one(text, F.lit(0))
+    return F.flatten(F.transform(once, lambda shorter, place: _without_up_to_one(shorter, place)))
+
+
+def _without_up_to_one(text: Column, first: Column) -> Column:
+    return F.transform(F.sequence(first, F.length(text)), lambda place: _without(text, place))
 
 
 def _without(text: Column, place: Column) -> Column:

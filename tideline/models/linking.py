@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import local_frame, struct_of
-from tideline.functions.names import core_name, double_typo_keys, plain_name, spellings, typo_keys
+from tideline.functions.names import core_name, plain_name, spellings
 from tideline.operators.ordered import asof_join
 from tideline.operators.skew import Lookup
+from tideline.operators.typos import close_spellings
 from tideline.storage import materialize
 
 MIN_SCORE = 0.5
@@ -49,22 +50,19 @@ def candidate_pairs(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """
     kinds = customers.withColumn("kind", F.expr("xxhash64(plain, 1, country, 2, industry, isnull(employees))"))
     account_names = accounts.withColumn("spelling", F.explode(spellings(F.col("plain"))))
-    kind_names = kinds.select("kind", F.explode(spellings(F.col("plain"))).alias("similar")).distinct()
-
-    def keyed(names: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
-        forms, cores = names.select(column).distinct(), profiles.select(F.col("core").alias(column)).distinct()
-        once = forms.withColumn("key", F.explode(typo_keys(F.col(column))))
-        return once.union(cores.withColumn("key", F.explode(double_typo_keys(F.col(column)))))
-
-    close = keyed(account_names, accounts, "spelling").join(keyed(kind_names, customers, "similar"), "key")
-    close_kinds = close.drop("key").distinct().join(kind_names, "similar").select("spelling", "kind").distinct()
+    customer_names = kinds.withColumn("spelling", F.explode(spellings(F.col("plain"))))
+    forms = ["spelling", "spelling = core AS is_core"]
+    close = close_spellings(account_names.selectExpr(*forms), customer_names.selectExpr(*forms))
+    kind_names = customer_names.selectExpr("kind", "spelling AS similar").distinct()
+    close_kinds = close.join(kind_names.hint("merge"), "similar").select("spelling", "kind").distinct()
     seeking = Lookup.stored(close_kinds, ["spelling"]).join(account_names)
     seeking = materialize(seeking.select("id", "kind", _size(F.lit(0).cast("long"))).distinct())
     offered = kinds.select("kind", _size(F.col("customer_id")))
     neighbours = asof_join(seeking, offered, ["kind"], "size", "size").selectExpr(
         "id", "explode(array_compact(array(in_force.size.customer_id, upcoming.size.customer_id))) AS customer_id"
     )
-    pairs = neighbours.distinct().join(accounts.select("id", struct_of(accounts.columns).alias("account")), "id")
+    profiles = accounts.select("id", struct_of(accounts.columns).alias("account"))
+    pairs = neighbours.distinct().join(profiles.hint("merge"), "id")
     described = Lookup.stored(
         customers.select("customer_id", struct_of(customers.columns).alias("customer")), ["customer_id"]
     )
